@@ -1,0 +1,164 @@
+"""The table of logistic models that the daily runs have left, one row per run."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+
+from askcast.functions.linear import term_buckets, term_counts
+from askcast.functions.utc import utc_day
+from askcast.models.logistic import LogisticModel, score_with_own_model
+from askcast.operators.features import BUCKETS, with_terms
+from askcast.operators.relational import BROADCAST_BYTES, look_up
+from askcast.operators.requests import parse_requests, serving_text
+from askcast.sources.folders import exists
+from askcast.sources.tables import SAVED_MODELS, load_stop_list
+
+MODELS_PER_PASS = BROADCAST_BYTES // (8 * BUCKETS)
+
+_TALLY = "model_id bigint, split string, n bigint, correct bigint, changed bigint"
+
+
+def record_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
+    """Append a model to the table of saved models at ``path``, which makes it the current one."""
+    last_id = None
+    if exists(spark, path):
+        last_id = SAVED_MODELS.read(spark, path).agg(F.max("model_id")).first()[0]
+    row = model.to_row(spark).select(
+        F.lit((last_id or 0) + 1).cast("bigint").alias("model_id"),
+        F.current_timestamp().alias("saved_at"),
+        "intercept",
+        "idf",
+        "coefficients",
+    )
+    row.write.mode("append").parquet(path)
+
+
+@dataclass(frozen=True)
+class ModelHistory:
+    """Saved models, with the stop list that they were trained with."""
+
+    models: DataFrame
+    stop_words: Sequence[str]
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_folder: str) -> Self:
+        """The saved models and stop words of a data folder."""
+        return cls(SAVED_MODELS.load(spark, data_folder), load_stop_list(spark, data_folder))
+
+    def current_id(self) -> int:
+        """The id of the current model, which is the greatest."""
+        return self._newest("model_id").model_id
+
+    def current(self) -> LogisticModel:
+        """The current model."""
+        return LogisticModel(*self._newest("intercept", "idf", "coefficients"), self.stop_words)
+
+    def _newest(self, *columns: str) -> Row:
+        newest = self.models.orderBy(F.desc("model_id")).select(*columns).first()
+        if newest is None:
+            raise ValueError("there is no saved model")
+        return newest
+
+    def with_model_in_force(self, rows: DataFrame, instant: str) -> DataFrame:
+        """Add ``model_id``: the model saved last up to ``instant``, or null if there was none yet.
+
+        The as-of join becomes an equi-join by listing for each day the models in force during it.
+        Only ids and times, one row per daily run, pass through the window that orders them.
+        """
+        successor = F.lead("saved_at").over(Window.orderBy("saved_at", "model_id"))
+        spans = self.models.select("saved_at", "model_id", successor.alias("until"))
+        days = F.sequence(utc_day("saved_at"), utc_day(F.coalesce("until", "saved_at")))
+        calendar = (
+            spans.withColumn("_day", F.explode(days))
+            .groupBy("_day")
+            .agg(F.collect_list(F.struct("saved_at", "model_id")).alias("_models"))
+        )
+        last_day = self.models.agg(F.max(utc_day("saved_at"))).first()[0]
+        dated = rows.withColumn("_day", F.least(utc_day(instant), F.lit(last_day)))
+        paired = look_up(dated, calendar, ["_day"], row_bytes=256, how="left")
+        saved = F.filter("_models", lambda model: model["saved_at"] <= F.col(instant))
+        return paired.select(*rows.columns, F.array_max(saved)["model_id"].alias("model_id"))
+
+    def replay(self, requests: DataFrame) -> DataFrame:
+        """Score each valid request once, by the model that was in force when it was received."""
+        featured = with_terms(
+            parse_requests(requests).where("valid"), self.stop_words, serving_text()
+        ).select("request_id", "received_at", "terms")
+        assigned = self.with_model_in_force(featured, "received_at")
+        scored = score_with_own_model(assigned, self.models, "model_id", how="left")
+        results = scored.select("request_id", "model_id", "probability", "prediction")
+        return results.dropDuplicates(["request_id"])
+
+    def backtest(self, examples: DataFrame, models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
+        """Per model and split: its accuracy, and how many predictions differ from the model before.
+
+        Examples are never paired with models. Each text is stemmed once and multiplied with the
+        weights of all models of a pass; a history too long to broadcast takes several passes.
+        """
+        featured = with_terms(examples, self.stop_words).select(
+            "split",
+            "outcome",
+            term_buckets("terms").alias("buckets"),
+            term_counts("terms").alias("counts"),
+        )
+        model_ids = sorted(self.models.select("model_id").toArrow()["model_id"].to_pylist())
+        if not model_ids:
+            raise ValueError("there is no saved model")
+        passes, previous_id = [], None
+        for ids in batched(model_ids, models_per_pass):
+            first_id = ids[0] if previous_id is None else previous_id
+            models = self.models.where(F.col("model_id").between(first_id, ids[-1]))
+            tallies = _tally(featured, models.drop("saved_at").toArrow().sort_by("model_id"))
+            passes.append(tallies.where(F.col("model_id") >= ids[0]))
+            previous_id = ids[-1]
+        return (
+            reduce(DataFrame.union, passes)
+            .groupBy("model_id", "split")
+            .agg(
+                F.sum("n").alias("n"),
+                (F.sum("correct") / F.sum("n")).alias("accuracy"),
+                F.sum("changed").alias("changed"),
+            )
+        )
+
+
+def current_model(spark: SparkSession, data_folder: str) -> LogisticModel:
+    """The current model of a data folder."""
+    return ModelHistory.load(spark, data_folder).current()
+
+
+def _tally(featured: DataFrame, models: pa.Table) -> DataFrame:
+    """Partial counts per model and split. The first model has no predecessor to differ from."""
+    idf, coefficients = (np.stack(models[name].to_numpy()) for name in ("idf", "coefficients"))
+    weights = featured.sparkSession.sparkContext.broadcast((idf * coefficients).T.copy())
+    model_ids, intercepts = models["model_id"].to_numpy(), models["intercept"].to_numpy()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, counts, splits, outcomes = (
+                batch[name].to_numpy(zero_copy_only=False)
+                for name in ("buckets", "counts", "split", "outcome")
+            )
+            predictions = np.array(
+                [intercepts + c @ weights.value[b] > 0 for b, c in zip(buckets, counts)]
+            )
+            for split in set(splits):
+                predicted, actual = predictions[splits == split], outcomes[splits == split]
+                yield pa.record_batch(
+                    {
+                        "model_id": model_ids,
+                        "split": [split] * len(model_ids),
+                        "n": [len(actual)] * len(model_ids),
+                        "correct": (predicted == actual[:, None]).sum(axis=0),
+                        "changed": pa.array([None, *np.diff(predicted).sum(axis=0)], pa.int64()),
+                    }
+                )
+
+    return featured.mapInArrow(tally, _TALLY)

@@ -1,0 +1,108 @@
+"""Comparing predictions with outcomes."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from askcast.models.classifier import Classifier
+from askcast.operators.questions import each_tag
+from askcast.operators.relational import look_up, total, with_overall
+from askcast.operators.splitting import random_fraction
+from askcast.settings import SEED
+
+
+def is_right(prediction: str = "prediction") -> Column:
+    """Whether a prediction column equals ``outcome``."""
+    return F.col(prediction) == F.col("outcome")
+
+
+def _accuracy(correct: Column, n: Column) -> Column:
+    return F.try_divide(correct, n).alias("accuracy")
+
+
+def accuracy_by(scored: DataFrame, *groups: Column | str) -> DataFrame:
+    """Per group: ``n, answered, predicted_answered, correct, accuracy``. Works on streams too."""
+    n, correct = F.count("*"), F.count_if(is_right())
+    return scored.groupBy(*groups).agg(
+        n.alias("n"),
+        F.count_if(F.col("outcome") == 1).alias("answered"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_answered"),
+        correct.alias("correct"),
+        _accuracy(correct, n),
+    )
+
+
+def accuracy_with_overall(scored: DataFrame) -> DataFrame:
+    """``n, correct, accuracy`` of each split, and of the whole table as split ``all``."""
+    n, correct = total("n"), total("correct")
+    per_split = accuracy_by(scored, "split")
+    return with_overall(per_split, n.alias("n"), correct.alias("correct"), _accuracy(correct, n))
+
+
+def confusion_by_tag(scored: DataFrame) -> DataFrame:
+    """The four kinds of right and wrong predictions under each of the rows' own ``tags``."""
+    positive, right = F.col("prediction") == 1, is_right()
+    by_tag = scored.select(each_tag(), "prediction", "outcome").groupBy("tag")
+    return by_tag.agg(
+        F.count("*").alias("n"),
+        F.count_if(right & positive).alias("true_positive"),
+        F.count_if(~right & positive).alias("false_positive"),
+        F.count_if(~right & ~positive).alias("false_negative"),
+        F.count_if(right & ~positive).alias("true_negative"),
+        _accuracy(F.count_if(right), F.count("*")),
+    )
+
+
+def estimate_accuracy(
+    examples: DataFrame, model: Classifier, sample_size: int = 10_000, seed: int = SEED
+) -> DataFrame:
+    """The accuracy on about ``sample_size`` random rows of each split, or on all if it has no more.
+
+    Rows are drawn by ``example_id`` before any text is looked at, so only the sample is scored.
+    """
+    sizes = examples.groupBy("split").agg(F.count("*").alias("n"))
+    drawn = random_fraction(["example_id"], f"sample-{seed}") * F.col("n") < sample_size
+    sample = look_up(examples, sizes, ["split"], row_bytes=64).where(drawn)
+    by_split = model.score(sample).groupBy("split", "n")
+    return by_split.agg(
+        F.count("*").alias("sampled"), _accuracy(F.count_if(is_right()), F.count("*"))
+    )
+
+
+def head_to_head(examples: DataFrame, logistic: Classifier, neural: Classifier) -> DataFrame:
+    """Per split: the rows that both, one or neither of two classifiers predict rightly.
+
+    The baseline beside them always predicts the commoner training outcome, 1 on a tie.
+    """
+    train = examples.where(F.col("split") == "train")
+    commoner = int(train.agg(2 * total("outcome") >= F.count("*")).first()[0])
+    scored = logistic.score(examples).withColumnRenamed("prediction", "logistic")
+    scored = neural.score(scored.drop("probability"))
+    logistic_right, neural_right = is_right("logistic"), is_right()
+    return scored.groupBy("split").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("outcome") == commoner).alias("baseline_right"),
+        F.count_if(logistic_right & neural_right).alias("both_right"),
+        F.count_if(logistic_right & ~neural_right).alias("only_logistic_right"),
+        F.count_if(~logistic_right & neural_right).alias("only_neural_right"),
+        F.count_if(~logistic_right & ~neural_right).alias("both_wrong"),
+    )
+
+
+def describe_splits(splits: DataFrame) -> DataFrame:
+    """The size, label balance and amount of text of each split."""
+    return splits.groupBy("split").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("outcome") == 1).alias("answered"),
+        F.count_if(F.col("question").isNull()).alias("null_questions"),
+        total(F.length("question")).alias("characters"),
+    )
+
+
+def describe_days(daily_splits: DataFrame) -> DataFrame:
+    """The split sizes, label balance and amount of text of each day's dataset."""
+    sizes = [F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "val", "test")]
+    return daily_splits.groupBy("run_date").agg(
+        *sizes,
+        F.count_if(F.col("outcome") == 1).alias("answered"),
+        total(F.length("question")).alias("characters"),
+    )

@@ -1,0 +1,115 @@
+"""Requests for a prediction: reading, answering, explaining and summarising them.
+
+A request may be delivered many times. Where it should count once, its deliveries are scored where
+they lie and merged afterwards, so that a few numbers are shuffled instead of the texts.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from askcast.functions.html import clean_html
+from askcast.functions.linear import constant_array
+from askcast.functions.strict_json import string_field
+from askcast.functions.text import stems
+from askcast.functions.utc import utc_day, utc_hour_start
+from askcast.models.classifier import Classifier
+from askcast.models.logistic import LogisticModel
+from askcast.operators.features import with_bucket
+from askcast.operators.relational import evaluate_once
+from askcast.sources.outputs import with_status
+
+
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Add ``question``, the string under the payload's key ``data``, and ``valid`` if it has one."""
+    parsed = evaluate_once(requests, "question", string_field(F.col("payload"), "data"))
+    return parsed.withColumn("valid", F.col("question").isNotNull())
+
+
+def serving_text() -> Column:
+    """What a request is scored by. It has no separate title, so all of its text is cleaned."""
+    return clean_html(F.col("question"))
+
+
+def answer_requests(requests: DataFrame, model: Classifier) -> DataFrame:
+    """Each delivery, either accepted with its JSON ``response`` or quarantined with its payload."""
+    scored = model.score(parse_requests(requests), serving_text())
+    valid = F.col("valid")
+    response = F.to_json(F.struct(F.col("prediction").cast("string").alias("prediction")))
+    return with_status(scored, valid).select(
+        "request_id",
+        "received_at",
+        F.when(valid, F.col("probability")).alias("probability"),
+        F.when(valid, F.col("prediction")).alias("prediction"),
+        F.when(valid, response).alias("response"),
+        "payload",
+        "status",
+    )
+
+
+def strongest_stems(requests: DataFrame, model: LogisticModel, k: int = 3) -> DataFrame:
+    """For each valid request, the ``k`` stems that add most to its log odds or take most away.
+
+    Merging deliveries first partitions the rows by request, which the later steps reuse.
+    """
+    once = requests.select("request_id", "payload").dropDuplicates(["request_id"])
+    stem = F.explode(stems(serving_text(), model.stop_words)).alias("stem")
+    occurrences = parse_requests(once).where("valid").select("request_id", stem)
+    counted = with_bucket(occurrences.groupBy("request_id", "stem").count())
+
+    bucket = F.col("bucket")
+    idf, coefficient = constant_array(model.idf)[bucket], constant_array(model.coefficients)[bucket]
+    contributions = evaluate_once(counted, "contribution", F.col("count") * idf * coefficient)
+    strongest = Window.partitionBy("request_id").orderBy(F.abs("contribution").desc(), "stem")
+    return (
+        contributions.where(F.col("contribution") != 0)
+        .withColumn("stem_rank", F.row_number().over(strongest))
+        .where(F.col("stem_rank") <= k)
+        .select("request_id", "stem_rank", "stem", "contribution")
+    )
+
+
+def daily_probability_quantiles(requests: DataFrame, model: Classifier) -> DataFrame:
+    """Per UTC day: the valid requests, and estimates of their 10%, 50% and 90% probabilities."""
+    scored = model.score(parse_requests(requests).where("valid"), serving_text())
+    day = utc_day("received_at").alias("request_day")
+    once = scored.select("request_id", day, "probability").dropDuplicates(["request_id"])
+    quantiles = F.percentile_approx("probability", [0.1, 0.5, 0.9])
+    return once.groupBy("request_day").agg(
+        F.count("*").alias("n"),
+        *(quantiles[index].alias(name) for index, name in enumerate(("p10", "p50", "p90"))),
+    )
+
+
+def _merge_nearby_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch.take(first)
+
+
+def hourly_predictions(
+    requests: DataFrame, model: Classifier, forget_after: str | None = None
+) -> DataFrame:
+    """Per UTC hour: requests, invalid ones, and what was predicted. Works on streams too.
+
+    A stream remembers every request id, so that a delivery counts once however late it is repeated.
+    ``forget_after``, such as ``"30 days"``, bounds that state and ignores still later deliveries.
+    """
+    scored = model.score(parse_requests(requests), serving_text())
+    scored = scored.select("request_id", "received_at", "valid", "probability", "prediction")
+    # Streaming deduplication has no map-side step of its own, so without this all deliveries of a
+    # hot request would meet in one task.
+    scored = scored.mapInArrow(_merge_nearby_deliveries, scored.schema)
+    if forget_after:
+        scored = scored.withWatermark("received_at", forget_after)
+    once = scored.dropDuplicates(["request_id", "received_at"])
+    valid = F.col("valid")
+    return once.groupBy(utc_hour_start("received_at").alias("hour_start")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(~valid).alias("invalid"),
+        F.count_if(valid & (F.col("prediction") == 1)).alias("predicted_answered"),
+        F.avg(F.when(valid, F.col("probability"))).alias("mean_probability"),
+    )

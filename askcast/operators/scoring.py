@@ -1,0 +1,56 @@
+"""Applying a classifier to tables of raw texts and fetched questions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from askcast.functions.html import clean_html
+from askcast.functions.text import stems
+from askcast.models.classifier import Classifier
+from askcast.models.logistic import LogisticModel
+from askcast.operators.examples import clean_bodies, has_text, question_text
+from askcast.operators.features import hash_stems
+from askcast.operators.questions import latest_rows
+from askcast.operators.relational import evaluate_once, top_per_group
+
+
+def score_texts(rows: DataFrame, model: LogisticModel, text: str) -> DataFrame:
+    """Clean the whole column ``text`` and add ``stem_count, probability, prediction``."""
+    stemmed = rows.withColumn("stems", stems(clean_html(F.col(text)), model.stop_words))
+    counted = stemmed.withColumn("stem_count", F.size("stems").cast("bigint"))
+    return model.score_terms(hash_stems(counted, F.col("stems"))).drop("stems", "terms")
+
+
+def least_likely_answered(questions: DataFrame, model: Classifier, k: int = 10) -> DataFrame:
+    """Per searched tag, the ``k`` questions still open that are least likely to get an answer."""
+    is_open = ~F.col("is_answered")
+    # An answered row can only rule its question out, so its text stays out of the shuffle.
+    texts = [F.when(is_open, F.col(name)).alias(name) for name in ("title", "body")]
+    still_open = latest_rows(questions, *texts).where(has_text())
+    scored = model.score(clean_bodies(still_open), question_text())
+    scored = scored.select("search_tag", "question_id", "probability")
+    order = [F.asc("probability"), F.asc("question_id")]
+    ranked = top_per_group(scored, ["search_tag"], order, k, "risk_rank")
+    return ranked.select("search_tag", "risk_rank", "question_id", "probability")
+
+
+def title_cleaning_mismatch(questions: DataFrame, model: Classifier) -> DataFrame:
+    """Per searched tag, how much it matters that serving cleans titles while training does not."""
+    texts = clean_bodies(questions.where(has_text()))
+    texts = evaluate_once(texts, "served", clean_html(F.concat("title", "body")))
+    # Most texts come out the same both ways, and those are stemmed only once.
+    served = F.when(F.col("served") != question_text(), F.col("served")).alias("served")
+    trained = model.score(texts.select("search_tag", question_text(), served)).withColumnsRenamed(
+        {"probability": "training_probability", "prediction": "training_prediction"}
+    )
+    both = model.score(trained, "served")
+
+    differs = F.col("served").isNotNull()
+    flipped = differs & (F.col("prediction") != F.col("training_prediction"))
+    serving = F.when(differs, F.col("probability")).otherwise(F.col("training_probability"))
+    return both.groupBy("search_tag").agg(
+        F.count("*").alias("n"),
+        F.count_if(differs).alias("text_differs"),
+        F.count_if(flipped).alias("prediction_differs"),
+        F.avg("training_probability").alias("mean_training_probability"),
+        F.avg(serving).alias("mean_serving_probability"),
+    )
