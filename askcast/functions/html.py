@@ -29,20 +29,30 @@ BARE_TAG_NAMES = (
 BARE_TAGS = [tag for name in BARE_TAG_NAMES for tag in (f"<{name}>", f"</{name}>")]
 
 
+def _replace_spans(html: Column, opening: str, rest: str, replacement: str = "") -> Column:
+    """Replace the matches of a pattern. Most texts lack its opening and are passed on undecoded."""
+
+    def replace(text: Column) -> Column:
+        replaced = F.regexp_replace(text, opening + rest, replacement)
+        return F.when(text.contains(opening), replaced).otherwise(text)
+
+    return bind(html, replace)
+
+
 def mask_code(html: Column) -> Column:
     """Replace each shortest ``<code>...</code>`` span with a fixed phrase."""
-    return F.regexp_replace(html, "(?s)<code>.*?</code>", CODE_MARKER)
+    return _replace_spans(html, "<code>", "(?s).*?</code>", CODE_MARKER)
 
 
 def strip_urls(html: Column) -> Column:
     """Delete ``http`` with what follows it up to the next white space; a bare ``http`` stays."""
-    return F.regexp_replace(html, f"http[^{WHITE_SPACE}]+", "")
+    return _replace_spans(html, "http", f"[^{WHITE_SPACE}]+")
 
 
 def strip_attribute_tags(html: Column) -> Column:
     """Delete the opening tags of links, images and code blocks, through their next ``>``."""
     for opening in ATTRIBUTE_TAGS:
-        html = F.regexp_replace(html, f"{opening}[^>]*+>", "")
+        html = _replace_spans(html, opening, "[^>]*+>")
     return html
 
 
@@ -76,7 +86,9 @@ def strip_bare_tags(html: Column) -> Column:
 
 def strip_symbols(html: Column) -> Column:
     """Delete ``$``, ``#`` and ``=``."""
-    return F.regexp_replace(html, "[$#=]", "")
+    for symbol in "$#=":
+        html = F.replace(html, F.lit(symbol))
+    return html
 
 
 RULES = (

@@ -17,6 +17,9 @@ PUNCTUATION = r""".,;:!?*\-()"'"""
 _INNER = rf"[^\s{PUNCTUATION}]"
 _TOKEN = rf"{_INNER}(?:\S*{_INNER})?|[{PUNCTUATION}]+"
 
+# ASCII white space is spelled out because the JVM matches that a third faster than ``\s``.
+_NOT_IN_WORDS = r"[^\p{L}+ \t\n\x0b\f\r]+"
+
 _REMEMBERED_STEMS = 200_000
 
 
@@ -41,7 +44,7 @@ def normalized(text: Column | str) -> Column:
 
     Doing this before cutting gives the same words as normalising token by token, in one pass.
     """
-    return F.regexp_replace(or_empty(text), r"[^\p{L}+\s]+", "")
+    return F.regexp_replace(or_empty(text), _NOT_IN_WORDS, "")
 
 
 def words(text: Column | str) -> Column:

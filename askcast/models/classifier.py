@@ -8,6 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askcast.functions.linear import sigmoid
+from askcast.operators.relational import evaluate_once
+
 PARALLEL_FITS = 8
 
 
@@ -33,6 +36,13 @@ def training_rows(splits: DataFrame) -> DataFrame:
     return splits.where(F.col("split") == "train")
 
 
+def with_prediction(rows: DataFrame, margin: Column) -> DataFrame:
+    """Add the ``probability`` and ``prediction`` that follow from a log-odds margin."""
+    known = F.col("_margin")
+    results = {"probability": sigmoid(known), "prediction": (known > 0).cast("double")}
+    return evaluate_once(rows, "_margin", margin).withColumns(results).drop("_margin")
+
+
 def fit_side_by_side[Setting, Model](
     spark: SparkSession, fit: Callable[[Setting], Model], settings: Iterable[Setting]
 ) -> list[Model]:

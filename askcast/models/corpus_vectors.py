@@ -35,7 +35,8 @@ def learn_word_vectors(
 ) -> DataFrame:
     """A table of ``word`` and ``embedding`` for the commonest words of the texts.
 
-    The mean of a text's word vectors is proportional to its coordinates in the latent space.
+    The mean of a text's word vectors points where the text lies in the latent space, with stronger
+    directions weighing more. The vectors have length 1 on average.
     """
     if 4 * vocabulary_size * dimensions > BROADCAST_BYTES:
         raise ValueError("vocabulary_size times dimensions is too large to share with the tasks")
@@ -49,8 +50,7 @@ def learn_word_vectors(
         for _ in range(passes):
             basis, strengths = _orthonormal(_times_covariance(texts, words, idf, basis))
         vectors = basis * idf[:, None] * np.sqrt(strengths)
-        # Give the vectors the length that pretrained ones have, which the classifier is tuned to.
-        vectors *= 4 / np.linalg.norm(vectors, axis=1).mean()
+        vectors /= np.linalg.norm(vectors, axis=1).mean()
     table = pa.table({"word": pa.array(words, pa.string()), "embedding": to_lists(vectors)})
     return spark.createDataFrame(table, WORD_VECTORS.schema)
 
@@ -79,9 +79,9 @@ def _times_covariance(
         product = np.zeros_like(basis)
         for batch in batches:
             for known, counts in count_known_words(batch["text"], numbers):
-                if len(known):
-                    x = counts.astype(np.float32) * idf[known]
-                    product[known] += np.outer(x / (x @ x), x @ basis[known])
+                x = counts[counts.any(axis=1)].astype(np.float32) * idf[known]
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                product[known] += x.T @ (x @ basis[known])
         starts = range(0, len(product), _WORDS_PER_BLOCK)
         blocks = [product[start : start + _WORDS_PER_BLOCK].tobytes() for start in starts]
         yield pa.record_batch({"start": starts, "block": blocks})

@@ -12,10 +12,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askcast.functions.linear import constant_array, dot, sigmoid
-from askcast.models.classifier import NoTrainingRows
+from askcast.functions.linear import constant_array, dot
+from askcast.models.classifier import NoTrainingRows, with_prediction
 from askcast.operators.features import BUCKETS, learn_idf, with_terms
-from askcast.operators.relational import evaluate_once, look_up
+from askcast.operators.relational import look_up
 from askcast.sources.folders import staged
 from askcast.sources.outputs import replace_output
 
@@ -27,13 +27,6 @@ _CERTAIN = 40.0
 _STORED = "intercept double, idf array<double>, coefficients array<double>, stop_words array<string>"
 
 
-def with_prediction(rows: DataFrame, margin: Column) -> DataFrame:
-    """Add the ``probability`` and ``prediction`` that follow from a log-odds margin."""
-    known = F.col("_margin")
-    results = {"probability": sigmoid(known), "prediction": (known > 0).cast("double")}
-    return evaluate_once(rows, "_margin", margin).withColumns(results).drop("_margin")
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     """All that is needed to score a text: the stop list, and two numbers per term bucket."""

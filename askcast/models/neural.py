@@ -1,22 +1,30 @@
-"""A neural classifier on text embeddings, trained by Spark's distributed perceptron."""
+"""A neural classifier on text embeddings, trained by parallel mini-batch descent.
 
-from collections.abc import Sequence
+The training rows are dealt at random into shards of bounded size and embedded once. In each epoch,
+every shard starts from the same parameters and goes through its own rows in small batches; Spark
+then averages the results (McDonald, Hall and Mann, 2010). Only parameters travel between epochs.
+
+Spark's own perceptron takes one step per pass over the data and has no regularisation. It needs
+several times as many passes, and holds each embedding in twice the space.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from posixpath import join
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import (
-    MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askcast.models.classifier import NoTrainingRows
+from askcast.models import network
+from askcast.models.classifier import NoTrainingRows, with_prediction
 from askcast.models.sentence_encoder import SentenceEncoder
-from askcast.models.word_vectors import WordVectorEncoder
+from askcast.models.word_vectors import WordVectorEncoder, to_matrix
+from askcast.operators.relational import count_copies, expand_copies
 from askcast.settings import SEED
 from askcast.sources.folders import read_marker, write_marker
 from askcast.sources.outputs import replace_output
@@ -25,45 +33,64 @@ Encoder = WordVectorEncoder | SentenceEncoder
 
 _ENCODERS = {encoder.kind: encoder for encoder in (WordVectorEncoder, SentenceEncoder)}
 _LOG = "epoch int, loss double"
+_NETWORK = "parameters array<double>"
+
+# A shard holds about this many rows at most, which is 16 MB of embeddings. Small training sets are
+# still cut into a few shards, as long as each keeps several batches.
+_MAX_SHARD_ROWS = 8192
+_MIN_SHARD_ROWS = 256
+_FEW_SHARDS = 8
+_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
 class Training:
     """Settings of the neural trainer.
 
-    An epoch is one optimiser step computed from all training rows, which pass through the network
-    ``batch_size`` at a time. Training has converged once the gradient is shorter than ``tolerance``
-    times the loss, or the loss has levelled off. ``learning_rate`` applies to the solver ``gd``;
-    ``l-bfgs`` finds its own step lengths and needs far fewer passes.
+    It has converged once ``patience`` epochs in a row lower the loss by less than ``tolerance``.
     """
 
-    hidden_layers: tuple[int, ...] = (16,)
     max_epochs: int = 150
     batch_size: int = 32
     learning_rate: float = 0.005
-    solver: str = "l-bfgs"
-    tolerance: float = 0.01
+    hidden_units: int = 16
+    weight_decay: float = 0.05
+    tolerance: float = 0.002
+    patience: int = 2
     seed: int = SEED
 
+    def is_done(self, losses: Sequence[float]) -> bool:
+        """Whether to stop after the epochs that gave these losses."""
+        earlier, recent = losses[: -self.patience], losses[-self.patience :]
+        converged = bool(earlier) and min(earlier) - min(recent) < self.tolerance
+        return converged or len(losses) >= self.max_epochs
 
-def _with_features(rows: DataFrame, encoder: Encoder, text: Column | str) -> DataFrame:
-    features = array_to_vector("embedding").alias("_features")
-    return encoder.embed(rows, text).select(*rows.columns, features)
+    def random(self, *occasion: int) -> np.random.Generator:
+        """Random numbers that depend only on the seed and the occasion."""
+        return np.random.default_rng([self.seed % 2**64, *occasion])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NeuralModel:
     """An encoder, the network fitted on its embeddings, and the loss after each epoch."""
 
     encoder: Encoder
-    network: MultilayerPerceptronClassificationModel
+    parameters: np.ndarray
     losses: Sequence[float]
 
     def score(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
-        """Add ``probability`` and ``prediction``."""
-        scored = self.network.transform(_with_features(rows, self.encoder, text))
-        scored = scored.select(*rows.columns, vector_to_array("_chances")[1].alias("probability"))
-        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+        """Add ``probability`` and ``prediction``. The embeddings never leave the Python worker."""
+        parameters = self.parameters
+
+        @F.arrow_udf("float")
+        def log_odds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for encoded in batches:
+                margins = network.margins(parameters, to_matrix(encoded.field("embedding")))
+                # Rounding hides the last bits, which depend on a row's place in its batch.
+                yield pa.array(margins.astype(np.float32))
+
+        encoded = self.encoder.encode(rows, text)
+        return with_prediction(encoded, log_odds("encoded").cast("double")).drop("encoded")
 
     def write_log(self, spark: SparkSession, path: str) -> DataFrame:
         """Store the training log as JSON lines in the folder ``path``, and read it back."""
@@ -76,7 +103,8 @@ class NeuralModel:
         marker = join(path, "_encoder")
         write_marker(spark, marker)
         self.encoder.save(path)
-        self.network.write().overwrite().save(join(path, "network"))
+        row = spark.createDataFrame(pa.table({"parameters": [self.parameters]}), _NETWORK)
+        replace_output(row, path, "network")
         self.write_log(spark, path)
         write_marker(spark, marker, self.encoder.kind)
 
@@ -85,35 +113,97 @@ class NeuralModel:
         """The model that ``save`` stored at ``path``."""
         kind = read_marker(spark, join(path, "_encoder"))
         if not kind:
-            raise ValueError(f"there is no completely saved neural model in {path}")
-        log = spark.read.schema(_LOG).json(join(path, "training_log"))
-        return cls(
-            _ENCODERS[kind].load(spark, path),
-            MultilayerPerceptronClassificationModel.load(join(path, "network")),
-            [row.loss for row in sorted(log.collect())],
-        )
+            raise ValueError(f"there is no completely saved model in {path}")
+        row = spark.read.schema(_NETWORK).parquet(join(path, "network")).first()
+        log = sorted(spark.read.schema(_LOG).json(join(path, "training_log")).collect())
+        losses = [epoch.loss for epoch in log]
+        return cls(_ENCODERS[kind].load(spark, path), np.array(row.parameters), losses)
 
 
 def fit_neural_model(
     train: DataFrame, encoder: Encoder, training: Training = Training()
 ) -> NeuralModel:
-    """Fit the network to rows of ``question`` and ``outcome``. Each text is embedded once."""
-    if train.isEmpty():
+    """Fit the network to rows of ``question`` and ``outcome``.
+
+    The same rows and seed give the same model, however the rows are ordered or partitioned.
+    """
+    shards = _embedded_shards(train.select("question", "outcome"), encoder, training.seed).persist()
+    try:
+        centre, spread = _centre_and_spread(shards)
+
+        def run_epoch(start: np.ndarray, epoch: int, shard: int, x: np.ndarray, y: np.ndarray):
+            x = (x - centre) / spread
+            order, size = training.random(epoch, shard).permutation(len(y)), training.batch_size
+            batches = [(x[rows], y[rows]) for rows in np.split(order, range(size, len(y), size))]
+            end = network.descend(start, batches, training.learning_rate, training.weight_decay)
+            return np.append(end, network.log_loss(start, x, y))
+
+        # A pass measures the loss of the parameters that it starts from while it improves them.
+        following = network.initial_parameters(len(centre), training.hidden_units, training.random())
+        losses = []
+        while not training.is_done(losses[1:]):
+            parameters = following
+            averages = _average(shards, partial(run_epoch, parameters, len(losses) + 1))
+            following = averages[:-1].astype(np.float32)
+            losses.append(float(averages[-1]))
+    finally:
+        shards.unpersist()
+    return NeuralModel(encoder, network.for_raw_inputs(parameters, centre, spread), losses[1:])
+
+
+def _embedded_shards(train: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
+    """One row per ``shard``, with its embeddings ``x`` and outcomes ``y`` as packed floats.
+
+    Copies of a row are numbered before they are hashed, so they are dealt out like any other rows.
+    """
+    n = train.count()
+    if n == 0:
         raise NoTrainingRows
-    trainer = MultilayerPerceptronClassifier(
-        featuresCol="_features",
-        labelCol="outcome",
-        probabilityCol="_chances",
-        rawPredictionCol="_scores",
-        predictionCol="_class",
-        layers=[encoder.dimensions, *training.hidden_layers, 2],
-        maxIter=training.max_epochs,
-        blockSize=training.batch_size,
-        stepSize=training.learning_rate,
-        solver=training.solver,
-        tol=training.tolerance,
-        seed=training.seed,
+    shards = max(math.ceil(n / _MAX_SHARD_ROWS), min(_FEW_SHARDS, math.ceil(n / _MIN_SHARD_ROWS)))
+    tasks = min(shards, _TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism)
+    dealt = (
+        expand_copies(count_copies(train))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "question", "outcome", "copy"))
+        .withColumn("shard", F.pmod("draw", shards).cast("int"))
+        .repartitionById(tasks, "shard")
+        .sortWithinPartitions("shard")
+    )
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        x, y = to_matrix(rows["embedding"]), rows["outcome"].to_numpy().astype(np.float32)
+        return pa.table({"shard": [key[0]], "x": [x.tobytes()], "y": [y.tobytes()]})
+
+    embedded = encoder.encode(dealt).select("shard", "draw", "outcome", "encoded.embedding")
+    return embedded.groupBy("shard").applyInArrow(pack, "shard int, x binary, y binary")
+
+
+def _average(
+    shards: DataFrame, measure: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The mean of the vector ``measure(shard, x, y)`` over all shards, weighted by their rows."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = None
+        for batch in batches:
+            for shard, *packed in zip(*batch.columns):
+                x, y = (np.frombuffer(floats.as_buffer(), np.float32) for floats in packed)
+                measured = measure(shard.as_py(), x.reshape(len(y), -1), y)
+                share = len(y) * np.append(measured.astype(float), 1)
+                sums = share if sums is None else sums + share
+        if sums is not None:
+            yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
+
+    partial_sums = shards.mapInArrow(add_up, "position bigint, value double")
+    totals = partial_sums.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
+    sums = totals.sort_by("position")["value"].to_numpy()
+    return sums[:-1] / sums[-1]
+
+
+def _centre_and_spread(shards: DataFrame) -> tuple[np.ndarray, float]:
+    """The mean embedding and the typical distance from it, so that any encoder's scale suits."""
+    moments = _average(
+        shards, lambda _, x, y: np.append(x.mean(axis=0, dtype=float), np.mean(x.astype(float) ** 2))
     )
-    network = trainer.fit(_with_features(train.select("question", "outcome"), encoder, "question"))
-    untrained, *losses = network.summary().objectiveHistory
-    return NeuralModel(encoder, network, losses or [untrained])
+    centre, variance = moments[:-1], moments[-1] - np.mean(moments[:-1] ** 2)
+    return centre.astype(np.float32), math.sqrt(variance) if variance > 1e-9 * moments[-1] else 1.0

@@ -45,17 +45,17 @@ class SentenceEncoder:
             copy_file(spark, join(folder, file), copy)
             spark.sparkContext.addFile(copy)
 
-    def embed(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
-        """Add ``embedding`` to a table or a stream; zeros for a text without tokens."""
+    def encode(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
+        """Add the struct ``encoded``: the number of ``tokens``, and their ``embedding`` or zeros."""
         names, dimensions, window = self._names, self.dimensions, self.window
 
-        @F.arrow_udf("array<float>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @F.arrow_udf("tokens bigint, embedding array<float>")
+        def sentence_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             session, tokenizer = _open(names, window)
             for texts in batches:
-                yield to_lists(_encode(session, tokenizer, texts.to_pylist(), dimensions))
+                yield _encode(session, tokenizer, texts.to_pylist(), dimensions)
 
-        return rows.withColumn("embedding", encode(or_empty(text)))
+        return rows.withColumn("encoded", sentence_vectors(or_empty(text)))
 
     def save(self, path: str) -> None:
         """Store the encoder in the folder of a model."""
@@ -84,7 +84,7 @@ def _open(names: dict[str, str], window: int):
     return session, tokenizer
 
 
-def _encode(session, tokenizer, texts: list[str], dimensions: int) -> np.ndarray:
+def _encode(session, tokenizer, texts: list[str], dimensions: int) -> pa.StructArray:
     """One vector per text. Windows of equal length are run together, so none needs padding."""
     windows = []
     for row, text in enumerate(texts):
@@ -92,7 +92,7 @@ def _encode(session, tokenizer, texts: list[str], dimensions: int) -> np.ndarray
         windows += [(row, np.array(part.ids)) for part in (first, *first.overflowing) if len(part)]
     windows.sort(key=lambda entry: len(entry[1]))
 
-    sums, lengths = np.zeros((len(texts), dimensions)), np.zeros((len(texts), 1))
+    sums, lengths = np.zeros((len(texts), dimensions)), np.zeros(len(texts), np.int64)
     for length, alike in groupby(windows, key=lambda entry: len(entry[1])):
         for call in batched(alike, _WINDOWS_PER_CALL):
             vectors = _run(session, np.stack([ids for _, ids in call]))
@@ -101,7 +101,8 @@ def _encode(session, tokenizer, texts: list[str], dimensions: int) -> np.ndarray
             for (row, _), vector in zip(call, vectors):
                 sums[row] += length * vector
                 lengths[row] += length
-    return sums / np.maximum(lengths, 1)
+    means = to_lists(sums / np.maximum(lengths, 1)[:, None])
+    return pa.StructArray.from_arrays([lengths, means], ["tokens", "embedding"])
 
 
 def _run(session, ids: np.ndarray) -> np.ndarray:

@@ -1,7 +1,6 @@
 """A text encoder that averages the vectors of the words it knows."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 from posixpath import join
 from typing import Self
 
@@ -21,6 +20,8 @@ from askcast.sources.tables import WORD_VECTORS
 
 DIMENSIONS = 512
 
+_TEXTS_PER_BLOCK = 16
+
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of ``array<float>``."""
@@ -28,17 +29,35 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32, copy=False).ravel())
 
 
+def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def count_known_words(
     texts: pa.Array, numbers: dict[str, int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each normalised text, the ascending numbers of its known words and their counts."""
+    """For a few normalised texts at a time: their known words' numbers, and a matrix of counts.
+
+    It has a row per text and a column per word, and is dense enough for fast matrix products.
+    """
     known = look_up_words(texts, numbers.get, pa.int64())
-    width = max(len(numbers), 1)
-    cells = pc.list_parent_indices(known).to_numpy() * width + known.flatten().to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    words = cells % width
-    for start, end in pairwise(np.searchsorted(cells, np.arange(len(texts) + 1) * width).tolist()):
-        yield words[start:end], counts[start:end]
+    for start in range(0, len(known), _TEXTS_PER_BLOCK):
+        block = known.slice(start, _TEXTS_PER_BLOCK)
+        words, columns = np.unique(block.flatten().to_numpy(), return_inverse=True)
+        rows = np.repeat(np.arange(len(block)), np.diff(block.offsets))
+        counts = np.bincount(rows * len(words) + columns, minlength=len(block) * len(words))
+        yield words, counts.reshape(len(block), len(words))
+
+
+def _mean_vectors(texts: pa.Array, numbers: dict[str, int], matrix: np.ndarray) -> pa.StructArray:
+    known, means = [], []
+    for words, counts in count_known_words(texts, numbers):
+        known.append(counts.sum(axis=1, dtype=np.int32))
+        sums = counts.astype(float) @ matrix[words].astype(float)
+        means.append((sums / np.maximum(known[-1], 1)[:, None]).astype(np.float32))
+    columns = [np.concatenate(known), to_lists(np.concatenate(means))]
+    return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
 
 
 class WordVectorEncoder:
@@ -51,41 +70,27 @@ class WordVectorEncoder:
     kind = "word_vectors"
 
     def __init__(self, vectors: DataFrame) -> None:
-        self.vectors = vectors
+        self.vectors, self._shared = vectors, None
         collected = collect_if_small(vectors, row_bytes=4 * DIMENSIONS + 32)
-        if collected is None:
-            self.dimensions = vectors.select(F.size("embedding")).first()[0]
-            self._shared = None
-        else:
-            words, values = collected["word"].to_pylist(), pc.list_flatten(collected["embedding"])
-            self.dimensions = len(values) // len(words) if words else DIMENSIONS
-            numbers = {word: number for number, word in enumerate(words)}
-            matrix = values.to_numpy().reshape(len(words), self.dimensions)
+        if collected is not None:
+            numbers = {word: number for number, word in enumerate(collected["word"].to_pylist())}
+            matrix = to_matrix(collected["embedding"]) if numbers else np.zeros((0, DIMENSIONS))
             self._shared = vectors.sparkSession.sparkContext.broadcast((numbers, matrix))
 
-    def embed(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
-        """Add ``known_words`` and their mean vector, ``embedding``; zeros if there are none."""
+    def encode(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
+        """Add the struct ``encoded``: ``known_words``, and their mean ``embedding`` or zeros."""
         if self._shared is None:
-            return self._embed_by_join(rows, text)
+            return self._encode_by_join(rows, text)
         shared = self._shared
 
         @F.arrow_udf("known_words int, embedding array<float>")
-        def mean_vector(texts: pa.Array) -> pa.Array:
-            numbers, matrix = shared.value
-            known = np.zeros(len(texts), np.int32)
-            means = np.zeros((len(texts), matrix.shape[1]), np.float32)
-            for row, (words, counts) in enumerate(count_known_words(texts, numbers)):
-                if len(words):
-                    known[row] = counts.sum()
-                    means[row] = counts.astype(float) @ matrix[words].astype(float) / known[row]
-            return pa.StructArray.from_arrays(
-                [known, to_lists(means)], ["known_words", "embedding"]
-            )
-
-        embedded = rows.withColumn("_pooled", mean_vector(normalized(text)))
-        return embedded.select(*rows.columns, "_pooled.*")
-
-    def _embed_by_join(self, rows: DataFrame, text: Column | str) -> DataFrame:
+        def mean_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield _mean_vectors(texts, *shared.value)
+
+        return rows.withColumn("encoded", mean_vectors(normalized(text)))
+
+    def _encode_by_join(self, rows: DataFrame, text: Column | str) -> DataFrame:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         occurrences = numbered.select("_row", F.explode(lower_case_words(text)).alias("word"))
         counted = occurrences.groupBy("_row", "word").count()
@@ -95,12 +100,13 @@ class WordVectorEncoder:
             .groupBy("_row")
             .agg(F.sum("count").alias("_known"), vector_to_array(mean, "float32").alias("_mean"))
         )
-        zeros = F.array_repeat(F.lit(0).cast("float"), self.dimensions)
-        return numbered.join(pooled, "_row", "left").select(
-            *rows.columns,
+        dimensions = self.vectors.select(F.size("embedding")).first()[0]
+        zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
+        encoded = F.struct(
             F.coalesce("_known", F.lit(0)).cast("int").alias("known_words"),
             F.coalesce("_mean", zeros).alias("embedding"),
         )
+        return numbered.join(pooled, "_row", "left").select(*rows.columns, encoded.alias("encoded"))
 
     def save(self, path: str) -> None:
         """Store the vectors in the folder of a model."""

@@ -169,12 +169,11 @@ def approx_distinct_stems(spark: SparkSession, data_folder: str) -> DataFrame:
 def embed_documents(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question as the mean of the supplied vectors of its words."""
     encoder = WordVectorEncoder(WORD_VECTORS.load(spark, data_folder))
-    embedded = encoder.embed(_examples(spark, data_folder))
-    return embedded.select("example_id", "known_words", "embedding")
+    return encoder.encode(_examples(spark, data_folder)).select("example_id", "encoded.*")
 
 
 def learn_corpus_embeddings(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question of any split, embedded with word vectors learned from the training split."""
     examples = _examples(spark, data_folder)
     encoder = WordVectorEncoder(learn_word_vectors(training_rows(examples)))
-    return encoder.embed(examples).select("example_id", "split", "known_words", "embedding")
+    return encoder.encode(examples).select("example_id", "split", "encoded.*")

@@ -5,6 +5,7 @@ from posixpath import join
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askcast.operators.relational import collect_if_small
 from askcast.sources.folders import file_size
@@ -13,25 +14,27 @@ from askcast.sources.folders import file_size
 _WORTH_A_TASK = 128 << 10
 _SMALLEST_SPLIT = 4 << 20
 _LARGEST_SPLIT = 128 << 20
+_FEW_FILES = 64
 
 
 def _tasks_for_text_work(scan: DataFrame) -> int | None:
     """Over how many tasks to spread a scan that would leave cores idle; ``None`` if it is fine.
 
-    A Parquet row group is read by one task, so a few files of few row groups keep few cores busy.
-    Tables large enough to fill the cluster by themselves are never shuffled for this.
+    Spark divides a scan by compressed size and never within a row group, so in a small table one
+    task may get most of the rows. A table that gives every core several tasks is never shuffled.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = scan.inputFiles()
-    if len(files) >= cores:
+    if len(files) > _FEW_FILES:
         return None
     size = sum(file_size(spark, unquote(file)) for file in files)
     if not 2 * _WORTH_A_TASK <= size < cores * _LARGEST_SPLIT:
         return None
     if size >= cores * _SMALLEST_SPLIT:
-        busy = scan.select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
-        if 4 * busy >= 3 * cores:
+        splits = scan.groupBy("_metadata.file_path", "_metadata.file_block_start").count()
+        largest_share = splits.agg(F.max("count") / F.sum("count")).first()[0] or 0
+        if largest_share * cores <= 1.5:
             return None
     return min(cores, size // _WORTH_A_TASK)
 
