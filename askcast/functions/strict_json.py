@@ -11,30 +11,36 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# A string's opening quote, and as group 1 the rest of it.
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """The struct of ``fields`` if the whole text is one JSON object, otherwise null.
 
     ``from_json`` alone stops after the first value and ignores whatever follows. The text is
-    therefore parsed inside an envelope that ends with its checksum, which the parser reaches only
-    by consuming all of the text.
+    therefore parsed as the middle of a list, between two seals that carry its hash. They come out
+    as first and third element only if the text is exactly one value.
     """
-    seal = F.crc32(text)
-    envelope = F.concat(
-        F.lit('{"objects":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    schema = f"objects array<struct<{fields}>>, seal bigint, broken string"
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    schema = f"list array<struct<{fields}, _seal string>>, broken string"
 
-    def only_object(parsed: Column) -> Column:
-        intact = parsed["broken"].isNull() & (parsed["seal"] == seal)
-        return F.when(intact & (F.size(parsed["objects"]) == 1), parsed["objects"][0])
+    def middle(parsed: Column) -> Column:
+        seals = parsed["list"]["_seal"]
+        sealed = (F.size(seals) == 3) & (F.get(seals, 0) == digest) & (F.get(seals, 2) == digest)
+        return F.when(sealed & parsed["broken"].isNull(), parsed["list"][1].dropFields("_seal"))
 
-    return bind(F.from_json(envelope, schema, _STANDARD_JSON), only_object)
+    return bind(F.from_json(envelope, schema, _STANDARD_JSON), middle)
 
 
 def string_field(text: Column, name: str) -> Column:
-    """The string under a top-level key of a JSON object; null if it holds any other type."""
-    return bind(
-        parse_object(text, f"{name} variant")[name],
-        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
-    )
+    """The string under a top-level key of a JSON object; null if it holds any other type.
+
+    ``from_json`` reads both ``42`` and ``"42"`` as the same string. To tell them apart, every
+    string in the text, keys included, is first given a leading underscore.
+    """
+    marked = F.regexp_replace(text, _STRING, '"_$1')
+    value = bind(marked, lambda each: parse_object(each, f"_{name} string")[f"_{name}"])
+    return bind(value, lambda each: F.when(each.startswith("_"), F.substr(each, F.lit(2))))

@@ -9,16 +9,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from askcast.functions.binding import bind
 from askcast.functions.porter import stem
 
 # The punctuation marks that are detached from either end of a token.
 PUNCTUATION = r""".,;:!?*\-()"'"""
 
-_INNER = rf"[^\s{PUNCTUATION}]"
-_TOKEN = rf"{_INNER}(?:\S*{_INNER})?|[{PUNCTUATION}]+"
-
-# ASCII white space is spelled out because the JVM matches that a third faster than ``\s``.
-_NOT_IN_WORDS = r"[^\p{L}+ \t\n\x0b\f\r]+"
+# ASCII white space is spelled out because the JVM matches that faster than ``\s``.
+_SPACES = r" \t\n\x0b\f\r"
+_TOKEN = f"[{PUNCTUATION}]+|[^{_SPACES}]*[^{_SPACES}{PUNCTUATION}]"
+_NOT_IN_WORDS = rf"[^\p{{L}}+{_SPACES}]+"
 
 _REMEMBERED_STEMS = 200_000
 
@@ -49,7 +49,7 @@ def normalized(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The normalised words of the text, in order and in their own case."""
-    return F.array_remove(F.split(normalized(text), r"\s+"), "")
+    return F.array_remove(F.split(normalized(text), f"[{_SPACES}]"), "")
 
 
 def look_up_words(
@@ -96,3 +96,21 @@ def stems(text: Column | str, stop_words: Collection[str]) -> Column:
             yield look_up_words(texts, look_up, pa.string())
 
     return stem_words(normalized(text))
+
+
+def stem_counts(text: Column | str, stop_words: Collection[str]) -> Column:
+    """Each different ``stem`` of the text with its ``count``: the runs of the sorted stems."""
+
+    def runs(ordered: Column) -> Column:
+        def end_of_run(value: Column, index: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(ordered, index + 1)), index + 1)
+
+        def counted(end: Column, start: Column) -> Column:
+            return F.struct(ordered[start].alias("stem"), (end - start).alias("count"))
+
+        def between(ends: Column) -> Column:
+            return F.zip_with(ends, F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), counted)
+
+        return bind(F.array_compact(F.transform(ordered, end_of_run)), between)
+
+    return bind(F.sort_array(stems(text, stop_words)), runs)

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askcast.functions.text import lower_case_words, normalized
+from askcast.models.task_sums import sum_over_tasks
 from askcast.models.word_vectors import DIMENSIONS, count_known_words, to_lists
 from askcast.operators.features import MIN_DOC_FREQ
 from askcast.operators.relational import BROADCAST_BYTES
 from askcast.settings import SEED
 from askcast.sources.tables import WORD_VECTORS
 
-_WORDS_PER_BLOCK = 256
 _TASKS_PER_CORE = 4
 
 
@@ -74,7 +74,7 @@ def _times_covariance(
     numbers = {word: number for number, word in enumerate(words)}
     shared = texts.sparkSession.sparkContext.broadcast((numbers, idf, basis))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         numbers, idf, basis = shared.value
         product = np.zeros_like(basis)
         for batch in batches:
@@ -82,20 +82,12 @@ def _times_covariance(
                 x = counts[counts.any(axis=1)].astype(np.float32) * idf[known]
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 product[known] += x.T @ (x @ basis[known])
-        starts = range(0, len(product), _WORDS_PER_BLOCK)
-        blocks = [product[start : start + _WORDS_PER_BLOCK].tobytes() for start in starts]
-        yield pa.record_batch({"start": starts, "block": blocks})
-
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part.as_buffer() for batch in batches for part in batch["block"])
-        block = sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
-        yield pa.record_batch({"start": [key[0]], "block": [block.astype(np.float32).tobytes()]})
-
-    schema = "start bigint, block binary"
-    sums = texts.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add_up, schema)
-    blocks = sums.toArrow().sort_by("start")["block"].to_pylist()
-    shared.unpersist()
-    return np.frombuffer(b"".join(blocks), np.float32).reshape(basis.shape)
+        return product
+
+    try:
+        return sum_over_tasks(texts, multiply, basis.size, np.float32).reshape(basis.shape)
+    finally:
+        shared.unpersist()
 
 
 def _orthonormal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,7 @@
-"""Logistic regression on hashed TF-IDF features."""
+"""A fitted logistic classifier as plain numbers, which is how the jobs store and apply it.
+
+In this form a model is one table row, so the models of many days or tags make one table.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -6,21 +9,17 @@ from posixpath import join
 from typing import Self
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.functions.linear import constant_array, dot
-from askcast.models.classifier import NoTrainingRows, with_prediction
-from askcast.operators.features import BUCKETS, learn_idf, with_terms
+from askcast.models.classifier import with_prediction
+from askcast.models.pipeline import STRENGTH, fit_pipeline
+from askcast.operators.features import BUCKETS, with_terms
 from askcast.operators.relational import look_up
-from askcast.sources.folders import staged
 from askcast.sources.outputs import replace_output
 
-STRENGTH = 0.3
-
 # With only one outcome to learn from, the best intercept is infinite. This one is as good.
 _CERTAIN = 40.0
 
@@ -36,6 +35,22 @@ class LogisticModel:
     coefficients: Sequence[float]
     stop_words: Sequence[str]
 
+    @classmethod
+    def fit(cls, train: DataFrame, stop_words: Sequence[str], strength: float = STRENGTH) -> Self:
+        """Fit term weights and coefficients to rows of ``question`` and ``outcome``."""
+        return cls.from_pipeline(fit_pipeline(train, stop_words, strength))
+
+    @classmethod
+    def from_pipeline(cls, pipeline: PipelineModel) -> Self:
+        """The numbers of a chain that ``fit_pipeline`` has fitted."""
+        stemmer, _, weigher, regression = pipeline.stages
+        return cls(
+            intercept=max(-_CERTAIN, min(regression.intercept, _CERTAIN)),
+            idf=weigher.idf.toArray().tolist(),
+            coefficients=regression.coefficients.toArray().tolist(),
+            stop_words=stemmer.getStopWords(),
+        )
+
     def margin(self) -> Column:
         """The log odds of an answer for the column ``terms``."""
         weights = [idf * coefficient for idf, coefficient in zip(self.idf, self.coefficients)]
@@ -71,43 +86,12 @@ class LogisticModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that ``save`` stored at ``path``."""
-        (row,) = spark.read.schema(_STORED).parquet(join(path, "weights")).take(1)
+        row = spark.read.schema(_STORED).parquet(join(path, "weights")).first()
+        if row is None:
+            raise ValueError(f"there is no completely saved model in {path}")
         return cls(**row.asDict())
 
 
-def fit_on_terms(
-    featured: DataFrame, idf: Sequence[float], stop_words: Sequence[str], strength: float
-) -> LogisticModel:
-    """Fit the coefficients to rows of ``terms`` and ``outcome``, given the term weights.
-
-    The objective is the mean log loss plus ``strength / 2`` times the squared length of the
-    coefficients of the standardised features. The intercept is not penalised.
-    """
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="terms", outputCol="tfidf")
-    regression = LogisticRegression(featuresCol="tfidf", labelCol="outcome", regParam=strength)
-    # Declaring both classes keeps the model binary when the rows show only one of them.
-    binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    fitted = regression.fit(weigher.transform(featured.withMetadata("outcome", binary)))
-    intercept = max(-_CERTAIN, min(fitted.intercept, _CERTAIN))
-    return LogisticModel(intercept, list(idf), fitted.coefficients.toArray().tolist(), [*stop_words])
-
-
-def required_idf(featured: DataFrame) -> list[float]:
-    """The term weights of the training rows, of which there must be some."""
-    documents, idf = learn_idf(featured)
-    if documents == 0:
-        raise NoTrainingRows
-    return idf
-
-
-def fit_logistic_model(
-    train: DataFrame, stop_words: Sequence[str], strength: float = STRENGTH
-) -> LogisticModel:
-    """Fit term weights and coefficients to rows of ``question`` and ``outcome``."""
-    with staged(with_terms(train, stop_words).select("terms", "outcome")) as featured:
-        return fit_on_terms(featured, required_idf(featured), stop_words, strength)
-
-
 def score_with_own_model(featured: DataFrame, models: DataFrame, key: str, how: str) -> DataFrame:
     """Score each row of ``terms`` by the row of a table of models that has the same ``key``."""
     weights = F.zip_with("idf", "coefficients", lambda idf, coefficient: idf * coefficient)

@@ -3,6 +3,8 @@
 All parameters lie in one flat vector, which is what Spark averages across tasks.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
@@ -52,7 +54,7 @@ def gradient(parameters: np.ndarray, x: np.ndarray, outcomes: np.ndarray) -> np.
 
 def descend(
     parameters: np.ndarray,
-    batches: list[tuple[np.ndarray, np.ndarray]],
+    batches: Iterable[tuple[np.ndarray, np.ndarray]],
     learning_rate: float,
     weight_decay: float,
 ) -> np.ndarray:

@@ -9,7 +9,7 @@ several times as many passes, and holds each embedding in twice the space.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from posixpath import join
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from askcast.models import network
 from askcast.models.classifier import NoTrainingRows, with_prediction
 from askcast.models.sentence_encoder import SentenceEncoder
+from askcast.models.task_sums import sum_over_tasks
 from askcast.models.word_vectors import WordVectorEncoder, to_matrix
 from askcast.operators.relational import count_copies, expand_copies
 from askcast.settings import SEED
@@ -35,19 +36,16 @@ _ENCODERS = {encoder.kind: encoder for encoder in (WordVectorEncoder, SentenceEn
 _LOG = "epoch int, loss double"
 _NETWORK = "parameters array<double>"
 
-# A shard holds about this many rows at most, which is 16 MB of embeddings. Small training sets are
-# still cut into a few shards, as long as each keeps several batches.
-_MAX_SHARD_ROWS = 8192
-_MIN_SHARD_ROWS = 256
-_FEW_SHARDS = 8
-_TASKS_PER_CORE = 16
+# A shard holds about this many rows at most, and a task has one block of them in memory at a time.
+_MAX_SHARD_ROWS = 1 << 17
+_BLOCK_ROWS = 1 << 10
 
 
 @dataclass(frozen=True)
 class Training:
     """Settings of the neural trainer.
 
-    It has converged once ``patience`` epochs in a row lower the loss by less than ``tolerance``.
+    It has converged once ``patience`` epochs together lower the loss by less than ``tolerance``.
     """
 
     max_epochs: int = 150
@@ -55,10 +53,14 @@ class Training:
     learning_rate: float = 0.005
     hidden_units: int = 16
     weight_decay: float = 0.05
-    tolerance: float = 0.002
-    patience: int = 2
+    tolerance: float = 0.001
+    patience: int = 5
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.max_epochs, self.batch_size, self.hidden_units, self.patience) < 1:
+            raise ValueError("epochs, batch size, hidden units and patience must be at least 1")
+
     def is_done(self, losses: Sequence[float]) -> bool:
         """Whether to stop after the epochs that gave these losses."""
         earlier, recent = losses[: -self.patience], losses[-self.patience :]
@@ -125,85 +127,102 @@ def fit_neural_model(
 ) -> NeuralModel:
     """Fit the network to rows of ``question`` and ``outcome``.
 
-    The same rows and seed give the same model, however the rows are ordered or partitioned.
+    The same rows and seed give the same model, however the rows are ordered or partitioned. So a
+    cached shard that is lost with its executor is rebuilt exactly as it was.
     """
-    shards = _embedded_shards(train.select("question", "outcome"), encoder, training.seed).persist()
+    n = train.count()
+    if n == 0:
+        raise NoTrainingRows
+    # Up to the size limit, the number of shards and the steps that each takes grow alike.
+    shards = math.ceil(max(math.sqrt(n / 200), n / _MAX_SHARD_ROWS))
+    dealt = _deal(train.select("question", "outcome"), shards, training.seed)
+    embedded = encoder.encode(dealt).select("encoded.embedding", "outcome")
+    blocks = embedded.mapInArrow(_pack, "x binary, y binary").persist()
     try:
-        centre, spread = _centre_and_spread(shards)
-
-        def run_epoch(start: np.ndarray, epoch: int, shard: int, x: np.ndarray, y: np.ndarray):
-            x = (x - centre) / spread
-            order, size = training.random(epoch, shard).permutation(len(y)), training.batch_size
-            batches = [(x[rows], y[rows]) for rows in np.split(order, range(size, len(y), size))]
-            end = network.descend(start, batches, training.learning_rate, training.weight_decay)
-            return np.append(end, network.log_loss(start, x, y))
-
-        # A pass measures the loss of the parameters that it starts from while it improves them.
-        following = network.initial_parameters(len(centre), training.hidden_units, training.random())
-        losses = []
-        while not training.is_done(losses[1:]):
-            parameters = following
-            averages = _average(shards, partial(run_epoch, parameters, len(losses) + 1))
-            following = averages[:-1].astype(np.float32)
-            losses.append(float(averages[-1]))
+        parameters, losses = _train(blocks, n, encoder.dimensions, training)
     finally:
-        shards.unpersist()
-    return NeuralModel(encoder, network.for_raw_inputs(parameters, centre, spread), losses[1:])
+        blocks.unpersist()
+    return NeuralModel(encoder, parameters, losses)
 
 
-def _embedded_shards(train: DataFrame, encoder: Encoder, seed: int) -> DataFrame:
-    """One row per ``shard``, with its embeddings ``x`` and outcomes ``y`` as packed floats.
+def _deal(train: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The rows in random order, with one partition per shard.
 
     Copies of a row are numbered before they are hashed, so they are dealt out like any other rows.
     """
-    n = train.count()
-    if n == 0:
-        raise NoTrainingRows
-    shards = max(math.ceil(n / _MAX_SHARD_ROWS), min(_FEW_SHARDS, math.ceil(n / _MIN_SHARD_ROWS)))
-    tasks = min(shards, _TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism)
-    dealt = (
-        expand_copies(count_copies(train))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "question", "outcome", "copy"))
-        .withColumn("shard", F.pmod("draw", shards).cast("int"))
-        .repartitionById(tasks, "shard")
-        .sortWithinPartitions("shard")
-    )
-
-    def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
-        x, y = to_matrix(rows["embedding"]), rows["outcome"].to_numpy().astype(np.float32)
-        return pa.table({"shard": [key[0]], "x": [x.tobytes()], "y": [y.tobytes()]})
-
-    embedded = encoder.encode(dealt).select("shard", "draw", "outcome", "encoded.embedding")
-    return embedded.groupBy("shard").applyInArrow(pack, "shard int, x binary, y binary")
-
-
-def _average(
-    shards: DataFrame, measure: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """The mean of the vector ``measure(shard, x, y)`` over all shards, weighted by their rows."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = None
-        for batch in batches:
-            for shard, *packed in zip(*batch.columns):
-                x, y = (np.frombuffer(floats.as_buffer(), np.float32) for floats in packed)
-                measured = measure(shard.as_py(), x.reshape(len(y), -1), y)
-                share = len(y) * np.append(measured.astype(float), 1)
-                sums = share if sums is None else sums + share
-        if sums is not None:
-            yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
-
-    partial_sums = shards.mapInArrow(add_up, "position bigint, value double")
-    totals = partial_sums.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
-    sums = totals.sort_by("position")["value"].to_numpy()
-    return sums[:-1] / sums[-1]
-
-
-def _centre_and_spread(shards: DataFrame) -> tuple[np.ndarray, float]:
-    """The mean embedding and the typical distance from it, so that any encoder's scale suits."""
-    moments = _average(
-        shards, lambda _, x, y: np.append(x.mean(axis=0, dtype=float), np.mean(x.astype(float) ** 2))
-    )
-    centre, variance = moments[:-1], moments[-1] - np.mean(moments[:-1] ** 2)
-    return centre.astype(np.float32), math.sqrt(variance) if variance > 1e-9 * moments[-1] else 1.0
+    draw = F.xxhash64(F.lit(seed), *train.columns, "copy")
+    drawn = expand_copies(count_copies(train)).withColumn("draw", draw)
+    shard = F.pmod("draw", shards).cast("int")
+    return drawn.repartitionById(shards, shard).sortWithinPartitions("draw")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of embeddings and outcomes as raw floats, which Spark moves without decoding."""
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            rows = batch.slice(start, _BLOCK_ROWS)
+            x, y = to_matrix(rows["embedding"]), rows["outcome"].to_numpy().astype(np.float32)
+            yield pa.record_batch({"x": [x.tobytes()], "y": [y.tobytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for block in zip(*batch.columns):
+            x, y = (np.frombuffer(floats.as_buffer(), np.float32) for floats in block)
+            yield x.reshape(len(y), -1), y
+
+
+def _measure_inputs(blocks: DataFrame, n: int, dimensions: int) -> tuple[np.ndarray, float, int]:
+    """The mean embedding, the typical distance of a value from it, and the number of tasks.
+
+    Training on inputs scaled by these lets one learning rate suit every encoder.
+    """
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums, squares = np.zeros(dimensions), 0.0
+        for x, _ in _unpack(batches):
+            sums += x.sum(axis=0, dtype=float)
+            squares += np.square(x, dtype=float).sum()
+        return np.append(sums, [squares, 1])
+
+    *sums, squares, tasks = sum_over_tasks(blocks, moments, dimensions + 2)
+    centre, mean_square = np.array(sums) / n, squares / (n * dimensions)
+    variance = mean_square - np.mean(centre**2)
+    spread = math.sqrt(variance) if variance > 1e-9 * mean_square else 1.0
+    return centre.astype(np.float32), spread, int(tasks)
+
+
+def _train(
+    blocks: DataFrame, n: int, dimensions: int, training: Training
+) -> tuple[np.ndarray, list[float]]:
+    """The fitted parameters, and the loss after each epoch."""
+    centre, spread, tasks = _measure_inputs(blocks, n, dimensions)
+
+    def run_shard(start: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """A shard's share of the next parameters, and of the loss of those that it starts from."""
+        random, size, rows, loss = training.random(epoch), training.batch_size, 0, 0.0
+
+        def small_batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal rows, loss
+            for embeddings, outcomes in _unpack(batches):
+                order = random.permutation(len(outcomes))
+                x, y = (embeddings[order] - centre) / spread, outcomes[order]
+                rows += len(y)
+                loss += len(y) * network.log_loss(start, x, y)
+                yield from ((x[i : i + size], y[i : i + size]) for i in range(0, len(y), size))
+
+        end = network.descend(start, small_batches(), training.learning_rate, training.weight_decay)
+        return np.append(rows * end.astype(float), loss) / n
+
+    def run_epoch(start: np.ndarray, epoch: int) -> tuple[np.ndarray, float]:
+        sums = sum_over_tasks(blocks, partial(run_shard, start, epoch), len(start) + 1, tasks=tasks)
+        return sums[:-1].astype(np.float32), float(sums[-1])
+
+    initial = network.initial_parameters(dimensions, training.hidden_units, training.random())
+    following, _ = run_epoch(initial, 1)
+    losses = []
+    while not training.is_done(losses):
+        parameters = following
+        following, loss = run_epoch(parameters, len(losses) + 2)
+        losses.append(loss)
+    return network.for_raw_inputs(parameters, centre, spread), losses

@@ -72,10 +72,13 @@ class WordVectorEncoder:
     def __init__(self, vectors: DataFrame) -> None:
         self.vectors, self._shared = vectors, None
         collected = collect_if_small(vectors, row_bytes=4 * DIMENSIONS + 32)
-        if collected is not None:
-            numbers = {word: number for number, word in enumerate(collected["word"].to_pylist())}
-            matrix = to_matrix(collected["embedding"]) if numbers else np.zeros((0, DIMENSIONS))
-            self._shared = vectors.sparkSession.sparkContext.broadcast((numbers, matrix))
+        if collected is None:
+            self.dimensions = vectors.select(F.size("embedding")).first()[0]
+            return
+        numbers = {word: number for number, word in enumerate(collected["word"].to_pylist())}
+        matrix = to_matrix(collected["embedding"]) if numbers else np.zeros((0, DIMENSIONS))
+        self.dimensions = matrix.shape[1]
+        self._shared = vectors.sparkSession.sparkContext.broadcast((numbers, matrix))
 
     def encode(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add the struct ``encoded``: ``known_words``, and their mean ``embedding`` or zeros."""
@@ -100,8 +103,7 @@ class WordVectorEncoder:
             .groupBy("_row")
             .agg(F.sum("count").alias("_known"), vector_to_array(mean, "float32").alias("_mean"))
         )
-        dimensions = self.vectors.select(F.size("embedding")).first()[0]
-        zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
+        zeros = F.array_repeat(F.lit(0).cast("float"), self.dimensions)
         encoded = F.struct(
             F.coalesce("_known", F.lit(0)).cast("int").alias("known_words"),
             F.coalesce("_mean", zeros).alias("embedding"),

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askcast.functions.html import RULES, clean_html
+from askcast.operators.quarantine import with_status
 from askcast.operators.relational import evaluate_once, total
 from askcast.operators.responses import explode_items
-from askcast.sources.outputs import with_status
 
 # The item fields that an example is made from or selected by.
 EXAMPLE_FIELDS = (

@@ -28,10 +28,14 @@ def with_content_words(
     return remover.transform(rows.withColumn("_words", words(text))).drop("_words")
 
 
+def term_counter(stem_list: str) -> HashingTF:
+    """The stage that adds ``terms``: the sparse vector that counts stems by hash bucket."""
+    return HashingTF(inputCol=stem_list, outputCol="terms", numFeatures=BUCKETS)
+
+
 def hash_stems(rows: DataFrame, stem_list: Column) -> DataFrame:
-    """Add ``terms``: the sparse vector that counts a list of stems by hash bucket."""
-    hasher = HashingTF(inputCol="_stems", outputCol="terms", numFeatures=BUCKETS)
-    return hasher.transform(rows.withColumn("_stems", stem_list)).drop("_stems")
+    """Add the ``terms`` of a list of stems."""
+    return term_counter("_stems").transform(rows.withColumn("_stems", stem_list)).drop("_stems")
 
 
 def with_terms(

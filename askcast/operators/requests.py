@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from askcast.functions.html import clean_html
 from askcast.functions.linear import constant_array
 from askcast.functions.strict_json import string_field
-from askcast.functions.text import stems
+from askcast.functions.text import stem_counts
 from askcast.functions.utc import utc_day, utc_hour_start
 from askcast.models.classifier import Classifier
 from askcast.models.logistic import LogisticModel
 from askcast.operators.features import with_bucket
+from askcast.operators.quarantine import with_status
 from askcast.operators.relational import evaluate_once
-from askcast.sources.outputs import with_status
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -53,16 +53,16 @@ def answer_requests(requests: DataFrame, model: Classifier) -> DataFrame:
 def strongest_stems(requests: DataFrame, model: LogisticModel, k: int = 3) -> DataFrame:
     """For each valid request, the ``k`` stems that add most to its log odds or take most away.
 
-    Merging deliveries first partitions the rows by request, which the later steps reuse.
+    Deliveries are merged first. The stems are then counted within their row, and each task keeps
+    only the strongest of a request before they are shuffled to be ranked.
     """
     once = requests.select("request_id", "payload").dropDuplicates(["request_id"])
-    stem = F.explode(stems(serving_text(), model.stop_words)).alias("stem")
-    occurrences = parse_requests(once).where("valid").select("request_id", stem)
-    counted = with_bucket(occurrences.groupBy("request_id", "stem").count())
+    counted = F.inline(stem_counts(serving_text(), model.stop_words))
+    hashed = with_bucket(parse_requests(once).where("valid").select("request_id", counted))
 
     bucket = F.col("bucket")
     idf, coefficient = constant_array(model.idf)[bucket], constant_array(model.coefficients)[bucket]
-    contributions = evaluate_once(counted, "contribution", F.col("count") * idf * coefficient)
+    contributions = evaluate_once(hashed, "contribution", F.col("count") * idf * coefficient)
     strongest = Window.partitionBy("request_id").orderBy(F.abs("contribution").desc(), "stem")
     return (
         contributions.where(F.col("contribution") != 0)

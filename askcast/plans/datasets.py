@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from askcast.functions.utc import utc_day, utc_day_start
 from askcast.operators.examples import EXAMPLE_FIELDS, ORIGIN_COLUMNS, to_examples, triage_items
 from askcast.operators.paging import feeds_of_tag, kept_responses
+from askcast.operators.quarantine import accepted, quarantined
 from askcast.operators.relational import count_copies, expand_copies
 from askcast.operators.responses import parse_responses
 from askcast.operators.splitting import split_exactly
 from askcast.settings import Search, Splitting
 from askcast.sources.folders import exists, find, read_marker, staged, write_marker
-from askcast.sources.outputs import accepted, quarantined, replace_output
+from askcast.sources.outputs import replace_output
 from askcast.sources.splits import EXAMPLE_COLUMNS, EXAMPLE_SCHEMA, write_splits
 
 _ITEM_IDENTITY = ("response_id", "item_position")

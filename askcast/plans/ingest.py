@@ -5,11 +5,12 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askcast.operators.quarantine import with_status
 from askcast.operators.questions import latest_first, latest_rows
 from askcast.operators.relational import first_per_key
 from askcast.operators.responses import explode_items, parse_paging, parse_responses
 from askcast.sources.keyed_table import KeyedTable
-from askcast.sources.outputs import replace_output, with_status
+from askcast.sources.outputs import replace_output
 from askcast.sources.tables import QUESTIONS
 
 _STATE = ("title", "body", "is_answered", "tags", "creation_date", "last_activity_date")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from askcast.models.classifier import Classifier
 from askcast.models.history import ModelHistory
 from askcast.operators.evaluation import accuracy_with_overall
+from askcast.operators.quarantine import accepted, with_status
 from askcast.operators.requests import answer_requests, parse_requests
-from askcast.sources.outputs import accepted, replace_output, with_status, write_metrics
+from askcast.sources.outputs import replace_output, write_metrics
 
 RESPONSES_OUTPUT = "responses"
 

@@ -4,24 +4,19 @@ Each kind of model has its own place within the model folder and within the metr
 """
 
 from collections.abc import Sequence
-from functools import partial
 from posixpath import join
 
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askcast.models.classifier import Classifier, fit_side_by_side, training_rows
+from askcast.models.classifier import Classifier, training_rows
 from askcast.models.corpus_vectors import learn_word_vectors
-from askcast.models.logistic import (
-    STRENGTH,
-    LogisticModel,
-    fit_on_terms,
-    required_idf,
-    score_with_own_model,
-)
+from askcast.models.logistic import LogisticModel, score_with_own_model
 from askcast.models.neural import Encoder, NeuralModel, Training, fit_neural_model
 from askcast.models.per_tag import fit_per_tag
+from askcast.models.pipeline import STRENGTH, fit_on_terms
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators.evaluation import accuracy_by, is_right
 from askcast.operators.examples import to_examples
@@ -43,7 +38,9 @@ _CANDIDATES = (
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """The logistic or neural model saved at ``path``."""
+    """The model saved at ``path``: a logistic one, a neural one or a fitted Spark ML chain."""
+    if exists(spark, join(path, "stages")):
+        return LogisticModel.from_pipeline(PipelineModel.load(path))
     kind = LogisticModel if exists(spark, join(path, "weights")) else NeuralModel
     return kind.load(spark, path)
 
@@ -68,8 +65,8 @@ def train_logistic(
     Texts are stemmed once, for the term weights, the fit and the evaluation together.
     """
     with staged(_term_features(splits, stop_words)) as featured:
-        train = training_rows(featured)
-        model = fit_on_terms(train, required_idf(train), stop_words, strength)
+        (fitted,) = fit_on_terms(training_rows(featured), stop_words, [strength])
+        model = LogisticModel.from_pipeline(fitted)
         model.save(splits.sparkSession, join(model_folder, LOGISTIC))
         return write_metrics(_split_metrics(model.score_terms(featured)), metrics_folder, LOGISTIC)
 
@@ -104,9 +101,8 @@ def tune_logistic(
     """
     spark = splits.sparkSession
     with staged(_term_features(splits, stop_words)) as featured:
-        train = training_rows(featured)
-        fit = partial(fit_on_terms, train, required_idf(train), stop_words)
-        models = fit_side_by_side(spark, fit, strengths)
+        fitted = fit_on_terms(training_rows(featured), stop_words, strengths)
+        models = [LogisticModel.from_pipeline(pipeline) for pipeline in fitted]
         on_train, on_val = _accuracies(featured, models, "train", "val")
         best = max(range(len(models)), key=lambda i: (on_val[i] or 0, strengths[i]))
         ((on_test,),) = _accuracies(featured, [models[best]], "test")

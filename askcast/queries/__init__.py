@@ -4,5 +4,33 @@ Each takes ``(spark, data_folder)`` and returns a DataFrame. Those that run a jo
 output folder under ``spark.checkpoint.dir`` and return what they read back from there.
 
 Where SQL can state a query's result, a constant beside the query does so in DuckDB's dialect, over
-views named like the tables. It shares no logic with the Spark code, and the tests compare the two.
+views named like the tables. It shares only constants with the Spark code, and the tests compare the
+two.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "ingest",
+    "search",
+    "cleaning",
+    "datasets",
+    "features",
+    "training",
+    "serving",
+    "evaluation",
+    "streams",
+)
+
+
+def named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query of this name, whichever topic it belongs to."""
+    for topic in TOPICS:
+        module = import_module(f"{__name__}.{topic}")
+        query = getattr(module, name, None)
+        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_"):
+            return query
+    raise ValueError(f"there is no query named {name!r}")

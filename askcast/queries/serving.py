@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askcast.models.history import ModelHistory, current_model
 from askcast.operators import requests, scoring
+from askcast.operators.quarantine import accepted
 from askcast.plans.serving import audit_requests, export_predictions, serve
 from askcast.queries import sql_parts as sql
 from askcast.sources.folders import new_folder
-from askcast.sources.outputs import accepted
 from askcast.sources.tables import DOCUMENTS, QUESTIONS, REQUESTS, spread
 
 _VALID_DELIVERIES = f"""

@@ -1,11 +1,13 @@
 """Queries that fit, save, load and compare classifiers."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from askcast.models.classifier import training_rows
+from askcast.models.classifier import Classifier, training_rows
 from askcast.models.history import current_model
-from askcast.models.logistic import LogisticModel, fit_logistic_model
+from askcast.models.logistic import LogisticModel
 from askcast.models.neural import NeuralModel, fit_neural_model
+from askcast.models.pipeline import fit_pipeline
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators.evaluation import accuracy_by, head_to_head
 from askcast.plans import training
@@ -38,16 +40,26 @@ def _new_result_folders(spark: SparkSession) -> tuple[str, str]:
     return result_folders(new_folder(spark, "training"))
 
 
-def _logistic(spark: SparkSession, data_folder: str) -> LogisticModel:
+def _pipeline(spark: SparkSession, data_folder: str) -> PipelineModel:
     train = training_rows(_examples(spark, data_folder))
-    return fit_logistic_model(train, load_stop_list(spark, data_folder))
+    return fit_pipeline(train, load_stop_list(spark, data_folder))
+
+
+def _logistic(spark: SparkSession, data_folder: str) -> LogisticModel:
+    return LogisticModel.from_pipeline(_pipeline(spark, data_folder))
 
 
 def _neural(spark: SparkSession, data_folder: str) -> NeuralModel:
-    train = training_rows(_examples(spark, data_folder))
+    train = training_rows(EXAMPLES.load(spark, data_folder))
     return fit_neural_model(train, _encoder(spark, data_folder))
 
 
+def _through_storage(spark: SparkSession, model: Classifier) -> Classifier:
+    path = new_folder(spark, "model")
+    model.save(spark, path)
+    return training.load_classifier(spark, path)
+
+
 def fit_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
     """The weights of the logistic classifier fitted to the training split."""
     return _logistic(spark, data_folder).weights(spark)
@@ -59,15 +71,15 @@ def fit_neural(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def tfidf_pipeline(spark: SparkSession, data_folder: str) -> DataFrame:
-    """How well the whole chain from text to logistic prediction fits its own training rows."""
-    train = training_rows(_examples(spark, data_folder))
-    return accuracy_by(_logistic(spark, data_folder).score(train))
+    """The accuracy per split of the logistic classifier, applied as one Spark ML model."""
+    scored = _pipeline(spark, data_folder).transform(_examples(spark, data_folder))
+    return accuracy_by(scored, "split")
 
 
 def embedding_pipeline(spark: SparkSession, data_folder: str) -> DataFrame:
-    """How well the whole chain from text to neural prediction fits its own training rows."""
-    train = training_rows(_examples(spark, data_folder))
-    return accuracy_by(_neural(spark, data_folder).score(train))
+    """All valid requests, answered by an encoder and network that were saved and loaded as one."""
+    model = _through_storage(spark, _neural(spark, data_folder))
+    return serve(spread(REQUESTS.load(spark, data_folder)), model, new_folder(spark, "responses"))
 
 
 def score_splits(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -129,12 +141,6 @@ def refresh_embedding_model(spark: SparkSession, data_folder: str) -> DataFrame:
     return refresh_neural(responses, _encoder(spark, data_folder), new_folder(spark, "refresh"))
 
 
-def _through_storage(spark: SparkSession, model: LogisticModel) -> LogisticModel:
-    path = new_folder(spark, "model")
-    model.save(spark, path)
-    return LogisticModel.load(spark, path)
-
-
 def train_and_score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """All valid requests, answered by a logistic model that was fitted, saved and loaded again."""
     model = _through_storage(spark, _logistic(spark, data_folder))
@@ -143,8 +149,10 @@ def train_and_score_requests(spark: SparkSession, data_folder: str) -> DataFrame
 
 
 def save_model(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The weights of a freshly fitted logistic classifier, as read back after saving it."""
-    return _through_storage(spark, _logistic(spark, data_folder)).weights(spark)
+    """The weights of a freshly fitted Spark ML model, as read back after saving it."""
+    path = new_folder(spark, "model")
+    _pipeline(spark, data_folder).save(path)
+    return LogisticModel.from_pipeline(PipelineModel.load(path)).weights(spark)
 
 
 def load_model(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -27,10 +27,10 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of one file in bytes."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     storage, location = _locate(spark, path)
-    return storage.getFileStatus(location).getLen()
+    return storage.getContentSummary(location).getLength()
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:

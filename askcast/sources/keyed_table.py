@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.operators.relational import first_per_key
-from askcast.sources.folders import find, write_marker
+from askcast.sources.folders import find, stored_bytes, write_marker
 from askcast.sources.outputs import replace_output
 
 _SNAPSHOTS = ("snapshot-a", "snapshot-b")
@@ -19,9 +19,10 @@ class KeyedTable:
     """A stored table with one row per key.
 
     It consists of a snapshot and the change sets written since, so an upsert costs as much as the
-    changed rows, not as much as the table. Every ``compact_every`` upserts they are folded into a
-    new snapshot. Two snapshot folders take turns, and a write counts only once its commit marker
-    exists, so a writer that stops halfway leaves the table as it was. Use one writer at a time.
+    changed rows, not as much as the table. Once the changes make up a fifth of what is stored, which
+    is checked every ``check_every`` upserts, they are folded into a new snapshot. Two snapshot
+    folders take turns, and a write counts only once its commit marker exists, so a writer that stops
+    halfway leaves the table as it was. Use one writer at a time.
 
     Of several rows with the same key, the one with the least ``precedence`` counts; without that,
     or on a tie, the one written last. Repeating an upsert therefore changes nothing.
@@ -32,7 +33,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Column | None = None
-    compact_every: int = 32
+    check_every: int = 32
 
     def read(self, *columns: str) -> DataFrame:
         """The current rows. Naming ``columns``, besides the keys, spares reading the others."""
@@ -67,9 +68,11 @@ class KeyedTable:
             return
         version = versions[-1] + 1
         changed = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        replace_output(changed, join(self.path, snapshot, "_changes"), str(version))
+        folder, changes = join(self.path, snapshot), join(self.path, snapshot, "_changes")
+        replace_output(changed, changes, str(version))
         self._commit(snapshot, version)
-        if len(versions) >= self.compact_every:
+        is_due = len(versions) % self.check_every == 0
+        if is_due and 5 * stored_bytes(self.spark, changes) >= stored_bytes(self.spark, folder):
             self.compact()
 
     def compact(self) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.operators.relational import collect_if_small
-from askcast.sources.folders import file_size
+from askcast.sources.folders import stored_bytes
 
 # Compressed input that is worth a task of its own, that Spark gives a task at least, and at most.
 _WORTH_A_TASK = 128 << 10
@@ -28,7 +28,7 @@ def _tasks_for_text_work(scan: DataFrame) -> int | None:
     files = scan.inputFiles()
     if len(files) > _FEW_FILES:
         return None
-    size = sum(file_size(spark, unquote(file)) for file in files)
+    size = sum(stored_bytes(spark, unquote(file)) for file in files)
     if not 2 * _WORTH_A_TASK <= size < cores * _LARGEST_SPLIT:
         return None
     if size >= cores * _SMALLEST_SPLIT:

@@ -1,11 +1,14 @@
-"""Comparing results as unordered tables."""
+"""Comparing results as unordered tables, and looking at how they are computed."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(statement: str, data_folder: str) -> pa.Table:
@@ -46,3 +49,16 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, found, wanted)), f"row {found} instead of {wanted}"
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return sizes.agg(F.max("count") / F.sum("count")).first()[0]
