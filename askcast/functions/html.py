@@ -5,6 +5,8 @@ Saved models were trained on exactly this text, so its oddities are deliberate:
 line feeds and hyphens, entities stay encoded and unlisted tags survive. Null stays null.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ BARE_TAG_NAMES = (
 ).split()
 BARE_TAGS = [tag for name in BARE_TAG_NAMES for tag in (f"<{name}>", f"</{name}>")]
 
+# The symbols that are deleted last.
+SYMBOLS = "$#="
+
 
 def _replace_spans(html: Column, opening: str, rest: str, replacement: str = "") -> Column:
     """Replace the matches of a pattern. Most texts lack its opening and are passed on undecoded."""
@@ -39,6 +44,26 @@ def _replace_spans(html: Column, opening: str, rest: str, replacement: str = "")
     return bind(html, replace)
 
 
+def _delete_in_turn(html: Column, before: str = "", after: str = "") -> Column:
+    """Delete the characters ``before``, then each of the bare tags, then the characters ``after``.
+
+    The order shows only where a deletion forms a new tag, as in ``<<b>p>`` or ``<e-m>``. Texts with
+    such an interrupted tag get one pass per deletion. For all others a single pass gives the same
+    result several times faster.
+    """
+    literals = F.split(F.lit(" ".join([*before, *BARE_TAGS, *after])), " ")
+    interrupted_tag = f"</?[a-z0-9]*+[<{re.escape(before)}]"
+    rest_of_tag = f"/?(?:{'|'.join(BARE_TAG_NAMES)})>"
+    any_literal = f"[<{re.escape(before + after)}](?:(?<!<)|{rest_of_tag})"
+
+    def delete(text: Column) -> Column:
+        one_by_one = F.aggregate(literals, text, lambda rest, literal: F.replace(rest, literal))
+        at_once = F.regexp_replace(text, any_literal, "")
+        return F.when(text.rlike(interrupted_tag), one_by_one).otherwise(at_once)
+
+    return bind(html, delete)
+
+
 def mask_code(html: Column) -> Column:
     """Replace each shortest ``<code>...</code>`` span with a fixed phrase."""
     return _replace_spans(html, "<code>", "(?s).*?</code>", CODE_MARKER)
@@ -67,28 +92,13 @@ def strip_hyphens(html: Column) -> Column:
 
 
 def strip_bare_tags(html: Column) -> Column:
-    """Delete the listed tags, one after the other.
-
-    Their order shows only where one tag interrupts another, as in ``<<b>p>``, so that deleting it
-    forms a new tag. Such texts get one pass per tag. For all others a single pass gives the same
-    result several times faster.
-    """
-    any_tag = f"</?(?:{'|'.join(BARE_TAG_NAMES)})>"
-    tags = F.split(F.lit(" ".join(BARE_TAGS)), " ")
-
-    def strip(text: Column) -> Column:
-        interrupted = text.rlike("</?[a-z0-9]*+<")
-        tag_by_tag = F.aggregate(tags, text, lambda rest, tag: F.replace(rest, tag))
-        return F.when(interrupted, tag_by_tag).otherwise(F.regexp_replace(text, any_tag, ""))
-
-    return bind(html, strip)
+    """Delete the listed tags, one after the other."""
+    return _delete_in_turn(html)
 
 
 def strip_symbols(html: Column) -> Column:
     """Delete ``$``, ``#`` and ``=``."""
-    for symbol in "$#=":
-        html = F.replace(html, F.lit(symbol))
-    return html
+    return F.regexp_replace(html, f"[{SYMBOLS}]", "")
 
 
 RULES = (
@@ -103,7 +113,6 @@ RULES = (
 
 
 def clean_html(html: Column) -> Column:
-    """Apply all seven rules in order."""
-    for rule in RULES:
-        html = rule(html)
-    return html
+    """Apply all seven rules in order. The last four only delete fixed texts, and share one pass."""
+    without_spans = strip_attribute_tags(strip_urls(mask_code(html)))
+    return _delete_in_turn(without_spans, before="\n-", after=SYMBOLS)

@@ -62,7 +62,8 @@ def look_up_words(
     """
     pieces = pc.ascii_split_whitespace(texts)
     encoded = pieces.flatten().dictionary_encode()
-    found = [look_up(word.lower()) if word else None for word in encoded.dictionary.to_pylist()]
+    different = encoded.dictionary.to_numpy(zero_copy_only=False)
+    found = [look_up(word.lower()) if word else None for word in different]
     values = pa.array(found, value_type).take(encoded.indices)
     kept_before = np.append(0, values.is_valid().to_numpy(zero_copy_only=False).cumsum())
     offsets = pa.array(kept_before[pieces.offsets.to_numpy()], pa.int32())

@@ -20,7 +20,7 @@ from askcast.models.classifier import fit_side_by_side
 from askcast.models.logistic import LogisticModel
 from askcast.models.pipeline import STRENGTH, fit_on_terms
 from askcast.operators.features import BUCKETS, MIN_DOC_FREQ
-from askcast.operators.relational import look_up
+from askcast.operators.relational import look_up, task_salt
 from askcast.sources.folders import materialize, staged
 
 # The most term counts that one task fits a model to; that takes a few hundred megabytes.
@@ -53,8 +53,8 @@ def _fit_large_tags(train: DataFrame, tags: Sequence[str], strength: float) -> D
     """Distributed fits. Rows are first sorted into folders, so each fit reads only its own."""
     spark = train.sparkSession
     numbers = spark.createDataFrame(pa.table({"search_tag": tags, "number": range(len(tags))}))
-    numbered = train.join(F.broadcast(numbers), "search_tag").hint("rebalance", "number")
-    with staged(numbered, "number") as by_number:
+    numbered = train.join(F.broadcast(numbers), "search_tag").withColumn("salt", task_salt())
+    with staged(numbered.hint("rebalance", "number", "salt"), "number") as by_number:
 
         def fit(number: int) -> dict:
             rows = by_number.where(F.col("number") == number)

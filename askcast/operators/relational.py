@@ -16,7 +16,7 @@ SALTS = 32
 COPIES_PER_TASK = 10_000
 
 
-def _salt() -> Column:
+def task_salt() -> Column:
     """Differs between the tasks that hold a hot key, even if its rows are identical.
 
     It does not depend on the order of rows within a task, so a retried task salts them alike.
@@ -63,7 +63,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left shuffle join in which each key of ``rows`` is cut into ``SALTS`` parts."""
     repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", _salt())
+    salted = rows.withColumn("_salt", task_salt())
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -92,7 +92,7 @@ def top_per_group(
 
     if not by:
         return best(rows.orderBy(*order).limit(k))
-    finalists = best(rows.withColumn("_salt", _salt()), *by, "_salt")
+    finalists = best(rows.withColumn("_salt", task_salt()), *by, "_salt")
     return best(finalists.drop("_salt", rank), *by)
 
 
