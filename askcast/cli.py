@@ -4,6 +4,7 @@ Options may also come from a settings file, one argument per line: askcast refre
 """
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -53,6 +54,7 @@ _OPTIONS = {
     "--strengths": {"type": float, "nargs": "+", "default": training.STRENGTHS, "help": "to try"},
     "--max-epochs": {"type": int, "default": Training.max_epochs, "help": "of neural training"},
     "--every": {"help": "keep running, such as '5 minutes'; default: stop when caught up"},
+    "--web-ui": {"action": "store_true", "help": "serve Spark's web page while the job runs"},
     "name": {"help": "a function of askcast.queries, such as feed_stop_reasons"},
     "--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
 }
@@ -116,7 +118,7 @@ _commands = _parser.add_subparsers(dest="command", metavar="job", required=True)
 def _command(name: str, *options: str) -> Callable[[Job], Job]:
     def register(job: Job) -> Job:
         command = _commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for option in options:
+        for option in (*options, "--web-ui"):
             added = command.add_argument(option, **_OPTIONS[option])
             if added.default is not None:
                 added.help += "; default: %(default)s"
@@ -275,7 +277,10 @@ def _query(o: Options) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print its summary."""
     options = _parser.parse_args(arguments, Options())
-    options.spark = SparkSession.builder.appName(f"askcast {options.command}").getOrCreate()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("askcast").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"askcast {options.command}")
+    options.spark = builder.config("spark.ui.enabled", options.web_ui).getOrCreate()
     result = options.job(options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

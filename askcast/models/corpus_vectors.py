@@ -18,7 +18,7 @@ from askcast.functions.text import lower_case_words, normalized
 from askcast.models.task_sums import sum_over_tasks
 from askcast.models.word_vectors import DIMENSIONS, count_known_words, to_lists
 from askcast.operators.features import MIN_DOC_FREQ
-from askcast.operators.relational import BROADCAST_BYTES
+from askcast.operators.relational import rows_per_broadcast
 from askcast.settings import SEED
 from askcast.sources.tables import WORD_VECTORS
 
@@ -38,7 +38,7 @@ def learn_word_vectors(
     The mean of a text's word vectors points where the text lies in the latent space, with stronger
     directions weighing more. The vectors have length 1 on average.
     """
-    if 4 * vocabulary_size * dimensions > BROADCAST_BYTES:
+    if vocabulary_size > rows_per_broadcast(4 * dimensions):
         raise ValueError("vocabulary_size times dimensions is too large to share with the tasks")
     spark = rows.sparkSession
     words, idf = _vocabulary(rows, text, vocabulary_size)

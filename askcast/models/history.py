@@ -15,23 +15,29 @@ from askcast.functions.linear import term_buckets, term_counts
 from askcast.functions.utc import utc_day
 from askcast.models.logistic import LogisticModel, score_with_own_model
 from askcast.operators.features import BUCKETS, with_terms
-from askcast.operators.relational import BROADCAST_BYTES, look_up
+from askcast.operators.relational import look_up, rows_per_broadcast
 from askcast.operators.requests import parse_requests, serving_text
 from askcast.sources.folders import exists
 from askcast.sources.tables import SAVED_MODELS, load_stop_list
 
-MODELS_PER_PASS = BROADCAST_BYTES // (8 * BUCKETS)
+MODELS_PER_PASS = rows_per_broadcast(8 * BUCKETS)
 
 _TALLY = "model_id bigint, split string, n bigint, correct bigint, changed bigint"
 
 
 def record_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
-    """Append a model to the table of saved models at ``path``, which makes it the current one."""
-    last_id = None
-    if exists(spark, path):
-        last_id = SAVED_MODELS.read(spark, path).agg(F.max("model_id")).first()[0]
+    """Make a model the current one of the table of saved models at ``path``.
+
+    It is appended unless it is current already, so repeating a daily run adds nothing.
+    """
+    model_id = 1
+    if exists(spark, path) and not (models := SAVED_MODELS.read(spark, path)).isEmpty():
+        history = ModelHistory(models, model.stop_words)
+        if history.current().is_close_to(model):
+            return
+        model_id = history.current_id() + 1
     row = model.to_row(spark).select(
-        F.lit((last_id or 0) + 1).cast("bigint").alias("model_id"),
+        F.lit(model_id).cast("bigint").alias("model_id"),
         F.current_timestamp().alias("saved_at"),
         "intercept",
         "idf",

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass
 from posixpath import join
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,9 @@ from askcast.sources.outputs import replace_output
 # With only one outcome to learn from, the best intercept is infinite. This one is as good.
 _CERTAIN = 40.0
 
-_STORED = "intercept double, idf array<double>, coefficients array<double>, stop_words array<string>"
+_STORED = (
+    "intercept double, idf array<double>, coefficients array<double>, stop_words array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,11 @@ class LogisticModel:
             stop_words=stemmer.getStopWords(),
         )
 
+    def is_close_to(self, other: Self) -> bool:
+        """Whether the numbers differ only as much as those of two fits to the same rows may."""
+        mine, theirs = ([m.intercept, *m.idf, *m.coefficients] for m in (self, other))
+        return np.allclose(mine, theirs, rtol=0, atol=1e-6)
+
     def margin(self) -> Column:
         """The log odds of an answer for the column ``terms``."""
         weights = [idf * coefficient for idf, coefficient in zip(self.idf, self.coefficients)]

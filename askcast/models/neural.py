@@ -8,6 +8,7 @@ Spark's own perceptron takes one step per pass over the data and has no regulari
 several times as many passes, and holds each embedding in twice the space.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ from askcast.settings import SEED
 from askcast.sources.folders import read_marker, write_marker
 from askcast.sources.outputs import replace_output
 
+logger = logging.getLogger(__name__)
+
 Encoder = WordVectorEncoder | SentenceEncoder
 
 _ENCODERS = {encoder.kind: encoder for encoder in (WordVectorEncoder, SentenceEncoder)}
@@ -225,4 +228,5 @@ def _train(
         parameters = following
         following, loss = run_epoch(parameters, len(losses) + 2)
         losses.append(loss)
+        logger.info("epoch %d: loss %.4f over %d rows", len(losses), loss, n)
     return network.for_raw_inputs(parameters, centre, spread), losses

@@ -1,8 +1,8 @@
 """A pretrained neural sentence encoder that the user supplies, run on the executors.
 
-It is a folder with ``model.onnx`` and ``tokenizer.json``, the usual export of such models. The model
-takes ``input_ids`` and optionally ``attention_mask`` and ``token_type_ids``. Its first output holds
-one vector per sequence or one per token. Executors need ``onnxruntime`` and ``tokenizers``.
+It is a folder with ``model.onnx`` and ``tokenizer.json``, the usual export of such models. The
+model takes ``input_ids`` and optionally ``attention_mask`` and ``token_type_ids``. Its first output
+holds one vector per sequence or one per token. Executors need ``onnxruntime`` and ``tokenizers``.
 """
 
 import uuid
@@ -46,7 +46,7 @@ class SentenceEncoder:
             spark.sparkContext.addFile(copy)
 
     def encode(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
-        """Add the struct ``encoded``: the number of ``tokens``, and their ``embedding`` or zeros."""
+        """Add the struct ``encoded``: the count of ``tokens``, and their ``embedding`` or zeros."""
         names, dimensions, window = self._names, self.dimensions, self.window
 
         @F.arrow_udf("tokens bigint, embedding array<float>")

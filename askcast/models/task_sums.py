@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from askcast.operators.relational import BROADCAST_BYTES
+from askcast.operators.relational import rows_per_broadcast
 
 _VALUES_PER_PIECE = 1 << 15
 _PIECES = "lane bigint, start bigint, piece binary"
@@ -22,11 +22,11 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of ``contribution(batches)``, an array of ``size`` values, over all partitions.
 
-    Tasks are dealt into as many lanes as there are arrays in ``BROADCAST_BYTES``. A shuffle adds up
-    each lane piece by piece, so no more than that is collected, however many tasks there are. The
-    shuffle is skipped if the number of ``tasks`` is known to leave each a lane of its own.
+    Tasks are dealt into as many lanes as arrays fit in one broadcast. A shuffle adds up each lane
+    piece by piece, so no more than that is collected, however many tasks there are. The shuffle is
+    skipped if the number of ``tasks`` is known to leave each a lane of its own.
     """
-    lanes = max(1, BROADCAST_BYTES // (size * np.dtype(dtype).itemsize))
+    lanes = max(1, rows_per_broadcast(size * np.dtype(dtype).itemsize))
     starts = range(0, size, _VALUES_PER_PIECE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

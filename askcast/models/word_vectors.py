@@ -1,6 +1,6 @@
 """A text encoder that averages the vectors of the words it knows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from posixpath import join
 from typing import Self
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.functions.text import look_up_words, lower_case_words, normalized
-from askcast.operators.relational import collect_if_small, salted_join
+from askcast.operators.relational import collect_if_small, rows_per_broadcast
 from askcast.sources.folders import materialize
 from askcast.sources.outputs import replace_output
 from askcast.sources.tables import WORD_VECTORS
@@ -60,55 +60,78 @@ def _mean_vectors(texts: pa.Array, numbers: dict[str, int], matrix: np.ndarray)
     return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
 
 
+def _row_bytes(dimensions: int) -> int:
+    return 4 * dimensions + 64
+
+
+def _pooling(spark: SparkSession, vectors: pa.Table, dimensions: int) -> Callable[[Column], Column]:
+    """Broadcast a small table of vectors, and return the function that averages them in a text."""
+    numbers = {word: number for number, word in enumerate(vectors["word"].to_pylist())}
+    matrix = to_matrix(vectors["embedding"]) if numbers else np.zeros((0, dimensions))
+    shared = spark.sparkContext.broadcast((numbers, matrix))
+
+    @F.arrow_udf("known_words int, embedding array<float>")
+    def mean_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _mean_vectors(texts, *shared.value)
+
+    return mean_vectors
+
+
 class WordVectorEncoder:
     """Embeds texts with a table of ``word`` and ``embedding``, whose words are in lower case.
 
     A table that proves small is broadcast, and texts are embedded where they lie, also in a stream.
-    A larger one is joined with the words of the texts.
+    Of a larger one, only the words that are commonest in the texts are broadcast. The others are
+    joined, which is cheap and even because each of them is rare.
     """
 
     kind = "word_vectors"
 
     def __init__(self, vectors: DataFrame) -> None:
-        self.vectors, self._shared = vectors, None
-        collected = collect_if_small(vectors, row_bytes=4 * DIMENSIONS + 32)
+        self.vectors, self._pool = vectors, None
+        collected = collect_if_small(vectors, _row_bytes(DIMENSIONS))
         if collected is None:
             self.dimensions = vectors.select(F.size("embedding")).first()[0]
-            return
-        numbers = {word: number for number, word in enumerate(collected["word"].to_pylist())}
-        matrix = to_matrix(collected["embedding"]) if numbers else np.zeros((0, DIMENSIONS))
-        self.dimensions = matrix.shape[1]
-        self._shared = vectors.sparkSession.sparkContext.broadcast((numbers, matrix))
+        else:
+            self.dimensions = len(collected["embedding"][0]) if len(collected) else DIMENSIONS
+            self._pool = _pooling(vectors.sparkSession, collected, self.dimensions)
 
     def encode(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add the struct ``encoded``: ``known_words``, and their mean ``embedding`` or zeros."""
-        if self._shared is None:
-            return self._encode_by_join(rows, text)
-        shared = self._shared
-
-        @F.arrow_udf("known_words int, embedding array<float>")
-        def mean_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                yield _mean_vectors(texts, *shared.value)
+        if self._pool is None:
+            return self._encode_with_join(rows, text)
+        return rows.withColumn("encoded", self._pool(normalized(text)))
 
-        return rows.withColumn("encoded", mean_vectors(normalized(text)))
-
-    def _encode_by_join(self, rows: DataFrame, text: Column | str) -> DataFrame:
+    def _encode_with_join(self, rows: DataFrame, text: Column | str) -> DataFrame:
+        spark = rows.sparkSession
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         occurrences = numbered.select("_row", F.explode(lower_case_words(text)).alias("word"))
-        counted = occurrences.groupBy("_row", "word").count()
-        mean = Summarizer.mean(array_to_vector("embedding"), F.col("count").cast("double"))
-        pooled = (
-            salted_join(counted, self.vectors, ["word"])
+        common = self._commonest(occurrences)
+        common_words = F.broadcast(spark.createDataFrame(common.select(["word"]), "word string"))
+        added_up = vector_to_array(Summarizer.sum(array_to_vector("embedding")))
+        rare = (
+            occurrences.join(common_words, "word", "left_anti")
+            .join(self.vectors.hint("merge"), "word")
             .groupBy("_row")
-            .agg(F.sum("count").alias("_known"), vector_to_array(mean, "float32").alias("_mean"))
-        )
-        zeros = F.array_repeat(F.lit(0).cast("float"), self.dimensions)
-        encoded = F.struct(
-            F.coalesce("_known", F.lit(0)).cast("int").alias("known_words"),
-            F.coalesce("_mean", zeros).alias("embedding"),
+            .agg(F.count("*").alias("_rare_words"), added_up.alias("_rare_sum"))
         )
-        return numbered.join(pooled, "_row", "left").select(*rows.columns, encoded.alias("encoded"))
+        pooled = _pooling(spark, common, self.dimensions)(normalized(text))
+        both = numbered.join(rare, "_row", "left").withColumn("_common", pooled)
+
+        n_common, common_mean = F.col("_common.known_words"), F.col("_common.embedding")
+        known = (n_common + F.coalesce("_rare_words", F.lit(0))).cast("int")
+        mean = F.zip_with(common_mean, "_rare_sum", lambda c, r: (c * n_common + r) / known)
+        embedding = F.coalesce(mean.cast("array<float>"), common_mean)
+        encoded = F.struct(known.alias("known_words"), embedding.alias("embedding"))
+        return both.select(*rows.columns, encoded.alias("encoded"))
+
+    def _commonest(self, occurrences: DataFrame) -> pa.Table:
+        """The vectors of as many of the most frequent known words as one broadcast holds."""
+        frequencies = occurrences.groupBy("word").count().join(self.vectors, "word", "left_semi")
+        in_order = frequencies.orderBy(F.desc("count"), "word")
+        top = in_order.limit(rows_per_broadcast(_row_bytes(self.dimensions)))
+        return self.vectors.join(F.broadcast(top), "word", "left_semi").toArrow()
 
     def save(self, path: str) -> None:
         """Store the vectors in the folder of a model."""

@@ -33,12 +33,17 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def rows_per_broadcast(row_bytes: int) -> int:
+    """How many rows of this size may be collected or broadcast in one piece."""
+    return BROADCAST_BYTES // row_bytes
+
+
 def collect_if_small(rows: DataFrame, row_bytes: int) -> pa.Table | None:
     """All rows if they fit ``BROADCAST_BYTES``, otherwise ``None``.
 
     ``row_bytes``, the expected size of one row, bounds how many are fetched to find out.
     """
-    max_rows = BROADCAST_BYTES // row_bytes
+    max_rows = rows_per_broadcast(row_bytes)
     head = rows.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
 

@@ -24,7 +24,7 @@ from askcast.operators.relational import evaluate_once
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add ``question``, the string under the payload's key ``data``, and ``valid`` if it has one."""
+    """Add ``question``, the payload's string under ``data``, and ``valid`` if it has one."""
     parsed = evaluate_once(requests, "question", string_field(F.col("payload"), "data"))
     return parsed.withColumn("valid", F.col("question").isNotNull())
 

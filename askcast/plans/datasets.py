@@ -4,6 +4,7 @@ Texts are parsed and cleaned once, into a staged table. Finding the cuts between
 reads only its id columns.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 from posixpath import basename, join
@@ -23,6 +24,8 @@ from askcast.sources.folders import exists, find, read_marker, staged, write_mar
 from askcast.sources.outputs import replace_output
 from askcast.sources.splits import EXAMPLE_COLUMNS, EXAMPLE_SCHEMA, write_splits
 
+logger = logging.getLogger(__name__)
+
 _ITEM_IDENTITY = ("response_id", "item_position")
 
 
@@ -42,6 +45,7 @@ def prepare(
     else:
         triaged = triage_items(parse_responses(responses, EXAMPLE_FIELDS))
     with staged(triaged) as rows:
+        _log_triage(rows)
         replace_output(_rejects(rows), output, "quarantine")
         return write_splits(split_exactly(accepted(rows), _ITEM_IDENTITY, splitting), output)
 
@@ -54,6 +58,12 @@ def _pulled(responses: DataFrame, search: Search) -> DataFrame:
     return both.where(F.col("search_tag") == search.tag)
 
 
+def _log_triage(triaged: DataFrame) -> None:
+    if logger.isEnabledFor(logging.INFO):
+        counts = triaged.groupBy(F.coalesce("reason", "status")).count()
+        logger.info("landed records by outcome: %s", dict(counts.collect()))
+
+
 def _rejects(triaged: DataFrame, *kept: str) -> DataFrame:
     return quarantined(triaged).select(*ORIGIN_COLUMNS, "reason", "payload", *kept)
 
@@ -111,6 +121,7 @@ def backfill(
     todo = sorted({*days, *map(date.fromisoformat, read_marker(spark, marker).split())})
     while todo:
         write_marker(spark, marker, "\n".join(map(date.isoformat, todo)))
+        logger.info("%d days to build, from %s on", len(todo), todo[0])
         _build_days(responses, output, todo[:days_per_pass], splitting)
         todo = todo[days_per_pass:]
     write_marker(spark, marker)
@@ -134,6 +145,7 @@ def _build_days(
     fetched = responses.where((fetched_at >= start) & (fetched_at < end) & day.isin(*days))
     triaged = triage_items(parse_responses(fetched, EXAMPLE_FIELDS)).withColumn("run_date", day)
     with staged(triaged) as rows:
+        _log_triage(rows)
         split = split_exactly(accepted(rows), _ITEM_IDENTITY, splitting, by=["run_date"])
         splits = split.select(*EXAMPLE_COLUMNS, "split", "run_date")
         _replace_days(_rejects(rows, "run_date"), join(output, "daily_quarantine"), days)

@@ -1,8 +1,9 @@
 """The daily run: rebuild the dataset, refit a classifier and replace the stored results.
 
-Its output folder gets ``splits``, ``quarantine``, ``models`` and ``metrics``. A run withdraws the
-marker ``_published`` before it touches any of them, and sets it again when all are written. Outputs
-under a set marker therefore belong together, and a run after a stop rewrites all of them.
+Its output folder gets ``splits``, ``quarantine``, ``models`` and ``metrics``. A run empties the
+marker ``_published`` before it touches any of them, and enters its classifier's name when all are
+written. The splits and the named classifier's model and metrics therefore belong together, and a
+run after a stop rewrites all of them.
 """
 
 from collections.abc import Iterator, Sequence

@@ -43,7 +43,7 @@ def read_responses(spark: SparkSession, output: str) -> DataFrame:
 
 
 def export_predictions(responses: DataFrame, output: str) -> DataFrame:
-    """Replace ``output/predictions`` with JSON lines like ``{"request_id":7,"prediction":"1.0"}``."""
+    """Replace ``output/predictions`` with lines like ``{"request_id":7,"prediction":"1.0"}``."""
     lines = responses.select("request_id", F.col("prediction").cast("string"))
     return replace_output(lines, output, "predictions", file_format="json")
 

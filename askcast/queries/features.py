@@ -147,7 +147,7 @@ FROM docs JOIN terms USING (doc) JOIN weights USING (bucket) WHERE idf <> 0
 
 
 def hash_bucket_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
-    """How many different stems share each bucket, to judge whether 1,000 buckets are enough."""
+    """How many different stems share each bucket, to see whether 1,000 buckets are enough."""
     stop_words = load_stop_list(spark, data_folder)
     return features.bucket_collisions(_examples(spark, data_folder), stop_words)
 

@@ -51,7 +51,9 @@ def write_predictions(spark: SparkSession, data_folder: str) -> DataFrame:
     return export_predictions(answers, new_folder(spark, "predictions"))
 
 
-PREDICTION_TEXTS_SQL = f"SELECT request_id, prediction::VARCHAR AS prediction FROM ({RESPONSES_SQL})"
+PREDICTION_TEXTS_SQL = f"""
+SELECT request_id, prediction::VARCHAR AS prediction FROM ({RESPONSES_SQL})
+"""
 
 
 def score_requests_as_of(spark: SparkSession, data_folder: str) -> DataFrame:

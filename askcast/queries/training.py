@@ -14,6 +14,7 @@ from askcast.plans import training
 from askcast.plans.refresh import refresh_logistic, refresh_neural, result_folders
 from askcast.plans.serving import serve
 from askcast.queries import sql_parts as sql
+from askcast.settings import Search
 from askcast.sources.folders import new_folder
 from askcast.sources.tables import (
     EXAMPLES,
@@ -135,6 +136,12 @@ def refresh_model(spark: SparkSession, data_folder: str) -> DataFrame:
     return refresh_logistic(responses, stop_words, new_folder(spark, "refresh"))
 
 
+def refresh_tag_model(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The metrics of a daily run for the configured search: its tag, date bound and page limit."""
+    responses, stop_words = RESPONSES.load(spark, data_folder), load_stop_list(spark, data_folder)
+    return refresh_logistic(responses, stop_words, new_folder(spark, "refresh"), search=Search())
+
+
 def refresh_embedding_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """The metrics of a whole daily run, from landed responses to the neural classifier."""
     responses = spread(RESPONSES.load(spark, data_folder))

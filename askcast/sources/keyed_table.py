@@ -19,10 +19,10 @@ class KeyedTable:
     """A stored table with one row per key.
 
     It consists of a snapshot and the change sets written since, so an upsert costs as much as the
-    changed rows, not as much as the table. Once the changes make up a fifth of what is stored, which
-    is checked every ``check_every`` upserts, they are folded into a new snapshot. Two snapshot
-    folders take turns, and a write counts only once its commit marker exists, so a writer that stops
-    halfway leaves the table as it was. Use one writer at a time.
+    changed rows, not as much as the table. Once the changes make up a fifth of what is stored,
+    which is checked every ``check_every`` upserts, they are folded into a new snapshot. Two
+    snapshot folders take turns, and a write counts only once its commit marker exists, so a writer
+    that stops halfway leaves the table as it was. Use one writer at a time.
 
     Of several rows with the same key, the one with the least ``precedence`` counts; without that,
     or on a tie, the one written last. Repeating an upsert therefore changes nothing.

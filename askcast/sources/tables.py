@@ -53,8 +53,11 @@ class Table:
     schema: str
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """The table at ``path``, stored as Parquet, JSON lines or another Spark file format."""
-        return spark.read.schema(self.schema).format(file_format).load(path)
+        """The table at ``path``, stored as Parquet, JSON lines or another Spark file format.
+
+        A ``payload`` may hold anything, but a file whose own records are broken is an error.
+        """
+        return spark.read.load(path, file_format, self.schema, mode="FAILFAST")
 
     def read_stream(
         self,
@@ -64,8 +67,9 @@ class Table:
         files_per_batch: int = 10_000,
     ) -> DataFrame:
         """The rows of the files in the folder ``path``, as they land."""
-        reader = spark.readStream.schema(self.schema).format(file_format)
-        return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+        return spark.readStream.load(
+            path, file_format, self.schema, mode="FAILFAST", maxFilesPerTrigger=files_per_batch
+        )
 
     def load(self, spark: SparkSession, data_folder: str) -> DataFrame:
         """The table in a data folder."""

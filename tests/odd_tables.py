@@ -21,8 +21,8 @@ TEXTS = (
     "<<b>p>nested <<p>b>tags <P>upper</P> <code>never closed",
     "got a TypeError",
     "Er-ror formed by cleaning",
-    "http://x.test next word httpd http",
-    "İstanbul ΟΔΟΣ Straße 模型 نموذج café 😀 𝒜lpha",
+    "http://x.test\u00a0next\u2003word httpd http",
+    "İstanbul ΟΔΟΣ Straße 模型 نموذج cafe\u0301 😀 𝒜lpha",
     "ponies Hopping generalizations sky " * 400,
     "models model learning learn code code code",
 )
@@ -50,6 +50,7 @@ def questions() -> list[dict]:
         [None],
         ["Machine-Learning", " python", None, "machine-learning-model"],
     )
+    titles = ("k-means <b>$5</b>?", "", "An Error?", "Plain", "See http", None)
     bound = Search.created_until
     varied = [
         question(
@@ -57,7 +58,7 @@ def questions() -> list[dict]:
             hours=11.5 * number,
             body=body,
             search_tag=SEARCH_TAGS[number % 7] if number % 2 else "machine-learning",
-            title=("k-means <b>$5</b>?", "", "An Error?", "Plain", "See http", None)[number % 11 % 6],
+            title=titles[number % 11 % 6],
             is_answered=(True, False, False, None)[number % 4],
             tags=tag_lists[number % 7 % 5],
             creation_date=(bound, bound + 1, 0, None)[number % 13 % 4],
@@ -117,7 +118,7 @@ def requests() -> list[dict]:
     not_texts = [request(50 + n, data) for n, data in enumerate((1, True, ["a"], {"data": "a"}))]
     payloads = (None, "", "text", '"text"', '{"Data": "a"}', '{"data": "a"', '[{"data": "a"}]')
     broken = [request(60 + n, "", hours=0.5 * n, payload=raw) for n, raw in enumerate(payloads)]
-    nested = request(70, "", hours=48, payload='{"meta": {"data": 1},\n"data": "caf\\u00e9 models"}')
+    nested = request(70, "", hours=48, payload='{"meta": {"data": 1},\n"data": "caf\\u00e9 sky"}')
     return [*texts, *not_texts, *broken, nested, *texts[4:7], broken[0]]
 
 

@@ -1,6 +1,7 @@
 """Every job, run from the command line on the files that an earlier one has left."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -42,7 +43,7 @@ def predictions(spark, folder: Path) -> dict[int, float]:
 
 
 def test_from_json_lines_to_both_classifiers_answers(spark, tmp_path, run):
-    lines = [json.dumps(row, default=lambda t: t.isoformat()) for row in rows.learnable_responses(40)]
+    lines = [json.dumps(row, default=datetime.isoformat) for row in rows.learnable_responses(40)]
     (tmp_path / "landed.json").write_text("\n".join(lines))
     run("prepare --responses ~/landed.json --format json --output ~/data --test-ratio 0.25")
     sizes = read_splits(spark, str(tmp_path / "data/splits")).groupBy("split").count()

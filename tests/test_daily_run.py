@@ -23,7 +23,7 @@ def assert_outputs_belong_together(spark, output, metrics, n):
     assert_same_table(metrics, accuracy_by(scored, "split").select(*metrics.columns))
 
 
-def test_a_run_after_a_stop_replaces_everything_and_records_one_more_model(spark, output):
+def test_runs_after_a_stop_replace_everything_and_record_one_more_model(spark, output):
     def run(responses):
         landed = frame(spark, RESPONSES, responses)
         return refresh.refresh_logistic(landed, STOP_LIST, output, history=f"{output}/history")
@@ -35,10 +35,11 @@ def test_a_run_after_a_stop_replaces_everything_and_records_one_more_model(spark
     with pytest.raises(ValueError, match="has not finished"):
         refresh.published_model(spark, output)
 
-    assert_outputs_belong_together(spark, output, run(today), 120)
+    for _ in range(2):
+        assert_outputs_belong_together(spark, output, run(today), 120)
     history = ModelHistory(SAVED_MODELS.read(spark, f"{output}/history"), [*STOP_LIST])
     assert (history.current_id(), history.models.count()) == (2, 2)
-    assert history.current() == refresh.published_model(spark, output)
+    assert history.current().is_close_to(refresh.published_model(spark, output))
 
 
 def test_the_neural_run_keeps_its_model_and_metrics_apart(spark, output):

@@ -95,7 +95,8 @@ def test_a_backfill_after_a_stop_completes_only_the_unfinished_days(spark, outpu
     with stopped_at(datasets, "_build_days", call=2):
         datasets.backfill(responses, output, days_per_pass=1)
     finished = files_below(output)
-    assert {row.run_date for row in datasets.read_daily_splits(spark, output).collect()} == {DAYS[0]}
+    stored = datasets.read_daily_splits(spark, output).collect()
+    assert {row.run_date for row in stored} == {DAYS[0]}
 
     resumed = datasets.backfill(responses, output, days=[])
     assert_same_table(resumed, datasets.backfill(responses, str(tmp_path / "in_one_go")))

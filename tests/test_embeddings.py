@@ -16,17 +16,25 @@ from tests.comparison import plan_of
 from tests.rows import example, frame, write_file
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data"])
-@pytest.mark.parametrize("fits_in_a_broadcast", [True, False])
-def test_an_embedding_is_the_mean_of_the_known_words(
-    spark, request, monkeypatch, tables, fits_in_a_broadcast
+@pytest.mark.parametrize(
+    ("tables", "broadcast_bytes"),
+    [
+        ("small_data", relational.BROADCAST_BYTES),
+        ("small_data", 400_000),
+        ("odd_data", relational.BROADCAST_BYTES),
+        ("odd_data", 5000),
+        ("odd_data", 0),
+    ],
+)
+def test_an_embedding_is_the_mean_of_the_known_words_however_few_are_broadcast(
+    spark, request, monkeypatch, tables, broadcast_bytes
 ):
-    if not fits_in_a_broadcast:
-        monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    all_fit = broadcast_bytes == relational.BROADCAST_BYTES
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
     data_folder = request.getfixturevalue(tables)
     vectors = {r["word"]: r["embedding"] for r in brute_force.read_rows(data_folder, WORD_VECTORS)}
     embedded = features.embed_documents(spark, data_folder)
-    assert ("Join" in plan_of(embedded)) != fits_in_a_broadcast
+    assert ("Join" in plan_of(embedded)) != all_fit
 
     found = {row["example_id"]: row for row in embedded.toArrow().to_pylist()}
     for row in brute_force.read_rows(data_folder, EXAMPLES):

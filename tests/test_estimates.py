@@ -73,7 +73,7 @@ def test_daily_quantiles(spark, data_folder):
 
 def test_only_splits_larger_than_the_sample_are_sampled(spark):
     examples, model = frame(spark, EXAMPLES, learnable_examples(10_000)), random_model()
-    exact = {row.split: row.accuracy for row in accuracy_by(model.score(examples), "split").collect()}
+    exact = dict(accuracy_by(model.score(examples), "split").select("split", "accuracy").collect())
     estimates = sorted(estimate_accuracy(examples, model, sample_size=2000).collect())
     assert estimates == [
         ("test", 2000, 2000, exact["test"]),

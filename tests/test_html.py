@@ -25,7 +25,7 @@ CASES = {
     "<<b>p>x": "x",
     "<<p>b>x": "<b>x",
     "<e-m>x<=b>": "x<b>",
-    "http://x.test next http://y\x1fz": " next \x1fz",
+    "http://x.test\u00a0next http://y\x1fz": "\u00a0next \x1fz",
     "Er-ror": "Error",
     "": "",
     None: None,
@@ -46,7 +46,7 @@ def test_random_markup_is_cleaned_as_by_one_sweep_per_rule(spark):
         *html.BARE_TAGS[:12],
         *html.BARE_TAG_NAMES[:6],
         *html.ATTRIBUTE_TAGS,
-        *"<<<>>>//-\n\r $#=😀 ​ ",
+        *"<<<>>>//-\n\r $#=😀\u00a0\u200b\u2028",
         *("<code>", "</code>", "http", "ht", "tp", "</", "<h1>", "h", "1", "<hr>"),
     ]
     chance = random.Random(0)

@@ -13,9 +13,9 @@ from askcast.models.pipeline import fit_pipeline
 from askcast.operators.evaluation import accuracy_by
 from askcast.operators.features import with_terms
 from askcast.plans import training as jobs
-from askcast.queries import serving, training
+from askcast.queries import datasets, serving, training
 from askcast.settings import Search
-from askcast.sources.tables import EXAMPLES, QUESTIONS, STOP_WORDS
+from askcast.sources.tables import EXAMPLES, QUESTIONS, STOP_WORDS, load_stop_list
 from tests import brute_force
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import STOP_LIST, example, frame, learnable_examples, learnable_items, question
@@ -76,6 +76,25 @@ def test_the_accuracies_are_the_exact_models(spark, small_data, query):
         assert_accuracy(row.accuracy, exact, of_split(examples, row.split))
 
 
+@pytest.mark.parametrize(
+    ("query", "dataset"),
+    [
+        (training.refresh_model, datasets.DATASET_SQL),
+        (training.refresh_tag_model, datasets.TAG_DATASET_SQL),
+    ],
+    ids=["all responses", "one search"],
+)
+def test_a_daily_run_reports_the_exact_model_of_its_dataset(spark, medium_data, query, dataset):
+    examples = run_sql(dataset, medium_data).to_pylist()
+    exact = brute_force.exact_model(of_split(examples, "train"), load_stop_list(spark, medium_data))
+    metrics = query(spark, medium_data).collect()
+    assert sum(row.n for row in metrics) == len(examples)
+    for row in metrics:
+        rows = of_split(examples, row.split)
+        assert (row.n, row.answered) == (len(rows), sum(each["outcome"] for each in rows))
+        assert_accuracy(row.accuracy, exact, rows)
+
+
 def test_a_loaded_model_answers_requests_as_the_exact_model_would(spark, odd_data):
     _, exact = examples_and_exact_model(odd_data)
     deliveries = run_sql(serving.REQUEST_TEXTS_SQL, odd_data).to_pylist()
@@ -109,7 +128,8 @@ def test_a_single_outcome_is_always_predicted(spark, outcome, n):
 
 def test_without_any_words_the_training_share_is_predicted(spark):
     examples = frame(spark, EXAMPLES, [example(i, None, int(i > 0)) for i in range(4)])
-    assert LogisticModel.fit(examples, []).score(examples).first().probability == pytest.approx(0.75)
+    scored = LogisticModel.fit(examples, []).score(examples)
+    assert scored.first().probability == pytest.approx(0.75)
 
 
 def test_training_without_training_rows_stops_clearly(spark, output):

@@ -58,7 +58,7 @@ def test_training_ends_at_a_plateau_or_at_the_last_epoch():
 @pytest.mark.parametrize(("lanes", "tasks"), [(7, 7), (2, 7), (1, None)])
 def test_the_arrays_of_all_tasks_are_added_up(spark, monkeypatch, lanes, tasks):
     size = 70_000
-    monkeypatch.setattr(task_sums, "BROADCAST_BYTES", 8 * size * lanes)
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 8 * size * lanes)
 
     def contribution(batches):
         return np.arange(size) * sum(batch["id"].to_numpy().sum() for batch in batches)
@@ -105,7 +105,7 @@ def test_copies_of_one_row_are_dealt_to_all_shards(spark):
 
 
 def test_an_encoder_too_large_to_broadcast_trains_as_well(spark, monkeypatch):
-    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 2000)
     joined = WordVectorEncoder(frame(spark, WORD_VECTORS, word_vectors(32)))
     rows = frame(spark, EXAMPLES, learnable_examples(2000))
     model = fit_neural_model(rows.where("split = 'train'"), joined, Training(max_epochs=8))

@@ -38,7 +38,8 @@ def test_random_feeds(spark, max_pages):
         for r in kept:
             total += len(r["items"])
             counts.append((feed_id, r["page"], r["response_id"], len(r["items"]), total))
-            items += [(feed_id, r["page"], n, i["question_id"]) for n, i in enumerate(r["items"], 1)]
+            for position, item in enumerate(r["items"], start=1):
+                items.append((feed_id, r["page"], position, item["question_id"]))
         reasons.append((feed_id, len(kept), reason, total, landed_items - total))
     assert len({reason for _, _, reason, _, _ in reasons}) == 5
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from askcast.queries import (
@@ -89,8 +91,13 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, request, query, tables):
-    data_folder = request.getfixturevalue(tables)
-    assert_same_table(query(spark, data_folder), run_sql(STATEMENTS[query], data_folder))
+def test_query_equals_its_statement(spark, query, small_data, odd_data, empty_data):
+    data_folders = (small_data, odd_data, empty_data)
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda data_folder: query(spark, data_folder).toArrow(), data_folders)
+        expected = [run_sql(STATEMENTS[query], data_folder) for data_folder in data_folders]
+        on_small, on_odd, on_empty = zip(results, expected)
+    assert_same_table(*on_small)
+    assert_same_table(*on_odd)
+    assert_same_table(*on_empty)

@@ -65,7 +65,8 @@ def test_the_stages_of_one_text(spark):
 
 
 def test_random_texts_agree_with_brute_force(spark):
-    fragments = [*".,;:!?*-()\"' \t\n\x0b\f\r+1_/ \x1ć😀𝒜İΣß模", "The", "is", "ing", "Run"]
+    characters = ".,;:!?*-()\"' \t\n\x0b\f\r+1_/\u00a0\x1c\u0301😀𝒜İΣß模"
+    fragments = [*characters, "The", "is", "ing", "Run"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 12))) for _ in range(4000)]
     texts += odd_tables.TEXTS
