@@ -20,12 +20,15 @@ from askcast.models.classifier import fit_side_by_side
 from askcast.models.logistic import LogisticModel
 from askcast.models.pipeline import STRENGTH, fit_on_terms
 from askcast.operators.features import BUCKETS, MIN_DOC_FREQ
-from askcast.operators.relational import look_up, task_salt
+from askcast.operators.relational import look_up, task_salt, total
 from askcast.sources.folders import materialize, staged
 
 # The most term counts that one task fits a model to; that takes a few hundred megabytes.
 TERMS_PER_TASK = 4_000_000
 
+# Up to this many, one task is faster than a distributed fit, even if other cores stay idle.
+_FEW_TERMS = 500_000
+
 _LARGE_TAGS_PER_PASS = 1000
 _MODEL = "search_tag string, intercept double, idf array<double>, coefficients array<double>"
 
@@ -36,13 +39,16 @@ def fit_per_tag(
     """A table of models, one for each ``search_tag`` whose rows of ``terms`` have both outcomes."""
     train = train.select("search_tag", "terms", "outcome")
     tags = train.groupBy("search_tag").agg(
-        (F.sum(F.size(term_buckets("terms")) + 1) <= terms_per_task).alias("is_small"),
+        F.sum(F.size(term_buckets("terms")) + 1).alias("n_terms"),
         (F.min("outcome") < F.max("outcome")).alias("has_both"),
     )
     tags = materialize(tags.where("has_both"))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    fair_share = tags.agg(total("n_terms")).first()[0] // cores
+    is_small = F.col("n_terms") <= min(max(fair_share, _FEW_TERMS), terms_per_task)
 
-    small = look_up(train, tags.where("is_small"), ["search_tag"], row_bytes=128)
-    large = (row.search_tag for row in tags.where("NOT is_small").toLocalIterator())
+    small = look_up(train, tags.where(is_small), ["search_tag"], row_bytes=128)
+    large = (row.search_tag for row in tags.where(~is_small).toLocalIterator())
     models = [_fit_small_tags(small, strength)]
     for some in batched(large, _LARGE_TAGS_PER_PASS):
         models.append(_fit_large_tags(train, some, strength))

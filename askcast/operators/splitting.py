@@ -12,6 +12,8 @@ compute.
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,12 @@ from askcast.settings import SEED, Splitting
 
 Identity = Sequence[Column | str]
 
+# There are 16**3 to 16**5 buckets, depending on the cores, so a histogram takes 20 MB at most.
 _BUCKETS_PER_CORE = 16
-_ENTRY_BYTES = 128
+_MIN_DIGITS, _MAX_DIGITS = 3, 5
+
+_CUTS = ("_last_test", "_last_val")
+_ROW_BYTES = 128
 
 
 def _digest(identity: Identity, seed: int | str) -> Column:
@@ -37,42 +43,33 @@ def random_fraction(identity: Identity, seed: int | str) -> Column:
 def _keyed(rows: DataFrame, identity: Identity, seed: int) -> DataFrame:
     """Add the digest ``_key`` and its ``_bucket``. The number of buckets never changes a result."""
     buckets = _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    digits = max(3, math.ceil(math.log(buckets, 16)))
+    digits = min(max(math.ceil(math.log(buckets, 16)), _MIN_DIGITS), _MAX_DIGITS)
     keyed = rows.withColumn("_key", _digest(identity, seed))
     return keyed.withColumn("_bucket", F.substring("_key", 1, digits))
 
 
-def _bucket_spans(keyed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and bucket: the rows ``_before`` it, ``_through`` it, and in the group, ``_n``."""
-    in_order = Window.partitionBy(*by).orderBy("_bucket")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through = F.sum("count").over(in_order)
-    sizes = keyed.groupBy(*by, "_bucket").count()
-    return sizes.select(
-        *by,
-        "_bucket",
-        (through - F.col("count")).alias("_before"),
-        through.alias("_through"),
-        F.sum("count").over(whole_group).alias("_n"),
-    )
+def _place_in_bucket(*by: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy("_key"))
 
 
-def _ranked(keyed: DataFrame, spans: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The rows of the buckets in ``spans``, with their ``_rank`` in their group, from 1."""
-    in_bucket = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy("_key"))
-    placed = look_up(keyed, spans, [*by, "_bucket"], _ENTRY_BYTES)
-    return placed.withColumn("_rank", F.col("_before") + in_bucket)
+def _histogram(keyed: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The buckets in order, and the number of rows before each of them and before the end."""
+    sizes = keyed.groupBy("_bucket").count().toArrow().sort_by("_bucket")
+    return sizes["_bucket"], np.append(0, sizes["count"].to_numpy().cumsum())
 
 
 def shuffle(rows: DataFrame, identity: Identity, seed: int = SEED) -> DataFrame:
     """Add ``shuffle_position``, a random permutation of 0 to n - 1. ``identity`` must be unique."""
     keyed = _keyed(rows, identity, seed)
-    ranked = _ranked(keyed, _bucket_spans(keyed, []), [])
-    return ranked.select(*rows.columns, (F.col("_rank") - 1).alias("shuffle_position"))
+    buckets, before = _histogram(keyed)
+    starts = pa.table({"_bucket": buckets, "_before": before[:-1]})
+    placed = keyed.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_bucket")
+    position = F.col("_before") + _place_in_bucket() - 1
+    return placed.select(*rows.columns, position.alias("shuffle_position"))
 
 
 def _last_ranks(n: Column, splitting: Splitting) -> tuple[Column, Column]:
-    """The ranks at which the test and the validation rows end. Halves round to even."""
+    """``Splitting.last_ranks`` for a column of sizes."""
     n_test = F.rint(n * splitting.test_ratio).cast("bigint")
     n_val = F.rint(n * splitting.val_ratio).cast("bigint")
     return n_test, F.least(n_test + n_val, n)
@@ -90,19 +87,34 @@ def planned_sizes(rows: DataFrame, splitting: Splitting = Splitting()) -> DataFr
     )
 
 
-def _cut_keys(keyed: DataFrame, by: Sequence[str], splitting: Splitting) -> DataFrame:
-    """Per group, the keys of its last test row and last validation row; null if there is none.
+def _cuts_of_table(keyed: DataFrame, splitting: Splitting) -> dict[str, Column]:
+    """The keys of the last test row and the last validation row; null if there is none."""
+    buckets, before = _histogram(keyed)
+    places = {}
+    for name, rank in zip(_CUTS, splitting.last_ranks(int(before[-1]))):
+        if rank > 0:
+            index = before.searchsorted(rank) - 1
+            places[name] = (buckets[index].as_py(), int(rank - before[index]))
+    candidates = keyed.where(F.col("_bucket").isin([bucket for bucket, _ in places.values()]))
+    ranked = candidates.select("_bucket", _place_in_bucket().alias("place"), "_key")
+    found = ranked.where(F.col("place").isin([place for _, place in places.values()])).collect()
+    key_at = {(bucket, place): key for bucket, place, key in found}
+    return {name: F.lit(key_at.get(places.get(name))) for name in _CUTS}
 
-    Only the keys of the two buckets in which the cuts fall are shuffled and sorted.
-    """
-    test_end, val_end = _last_ranks(F.col("_n"), splitting)
-    span = (F.col("_before") + 1, F.col("_through"))
-    cut_buckets = _bucket_spans(keyed, by).where(test_end.between(*span) | val_end.between(*span))
-    ranked = _ranked(keyed.select(*by, "_bucket", "_key"), cut_buckets, by)
-    return ranked.groupBy(*by).agg(
-        F.max(F.when(F.col("_rank") == test_end, F.col("_key"))).alias("_last_test"),
-        F.max(F.when(F.col("_rank") == val_end, F.col("_key"))).alias("_last_val"),
-    )
+
+def _cuts_of_groups(keyed: DataFrame, by: Sequence[str], splitting: Splitting) -> DataFrame:
+    """The same two keys for each of any number of groups, from a histogram per group."""
+    in_order = Window.partitionBy(*by).orderBy("_bucket")
+    through, n = F.sum("count").over(in_order), F.sum("count").over(Window.partitionBy(*by))
+    sizes = keyed.groupBy(*by, "_bucket").count()
+    spans = sizes.withColumns({"_before": through - F.col("count"), "_through": through, "_n": n})
+
+    ends, span = _last_ranks(F.col("_n"), splitting), (F.col("_before") + 1, F.col("_through"))
+    cut_buckets = spans.where(ends[0].between(*span) | ends[1].between(*span))
+    keys = look_up(keyed.select(*by, "_bucket", "_key"), cut_buckets, [*by, "_bucket"], _ROW_BYTES)
+    ranked = keys.withColumn("_rank", F.col("_before") + _place_in_bucket(*by))
+    cuts = [F.max(F.when(F.col("_rank") == end, F.col("_key"))) for end in ends]
+    return ranked.groupBy(*by).agg(*cuts).toDF(*by, *_CUTS)
 
 
 def split_exactly(
@@ -111,14 +123,14 @@ def split_exactly(
     """Set ``split`` at random, giving the table, or each group of it, exactly the planned sizes.
 
     ``identity`` must be unique within a group, and the ``by`` columns must not be null. The rows
-    themselves are not sorted: each is compared with its group's two cut keys.
+    themselves are not sorted: each is compared with its group's two cut keys. To find those, only
+    the keys of the two buckets in which the cuts fall are shuffled.
     """
     keyed = _keyed(rows.drop("split"), identity, splitting.seed)
-    cuts = _cut_keys(keyed, by, splitting)
     if by:
-        keyed = look_up(keyed, cuts, by, _ENTRY_BYTES, how="left")
+        keyed = look_up(keyed, _cuts_of_groups(keyed, by, splitting), by, _ROW_BYTES, how="left")
     else:
-        keyed = keyed.withColumns({name: F.lit(key) for name, key in cuts.first().asDict().items()})
+        keyed = keyed.withColumns(_cuts_of_table(keyed, splitting))
     key = F.col("_key")
     split = F.when(key <= F.col("_last_test"), "test").when(key <= F.col("_last_val"), "val")
     return keyed.select(*rows.drop("split").columns, split.otherwise("train").alias("split"))

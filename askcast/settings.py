@@ -36,3 +36,8 @@ class Splitting:
             raise ValueError(
                 f"ratios must not be negative or add up to more than 1: test={test}, val={val}"
             )
+
+    def last_ranks(self, n: int) -> tuple[int, int]:
+        """Where the test rows and then the validation rows end among ``n``; halves go to even."""
+        n_test = round(self.test_ratio * n)
+        return n_test, min(n_test + round(self.val_ratio * n), n)

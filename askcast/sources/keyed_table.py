@@ -16,7 +16,7 @@ _SNAPSHOTS = ("snapshot-a", "snapshot-b")
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A stored table with one row per key.
+    """A stored table with one row per key. Keys must not be null.
 
     It consists of a snapshot and the change sets written since, so an upsert costs as much as the
     changed rows, not as much as the table. Once the changes make up a fifth of what is stored,
@@ -45,13 +45,18 @@ class KeyedTable:
         rows = self.spark.read.schema(self.schema).parquet(folder).select(*selected)
         if len(versions) == 1:
             return rows
-        changes = [join(folder, "_changes", str(version)) for version in versions[1:]]
-        states = self.spark.read.schema(f"{self.schema}, _version bigint").parquet(folder, *changes)
+        paths = [join(folder, "_changes", str(version)) for version in versions[1:]]
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
+        # With few changed keys Spark broadcasts them, and the other rows are not shuffled.
+        keys = list(self.keys)
+        changed_keys = reader.parquet(*paths).select(*keys)
+        states = reader.parquet(folder, *paths).join(changed_keys, keys, "left_semi")
         order = -F.coalesce("_version", F.lit(0))
         if self.precedence is not None:
             order = F.struct(self.precedence, order)
         ranked = states.select(*rows.columns, order.alias("_order"))
-        return first_per_key(ranked, self.keys, F.col("_order")).select(*rows.columns)
+        changed = first_per_key(ranked, keys, F.col("_order")).drop("_order")
+        return rows.join(changed_keys, keys, "left_anti").unionByName(changed).select(*rows.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
