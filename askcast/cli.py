@@ -20,6 +20,7 @@ from askcast.models.pipeline import STRENGTH
 from askcast.models.sentence_encoder import SentenceEncoder
 from askcast.models.word_vectors import DIMENSIONS, WordVectorEncoder
 from askcast.operators.evaluation import describe_days, describe_splits
+from askcast.operators.requests import serving_text
 from askcast.plans import datasets, ingest, refresh, serving, training
 from askcast.settings import Search, Splitting
 from askcast.sources import tables
@@ -55,6 +56,7 @@ _OPTIONS = {
     "--max-epochs": {"type": int, "default": Training.max_epochs, "help": "of neural training"},
     "--every": {"help": "keep running, such as '5 minutes'; default: stop when caught up"},
     "--web-ui": {"action": "store_true", "help": "serve Spark's web page while the job runs"},
+    "texts": {"nargs": "+", "help": "questions, as plain text or HTML"},
     "name": {"help": "a function of askcast.queries, such as feed_stop_reasons"},
     "--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
 }
@@ -219,6 +221,13 @@ def _score(o: Options) -> DataFrame:
     return responses.groupBy("response").count()
 
 
+@_command("predict", "texts", *_MODEL)
+def _predict(o: Options) -> DataFrame:
+    """Try a model on a few texts."""
+    texts = o.spark.createDataFrame([(text,) for text in o.texts], "question string")
+    return o.classifier().score(texts, serving_text())
+
+
 @_command("stream-score", "--requests", *_STREAM, *_MODEL)
 def _stream_score(o: Options) -> StreamingQuery:
     """Answer requests as they arrive."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from askcast.functions.linear import constant_array, dot
 from askcast.models.classifier import with_prediction
-from askcast.models.pipeline import STRENGTH, fit_pipeline
+from askcast.models.pipeline import STRENGTH, fit_on_terms, fit_pipeline
 from askcast.operators.features import BUCKETS, with_terms
 from askcast.operators.relational import look_up
 from askcast.sources.outputs import replace_output
@@ -43,6 +43,13 @@ class LogisticModel:
         """Fit term weights and coefficients to rows of ``question`` and ``outcome``."""
         return cls.from_pipeline(fit_pipeline(train, stop_words, strength))
 
+    @classmethod
+    def fit_terms(
+        cls, featured: DataFrame, stop_words: Sequence[str], strength: float = STRENGTH
+    ) -> Self:
+        """Like ``fit``, for rows that have their ``terms`` already."""
+        return cls.from_pipeline(*fit_on_terms(featured, stop_words, [strength]))
+
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel) -> Self:
         """The numbers of a chain that ``fit_pipeline`` has fitted."""
@@ -54,15 +61,19 @@ class LogisticModel:
             stop_words=stemmer.getStopWords(),
         )
 
+    @property
+    def per_occurrence(self) -> np.ndarray:
+        """What one stem in each bucket adds to the log odds."""
+        return np.multiply(self.idf, self.coefficients)
+
     def is_close_to(self, other: Self) -> bool:
-        """Whether the numbers differ only as much as those of two fits to the same rows may."""
-        mine, theirs = ([m.intercept, *m.idf, *m.coefficients] for m in (self, other))
+        """Whether the models differ only as much as two fits to the same rows may."""
+        mine, theirs = ([model.intercept, *model.per_occurrence] for model in (self, other))
         return np.allclose(mine, theirs, rtol=0, atol=1e-6)
 
     def margin(self) -> Column:
         """The log odds of an answer for the column ``terms``."""
-        weights = [idf * coefficient for idf, coefficient in zip(self.idf, self.coefficients)]
-        return self.intercept + dot("terms", constant_array(weights))
+        return self.intercept + dot("terms", constant_array(self.per_occurrence))
 
     def score_terms(self, featured: DataFrame) -> DataFrame:
         """Like ``score``, for rows that have their ``terms`` already."""

@@ -58,15 +58,19 @@ def descend(
     learning_rate: float,
     weight_decay: float,
 ) -> np.ndarray:
-    """The parameters after one Adam step for each batch of inputs and outcomes."""
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    """Take one Adam step for each batch of inputs and outcomes, and return the mean position.
+
+    That mean is far less noisy than the last position (Polyak and Juditsky, 1992).
+    """
+    mean, square, position = np.zeros_like(parameters), np.zeros_like(parameters), parameters.copy()
     for step, batch in enumerate(batches, start=1):
         slope = gradient(parameters, *batch) + weight_decay * parameters
         mean += (1 - _MEAN_DECAY) * (slope - mean)
         square += (1 - _SQUARE_DECAY) * (slope * slope - square)
         rate = learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
         parameters = parameters - rate * mean / (np.sqrt(square) + _EPSILON)
-    return parameters
+        position += (parameters - position) / step
+    return position
 
 
 def for_raw_inputs(parameters: np.ndarray, centre: np.ndarray, spread: float) -> np.ndarray:

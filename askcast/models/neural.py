@@ -48,7 +48,7 @@ _BLOCK_ROWS = 1 << 10
 class Training:
     """Settings of the neural trainer.
 
-    It has converged once ``patience`` epochs together lower the loss by less than ``tolerance``.
+    It has converged once the losses of ``patience`` epochs in a row lie within ``tolerance``.
     """
 
     max_epochs: int = 150
@@ -61,13 +61,13 @@ class Training:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if min(self.max_epochs, self.batch_size, self.hidden_units, self.patience) < 1:
-            raise ValueError("epochs, batch size, hidden units and patience must be at least 1")
+        if min(self.max_epochs, self.batch_size, self.hidden_units) < 1 or self.patience < 2:
+            raise ValueError("epochs, batch size and hidden units start at 1, and patience at 2")
 
     def is_done(self, losses: Sequence[float]) -> bool:
         """Whether to stop after the epochs that gave these losses."""
-        earlier, recent = losses[: -self.patience], losses[-self.patience :]
-        converged = bool(earlier) and min(earlier) - min(recent) < self.tolerance
+        recent = losses[-self.patience :]
+        converged = len(recent) == self.patience and max(recent) - min(recent) < self.tolerance
         return converged or len(losses) >= self.max_epochs
 
     def random(self, *occasion: int) -> np.random.Generator:
@@ -94,8 +94,9 @@ class NeuralModel:
                 # Rounding hides the last bits, which depend on a row's place in its batch.
                 yield pa.array(margins.astype(np.float32))
 
-        encoded = self.encoder.encode(rows, text)
-        return with_prediction(encoded, log_odds("encoded").cast("double")).drop("encoded")
+        margin = log_odds("encoded").cast("double")
+        scored = self.encoder.encode(rows, text).withColumn("_log_odds", margin).drop("encoded")
+        return with_prediction(scored, F.col("_log_odds")).drop("_log_odds")
 
     def write_log(self, spark: SparkSession, path: str) -> DataFrame:
         """Store the training log as JSON lines in the folder ``path``, and read it back."""
@@ -221,12 +222,15 @@ def _train(
         sums = sum_over_tasks(blocks, partial(run_shard, start, epoch), len(start) + 1, tasks=tasks)
         return sums[:-1].astype(np.float32), float(sums[-1])
 
-    initial = network.initial_parameters(dimensions, training.hidden_units, training.random())
-    following, _ = run_epoch(initial, 1)
-    losses = []
+    parameters = network.initial_parameters(dimensions, training.hidden_units, training.random())
+    proposed, _ = run_epoch(parameters, 1)
+    losses, stride = [], 1.0
     while not training.is_done(losses):
-        parameters = following
-        following, loss = run_epoch(parameters, len(losses) + 2)
+        parameters = parameters + stride * (proposed - parameters)
+        proposed, loss = run_epoch(parameters, len(losses) + 2)
+        # A rising loss means that noise outweighs progress, so later proposals count for less.
+        if losses and loss > losses[-1]:
+            stride /= 2
         losses.append(loss)
         logger.info("epoch %d: loss %.4f over %d rows", len(losses), loss, n)
     return network.for_raw_inputs(parameters, centre, spread), losses

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from askcast.functions.linear import term_buckets, term_counts
 from askcast.models.classifier import fit_side_by_side
 from askcast.models.logistic import LogisticModel
-from askcast.models.pipeline import STRENGTH, fit_on_terms
+from askcast.models.pipeline import STRENGTH
 from askcast.operators.features import BUCKETS, MIN_DOC_FREQ
 from askcast.operators.relational import look_up, task_salt, total
 from askcast.sources.folders import materialize, staged
@@ -64,7 +64,7 @@ def _fit_large_tags(train: DataFrame, tags: Sequence[str], strength: float) -> D
 
         def fit(number: int) -> dict:
             rows = by_number.where(F.col("number") == number)
-            model = LogisticModel.from_pipeline(*fit_on_terms(rows, (), [strength]))
+            model = LogisticModel.fit_terms(rows, (), strength)
             return _model_row(tags[number], model.intercept, model.idf, model.coefficients)
 
         models = fit_side_by_side(spark, fit, range(len(tags)))

@@ -20,6 +20,7 @@ from askcast.models.classifier import NoTrainingRows, fit_side_by_side
 from askcast.operators.features import MIN_DOC_FREQ, term_counter, with_terms
 from askcast.sources.folders import staged
 
+# The default strength of the regularisation.
 STRENGTH = 0.3
 
 

@@ -18,6 +18,7 @@ from askcast.sources.folders import materialize
 from askcast.sources.outputs import replace_output
 from askcast.sources.tables import WORD_VECTORS
 
+# The usual number of values in an embedding.
 DIMENSIONS = 512
 
 _TEXTS_PER_BLOCK = 16

@@ -11,6 +11,7 @@ from askcast.functions.text import stems, words
 from askcast.operators.questions import SKETCH_PRECISION
 from askcast.operators.relational import total, with_overall
 
+# The number of term buckets, and in how many training texts one must occur to get a weight.
 BUCKETS = 1000
 MIN_DOC_FREQ = 5
 

@@ -10,14 +10,17 @@ ITEM_FIELDS = (
     "question_id bigint, title string, body string, is_answered boolean, tags array<string>, "
     "creation_date bigint, last_activity_date bigint"
 )
+
+# With this many requests left or fewer, the quota counts as low.
 LOW_QUOTA = 50
 
 
 def parse_responses(responses: DataFrame, item_fields: str = ITEM_FIELDS) -> DataFrame:
     """Add ``readable, has_more, quota_remaining, items, item_count`` from each JSON ``payload``.
 
-    A response is readable if its payload is one well-formed object with all three fields; for any
-    other they are null. Item fields that ``item_fields`` leaves out are skipped without decoding.
+    A response is readable if its payload is one well-formed object with all three fields, and of
+    the declared types; for any other they are null. Item fields that ``item_fields`` leaves out are
+    skipped without decoding.
     """
     fields = f"items array<struct<{item_fields}>>, has_more boolean, quota_remaining int"
     parsed = evaluate_once(responses, "_reply", parse_object(F.col("payload"), fields))

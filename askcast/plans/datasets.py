@@ -157,7 +157,7 @@ def _replace_days(rows: DataFrame, path: str, days: Sequence[date]) -> None:
     stored = map(basename, find(rows.sparkSession, join(path, "run_date=*")))
     rebuilt = {f"run_date={day}" for day in days}.intersection(stored)
     writer = rows.hint("rebalance", "run_date").write.partitionBy("run_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(path)
     if rebuilt:
         written = {f"run_date={day}" for (day,) in rows.select("run_date").distinct().collect()}
         for partition in rebuilt - written:

@@ -10,6 +10,7 @@ from askcast.models.history import ModelHistory
 from askcast.operators.evaluation import accuracy_with_overall
 from askcast.operators.quarantine import accepted, with_status
 from askcast.operators.requests import answer_requests, parse_requests
+from askcast.sources.folders import exists
 from askcast.sources.outputs import replace_output, write_metrics
 
 RESPONSES_OUTPUT = "responses"
@@ -28,6 +29,8 @@ def audit_requests(requests: DataFrame, output: str) -> DataFrame:
 
 def serve(requests: DataFrame, model: Classifier, output: str) -> DataFrame:
     """Replace ``output/responses`` with the answers and the quarantine; return the responses."""
+    if exists(requests.sparkSession, join(output, RESPONSES_OUTPUT, "_spark_metadata")):
+        raise ValueError(f"{output} holds the responses of a stream, which this job would replace")
     replace_output(answer_requests(requests, model), output, RESPONSES_OUTPUT, "status")
     return read_responses(requests.sparkSession, output)
 

@@ -29,6 +29,7 @@ LOGISTIC = "logistic"
 NEURAL = "neural"
 PER_TAG = "logistic_per_tag"
 
+# The regularisation strengths that tuning tries by default.
 STRENGTHS = (0.03, 0.1, 0.3, 1.0, 3.0)
 
 _CANDIDATES = (
@@ -65,8 +66,7 @@ def train_logistic(
     Texts are stemmed once, for the term weights, the fit and the evaluation together.
     """
     with staged(_term_features(splits, stop_words)) as featured:
-        (fitted,) = fit_on_terms(training_rows(featured), stop_words, [strength])
-        model = LogisticModel.from_pipeline(fitted)
+        model = LogisticModel.fit_terms(training_rows(featured), stop_words, strength)
         model.save(splits.sparkSession, join(model_folder, LOGISTIC))
         return write_metrics(_split_metrics(model.score_terms(featured)), metrics_folder, LOGISTIC)
 

@@ -3,19 +3,20 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from askcast.models.classifier import Classifier, training_rows
+from askcast.models.classifier import Classifier, fit_side_by_side, training_rows
 from askcast.models.history import current_model
 from askcast.models.logistic import LogisticModel
 from askcast.models.neural import NeuralModel, fit_neural_model
 from askcast.models.pipeline import fit_pipeline
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators.evaluation import accuracy_by, head_to_head
+from askcast.operators.features import with_terms
 from askcast.plans import training
 from askcast.plans.refresh import refresh_logistic, refresh_neural, result_folders
 from askcast.plans.serving import serve
 from askcast.queries import sql_parts as sql
 from askcast.settings import Search
-from askcast.sources.folders import new_folder
+from askcast.sources.folders import materialize, new_folder
 from askcast.sources.tables import (
     EXAMPLES,
     QUESTIONS,
@@ -71,21 +72,18 @@ def fit_neural(spark: SparkSession, data_folder: str) -> DataFrame:
     return _neural(spark, data_folder).write_log(spark, new_folder(spark, "training"))
 
 
-def tfidf_pipeline(spark: SparkSession, data_folder: str) -> DataFrame:
+def fit_tfidf_stages(spark: SparkSession, data_folder: str) -> DataFrame:
     """The accuracy per split of the logistic classifier, applied as one Spark ML model."""
     scored = _pipeline(spark, data_folder).transform(_examples(spark, data_folder))
     return accuracy_by(scored, "split")
 
 
-def embedding_pipeline(spark: SparkSession, data_folder: str) -> DataFrame:
-    """All valid requests, answered by an encoder and network that were saved and loaded as one."""
-    model = _through_storage(spark, _neural(spark, data_folder))
-    return serve(spread(REQUESTS.load(spark, data_folder)), model, new_folder(spark, "responses"))
-
-
 def score_splits(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example with the prediction of a freshly fitted logistic classifier."""
-    return _logistic(spark, data_folder).score(_examples(spark, data_folder)).select(*_SCORES)
+    stop_words = load_stop_list(spark, data_folder)
+    featured = materialize(with_terms(_examples(spark, data_folder), stop_words).drop("question"))
+    model = LogisticModel.fit_terms(training_rows(featured), stop_words)
+    return model.score_terms(featured).select(*_SCORES)
 
 
 def score_splits_neural(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -125,7 +123,7 @@ def train_classifiers_per_tag(spark: SparkSession, data_folder: str) -> DataFram
 
 def compare_classifiers(spark: SparkSession, data_folder: str) -> DataFrame:
     """Where the logistic and the neural classifier are right, beside the trivial baseline."""
-    models = _logistic(spark, data_folder), _neural(spark, data_folder)
+    models = fit_side_by_side(spark, lambda fit: fit(spark, data_folder), [_logistic, _neural])
     return head_to_head(_examples(spark, data_folder), *models)
 
 
@@ -155,6 +153,12 @@ def train_and_score_requests(spark: SparkSession, data_folder: str) -> DataFrame
     return serve(requests, model, new_folder(spark, "responses")).drop("response")
 
 
+def train_and_score_requests_neural(spark: SparkSession, data_folder: str) -> DataFrame:
+    """All valid requests, answered by an encoder and network that were saved and loaded as one."""
+    model = _through_storage(spark, _neural(spark, data_folder))
+    return serve(spread(REQUESTS.load(spark, data_folder)), model, new_folder(spark, "responses"))
+
+
 def save_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """The weights of a freshly fitted Spark ML model, as read back after saving it."""
     path = new_folder(spark, "model")

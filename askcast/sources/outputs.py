@@ -14,7 +14,7 @@ def replace_output(
 ) -> DataFrame:
     """Write ``folder/name`` in place of all that an earlier run left there, and read it back."""
     path = join(folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.format(file_format).partitionBy(*partition_by).save(path)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
 

@@ -48,13 +48,20 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Hand-made tables full of nulls, repeats, ties and broken payloads."""
-    return odd_tables.write(tmp_path_factory.mktemp("odd"))
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.odd_rows())
+
+
+@pytest.fixture(scope="session")
+def learnable_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd tables, with ordinary rows added whose wording predicts their outcome."""
+    return odd_tables.write(tmp_path_factory.mktemp("learn"), odd_tables.odd_and_learnable_rows())
 
 
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Models and word lists, but no questions, responses, examples or requests."""
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False)
+    no_rows = {table: [] for table in odd_tables.odd_rows()}
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), no_rows)
 
 
 @pytest.fixture

@@ -126,21 +126,38 @@ def saved_models() -> list[dict]:
     return [rows.saved_model(*each) for each in ((3, 6), (9, 30), (4, 48), (7, 48), (5, 50))]
 
 
-def write(folder: Path, with_rows: bool = True) -> str:
-    """Write all tables into ``folder``; without rows, only those that do not grow have any."""
-    growing = {
+def odd_rows() -> dict[tables.Table, list[dict]]:
+    """The rows of all tables that grow."""
+    return {
         tables.QUESTIONS: questions(),
         tables.RESPONSES: responses(),
         tables.EXAMPLES: examples(),
         tables.REQUESTS: requests(),
         tables.DOCUMENTS: [{"doc_id": number, "text": text} for number, text in enumerate(TEXTS)],
     }
+
+
+def odd_and_learnable_rows() -> dict[tables.Table, list[dict]]:
+    """The same, among enough ordinary rows for a classifier to learn something."""
+    content = odd_rows()
+    for number, each in enumerate(rows.learnable_items(range(1000, 1300))):
+        each["creation_date"] = Search.created_until + (number % 5 == 0)
+        content[tables.QUESTIONS].append(question(**each, search_tag=SEARCH_TAGS[number % 3]))
+    for number, each in enumerate(rows.learnable_responses(60), start=1000):
+        content[tables.RESPONSES].append(each | {"response_id": number, "feed_id": number})
+    for number, each in enumerate(rows.learnable_examples(600), start=1000):
+        content[tables.EXAMPLES].append(each | {"example_id": number})
+    return content
+
+
+def write(folder: Path, growing: dict[tables.Table, list[dict]]) -> str:
+    """Make ``folder`` a data folder with these rows, and with models and word lists."""
+    words = (*rows.VOCABULARY, "c++", "οδος", "sky")
     fixed = {
         tables.SAVED_MODELS: saved_models(),
         tables.STOP_WORDS: [{"word": word} for word in rows.STOP_LIST],
-        tables.WORD_VECTORS: rows.word_vectors(512, ("the", "models", "c++", "οδος", "sky")),
+        tables.WORD_VECTORS: rows.word_vectors(512, words),
     }
     for table, content in (growing | fixed).items():
-        kept = content if with_rows or table in fixed else []
-        rows.write_file(folder / f"{table.name}.parquet", table, kept)
+        rows.write_file(folder / f"{table.name}.parquet", table, content)
     return str(folder)

@@ -1,6 +1,7 @@
 """Every job, run from the command line on the files that an earlier one has left."""
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -68,6 +69,8 @@ def test_the_daily_run_from_a_settings_file_feeds_serving(spark, tmp_path, run,
     assert "|  val| 40|" in capsys.readouterr().out
     run("score --requests ~/requests --history ~/saved --output ~/answers")
     assert predictions(spark, tmp_path / "answers") == {0: 0, 1: 1}
+    run("predict <p>minimal</p> --model ~/daily/models/logistic")
+    assert re.search(r"<p>minimal</p>\|0\.\d+\| +1\.0\|", capsys.readouterr().out)
     run("evaluate --splits ~/daily/splits --history ~/saved --metrics ~/metrics")
     assert (tmp_path / "metrics/model-2/_SUCCESS").exists()
 

@@ -1,5 +1,7 @@
 """The logistic classifier, against the exact minimiser of its objective."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -15,10 +17,10 @@ from askcast.operators.features import with_terms
 from askcast.plans import training as jobs
 from askcast.queries import datasets, serving, training
 from askcast.settings import Search
-from askcast.sources.tables import EXAMPLES, QUESTIONS, STOP_WORDS, load_stop_list
+from askcast.sources.tables import EXAMPLES, QUESTIONS, STOP_WORDS
 from tests import brute_force
 from tests.comparison import assert_same_table, run_sql
-from tests.rows import STOP_LIST, example, frame, learnable_examples, learnable_items, question
+from tests.rows import STOP_LIST, example, frame, learnable_examples
 
 
 def of_split(examples, split):
@@ -41,7 +43,7 @@ def assert_accuracy(found, model, examples):
     [
         (training.fit_logistic, "medium_data"),
         (training.fit_logistic, "odd_data"),
-        (training.save_model, "small_data"),
+        (training.save_model, "learnable_data"),
     ],
 )
 def test_the_weights_minimise_the_objective(spark, request, query, tables):
@@ -66,10 +68,10 @@ def test_every_example_gets_the_exact_models_probability(spark, medium_data):
     assert all(row.prediction == (row.probability > 0.5) for row in found) and not scored
 
 
-@pytest.mark.parametrize("query", [training.train_tfidf_classifier, training.tfidf_pipeline])
-def test_the_accuracies_are_the_exact_models(spark, small_data, query):
-    examples, exact = examples_and_exact_model(small_data)
-    metrics = query(spark, small_data).collect()
+@pytest.mark.parametrize("query", [training.train_tfidf_classifier, training.fit_tfidf_stages])
+def test_the_accuracies_are_the_exact_models(spark, learnable_data, query):
+    examples, exact = examples_and_exact_model(learnable_data)
+    metrics = query(spark, learnable_data).collect()
     assert sorted(row.split for row in metrics) == ["test", "train", "val"]
     for row in metrics:
         assert row.n == len(of_split(examples, row.split))
@@ -84,10 +86,10 @@ def test_the_accuracies_are_the_exact_models(spark, small_data, query):
     ],
     ids=["all responses", "one search"],
 )
-def test_a_daily_run_reports_the_exact_model_of_its_dataset(spark, medium_data, query, dataset):
-    examples = run_sql(dataset, medium_data).to_pylist()
-    exact = brute_force.exact_model(of_split(examples, "train"), load_stop_list(spark, medium_data))
-    metrics = query(spark, medium_data).collect()
+def test_a_daily_run_reports_the_exact_model_of_its_dataset(spark, learnable_data, query, dataset):
+    examples = run_sql(dataset, learnable_data).to_pylist()
+    exact = brute_force.exact_model(of_split(examples, "train"), STOP_LIST)
+    metrics = query(spark, learnable_data).collect()
     assert sum(row.n for row in metrics) == len(examples)
     for row in metrics:
         rows = of_split(examples, row.split)
@@ -150,12 +152,12 @@ def test_a_rerun_replaces_the_metrics_and_held_out_rows_never_change_the_model(s
     assert stored == {"train": 180, "test": 50}
 
 
-def test_tuning_tests_only_the_strength_that_validation_chooses(spark, small_data):
-    candidates = sorted(training.tune_regularization(spark, small_data).collect())
+def test_tuning_tests_only_the_strength_that_validation_chooses(spark, learnable_data):
+    candidates = sorted(training.tune_regularization(spark, learnable_data).collect())
     assert [row[:2] for row in candidates] == list(enumerate([0.03, 0.1, 0.3, 1, 3], start=1))
     best = max(candidates, key=lambda row: (row.val_accuracy, row.strength))
     for row in candidates:
-        examples, exact = examples_and_exact_model(small_data, row.strength)
+        examples, exact = examples_and_exact_model(learnable_data, row.strength)
         assert_accuracy(row.train_accuracy, exact, of_split(examples, "train"))
         assert_accuracy(row.val_accuracy, exact, of_split(examples, "val"))
         assert row.chosen == (row is best) == (row.test_accuracy is not None)
@@ -190,31 +192,44 @@ def test_small_and_large_tags_both_get_their_exact_model(spark):
         assert row.intercept == pytest.approx(exact.intercept, abs=1e-5)
 
 
-def test_each_tags_model_is_stored_and_evaluated_on_its_later_questions(spark, output):
-    def fetched(tag, ids, created):
-        items = learnable_items(ids, seed=ids.start)
-        return [question(0, search_tag=tag) | each | {"creation_date": created} for each in items]
-
-    def examples(rows):
-        return [
-            example(0, row["title"] + brute_force.cleaned(row["body"]), int(row["is_answered"]))
-            for row in rows
-        ]
-
-    bound = Search.created_until
-    early, late = fetched("r", range(80), bound), fetched("r", range(80, 120), bound + 1)
-    others = fetched("go", range(200, 230), 0) + fetched("r", range(300, 310), None)
-    questions = frame(spark, QUESTIONS, early + late + others + [question(1, search_tag="lone")])
-    go, r = sorted(jobs.train_per_tag(questions, STOP_LIST, output, f"{output}/metrics").collect())
-
-    assert (go[:3], go.held_out_accuracy, r[:3]) == (("go", 30, 0), None, ("r", 80, 40))
-    exact = brute_force.exact_model(examples(early), STOP_LIST)
-    assert_accuracy(r.train_accuracy, exact, examples(early))
-    assert_accuracy(r.held_out_accuracy, exact, examples(late))
-    stored = jobs.load_tag_model(spark, output, "r")
-    np.testing.assert_allclose(stored.coefficients, exact.coefficients, atol=1e-5)
-    with pytest.raises(ValueError, match="lone"):
-        jobs.load_tag_model(spark, output, "lone")
+def early_and_late_examples_by_tag(data_folder):
+    by_tag = defaultdict(lambda: ([], []))
+    for row in brute_force.read_rows(data_folder, QUESTIONS):
+        if None in (row["title"], row["body"], row["creation_date"]):
+            continue
+        body = brute_force.cleaned(row["body"])
+        is_late = row["creation_date"] > Search.created_until
+        if "Error" not in body:
+            labelled = example(0, row["title"] + body, int(row["is_answered"] is True))
+            by_tag[row["search_tag"]][is_late].append(labelled)
+    return by_tag
+
+
+def test_each_tags_model_is_evaluated_on_its_later_questions(spark, learnable_data):
+    metrics = training.train_classifiers_per_tag(spark, learnable_data).collect()
+    found = {row.search_tag: row for row in metrics}
+    for tag, (early, late) in early_and_late_examples_by_tag(learnable_data).items():
+        if len({row["outcome"] for row in early}) < 2:
+            continue
+        row, exact = found.pop(tag), brute_force.exact_model(early, STOP_LIST)
+        assert (row.n_train, row.n_held_out) == (len(early), len(late))
+        assert_accuracy(row.train_accuracy, exact, early)
+        if late:
+            assert_accuracy(row.held_out_accuracy, exact, late)
+        else:
+            assert row.held_out_accuracy is None
+    assert len(metrics) >= 3 and not found
+
+
+def test_each_tags_model_is_stored(spark, learnable_data, output):
+    questions = QUESTIONS.load(spark, learnable_data)
+    jobs.train_per_tag(questions, STOP_LIST, output, f"{output}/metrics")
+    early, _ = early_and_late_examples_by_tag(learnable_data)["Python"]
+    exact = brute_force.exact_model(early, STOP_LIST)
+    stored = jobs.load_tag_model(spark, output, "Python")
+    assert stored.is_close_to(exact) and stored.stop_words == list(STOP_LIST)
+    with pytest.raises(ValueError, match="unknown"):
+        jobs.load_tag_model(spark, output, "unknown")
 
 
 def test_no_questions_give_no_tag_models(spark, empty_data):

@@ -15,7 +15,7 @@ from askcast.operators import relational
 from askcast.plans.training import load_classifier, train_neural
 from askcast.queries import training
 from askcast.sources.tables import EXAMPLES, WORD_VECTORS
-from tests.comparison import assert_same_table, largest_share
+from tests.comparison import assert_same_table, largest_share, plan_of
 from tests.failures import failing_once, stopped_at
 from tests.rows import example, frame, learnable_examples, word_vectors
 
@@ -48,10 +48,11 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
 
 def test_training_ends_at_a_plateau_or_at_the_last_epoch():
-    settings = Training(max_epochs=6, tolerance=0.01, patience=2)
+    settings = Training(max_epochs=6, tolerance=0.01, patience=3)
     assert not settings.is_done([0.5, 0.5])
-    assert not settings.is_done([0.5, 0.6, 0.48])
-    assert settings.is_done([0.5, 0.6, 0.495])
+    assert not settings.is_done([0.5, 0.494, 0.488])
+    assert not settings.is_done([0.5, 0.6, 0.5])
+    assert settings.is_done([0.6, 0.5, 0.504, 0.495])
     assert settings.is_done([6, 5, 4, 3, 2, 1])
 
 
@@ -140,18 +141,22 @@ def test_a_saved_model_scores_alike_and_a_half_saved_one_is_refused(spark, encod
     loaded = load_classifier(spark, output)
     assert loaded.losses == model.losses
     assert_same_table(loaded.score(rows), model.score(rows))
+    assert plan_of(loaded.score(rows)).count("ArrowEvalPython") == 1
 
 
-def test_the_log_shows_convergence_well_below_guessing(spark, medium_data):
-    epochs, losses = zip(*sorted(training.fit_neural(spark, medium_data).collect()))
-    train = EXAMPLES.load(spark, medium_data).where("split = 'train'")
+@pytest.mark.parametrize("tables", ["learnable_data", "medium_data"])
+def test_the_log_shows_convergence_well_below_guessing(spark, request, tables):
+    data_folder = request.getfixturevalue(tables)
+    epochs, losses = zip(*sorted(training.fit_neural(spark, data_folder).collect()))
+    train = EXAMPLES.load(spark, data_folder).where("split = 'train'")
     share = train.agg(F.avg("outcome")).first()[0]
     guessing = -share * math.log(share) - (1 - share) * math.log(1 - share)
     assert epochs == tuple(range(1, len(epochs) + 1)) and len(epochs) < 150
     assert 0 <= losses[-1] < min(losses[0], guessing - 0.1)
-    assert max(losses[-5:]) - min(losses[-5:]) < 0.01
+    assert max(losses[-5:]) - min(losses[-5:]) < 0.001
 
 
+@pytest.mark.parametrize("tables", ["learnable_data", "medium_data"])
 @pytest.mark.parametrize(
     "query",
     [
@@ -161,8 +166,8 @@ def test_the_log_shows_convergence_well_below_guessing(spark, medium_data):
         training.refresh_model,
     ],
 )
-def test_held_out_accuracy_beats_guessing(spark, medium_data, query):
-    metrics = query(spark, medium_data).collect()
+def test_held_out_accuracy_beats_guessing(spark, request, query, tables):
+    metrics = query(spark, request.getfixturevalue(tables)).collect()
     assert lead_over_guessing(metrics, "train") > 0.08
     assert lead_over_guessing(metrics, "val", "test") > 0.08
 
@@ -199,6 +204,6 @@ def test_the_comparison_counts_both_classifiers_own_predictions(spark, odd_data)
 
 
 def test_a_loaded_neural_model_answers_every_valid_delivery(spark, odd_data):
-    answers = training.embedding_pipeline(spark, odd_data).collect()
+    answers = training.train_and_score_requests_neural(spark, odd_data).collect()
     assert sorted(row.request_id for row in answers) == sorted([*range(1, 15), 4, 5, 6, 70])
     assert all(row.response == f'{{"prediction":"{row.prediction}"}}' for row in answers)

@@ -1,6 +1,7 @@
 """Reading JSON requests and responses. The broken payloads are made up."""
 
 import json
+import random
 
 from askcast.operators.requests import parse_requests
 from askcast.operators.responses import explode_items, flag_quota, parse_paging, parse_responses
@@ -57,6 +58,48 @@ def test_only_a_whole_object_with_a_string_is_a_valid_request(spark):
     assert all(row.valid == (row.question is not None) for row in parsed)
 
 
+def damaged(payload: str, n: int) -> list[str]:
+    """Variants of a payload in each of which one or two places are cut out or overwritten."""
+    chance, variants = random.Random(0), []
+    fragments = [*'{}[]",:\\ \n\t\f\x00-.0e/_\ufeff', "", "", "null", "\\u00", '"data":', "NaN"]
+    for _ in range(n):
+        text = payload
+        for _ in range(chance.randint(1, 2)):
+            start = chance.randrange(len(text) + 1)
+            text = text[:start] + chance.choice(fragments) + text[start + chance.randrange(3) :]
+        variants.append(text)
+    return variants
+
+
+def standard_object(payload: str) -> dict:
+    """The object that a standard JSON parser finds, or an empty one."""
+    try:
+        value = json.loads(payload, parse_constant=int)
+    except ValueError:
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def test_damaged_requests_are_read_as_by_a_standard_parser(spark):
+    payloads = damaged(json.dumps({"n": [1.5, {"data": "in"}], "data": 'a "é"', "k": True}), 20_000)
+    requests = frame(spark, REQUESTS, [request(0, "", payload=raw) for raw in payloads])
+    for row in parse_requests(requests).collect():
+        data = standard_object(row.payload).get("data")
+        assert row.question == (data if isinstance(data, str) else None), row.payload
+
+
+def test_damaged_responses_are_readable_only_if_a_standard_parser_accepts_them(spark):
+    payloads = damaged(reply([{"title": 'a "b"', "other": [1.5, "é"]}, {"body": ""}]), 20_000)
+    landed = frame(spark, RESPONSES, [response(0, raw) for raw in payloads])
+    for row in parse_responses(landed).collect() + parse_paging(landed).collect():
+        fields = standard_object(row.payload)
+        kinds = [type(fields.get(name)) for name in ("items", "has_more", "quota_remaining")]
+        well_typed = kinds == [list, bool, int] and all(
+            isinstance(each, dict | None) for each in fields["items"]
+        )
+        assert row.readable == well_typed, row.payload
+
+
 def test_a_very_long_request_is_read_to_its_end(spark):
     text = 'a "quoted" é\n' * 200_000
     cut_off = request(2, text)["payload"][:-2]

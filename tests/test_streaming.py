@@ -142,6 +142,23 @@ def test_stream_and_batch_quarantine_the_same_requests(spark, output, tmp_path,
     assert len(set_aside) == len(invalid)
 
 
+def test_a_running_stream_answers_new_files_and_no_batch_replaces_them(spark, output, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    requests = REQUESTS.read_stream(spark, str(landing))
+    query = serving.start_serving(requests, MODEL, output, every="1 second")
+    try:
+        for number in (1, 2):
+            staging = write_file(tmp_path / "next.parquet", REQUESTS, [request(number, "text")])
+            Path(staging).rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            assert read_responses(spark, output).count() == number
+    finally:
+        query.stop()
+    with pytest.raises(ValueError, match="responses of a stream"):
+        serve(REQUESTS.read(spark, str(landing)), MODEL, output)
+
+
 def test_the_hourly_monitor_can_forget_old_requests(spark, output, land):
     def start(rows, output):
         return serving.start_hourly_monitor(rows, MODEL, output, forget_after="1 day")
