@@ -6,6 +6,7 @@ line feeds and hyphens, entities stay encoded and unlisted tags survive. Null st
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,15 +34,31 @@ BARE_TAGS = [tag for name in BARE_TAG_NAMES for tag in (f"<{name}>", f"</{name}>
 # The symbols that are deleted last.
 SYMBOLS = "$#="
 
+_LONG_TEXT_BYTES = 8192
 
-def _replace_spans(html: Column, opening: str, rest: str, replacement: str = "") -> Column:
-    """Replace the matches of a pattern. Most texts lack its opening and are passed on undecoded."""
+
+def _only_if_it_holds(html: Column, part: str, rule: Callable[[Column], Column]) -> Column:
+    """Apply a rule to the texts that hold ``part``. The others are passed on without decoding."""
+    return bind(html, lambda text: F.when(text.contains(part), rule(text)).otherwise(text))
+
+
+def _replace_spans(html: Column, opening: str, closing: str, replacement: str = "") -> Column:
+    """Replace each shortest span from ``opening`` through ``closing``.
+
+    In a long text, the search leaves out what follows the last closing. Otherwise each opening
+    there would be followed to the end, and one hostile text could stall its task for hours.
+    """
+
+    def replace_all(text: Column) -> Column:
+        return F.regexp_replace(text, f"{opening}(?s).*?{closing}", replacement)
 
     def replace(text: Column) -> Column:
-        replaced = F.regexp_replace(text, opening + rest, replacement)
-        return F.when(text.contains(opening), replaced).otherwise(text)
+        tail = F.substring_index(text, closing, -1)
+        head = F.left(text, F.length(text) - F.length(tail))
+        is_long = F.octet_length(text) > _LONG_TEXT_BYTES
+        return F.when(is_long, F.concat(replace_all(head), tail)).otherwise(replace_all(text))
 
-    return bind(html, replace)
+    return _only_if_it_holds(html, opening, replace)
 
 
 def _delete_in_turn(html: Column, before: str = "", after: str = "") -> Column:
@@ -66,18 +83,19 @@ def _delete_in_turn(html: Column, before: str = "", after: str = "") -> Column:
 
 def mask_code(html: Column) -> Column:
     """Replace each shortest ``<code>...</code>`` span with a fixed phrase."""
-    return _replace_spans(html, "<code>", "(?s).*?</code>", CODE_MARKER)
+    return _replace_spans(html, "<code>", "</code>", CODE_MARKER)
 
 
 def strip_urls(html: Column) -> Column:
     """Delete ``http`` with what follows it up to the next white space; a bare ``http`` stays."""
-    return _replace_spans(html, "http", f"[^{WHITE_SPACE}]+")
+    link = f"http[^{WHITE_SPACE}]+"
+    return _only_if_it_holds(html, "http", lambda text: F.regexp_replace(text, link, ""))
 
 
 def strip_attribute_tags(html: Column) -> Column:
     """Delete the opening tags of links, images and code blocks, through their next ``>``."""
     for opening in ATTRIBUTE_TAGS:
-        html = _replace_spans(html, opening, "[^>]*+>")
+        html = _replace_spans(html, opening, ">")
     return html
 
 

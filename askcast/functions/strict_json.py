@@ -8,6 +8,8 @@ from askcast.functions.binding import bind
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 

@@ -18,6 +18,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +142,8 @@ def fit_neural_model(
     shards = math.ceil(max(math.sqrt(n / 200), n / _MAX_SHARD_ROWS))
     dealt = _deal(train.select("question", "outcome"), shards, training.seed)
     embedded = encoder.encode(dealt).select("encoded.embedding", "outcome")
-    blocks = embedded.mapInArrow(_pack, "x binary, y binary").persist()
+    # On the heap, arrays this large take more room than Spark accounts for.
+    blocks = embedded.mapInArrow(_pack, "x binary, y binary").persist(StorageLevel.DISK_ONLY)
     try:
         parameters, losses = _train(blocks, n, encoder.dimensions, training)
     finally:

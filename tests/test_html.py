@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from askcast.functions import html
@@ -41,7 +42,9 @@ def test_known_cases(spark):
     assert dict(zip(CASES, clean(spark, list(CASES)))) == CASES
 
 
-def test_random_markup_is_cleaned_as_by_one_sweep_per_rule(spark):
+@pytest.mark.parametrize("long_from", [0, 8192])
+def test_random_markup_is_cleaned_as_by_one_sweep_per_rule(spark, monkeypatch, long_from):
+    monkeypatch.setattr(html, "_LONG_TEXT_BYTES", long_from)
     fragments = [
         *html.BARE_TAGS[:12],
         *html.BARE_TAG_NAMES[:6],
@@ -74,3 +77,9 @@ def test_exactly_the_white_space_characters_end_a_link(spark):
 def test_a_very_long_body_is_cleaned_to_its_end(spark):
     body = "<code>" + "x😀\n" * 300_000 + "</code>http" + "y😀" * 300_000 + " <b>end</b>"
     assert clean(spark, [body]) == [" code shown here  end"]
+
+
+def test_very_many_unclosed_tags_take_no_quadratic_time(spark):
+    tails = [opening * 500_000 for opening in ("<code>", *html.ATTRIBUTE_TAGS)]
+    cleaned = clean(spark, [f"<code></code><a href>{tail}" for tail in tails])
+    assert cleaned == [html.CODE_MARKER + tail for tail in tails]

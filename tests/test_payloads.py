@@ -101,7 +101,7 @@ def test_damaged_responses_are_readable_only_if_a_standard_parser_accepts_them(s
 
 
 def test_a_very_long_request_is_read_to_its_end(spark):
-    text = 'a "quoted" é\n' * 200_000
+    text = 'a "quoted" é\n' * 100_000 + "x" * 20_000_000
     cut_off = request(2, text)["payload"][:-2]
     requests = frame(spark, REQUESTS, [request(1, text), request(2, "", payload=cut_off)])
     assert [row.question for row in parse_requests(requests).collect()] == [text, None]

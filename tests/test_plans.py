@@ -39,7 +39,8 @@ def test_rankings_shuffle_only_each_tasks_best_rows(spark, odd_data, query):
 
 
 def test_filters_do_not_repeat_cleaning_parsing_or_stemming(spark, odd_data):
-    assert plan_of(cleaning.build_examples(spark, odd_data)).count("code shown here") == 1
+    once = plan_of(cleaning.clean_html(spark, odd_data)).count("regexp_replace(")
+    assert plan_of(cleaning.build_examples(spark, odd_data)).count("regexp_replace(") == once > 0
     assert plan_of(ingest.page_cutoff(spark, odd_data)).count("from_json(") == 1
     assert plan_of(serving.explain_predictions(spark, odd_data)).count("ArrowEvalPython") == 1
 
