@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askcast import queries
 from askcast.models.classifier import Classifier
-from askcast.models.history import ModelHistory
 from askcast.models.neural import Encoder, Training
 from askcast.models.pipeline import STRENGTH
 from askcast.models.sentence_encoder import SentenceEncoder
 from askcast.models.word_vectors import DIMENSIONS, WordVectorEncoder
-from askcast.operators.evaluation import describe_days, describe_splits
-from askcast.operators.requests import serving_text
+from askcast.operators.splitting import describe_days, describe_splits
 from askcast.plans import datasets, ingest, refresh, serving, training
+from askcast.scoring.history import ModelHistory
+from askcast.scoring.requests import serving_text
 from askcast.settings import Search, Splitting
 from askcast.sources import tables
 from askcast.sources.outputs import replace_output

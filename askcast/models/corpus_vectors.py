@@ -79,9 +79,8 @@ def _times_covariance(
         product = np.zeros_like(basis)
         for batch in batches:
             for known, counts in count_known_words(batch["text"], numbers):
-                x = counts[counts.any(axis=1)].astype(np.float32) * idf[known]
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                product[known] += x.T @ (x @ basis[known])
+                x = counts * idf[known]
+                product[known] += np.outer(x / (x @ x), x @ basis.take(known, axis=0))
         return product
 
     try:

@@ -1,6 +1,7 @@
 """A text encoder that averages the vectors of the words it knows."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from posixpath import join
 from typing import Self
 
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 
 from askcast.functions.text import look_up_words, lower_case_words, normalized
 from askcast.operators.relational import collect_if_small, rows_per_broadcast
-from askcast.sources.folders import materialize
+from askcast.sources.folders import exists, materialize, staged
 from askcast.sources.outputs import replace_output
 from askcast.sources.tables import WORD_VECTORS
 
 # The usual number of values in an embedding.
 DIMENSIONS = 512
 
-_TEXTS_PER_BLOCK = 16
-
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of ``array<float>``."""
@@ -38,27 +37,22 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def count_known_words(
     texts: pa.Array, numbers: dict[str, int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few normalised texts at a time: their known words' numbers, and a matrix of counts.
-
-    It has a row per text and a column per word, and is dense enough for fast matrix products.
-    """
+    """For each normalised text: the numbers of its known words, ascending, and their counts."""
     known = look_up_words(texts, numbers.get, pa.int64())
-    for start in range(0, len(known), _TEXTS_PER_BLOCK):
-        block = known.slice(start, _TEXTS_PER_BLOCK)
-        words, columns = np.unique(block.flatten().to_numpy(), return_inverse=True)
-        rows = np.repeat(np.arange(len(block)), np.diff(block.offsets))
-        counts = np.bincount(rows * len(words) + columns, minlength=len(block) * len(words))
-        yield words, counts.reshape(len(block), len(words))
+    text_and_word = known.value_parent_indices().to_numpy() << 32 | known.flatten().to_numpy()
+    different, counts = np.unique(text_and_word, return_counts=True)
+    words, counts = different & 0xFFFFFFFF, counts.astype(np.float32)
+    bounds = different.searchsorted(np.arange(len(texts) + 1) << 32)
+    return ((words[start:end], counts[start:end]) for start, end in pairwise(bounds.tolist()))
 
 
 def _mean_vectors(texts: pa.Array, numbers: dict[str, int], matrix: np.ndarray) -> pa.StructArray:
-    known, means = [], []
-    for words, counts in count_known_words(texts, numbers):
-        known.append(counts.sum(axis=1, dtype=np.int32))
-        sums = counts.astype(float) @ matrix[words].astype(float)
-        means.append((sums / np.maximum(known[-1], 1)[:, None]).astype(np.float32))
-    columns = [np.concatenate(known), to_lists(np.concatenate(means))]
-    return pa.StructArray.from_arrays(columns, ["known_words", "embedding"])
+    known = np.empty(len(texts), np.int32)
+    means = np.empty((len(texts), matrix.shape[1]), np.float32)
+    for row, (words, counts) in enumerate(count_known_words(texts, numbers)):
+        known[row], means[row] = counts.sum(dtype=float), counts @ matrix.take(words, axis=0)
+    means /= np.maximum(known, 1)[:, None]
+    return pa.StructArray.from_arrays([known, to_lists(means)], ["known_words", "embedding"])
 
 
 def _row_bytes(dimensions: int) -> int:
@@ -67,6 +61,8 @@ def _row_bytes(dimensions: int) -> int:
 
 def _pooling(spark: SparkSession, vectors: pa.Table, dimensions: int) -> Callable[[Column], Column]:
     """Broadcast a small table of vectors, and return the function that averages them in a text."""
+    # Sums run in the order of the words, so that the order of the table cannot change a last bit.
+    vectors = vectors.sort_by("word")
     numbers = {word: number for number, word in enumerate(vectors["word"].to_pylist())}
     matrix = to_matrix(vectors["embedding"]) if numbers else np.zeros((0, dimensions))
     shared = spark.sparkContext.broadcast((numbers, matrix))
@@ -136,7 +132,12 @@ class WordVectorEncoder:
 
     def save(self, path: str) -> None:
         """Store the vectors in the folder of a model."""
-        replace_output(self.vectors, path, self.kind)
+        if not exists(self.vectors.sparkSession, join(path, self.kind)):
+            replace_output(self.vectors, path, self.kind)
+            return
+        # They may have been read from the very place that they are about to replace.
+        with staged(self.vectors) as copy:
+            self.vectors = replace_output(copy, path, self.kind)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

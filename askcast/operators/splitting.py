@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askcast.operators.relational import look_up
+from askcast.operators.relational import look_up, total
 from askcast.settings import SEED, Splitting
 
 Identity = Sequence[Column | str]
@@ -147,3 +147,23 @@ def split_stably(
     held_out = splitting.test_ratio + splitting.val_ratio
     split = F.when(draw < splitting.test_ratio, "test").when(draw < held_out, "val")
     return rows.withColumn("split", split.otherwise("train"))
+
+
+def describe_splits(splits: DataFrame) -> DataFrame:
+    """The size, label balance and amount of text of each split."""
+    return splits.groupBy("split").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("outcome") == 1).alias("answered"),
+        F.count_if(F.col("question").isNull()).alias("null_questions"),
+        total(F.length("question")).alias("characters"),
+    )
+
+
+def describe_days(daily_splits: DataFrame) -> DataFrame:
+    """The split sizes, label balance and amount of text of each day's dataset."""
+    sizes = [F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "val", "test")]
+    return daily_splits.groupBy("run_date").agg(
+        *sizes,
+        F.count_if(F.col("outcome") == 1).alias("answered"),
+        total(F.length("question")).alias("characters"),
+    )

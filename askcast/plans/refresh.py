@@ -13,10 +13,10 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 
 from askcast.models.classifier import Classifier
-from askcast.models.history import record_model
 from askcast.models.neural import Encoder, Training
 from askcast.plans.datasets import prepare
 from askcast.plans.training import LOGISTIC, NEURAL, load_classifier, train_logistic, train_neural
+from askcast.scoring.history import record_model
 from askcast.settings import Search, Splitting
 from askcast.sources.folders import read_marker, write_marker
 

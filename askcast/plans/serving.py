@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.models.classifier import Classifier
-from askcast.models.history import ModelHistory
-from askcast.operators.evaluation import accuracy_with_overall
 from askcast.operators.quarantine import accepted, with_status
-from askcast.operators.requests import answer_requests, parse_requests
+from askcast.scoring.evaluation import accuracy_with_overall
+from askcast.scoring.history import ModelHistory
+from askcast.scoring.requests import answer_requests, parse_requests
 from askcast.sources.folders import exists
 from askcast.sources.outputs import replace_output, write_metrics
 

@@ -18,9 +18,9 @@ from askcast.models.neural import Encoder, NeuralModel, Training, fit_neural_mod
 from askcast.models.per_tag import fit_per_tag
 from askcast.models.pipeline import STRENGTH, fit_on_terms
 from askcast.models.word_vectors import WordVectorEncoder
-from askcast.operators.evaluation import accuracy_by, is_right
 from askcast.operators.examples import to_examples
 from askcast.operators.features import with_terms
+from askcast.scoring.evaluation import accuracy_by, is_right
 from askcast.settings import Search
 from askcast.sources.folders import exists, staged
 from askcast.sources.outputs import replace_output, write_metrics

@@ -9,16 +9,12 @@ from askcast.functions import html
 from askcast.operators import examples
 from askcast.queries import sql_parts as sql
 from askcast.queries.search import FETCH_COLUMNS
-from askcast.sources.tables import QUESTIONS, spread
-
-
-def _questions(spark: SparkSession, data_folder: str) -> DataFrame:
-    return spread(QUESTIONS.load(spark, data_folder))
+from askcast.sources.tables import QUESTIONS
 
 
 def _bodies(spark: SparkSession, data_folder: str, rule: Callable[[Column], Column]) -> DataFrame:
     body_clean = rule(F.col("body")).alias("body_clean")
-    return _questions(spark, data_folder).select(*FETCH_COLUMNS, body_clean)
+    return QUESTIONS.load_spread(spark, data_folder).select(*FETCH_COLUMNS, body_clean)
 
 
 def _bodies_sql(body_clean: str) -> str:
@@ -77,7 +73,7 @@ WITHOUT_SYMBOLS_SQL = _bodies_sql(sql.cleaning_rule(7, "body"))
 
 def drop_error_rows(spark: SparkSession, data_folder: str) -> DataFrame:
     """The cleaned bodies that do not quote an error."""
-    kept = examples.without_errors(_questions(spark, data_folder))
+    kept = examples.without_errors(QUESTIONS.load_spread(spark, data_folder))
     return kept.select(*FETCH_COLUMNS, "body_clean")
 
 
@@ -86,7 +82,7 @@ BODIES_WITHOUT_ERRORS_SQL = f"FROM ({CLEANED_BODIES_SQL}) WHERE body_clean NOT L
 
 def concat_title_body(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each row's untouched title followed by its cleaned body; null if either is missing."""
-    cleaned = examples.clean_bodies(_questions(spark, data_folder))
+    cleaned = examples.clean_bodies(QUESTIONS.load_spread(spark, data_folder))
     return cleaned.select(*FETCH_COLUMNS, examples.question_text())
 
 
@@ -108,7 +104,7 @@ SELECT question_id, search_tag, fetched_at, (is_answered IS TRUE)::BIGINT AS out
 
 def build_examples(spark: SparkSession, data_folder: str) -> DataFrame:
     """Labelled examples from all fetched rows that are complete and quote no error."""
-    return examples.to_examples(_questions(spark, data_folder))
+    return examples.to_examples(QUESTIONS.load_spread(spark, data_folder))
 
 
 EXAMPLES_SQL = f"""
@@ -119,7 +115,7 @@ SELECT question_id, question, outcome FROM examples
 
 def cleaning_rule_effects(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many bodies each cleaning rule changes, and how much text it removes."""
-    return examples.rule_effects(_questions(spark, data_folder))
+    return examples.rule_effects(QUESTIONS.load_spread(spark, data_folder))
 
 
 RULE_EFFECTS_SQL = f"""
@@ -143,7 +139,7 @@ WITH rule_0 AS (SELECT body AS after FROM questions WHERE body IS NOT NULL),
 
 def preparation_funnel_by_tag(spark: SparkSession, data_folder: str) -> DataFrame:
     """What preparation loses of each searched tag, and whether that shifts the label balance."""
-    return examples.funnel_by_tag(_questions(spark, data_folder))
+    return examples.funnel_by_tag(QUESTIONS.load_spread(spark, data_folder))
 
 
 FUNNEL_SQL = f"""

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askcast.models.classifier import training_rows
 from askcast.operators import splitting
-from askcast.operators.evaluation import describe_days, describe_splits
 from askcast.plans.datasets import backfill, prepare, prepare_per_tag
 from askcast.queries import sql_parts as sql
 from askcast.settings import Search
 from askcast.sources import splits
 from askcast.sources.folders import new_folder
-from askcast.sources.tables import EXAMPLES, QUESTIONS, RESPONSES, spread
+from askcast.sources.tables import EXAMPLES, QUESTIONS, RESPONSES
 
 
 def prepare_dataset(spark: SparkSession, data_folder: str) -> DataFrame:
     """The cleaned, labelled splits made from all landed responses, as stored."""
-    return prepare(spread(RESPONSES.load(spark, data_folder)), new_folder(spark, "dataset"))
+    return prepare(RESPONSES.load_spread(spark, data_folder), new_folder(spark, "dataset"))
 
 
 DATASET_SQL = f"""
@@ -57,8 +56,8 @@ FROM (
 
 def backfill_daily_datasets(spark: SparkSession, data_folder: str) -> DataFrame:
     """The size and label balance of each day's dataset, after building and storing all days."""
-    responses = spread(RESPONSES.load(spark, data_folder))
-    return describe_days(backfill(responses, new_folder(spark, "backfill")))
+    responses = RESPONSES.load_spread(spark, data_folder)
+    return splitting.describe_days(backfill(responses, new_folder(spark, "backfill")))
 
 
 DAILY_DATASET_SIZES_SQL = f"""
@@ -125,7 +124,7 @@ FROM (SELECT *, {sql.random_fraction("42", "question_id")} AS draw FROM labelled
 def write_splits(spark: SparkSession, data_folder: str) -> DataFrame:
     """The size and label balance of the three splits, after storing them as Parquet."""
     stored = splits.write_splits(EXAMPLES.load(spark, data_folder), new_folder(spark, "splits"))
-    return describe_splits(stored)
+    return splitting.describe_splits(stored)
 
 
 SPLIT_SUMMARY_SQL = """

@@ -2,27 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askcast.models.history import ModelHistory, current_model
-from askcast.operators.evaluation import accuracy_by, confusion_by_tag, estimate_accuracy
 from askcast.operators.examples import to_examples
-from askcast.operators.scoring import title_cleaning_mismatch
 from askcast.plans.serving import evaluate_current_model
 from askcast.plans.training import LOGISTIC
 from askcast.queries import sql_parts as sql
+from askcast.scoring.evaluation import accuracy_by, confusion_by_tag, estimate_accuracy
+from askcast.scoring.history import ModelHistory, current_model
+from askcast.scoring.texts import title_cleaning_mismatch
 from askcast.sources import outputs
 from askcast.sources.folders import new_folder
-from askcast.sources.tables import EXAMPLES, QUESTIONS, spread
+from askcast.sources.tables import EXAMPLES, QUESTIONS
 
 _STORED_EXAMPLES = "SELECT *, question AS text FROM labelled_examples"
 
 
-def _examples(spark: SparkSession, data_folder: str) -> DataFrame:
-    return spread(EXAMPLES.load(spark, data_folder))
-
-
 def accuracy(spark: SparkSession, data_folder: str) -> DataFrame:
     """The share of all stored examples that the current model predicts rightly."""
-    scored = current_model(spark, data_folder).score(_examples(spark, data_folder))
+    scored = current_model(spark, data_folder).score(EXAMPLES.load_spread(spark, data_folder))
     return accuracy_by(scored).select("n", "correct", "accuracy")
 
 
@@ -36,7 +32,7 @@ FROM scored
 
 def write_metrics(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current model's counts and accuracy on the three splits, as stored in JSON lines."""
-    scored = current_model(spark, data_folder).score(_examples(spark, data_folder))
+    scored = current_model(spark, data_folder).score(EXAMPLES.load_spread(spark, data_folder))
     metrics = accuracy_by(scored, "split")
     return outputs.write_metrics(metrics, new_folder(spark, "metrics"), LOGISTIC)
 
@@ -52,7 +48,8 @@ FROM scored GROUP BY split
 
 def accuracy_by_split(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current model's accuracy on each split and overall, as stored under its id."""
-    splits, history = _examples(spark, data_folder), ModelHistory.load(spark, data_folder)
+    splits = EXAMPLES.load_spread(spark, data_folder)
+    history = ModelHistory.load(spark, data_folder)
     return evaluate_current_model(splits, history, new_folder(spark, "metrics"))
 
 
@@ -67,7 +64,8 @@ FROM scored GROUP BY ROLLUP (scored.split)
 
 def approx_accuracy(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current model's accuracy on a random sample of about 10,000 rows of each split."""
-    return estimate_accuracy(_examples(spark, data_folder), current_model(spark, data_folder))
+    examples = EXAMPLES.load_spread(spark, data_folder)
+    return estimate_accuracy(examples, current_model(spark, data_folder))
 
 
 SAMPLED_ACCURACY_SQL = f"""
@@ -83,7 +81,7 @@ FROM scored GROUP BY ALL
 
 def accuracy_by_tag(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current model's right and wrong predictions under each tag that questions carry."""
-    examples = to_examples(spread(QUESTIONS.load(spark, data_folder)), "tags")
+    examples = to_examples(QUESTIONS.load_spread(spark, data_folder), "tags")
     return confusion_by_tag(current_model(spark, data_folder).score(examples))
 
 
@@ -102,7 +100,7 @@ FROM (SELECT *, unnest(list_distinct(tags)) AS tag FROM scored) GROUP BY tag
 
 def backtest_saved_models(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every saved model's accuracy on each split, and how many predictions it changed."""
-    return ModelHistory.load(spark, data_folder).backtest(_examples(spark, data_folder))
+    return ModelHistory.load(spark, data_folder).backtest(EXAMPLES.load_spread(spark, data_folder))
 
 
 BACKTEST_SQL = f"""
@@ -116,7 +114,7 @@ GROUP BY ALL
 
 def serving_text_mismatch(spark: SparkSession, data_folder: str) -> DataFrame:
     """How often predictions change because serving cleans the title and training does not."""
-    questions = spread(QUESTIONS.load(spark, data_folder))
+    questions = QUESTIONS.load_spread(spark, data_folder)
     return title_cleaning_mismatch(questions, current_model(spark, data_folder))
 
 

@@ -10,16 +10,12 @@ from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators import features
 from askcast.queries import sql_parts as sql
 from askcast.sources.folders import materialize
-from askcast.sources.tables import EXAMPLES, WORD_VECTORS, load_stop_list, spread
+from askcast.sources.tables import EXAMPLES, WORD_VECTORS, load_stop_list
 
 _STEMMED = sql.stemmed("SELECT *, question AS text FROM labelled_examples")
 _TRAINED_WEIGHTS = sql.idf_of("(FROM docs WHERE split = 'train')")
 
 
-def _examples(spark: SparkSession, data_folder: str) -> DataFrame:
-    return spread(EXAMPLES.load(spark, data_folder))
-
-
 def assemble_documents(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question as one document, with the positions of its first and last character."""
     documents = EXAMPLES.load(spark, data_folder).withColumn("document", text.document("question"))
@@ -34,7 +30,7 @@ FROM labelled_examples
 
 def tokenize(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question's tokens, and where its document ends."""
-    return _examples(spark, data_folder).select(
+    return EXAMPLES.load_spread(spark, data_folder).select(
         "example_id",
         text.document("question")["end"].alias("document_end"),
         text.tokens("question").alias("tokens"),
@@ -54,7 +50,8 @@ FROM (SELECT example_id, coalesce(question, '') AS text FROM labelled_examples)
 
 def normalize_tokens(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question's tokens, reduced to their letters and plus signs."""
-    return _examples(spark, data_folder).select("example_id", text.words("question").alias("words"))
+    examples = EXAMPLES.load_spread(spark, data_folder)
+    return examples.select("example_id", text.words("question").alias("words"))
 
 
 WORDS_SQL = f"SELECT example_id, {sql.words('question')} AS words FROM labelled_examples"
@@ -63,7 +60,7 @@ WORDS_SQL = f"SELECT example_id, {sql.words('question')} AS words FROM labelled_
 def remove_stopwords(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question's normalised words without the stop words, whatever their case."""
     stop_words = load_stop_list(spark, data_folder)
-    kept = features.with_content_words(_examples(spark, data_folder), stop_words)
+    kept = features.with_content_words(EXAMPLES.load_spread(spark, data_folder), stop_words)
     return kept.select("example_id", "words")
 
 
@@ -77,7 +74,7 @@ FROM (SELECT *, (SELECT coalesce(list(word), []) FROM stop_words) AS stop FROM (
 def stem_corpus(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question as the list of stems that the logistic classifier counts."""
     stems = text.stems("question", load_stop_list(spark, data_folder))
-    return _examples(spark, data_folder).select("example_id", stems.alias("stems"))
+    return EXAMPLES.load_spread(spark, data_folder).select("example_id", stems.alias("stems"))
 
 
 STEMS_SQL = f"""
@@ -90,7 +87,7 @@ FROM docs LEFT JOIN stems USING (doc) GROUP BY ALL
 def finish_tokens(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question's final ``token_features`` beside the stages that led to them."""
     stop_words = load_stop_list(spark, data_folder)
-    return features.with_content_words(_examples(spark, data_folder), stop_words).select(
+    return features.with_content_words(EXAMPLES.load_spread(spark, data_folder), stop_words).select(
         "example_id",
         text.tokens("question").alias("tokens"),
         text.words("question").alias("normalized"),
@@ -109,7 +106,8 @@ JOIN ({STEMS_SQL}) s USING (example_id)
 
 
 def _featured(spark: SparkSession, data_folder: str) -> DataFrame:
-    return features.with_terms(_examples(spark, data_folder), load_stop_list(spark, data_folder))
+    examples = EXAMPLES.load_spread(spark, data_folder)
+    return features.with_terms(examples, load_stop_list(spark, data_folder))
 
 
 def hashing_tf(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -149,7 +147,7 @@ FROM docs JOIN terms USING (doc) JOIN weights USING (bucket) WHERE idf <> 0
 def hash_bucket_collisions(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many different stems share each bucket, to see whether 1,000 buckets are enough."""
     stop_words = load_stop_list(spark, data_folder)
-    return features.bucket_collisions(_examples(spark, data_folder), stop_words)
+    return features.bucket_collisions(EXAMPLES.load_spread(spark, data_folder), stop_words)
 
 
 BUCKET_COLLISIONS_SQL = f"""
@@ -163,17 +161,18 @@ FROM (SELECT bucket, stem, count(*) AS n FROM stems GROUP BY ALL) GROUP BY ALL
 def approx_distinct_stems(spark: SparkSession, data_folder: str) -> DataFrame:
     """About how many different stems each split and the whole table hold."""
     stop_words = load_stop_list(spark, data_folder)
-    return features.estimate_vocabulary(_examples(spark, data_folder), stop_words)
+    return features.estimate_vocabulary(EXAMPLES.load_spread(spark, data_folder), stop_words)
 
 
 def embed_documents(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question as the mean of the supplied vectors of its words."""
     encoder = WordVectorEncoder(WORD_VECTORS.load(spark, data_folder))
-    return encoder.encode(_examples(spark, data_folder)).select("example_id", "encoded.*")
+    examples = EXAMPLES.load_spread(spark, data_folder)
+    return encoder.encode(examples).select("example_id", "encoded.*")
 
 
 def learn_corpus_embeddings(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question of any split, embedded with word vectors learned from the training split."""
-    examples = _examples(spark, data_folder)
+    examples = EXAMPLES.load_spread(spark, data_folder)
     encoder = WordVectorEncoder(learn_word_vectors(training_rows(examples)))
     return encoder.encode(examples).select("example_id", "split", "encoded.*")

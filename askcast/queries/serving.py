@@ -2,23 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askcast.models.history import ModelHistory, current_model
-from askcast.operators import requests, scoring
 from askcast.operators.quarantine import accepted
 from askcast.plans.serving import audit_requests, export_predictions, serve
 from askcast.queries import sql_parts as sql
+from askcast.scoring import requests, texts
+from askcast.scoring.history import ModelHistory, current_model
 from askcast.sources.folders import new_folder
-from askcast.sources.tables import DOCUMENTS, QUESTIONS, REQUESTS, spread
+from askcast.sources.tables import DOCUMENTS, QUESTIONS, REQUESTS
 
 _VALID_DELIVERIES = f"""
 SELECT *, {sql.cleaned("question")} AS text FROM deliveries WHERE question IS NOT NULL"""
 _VALID_REQUESTS = f"SELECT DISTINCT * FROM ({_VALID_DELIVERIES})"
 
 
-def _requests(spark: SparkSession, data_folder: str) -> DataFrame:
-    return spread(REQUESTS.load(spark, data_folder))
-
-
 def scan_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """The text of every delivered request. Invalid ones are quarantined, and have none."""
     audited = audit_requests(REQUESTS.load(spark, data_folder), new_folder(spark, "requests"))
@@ -34,7 +30,7 @@ SELECT request_id, received_at, question IS NOT NULL AS valid, question FROM del
 def score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current model's stored response to every valid delivery."""
     model = current_model(spark, data_folder)
-    return serve(_requests(spark, data_folder), model, new_folder(spark, "responses"))
+    return serve(REQUESTS.load_spread(spark, data_folder), model, new_folder(spark, "responses"))
 
 
 RESPONSES_SQL = f"""
@@ -47,7 +43,7 @@ FROM scored
 def write_predictions(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current model's prediction for every valid delivery, as exported in JSON lines."""
     model = current_model(spark, data_folder)
-    answers = accepted(requests.answer_requests(_requests(spark, data_folder), model))
+    answers = accepted(requests.answer_requests(REQUESTS.load_spread(spark, data_folder), model))
     return export_predictions(answers, new_folder(spark, "predictions"))
 
 
@@ -58,7 +54,7 @@ SELECT request_id, prediction::VARCHAR AS prediction FROM ({RESPONSES_SQL})
 
 def score_requests_as_of(spark: SparkSession, data_folder: str) -> DataFrame:
     """Past requests, replayed with the model that was in force when each was received."""
-    return ModelHistory.load(spark, data_folder).replay(_requests(spark, data_folder))
+    return ModelHistory.load(spark, data_folder).replay(REQUESTS.load_spread(spark, data_folder))
 
 
 REPLAYED_REQUESTS_SQL = f"""
@@ -99,13 +95,13 @@ QUALIFY stem_rank <= 3
 def approx_probability_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:
     """Approximate quantiles of each day's probabilities, to notice when requests shift."""
     model = current_model(spark, data_folder)
-    return requests.daily_probability_quantiles(_requests(spark, data_folder), model)
+    return requests.daily_probability_quantiles(REQUESTS.load_spread(spark, data_folder), model)
 
 
 def score_raw_text(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every text of the table ``documents``, cleaned whole and scored by the current model."""
-    documents = spread(DOCUMENTS.load(spark, data_folder))
-    scored = scoring.score_texts(documents, current_model(spark, data_folder), "text")
+    documents = DOCUMENTS.load_spread(spark, data_folder)
+    scored = texts.score_texts(documents, current_model(spark, data_folder), "text")
     return scored.select("doc_id", "stem_count", "probability", "prediction")
 
 
@@ -119,7 +115,7 @@ FROM scored LEFT JOIN (SELECT doc, count(*) AS n FROM stems GROUP BY ALL) USING
 def rank_unanswered_questions(spark: SparkSession, data_folder: str) -> DataFrame:
     """For each searched tag, the ten open questions least likely to get an answer."""
     model = current_model(spark, data_folder)
-    return scoring.least_likely_answered(QUESTIONS.load(spark, data_folder), model)
+    return texts.least_likely_answered(QUESTIONS.load(spark, data_folder), model)
 
 
 RISKIEST_QUESTIONS_SQL = f"""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askcast.models.history import current_model
 from askcast.operators.quarantine import accepted
 from askcast.plans.ingest import current_questions
 from askcast.plans.serving import read_responses
 from askcast.queries import sql_parts as sql
+from askcast.scoring.history import current_model
 from askcast.sources.folders import new_folder
 from askcast.sources.splits import EXAMPLE_COLUMNS
 from askcast.sources.tables import QUESTIONS, REQUESTS, RESPONSES, load_stop_list

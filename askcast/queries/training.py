@@ -4,17 +4,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from askcast.models.classifier import Classifier, fit_side_by_side, training_rows
-from askcast.models.history import current_model
 from askcast.models.logistic import LogisticModel
 from askcast.models.neural import NeuralModel, fit_neural_model
 from askcast.models.pipeline import fit_pipeline
 from askcast.models.word_vectors import WordVectorEncoder
-from askcast.operators.evaluation import accuracy_by, head_to_head
 from askcast.operators.features import with_terms
 from askcast.plans import training
 from askcast.plans.refresh import refresh_logistic, refresh_neural, result_folders
 from askcast.plans.serving import serve
 from askcast.queries import sql_parts as sql
+from askcast.scoring.evaluation import accuracy_by, head_to_head
+from askcast.scoring.history import current_model
 from askcast.settings import Search
 from askcast.sources.folders import materialize, new_folder
 from askcast.sources.tables import (
@@ -24,16 +24,11 @@ from askcast.sources.tables import (
     RESPONSES,
     WORD_VECTORS,
     load_stop_list,
-    spread,
 )
 
 _SCORES = ("example_id", "split", "outcome", "probability", "prediction")
 
 
-def _examples(spark: SparkSession, data_folder: str) -> DataFrame:
-    return spread(EXAMPLES.load(spark, data_folder))
-
-
 def _encoder(spark: SparkSession, data_folder: str) -> WordVectorEncoder:
     return WordVectorEncoder(WORD_VECTORS.load(spark, data_folder))
 
@@ -43,7 +38,7 @@ def _new_result_folders(spark: SparkSession) -> tuple[str, str]:
 
 
 def _pipeline(spark: SparkSession, data_folder: str) -> PipelineModel:
-    train = training_rows(_examples(spark, data_folder))
+    train = training_rows(EXAMPLES.load_spread(spark, data_folder))
     return fit_pipeline(train, load_stop_list(spark, data_folder))
 
 
@@ -74,49 +69,54 @@ def fit_neural(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fit_tfidf_stages(spark: SparkSession, data_folder: str) -> DataFrame:
     """The accuracy per split of the logistic classifier, applied as one Spark ML model."""
-    scored = _pipeline(spark, data_folder).transform(_examples(spark, data_folder))
+    scored = _pipeline(spark, data_folder).transform(EXAMPLES.load_spread(spark, data_folder))
     return accuracy_by(scored, "split")
 
 
 def score_splits(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example with the prediction of a freshly fitted logistic classifier."""
     stop_words = load_stop_list(spark, data_folder)
-    featured = materialize(with_terms(_examples(spark, data_folder), stop_words).drop("question"))
+    examples = EXAMPLES.load_spread(spark, data_folder)
+    featured = materialize(with_terms(examples, stop_words).drop("question"))
     model = LogisticModel.fit_terms(training_rows(featured), stop_words)
     return model.score_terms(featured).select(*_SCORES)
 
 
 def score_splits_neural(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example with the prediction of a freshly fitted neural classifier."""
-    return _neural(spark, data_folder).score(_examples(spark, data_folder)).select(*_SCORES)
+    examples = EXAMPLES.load_spread(spark, data_folder)
+    return _neural(spark, data_folder).score(examples).select(*_SCORES)
 
 
 def train_tfidf_classifier(spark: SparkSession, data_folder: str) -> DataFrame:
     """The accuracy per split of the logistic classifier, after fitting and saving it."""
-    splits, stop_words = _examples(spark, data_folder), load_stop_list(spark, data_folder)
+    splits = EXAMPLES.load_spread(spark, data_folder)
+    stop_words = load_stop_list(spark, data_folder)
     return training.train_logistic(splits, stop_words, *_new_result_folders(spark)).drop("answered")
 
 
 def train_embedding_classifier(spark: SparkSession, data_folder: str) -> DataFrame:
     """The accuracy per split of the neural classifier, after fitting and saving it."""
-    splits, encoder = _examples(spark, data_folder), _encoder(spark, data_folder)
+    splits, encoder = EXAMPLES.load_spread(spark, data_folder), _encoder(spark, data_folder)
     return training.train_neural(splits, encoder, *_new_result_folders(spark))
 
 
 def train_corpus_embedding_classifier(spark: SparkSession, data_folder: str) -> DataFrame:
     """The same without a pretrained encoder, on word vectors learned from the training split."""
-    return training.train_neural(_examples(spark, data_folder), None, *_new_result_folders(spark))
+    examples = EXAMPLES.load_spread(spark, data_folder)
+    return training.train_neural(examples, None, *_new_result_folders(spark))
 
 
 def tune_regularization(spark: SparkSession, data_folder: str) -> DataFrame:
     """Five regularisation strengths, of which the validation split chooses one to test and save."""
-    splits, stop_words = _examples(spark, data_folder), load_stop_list(spark, data_folder)
+    splits = EXAMPLES.load_spread(spark, data_folder)
+    stop_words = load_stop_list(spark, data_folder)
     return training.tune_logistic(splits, stop_words, new_folder(spark, "models"))
 
 
 def train_classifiers_per_tag(spark: SparkSession, data_folder: str) -> DataFrame:
     """The accuracy of one classifier per searched tag, on its early and its later questions."""
-    questions = spread(QUESTIONS.load(spark, data_folder))
+    questions = QUESTIONS.load_spread(spark, data_folder)
     stop_words = load_stop_list(spark, data_folder)
     return training.train_per_tag(questions, stop_words, *_new_result_folders(spark))
 
@@ -124,12 +124,12 @@ def train_classifiers_per_tag(spark: SparkSession, data_folder: str) -> DataFram
 def compare_classifiers(spark: SparkSession, data_folder: str) -> DataFrame:
     """Where the logistic and the neural classifier are right, beside the trivial baseline."""
     models = fit_side_by_side(spark, lambda fit: fit(spark, data_folder), [_logistic, _neural])
-    return head_to_head(_examples(spark, data_folder), *models)
+    return head_to_head(EXAMPLES.load_spread(spark, data_folder), *models)
 
 
 def refresh_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """The metrics of a whole daily run, from landed responses to the logistic classifier."""
-    responses = spread(RESPONSES.load(spark, data_folder))
+    responses = RESPONSES.load_spread(spark, data_folder)
     stop_words = load_stop_list(spark, data_folder)
     return refresh_logistic(responses, stop_words, new_folder(spark, "refresh"))
 
@@ -142,21 +142,21 @@ def refresh_tag_model(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def refresh_embedding_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """The metrics of a whole daily run, from landed responses to the neural classifier."""
-    responses = spread(RESPONSES.load(spark, data_folder))
+    responses = RESPONSES.load_spread(spark, data_folder)
     return refresh_neural(responses, _encoder(spark, data_folder), new_folder(spark, "refresh"))
 
 
 def train_and_score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """All valid requests, answered by a logistic model that was fitted, saved and loaded again."""
     model = _through_storage(spark, _logistic(spark, data_folder))
-    requests = spread(REQUESTS.load(spark, data_folder))
+    requests = REQUESTS.load_spread(spark, data_folder)
     return serve(requests, model, new_folder(spark, "responses")).drop("response")
 
 
 def train_and_score_requests_neural(spark: SparkSession, data_folder: str) -> DataFrame:
     """All valid requests, answered by an encoder and network that were saved and loaded as one."""
     model = _through_storage(spark, _neural(spark, data_folder))
-    return serve(spread(REQUESTS.load(spark, data_folder)), model, new_folder(spark, "responses"))
+    return serve(REQUESTS.load_spread(spark, data_folder), model, new_folder(spark, "responses"))
 
 
 def save_model(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -169,7 +169,7 @@ def save_model(spark: SparkSession, data_folder: str) -> DataFrame:
 def load_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example, scored by the current model after exporting it to a folder and loading it."""
     model = _through_storage(spark, current_model(spark, data_folder))
-    return model.score(_examples(spark, data_folder)).select(*_SCORES)
+    return model.score(EXAMPLES.load_spread(spark, data_folder)).select(*_SCORES)
 
 
 EXAMPLE_SCORES_SQL = f"""

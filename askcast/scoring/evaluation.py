@@ -86,23 +86,3 @@ def head_to_head(examples: DataFrame, logistic: Classifier, neural: Classifier)
         F.count_if(~logistic_right & neural_right).alias("only_neural_right"),
         F.count_if(~logistic_right & ~neural_right).alias("both_wrong"),
     )
-
-
-def describe_splits(splits: DataFrame) -> DataFrame:
-    """The size, label balance and amount of text of each split."""
-    return splits.groupBy("split").agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("outcome") == 1).alias("answered"),
-        F.count_if(F.col("question").isNull()).alias("null_questions"),
-        total(F.length("question")).alias("characters"),
-    )
-
-
-def describe_days(daily_splits: DataFrame) -> DataFrame:
-    """The split sizes, label balance and amount of text of each day's dataset."""
-    sizes = [F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "val", "test")]
-    return daily_splits.groupBy("run_date").agg(
-        *sizes,
-        F.count_if(F.col("outcome") == 1).alias("answered"),
-        total(F.length("question")).alias("characters"),
-    )

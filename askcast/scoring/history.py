@@ -16,7 +16,7 @@ from askcast.functions.utc import utc_day
 from askcast.models.logistic import LogisticModel, score_with_own_model
 from askcast.operators.features import BUCKETS, with_terms
 from askcast.operators.relational import look_up, rows_per_broadcast
-from askcast.operators.requests import parse_requests, serving_text
+from askcast.scoring.requests import parse_requests, serving_text
 from askcast.sources.folders import exists
 from askcast.sources.tables import SAVED_MODELS, load_stop_list
 

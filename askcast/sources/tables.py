@@ -75,6 +75,10 @@ class Table:
         """The table in a data folder."""
         return self.read(spark, join(data_folder, f"{self.name}.parquet"))
 
+    def load_spread(self, spark: SparkSession, data_folder: str) -> DataFrame:
+        """The table in a data folder, ready for costly work on its texts; see ``spread``."""
+        return spread(self.load(spark, data_folder))
+
     def load_stream(self, spark: SparkSession, data_folder: str) -> DataFrame:
         """The table in a data folder, replayed as a stream."""
         # A file stream accepts a single file only if a glob pattern names it.

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askcast.functions.utc import utc_day
 from askcast.models.classifier import Classifier
-from askcast.operators.evaluation import accuracy_by
 from askcast.operators.examples import to_examples
-from askcast.operators.requests import answer_requests, hourly_predictions
 from askcast.plans.serving import RESPONSES_OUTPUT
+from askcast.scoring.evaluation import accuracy_by
+from askcast.scoring.requests import answer_requests, hourly_predictions
 from askcast.sources.keyed_table import KeyedTable
 from askcast.streaming.sinks import append_by_status, upsert_into
 

@@ -107,7 +107,7 @@ def test_each_other_job_stores_its_result(tmp_path, run, line, stored):
 def test_a_query_is_found_by_its_name(spark, tmp_path, odd_data, run):
     run(f"query cleaning_rule_effects --data {odd_data} --output ~")
     assert spark.read.parquet(str(tmp_path / "cleaning_rule_effects")).count() == 7
-    for name in ("unknown", "spread", "_examples", "FUNNEL_SQL"):
+    for name in ("unknown", "new_folder", "_logistic", "FUNNEL_SQL"):
         with pytest.raises(ValueError, match="no query"):
             queries.named(name)
 

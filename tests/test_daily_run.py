@@ -2,13 +2,13 @@
 
 import pytest
 
-from askcast.models.history import ModelHistory
 from askcast.models.neural import NeuralModel
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators import relational
-from askcast.operators.evaluation import accuracy_by
 from askcast.plans import refresh, training
 from askcast.plans.serving import evaluate_current_model
+from askcast.scoring.evaluation import accuracy_by
+from askcast.scoring.history import ModelHistory
 from askcast.sources.splits import read_splits
 from askcast.sources.tables import EXAMPLES, REQUESTS, RESPONSES, SAVED_MODELS, WORD_VECTORS
 from tests.comparison import assert_same_table

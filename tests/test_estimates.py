@@ -6,9 +6,9 @@ from datetime import UTC
 
 import pytest
 
-from askcast.operators.evaluation import accuracy_by, estimate_accuracy
 from askcast.operators.questions import estimate_questions_per_tag
 from askcast.queries import features, search, serving
+from askcast.scoring.evaluation import accuracy_by, estimate_accuracy
 from askcast.sources.tables import EXAMPLES, QUESTIONS, REQUESTS, load_stop_list
 from tests import brute_force
 from tests.comparison import run_sql

@@ -12,10 +12,10 @@ from askcast.models.classifier import NoTrainingRows
 from askcast.models.logistic import LogisticModel
 from askcast.models.per_tag import fit_per_tag
 from askcast.models.pipeline import fit_pipeline
-from askcast.operators.evaluation import accuracy_by
 from askcast.operators.features import with_terms
 from askcast.plans import training as jobs
 from askcast.queries import datasets, serving, training
+from askcast.scoring.evaluation import accuracy_by
 from askcast.settings import Search
 from askcast.sources.tables import EXAMPLES, QUESTIONS, STOP_WORDS
 from tests import brute_force

@@ -138,6 +138,7 @@ def test_a_saved_model_scores_alike_and_a_half_saved_one_is_refused(spark, encod
         load_classifier(spark, output)
 
     model.save(spark, output)
+    load_classifier(spark, output).save(spark, output)
     loaded = load_classifier(spark, output)
     assert loaded.losses == model.losses
     assert_same_table(loaded.score(rows), model.score(rows))

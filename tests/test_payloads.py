@@ -3,8 +3,8 @@
 import json
 import random
 
-from askcast.operators.requests import parse_requests
 from askcast.operators.responses import explode_items, flag_quota, parse_paging, parse_responses
+from askcast.scoring.requests import parse_requests
 from askcast.sources.tables import REQUESTS, RESPONSES
 from tests import odd_tables
 from tests.rows import frame, item, reply, request, response
