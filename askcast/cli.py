@@ -50,11 +50,16 @@ _OPTIONS = {
     "--tag": {"help": "use only what the pull of this tag keeps; default: all landed items"},
     "--created-until": {"type": int, "default": Search.created_until, "help": "in epoch seconds"},
     "--max-pages": {"type": int, "default": Search.max_pages, "help": "page limit of a pull"},
-    "--days": {"type": date.fromisoformat, "nargs": "*", "help": "UTC days; default: all"},
+    "--days": {
+        "type": date.fromisoformat,
+        "nargs": "*",
+        "help": "UTC days to build besides those that a stopped run left; default: all",
+    },
     "--strength": {"type": float, "default": STRENGTH, "help": "of the regularisation"},
     "--strengths": {"type": float, "nargs": "+", "default": training.STRENGTHS, "help": "to try"},
     "--max-epochs": {"type": int, "default": Training.max_epochs, "help": "of neural training"},
     "--every": {"help": "keep running, such as '5 minutes'; default: stop when caught up"},
+    "--forget-after": {"help": "ignore deliveries later than, say, '30 days'; default: none"},
     "--web-ui": {"action": "store_true", "help": "serve Spark's web page while the job runs"},
     "texts": {"nargs": "+", "help": "questions, as plain text or HTML"},
     "name": {"help": "a function of askcast.queries, such as feed_stop_reasons"},
@@ -235,11 +240,11 @@ def _stream_score(o: Options) -> StreamingQuery:
     return serving_streams.start_serving(requests, o.classifier(), o.output, o.every)
 
 
-@_command("stream-hourly", "--requests", *_STREAM, *_MODEL)
+@_command("stream-hourly", "--requests", *_STREAM, *_MODEL, "--forget-after")
 def _stream_hourly(o: Options) -> StreamingQuery:
     """Maintain the requests and predictions of each hour."""
-    requests = o.read_stream(tables.REQUESTS, o.requests)
-    return serving_streams.start_hourly_monitor(requests, o.classifier(), o.output, o.every)
+    requests, model = o.read_stream(tables.REQUESTS, o.requests), o.classifier()
+    return serving_streams.start_hourly_monitor(requests, model, o.output, o.every, o.forget_after)
 
 
 @_command("stream-accuracy", "--questions", *_STREAM, *_MODEL)

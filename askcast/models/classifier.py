@@ -36,6 +36,12 @@ def training_rows(splits: DataFrame) -> DataFrame:
     return splits.where(F.col("split") == "train")
 
 
+def require_rows(train: DataFrame) -> None:
+    """Raise ``NoTrainingRows`` unless there is a row, looking no further than the first."""
+    if train.select("outcome").first() is None:
+        raise NoTrainingRows
+
+
 def with_prediction(rows: DataFrame, margin: Column) -> DataFrame:
     """Add the ``probability`` and ``prediction`` that follow from a log-odds margin."""
     known = F.col("_margin")

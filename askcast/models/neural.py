@@ -4,8 +4,8 @@ The training rows are dealt at random into shards of bounded size and embedded o
 every shard starts from the same parameters and goes through its own rows in small batches; Spark
 then averages the results (McDonald, Hall and Mann, 2010). Only parameters travel between epochs.
 
-Spark's own perceptron takes one step per pass over the data and has no regularisation. It needs
-several times as many passes, and holds each embedding in twice the space.
+Spark's own perceptron is not used because it takes only one step per pass over the data, and has
+neither small batches nor regularisation.
 """
 
 import logging
@@ -40,7 +40,7 @@ _ENCODERS = {encoder.kind: encoder for encoder in (WordVectorEncoder, SentenceEn
 _LOG = "epoch int, loss double"
 _NETWORK = "parameters array<double>"
 
-# A shard holds about this many rows at most, and a task has one block of them in memory at a time.
+# A shard holds about this many rows at most, and a task goes through them block by block.
 _MAX_SHARD_ROWS = 1 << 17
 _BLOCK_ROWS = 1 << 10
 
@@ -141,13 +141,12 @@ def fit_neural_model(
     # Up to the size limit, the number of shards and the steps that each takes grow alike.
     shards = math.ceil(max(math.sqrt(n / 200), n / _MAX_SHARD_ROWS))
     dealt = _deal(train.select("question", "outcome"), shards, training.seed)
-    embedded = encoder.encode(dealt).select("encoded.embedding", "outcome")
-    # On the heap, arrays this large take more room than Spark accounts for.
-    blocks = embedded.mapInArrow(_pack, "x binary, y binary").persist(StorageLevel.DISK_ONLY)
+    # On the heap, the cache's large arrays would take more room than Spark accounts for.
+    embedded = _embed(dealt, encoder).persist(StorageLevel.DISK_ONLY)
     try:
-        parameters, losses = _train(blocks, n, encoder.dimensions, training)
+        parameters, losses = _train(embedded, n, encoder.dimensions, training)
     finally:
-        blocks.unpersist()
+        embedded.unpersist()
     return NeuralModel(encoder, parameters, losses)
 
 
@@ -162,23 +161,27 @@ def _deal(train: DataFrame, shards: int, seed: int) -> DataFrame:
     return drawn.repartitionById(shards, shard).sortWithinPartitions("draw")
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of embeddings and outcomes as raw floats, which Spark moves without decoding."""
-    for batch in batches:
-        for start in range(0, len(batch), _BLOCK_ROWS):
-            rows = batch.slice(start, _BLOCK_ROWS)
-            x, y = to_matrix(rows["embedding"]), rows["outcome"].to_numpy().astype(np.float32)
-            yield pa.record_batch({"x": [x.tobytes()], "y": [y.tobytes()]})
+def _embed(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each ``outcome`` with its embedding as raw ``floats``, which Spark moves without decoding."""
+
+    @F.arrow_udf("binary")
+    def raw_floats(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for encoded in batches:
+            yield pa.array([row.tobytes() for row in to_matrix(encoded.field("embedding"))])
 
+    return encoder.encode(rows).select(raw_floats("encoded").alias("floats"), "outcome")
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that ``_embed`` made, as matrices of embeddings with their outcomes."""
     for batch in batches:
-        for block in zip(*batch.columns):
-            x, y = (np.frombuffer(floats.as_buffer(), np.float32) for floats in block)
-            yield x.reshape(len(y), -1), y
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            floats, outcomes = batch.slice(start, _BLOCK_ROWS).columns
+            x = np.frombuffer(b"".join(floats.to_numpy(zero_copy_only=False)), np.float32)
+            yield x.reshape(len(outcomes), -1), outcomes.to_numpy().astype(np.float32)
 
 
-def _measure_inputs(blocks: DataFrame, n: int, dimensions: int) -> tuple[np.ndarray, float, int]:
+def _measure_inputs(embedded: DataFrame, n: int, dimensions: int) -> tuple[np.ndarray, float, int]:
     """The mean embedding, the typical distance of a value from it, and the number of tasks.
 
     Training on inputs scaled by these lets one learning rate suit every encoder.
@@ -186,12 +189,12 @@ def _measure_inputs(blocks: DataFrame, n: int, dimensions: int) -> tuple[np.ndar
 
     def moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums, squares = np.zeros(dimensions), 0.0
-        for x, _ in _unpack(batches):
+        for x, _ in _blocks(batches):
             sums += x.sum(axis=0, dtype=float)
             squares += np.square(x, dtype=float).sum()
         return np.append(sums, [squares, 1])
 
-    *sums, squares, tasks = sum_over_tasks(blocks, moments, dimensions + 2)
+    *sums, squares, tasks = sum_over_tasks(embedded, moments, dimensions + 2)
     centre, mean_square = np.array(sums) / n, squares / (n * dimensions)
     variance = mean_square - np.mean(centre**2)
     spread = math.sqrt(variance) if variance > 1e-9 * mean_square else 1.0
@@ -199,10 +202,10 @@ def _measure_inputs(blocks: DataFrame, n: int, dimensions: int) -> tuple[np.ndar
 
 
 def _train(
-    blocks: DataFrame, n: int, dimensions: int, training: Training
+    embedded: DataFrame, n: int, dimensions: int, training: Training
 ) -> tuple[np.ndarray, list[float]]:
     """The fitted parameters, and the loss after each epoch."""
-    centre, spread, tasks = _measure_inputs(blocks, n, dimensions)
+    centre, spread, tasks = _measure_inputs(embedded, n, dimensions)
 
     def run_shard(start: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """A shard's share of the next parameters, and of the loss of those that it starts from."""
@@ -210,7 +213,7 @@ def _train(
 
         def small_batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             nonlocal rows, loss
-            for embeddings, outcomes in _unpack(batches):
+            for embeddings, outcomes in _blocks(batches):
                 order = random.permutation(len(outcomes))
                 x, y = (embeddings[order] - centre) / spread, outcomes[order]
                 rows += len(y)
@@ -221,7 +224,8 @@ def _train(
         return np.append(rows * end.astype(float), loss) / n
 
     def run_epoch(start: np.ndarray, epoch: int) -> tuple[np.ndarray, float]:
-        sums = sum_over_tasks(blocks, partial(run_shard, start, epoch), len(start) + 1, tasks=tasks)
+        share = partial(run_shard, start, epoch)
+        sums = sum_over_tasks(embedded, share, len(start) + 1, tasks=tasks)
         return sums[:-1].astype(np.float32), float(sums[-1])
 
     parameters = network.initial_parameters(dimensions, training.hidden_units, training.random())

@@ -16,7 +16,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from askcast.functions.text import stems
-from askcast.models.classifier import NoTrainingRows, fit_side_by_side
+from askcast.models.classifier import fit_side_by_side, require_rows
 from askcast.operators.features import MIN_DOC_FREQ, term_counter, with_terms
 from askcast.sources.folders import staged
 
@@ -67,8 +67,7 @@ def fit_on_terms(
     The objective is the mean log loss plus ``strength / 2`` times the squared length of the
     coefficients of the standardised features. The intercept is not penalised.
     """
-    if featured.isEmpty():
-        raise NoTrainingRows
+    require_rows(featured)
     weigher = IDF(minDocFreq=MIN_DOC_FREQ, inputCol="terms", outputCol="features").fit(featured)
     weighted = weigher.transform(featured)
 

@@ -5,7 +5,9 @@ reads only its id columns.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from posixpath import basename, join
 
@@ -29,6 +31,33 @@ logger = logging.getLogger(__name__)
 _ITEM_IDENTITY = ("response_id", "item_position")
 
 
+@dataclass(frozen=True)
+class Dataset:
+    """Split examples that are ready to be stored, and the records that were set aside."""
+
+    splits: DataFrame
+    quarantine: DataFrame
+
+    def store(self, output: str) -> DataFrame:
+        """Replace ``output/splits`` and ``output/quarantine``; return the splits as stored."""
+        replace_output(self.quarantine, output, "quarantine")
+        return write_splits(self.splits, output)
+
+
+@contextmanager
+def staged_dataset(
+    responses: DataFrame, splitting: Splitting, search: Search | None
+) -> Iterator[Dataset]:
+    """What ``prepare`` would store, available until the ``with`` block ends."""
+    if search:
+        triaged = triage_items(_pulled(responses, search), search.created_until)
+    else:
+        triaged = triage_items(parse_responses(responses, EXAMPLE_FIELDS))
+    with staged(triaged) as rows:
+        _log_triage(rows)
+        yield Dataset(split_exactly(accepted(rows), _ITEM_IDENTITY, splitting), _rejects(rows))
+
+
 def prepare(
     responses: DataFrame,
     output: str,
@@ -40,14 +69,8 @@ def prepare(
     With a ``search``, only the items that its pull keeps are used: those of its tag, up to its date
     bound, on pages that pass the stop rules. Returns the splits as stored.
     """
-    if search:
-        triaged = triage_items(_pulled(responses, search), search.created_until)
-    else:
-        triaged = triage_items(parse_responses(responses, EXAMPLE_FIELDS))
-    with staged(triaged) as rows:
-        _log_triage(rows)
-        replace_output(_rejects(rows), output, "quarantine")
-        return write_splits(split_exactly(accepted(rows), _ITEM_IDENTITY, splitting), output)
+    with staged_dataset(responses, splitting, search) as dataset:
+        return dataset.store(output)
 
 
 def _pulled(responses: DataFrame, search: Search) -> DataFrame:

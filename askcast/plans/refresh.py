@@ -3,7 +3,8 @@
 Its output folder gets ``splits``, ``quarantine``, ``models`` and ``metrics``. A run empties the
 marker ``_published`` before it touches any of them, and enters its classifier's name when all are
 written. The splits and the named classifier's model and metrics therefore belong together, and a
-run after a stop rewrites all of them.
+run after a stop rewrites all of them. Input without training rows stops a run before it touches
+anything.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,14 +13,16 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askcast.models.classifier import Classifier
+from askcast.models.classifier import Classifier, require_rows, training_rows
 from askcast.models.neural import Encoder, Training
-from askcast.plans.datasets import prepare
+from askcast.plans.datasets import staged_dataset
 from askcast.plans.training import LOGISTIC, NEURAL, load_classifier, train_logistic, train_neural
 from askcast.scoring.history import record_model
 from askcast.settings import Search, Splitting
 from askcast.sources.folders import read_marker, write_marker
 
+_PUBLISHED = "_published"
+
 
 def result_folders(output: str) -> tuple[str, str]:
     """The model folder and the metrics folder within an output folder."""
@@ -27,15 +30,22 @@ def result_folders(output: str) -> tuple[str, str]:
 
 
 @contextmanager
-def _publishing(spark: SparkSession, output: str, model_name: str) -> Iterator[None]:
-    write_marker(spark, join(output, "_published"))
-    yield
-    write_marker(spark, join(output, "_published"), model_name)
+def _publishing(
+    model_name: str, responses: DataFrame, output: str, splitting: Splitting, search: Search | None
+) -> Iterator[DataFrame]:
+    """Gives the newly stored splits, and publishes what the ``with`` block trains on them."""
+    spark, marker = responses.sparkSession, join(output, _PUBLISHED)
+    with staged_dataset(responses, splitting, search) as dataset:
+        require_rows(training_rows(dataset.splits))
+        write_marker(spark, marker)
+        splits = dataset.store(output)
+    yield splits
+    write_marker(spark, marker, model_name)
 
 
 def published_model(spark: SparkSession, output: str) -> Classifier:
     """The model of the last daily run, provided that this run finished."""
-    model_name = read_marker(spark, join(output, "_published"))
+    model_name = read_marker(spark, join(output, _PUBLISHED))
     if not model_name:
         raise ValueError(f"the last daily run in {output} has not finished")
     return load_classifier(spark, join(result_folders(output)[0], model_name))
@@ -54,8 +64,7 @@ def refresh_logistic(
     The new model is also appended to the table of saved models at ``history``, if that is given.
     """
     spark = responses.sparkSession
-    with _publishing(spark, output, LOGISTIC):
-        splits = prepare(responses, output, splitting, search)
+    with _publishing(LOGISTIC, responses, output, splitting, search) as splits:
         metrics = train_logistic(splits, stop_words, *result_folders(output))
     if history:
         record_model(spark, published_model(spark, output), history)
@@ -70,6 +79,5 @@ def refresh_neural(
     search: Search | None = None,
 ) -> DataFrame:
     """The daily run with the neural classifier; returns its metrics as stored."""
-    with _publishing(responses.sparkSession, output, NEURAL):
-        splits = prepare(responses, output, splitting, search)
+    with _publishing(NEURAL, responses, output, splitting, search) as splits:
         return train_neural(splits, encoder, *result_folders(output), Training(seed=splitting.seed))

@@ -67,9 +67,9 @@ class Table:
         files_per_batch: int = 10_000,
     ) -> DataFrame:
         """The rows of the files in the folder ``path``, as they land."""
-        return spark.readStream.load(
-            path, file_format, self.schema, mode="FAILFAST", maxFilesPerTrigger=files_per_batch
-        )
+        # By default Spark skips a file that was written a week before the newest one it has seen.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.load(path, file_format, self.schema, mode="FAILFAST")
 
     def load(self, spark: SparkSession, data_folder: str) -> DataFrame:
         """The table in a data folder."""

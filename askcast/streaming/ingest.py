@@ -14,7 +14,7 @@ from askcast.plans.ingest import current_questions, latest_states
 from askcast.settings import Search
 from askcast.sources.keyed_table import KeyedTable
 from askcast.sources.splits import EXAMPLE_SCHEMA
-from askcast.streaming.sinks import append_by_status, rewrite, upsert_into
+from askcast.streaming.sinks import append_by_status, rewrite, small_state, upsert_into
 
 _TRIAGED = (
     "response_id bigint, feed_id bigint, page int, fetched_at timestamp, item_position int, "
@@ -80,5 +80,7 @@ def start_term_weights(
     questions: DataFrame, stop_words: Sequence[str], output: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain the inverse document frequencies. The state is one count per bucket."""
+    spark = questions.sparkSession
     frequencies = document_frequencies(with_terms(to_examples(questions), stop_words))
-    return rewrite(term_weights(questions.sparkSession, output), frequencies, every, idf_weights)
+    with small_state(spark):
+        return rewrite(term_weights(spark, output), frequencies, every, idf_weights)

@@ -12,7 +12,7 @@ from askcast.plans.serving import RESPONSES_OUTPUT
 from askcast.scoring.evaluation import accuracy_by
 from askcast.scoring.requests import answer_requests, hourly_predictions
 from askcast.sources.keyed_table import KeyedTable
-from askcast.streaming.sinks import append_by_status, upsert_into
+from askcast.streaming.sinks import append_by_status, small_state, upsert_into
 
 _HOURS = (
     "hour_start timestamp, requests bigint, invalid bigint, predicted_answered bigint, "
@@ -65,4 +65,5 @@ def start_daily_accuracy(
     """
     examples = to_examples(questions, utc_day("fetched_at").alias("fetch_day"), "search_tag")
     days = accuracy_by(model.score(examples), "fetch_day", "search_tag").drop("correct")
-    return upsert_into(daily_accuracy(questions.sparkSession, output), days, every)
+    with small_state(questions.sparkSession):
+        return upsert_into(daily_accuracy(questions.sparkSession, output), days, every)

@@ -1,13 +1,35 @@
 """The ways in which the streaming jobs store their results, each safe to replay after a stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from askcast.sources.keyed_table import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEW_STATE_STORES = 16
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in this block only a few state stores.
+
+    A stream takes one per shuffle partition of the session, and commits a file for each in every
+    batch. On a large cluster that would be thousands of files for a few thousand counts.
+    """
+    usual = spark.conf.get(_PARTITIONS)
+    if int(usual) <= _FEW_STATE_STORES:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, _FEW_STATE_STORES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+
 
 def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}

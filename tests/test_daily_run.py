@@ -2,6 +2,7 @@
 
 import pytest
 
+from askcast.models.classifier import NoTrainingRows
 from askcast.models.neural import NeuralModel
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators import relational
@@ -13,7 +14,7 @@ from askcast.sources.splits import read_splits
 from askcast.sources.tables import EXAMPLES, REQUESTS, RESPONSES, SAVED_MODELS, WORD_VECTORS
 from tests.comparison import assert_same_table
 from tests.failures import stopped_at
-from tests.rows import STOP_LIST, frame, learnable_responses, saved_model, word_vectors
+from tests.rows import STOP_LIST, frame, learnable_responses, response, saved_model, word_vectors
 
 
 def assert_outputs_belong_together(spark, output, metrics, n):
@@ -42,6 +43,14 @@ def test_runs_after_a_stop_replace_everything_and_record_one_more_model(spark, o
     assert history.current().is_close_to(refresh.published_model(spark, output))
 
 
+def test_a_day_without_usable_responses_leaves_the_last_run_published(spark, output):
+    usual, outage = learnable_responses(10), [response(1, None)]
+    metrics = refresh.refresh_logistic(frame(spark, RESPONSES, usual), STOP_LIST, output)
+    with pytest.raises(NoTrainingRows):
+        refresh.refresh_logistic(frame(spark, RESPONSES, outage), STOP_LIST, output)
+    assert_outputs_belong_together(spark, output, metrics, 100)
+
+
 def test_the_neural_run_keeps_its_model_and_metrics_apart(spark, output):
     responses = frame(spark, RESPONSES, learnable_responses(20))
     encoder = WordVectorEncoder(frame(spark, WORD_VECTORS, word_vectors(16)))

@@ -1,5 +1,6 @@
 """Streams must end up with the batch result, whatever the arrival order, batching and stops."""
 
+import os
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -118,6 +119,15 @@ def test_a_batch_that_stops_while_it_is_stored_counts_once(spark, odd_data, outp
     assert_same_table(job.read(spark, output), run_sql(job.statement, odd_data))
 
 
+def test_a_small_state_has_few_stores_and_the_session_is_left_as_it_was(
+    spark, output, land, configure
+):
+    configure("spark.sql.shuffle.partitions", "5000")
+    land(JOBS["weights"], odd_tables.questions())
+    assert len(list(Path(output).glob("*/_checkpoint/state/0/[0-9]*"))) == 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_page_waits_for_its_predecessor_and_can_be_withdrawn(spark, output, land):
     def after(response_id, page, items, **paging):
         payload = reply([item(1)] * items, **paging)
@@ -142,14 +152,17 @@ def test_stream_and_batch_quarantine_the_same_requests(spark, output, tmp_path,
     assert len(set_aside) == len(invalid)
 
 
-def test_a_running_stream_answers_new_files_and_no_batch_replaces_them(spark, output, tmp_path):
+def test_a_running_stream_answers_even_old_files_and_no_batch_replaces_them(
+    spark, output, tmp_path
+):
     landing = tmp_path / "landing"
     landing.mkdir()
     requests = REQUESTS.read_stream(spark, str(landing))
     query = serving.start_serving(requests, MODEL, output, every="1 second")
     try:
-        for number in (1, 2):
+        for number, written_at in enumerate((1_600_000_000, 1_000_000_000), start=1):
             staging = write_file(tmp_path / "next.parquet", REQUESTS, [request(number, "text")])
+            os.utime(staging, (written_at, written_at))
             Path(staging).rename(landing / f"{number}.parquet")
             query.processAllAvailable()
             assert read_responses(spark, output).count() == number
