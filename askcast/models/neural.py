@@ -44,6 +44,11 @@ _NETWORK = "parameters array<double>"
 _MAX_SHARD_ROWS = 1 << 17
 _BLOCK_ROWS = 1 << 10
 
+# A few copies of a row may stay together. In a large table the bar rises, so that the list of often
+# repeated rows never grows beyond this.
+_FEW_COPIES = 8
+_MAX_REPEATED_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Training:
@@ -140,7 +145,7 @@ def fit_neural_model(
         raise NoTrainingRows
     # Up to the size limit, the number of shards and the steps that each takes grow alike.
     shards = math.ceil(max(math.sqrt(n / 200), n / _MAX_SHARD_ROWS))
-    dealt = _deal(train.select("question", "outcome"), shards, training.seed)
+    dealt = _deal(train.select("question", "outcome"), n, shards, training.seed)
     # On the heap, the cache's large arrays would take more room than Spark accounts for.
     embedded = _embed(dealt, encoder).persist(StorageLevel.DISK_ONLY)
     try:
@@ -150,13 +155,19 @@ def fit_neural_model(
     return NeuralModel(encoder, parameters, losses)
 
 
-def _deal(train: DataFrame, shards: int, seed: int) -> DataFrame:
-    """The rows in random order, with one partition per shard.
+def _deal(train: DataFrame, n: int, shards: int, seed: int) -> DataFrame:
+    """The ``n`` rows in the order of a seeded hash, with one partition per shard.
 
-    Copies of a row are numbered before they are hashed, so they are dealt out like any other rows.
+    The copies of an often repeated row are numbered and hashed again, so that they spread out too.
     """
-    draw = F.xxhash64(F.lit(seed), *train.columns, "copy")
-    drawn = expand_copies(count_copies(train)).withColumn("draw", draw)
+    drawn = train.withColumn("draw", F.xxhash64(F.lit(seed), *train.columns))
+    often = F.col("count") > max(_FEW_COPIES, n / _MAX_REPEATED_ROWS)
+    repeated = drawn.groupBy("draw").count().where(often).select("draw").toArrow()
+    if len(repeated):
+        draws = F.broadcast(train.sparkSession.createDataFrame(repeated))
+        copies = expand_copies(count_copies(drawn.join(draws, "draw", "left_semi")))
+        redrawn = copies.withColumn("draw", F.xxhash64("draw", "copy")).drop("copy")
+        drawn = drawn.join(draws, "draw", "left_anti").unionByName(redrawn)
     shard = F.pmod("draw", shards).cast("int")
     return drawn.repartitionById(shards, shard).sortWithinPartitions("draw")
 

@@ -102,7 +102,10 @@ def test_the_last_logged_loss_is_the_fitted_models_over_all_rows(spark, encoder)
 
 def test_copies_of_one_row_are_dealt_to_all_shards(spark):
     copies = frame(spark, EXAMPLES, [example(1, "same")] * 800)
-    assert largest_share(neural._deal(copies, shards=4, seed=0)) < 0.3
+    rows = copies.unionByName(frame(spark, EXAMPLES, learnable_examples(100) * 2))
+    dealt = neural._deal(rows, n=1000, shards=4, seed=0)
+    assert largest_share(dealt) < 0.3
+    assert_same_table(dealt.drop("draw"), rows)
 
 
 def test_an_encoder_too_large_to_broadcast_trains_as_well(spark, monkeypatch):
