@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, leaving the source in place."""
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
@@ -52,13 +59,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a marker file, empty if there is none."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
     storage, location = _locate(spark, path)
-    if not storage.exists(location):
-        return ""
     with closing(storage.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a marker file, empty if there is none."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else ""
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -91,12 +101,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "table"), ())
 
 
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for one job's intermediate results; see ``workspace``."""
+
+    root: str
+
+    def folder(self) -> str:
+        """An unused path in the workspace."""
+        return join(self.root, uuid.uuid4().hex)
+
+    def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute ``rows`` once into a table that lasts as long as the workspace."""
+        return _write_and_read(rows, self.folder(), partition_by)
+
+
 @contextmanager
-def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is removed when the ``with`` block ends."""
-    folder = new_folder(rows.sparkSession, "stage")
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new folder on the shared storage, removed when the ``with`` block ends."""
+    root = new_folder(spark, "stage")
     try:
-        yield _write_and_read(rows, folder, partition_by)
+        yield Workspace(root)
     finally:
-        storage, location = _locate(rows.sparkSession, folder)
+        storage, location = _locate(spark, root)
         storage.delete(location, True)
+
+
+@contextmanager
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed when the ``with`` block ends."""
+    with workspace(rows.sparkSession) as work:
+        yield work.table(rows, *partition_by)
