@@ -9,6 +9,7 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
@@ -16,13 +17,19 @@ _STANDARD_JSON = {
 # A string's opening quote, and as group 1 the rest of it.
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# The parser refuses a key of more bytes than this, and has no option to allow one.
+_LONGEST_KEY = 50_000
+
+# Any string, with its content as group 1 unless it is a well-formed key of great length.
+_LONG_KEY = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){1000,}+(?="\s*+:)'
+_STRING_OR_LONG_KEY = rf'"(?:{_LONG_KEY}|((?:[^"\\]++|\\.)*+))("?)'
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The struct of ``fields`` if the whole text is one JSON object, otherwise null.
 
-    ``from_json`` alone stops after the first value and ignores whatever follows. The text is
-    therefore parsed as the middle of a list, between two seals that carry its hash. They come out
-    as first and third element only if the text is exactly one value.
+def _parse_whole(text: Column, fields: str) -> Column:
+    """``from_json`` alone stops after the first value and ignores whatever follows.
+
+    The text is therefore parsed as the middle of a list, between two seals that carry its hash.
+    They come out as first and third element only if the text is exactly one value.
     """
     digest = F.xxhash64(text).cast("string")
     seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
@@ -37,6 +44,21 @@ def parse_object(text: Column, fields: str) -> Column:
     return bind(F.from_json(envelope, schema, _STANDARD_JSON), middle)
 
 
+def parse_object(text: Column, fields: str) -> Column:
+    """The struct of ``fields`` if the whole text is one JSON object, otherwise null.
+
+    A refused text that could hold an over-long key is tried again with such keys emptied.
+    """
+
+    def attempt(found: Column, is_retry: Column) -> Column:
+        worth_trying = found.isNull() & (~is_retry | (F.octet_length(text) > _LONGEST_KEY))
+        tried = F.when(is_retry, F.regexp_replace(text, _STRING_OR_LONG_KEY, '"$1$2'))
+        parsed = bind(tried.otherwise(text), lambda each: _parse_whole(each, fields))
+        return F.when(worth_trying, parsed).otherwise(found)
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(f"struct<{fields}>"), attempt)
+
+
 def string_field(text: Column, name: str) -> Column:
     """The string under a top-level key of a JSON object; null if it holds any other type.
 

@@ -107,6 +107,29 @@ def test_a_very_long_request_is_read_to_its_end(spark):
     assert [row.question for row in parse_requests(requests).collect()] == [text, None]
 
 
+def test_very_long_numbers_and_keys_in_other_fields_do_not_matter(spark):
+    key, text = "k" * 50_001, 'a "b": ' + "c" * 60_000
+    well_formed = {
+        f'"n": {"1" * 1001}': True,
+        f'"n": 0.{"1" * 100_000}e-5': True,
+        f'"{key}": 1': True,
+        f'"deep": [{{"\\"\\u00e9{key}" \n: "{key}"}}], "{key * 40}": null': True,
+        f'"{key}\\x": 1': False,
+        f'"{key}\n": 1': False,
+        f'"{key}" 1': False,
+    }
+
+    def with_field(row, field):
+        return row | {"payload": f"{{{field}, {row['payload'][1:]}"}
+
+    asked = frame(spark, REQUESTS, [with_field(request(1, text), field) for field in well_formed])
+    page = response(1, reply([item(1, body=text)]))
+    landed = frame(spark, RESPONSES, [with_field(page, field) for field in well_formed])
+    expected = [text if is_good else None for is_good in well_formed.values()]
+    assert [row.question for row in parse_requests(asked).collect()] == expected
+    assert [r.items and r.items[0].body for r in parse_responses(landed).collect()] == expected
+
+
 def test_unreadable_responses_have_no_fields_and_no_items(spark):
     payloads = [*odd_tables.BROKEN_PAYLOADS, reply([item(1)]).replace("Some body", "\\q")]
     landed = frame(spark, RESPONSES, [response(*each) for each in enumerate(payloads)])
