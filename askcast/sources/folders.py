@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from posixpath import join
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether computing ``rows`` opens a file below ``folder``."""
+    storage, location = _locate(rows.sparkSession, folder)
+    prefix = join(storage.makeQualified(location).toUri().getPath(), "")
+    return any(unquote(urlsplit(file).path).startswith(prefix) for file in rows.inputFiles())
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     storage, location = _locate(spark, path)
@@ -55,8 +63,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short text file that records a job's progress."""
-    write_bytes(spark, path, text.encode())
+    """Write a short text file that records a job's progress. Readers never see part of it."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    storage, location = _locate(spark, path)
+    context = hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf())
+    context.rename(hadoop.Path(draft), location, replace)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -101,11 +116,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, "table"), ())
 
 
-@dataclass(frozen=True)
+@dataclass
 class Workspace:
     """A folder for one job's intermediate results; see ``workspace``."""
 
     root: str
+    needed_by_others: bool = False
 
     def folder(self) -> str:
         """An unused path in the workspace."""
@@ -117,18 +133,23 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A new folder on the shared storage, removed when the ``with`` block ends."""
-    root = new_folder(spark, "stage")
+def workspace(spark: SparkSession, parent: str | None = None) -> Iterator[Workspace]:
+    """A new folder in ``parent`` or on the shared storage, removed when the ``with`` block ends.
+
+    It stays if the block ends while ``needed_by_others`` is set.
+    """
+    name = f"_stage-{uuid.uuid4().hex}"
+    work = Workspace(join(parent, name) if parent else new_folder(spark, "stage"))
     try:
-        yield Workspace(root)
+        yield work
     finally:
-        storage, location = _locate(spark, root)
-        storage.delete(location, True)
+        if not work.needed_by_others:
+            storage, location = _locate(spark, work.root)
+            storage.delete(location, True)
 
 
 @contextmanager
 def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed when the ``with`` block ends."""
     with workspace(rows.sparkSession) as work:
-        yield work.table(rows, *partition_by)
+        yield _write_and_read(rows, work.root, partition_by)

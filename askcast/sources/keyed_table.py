@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from posixpath import basename, dirname, join
+from posixpath import join, split
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.operators.relational import first_per_key
-from askcast.sources.folders import find, stored_bytes, write_marker
+from askcast.sources.folders import read_marker, stored_bytes, write_marker
 from askcast.sources.outputs import replace_output
 
 _SNAPSHOTS = ("snapshot-a", "snapshot-b")
+_CHANGES = "_changes"
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,10 +20,11 @@ class KeyedTable:
     """A stored table with one row per key. Keys must not be null.
 
     It consists of a snapshot and the change sets written since, so an upsert costs as much as the
-    changed rows, not as much as the table. Once the changes make up a fifth of what is stored,
-    which is checked every ``check_every`` upserts, they are folded into a new snapshot. Two
-    snapshot folders take turns, and a write counts only once its commit marker exists, so a writer
-    that stops halfway leaves the table as it was. Use one writer at a time.
+    changed rows, not as much as the table. Changes of over ``small_bytes`` that reach a fifth of
+    the snapshot are folded into a new one at once. Smaller ones are merged with each other when
+    there are more than ``max_change_sets``. Folders are used in turn, and a write counts only once
+    a marker names it, so a writer that stops halfway leaves the table as it was. Use one writer at
+    a time.
 
     Of several rows with the same key, the one with the least ``precedence`` counts; without that,
     or on a tie, the one written last. Repeating an upsert therefore changes nothing.
@@ -33,65 +35,90 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Column | None = None
-    check_every: int = 32
+    max_change_sets: int = 32
+    small_bytes: int = 8 << 20
 
     def read(self, *columns: str) -> DataFrame:
-        """The current rows. Naming ``columns``, besides the keys, spares reading the others."""
-        snapshot, versions = self._commits()
-        selected = [*self.keys, *columns] if columns else ["*"]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).select(*selected)
-        folder = join(self.path, snapshot)
-        rows = self.spark.read.schema(self.schema).parquet(folder).select(*selected)
-        if len(versions) == 1:
-            return rows
-        paths = [join(folder, "_changes", str(version)) for version in versions[1:]]
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        # With few changed keys Spark broadcasts them, and the other rows are not shuffled.
+        """The current rows. Naming ``columns``, besides the keys, spares reading the others.
+
+        The snapshot's rows are not shuffled if the changed keys are few, and otherwise once.
+        """
+        snapshot, versions = self._state()
         keys = list(self.keys)
-        changed_keys = reader.parquet(*paths).select(*keys)
-        states = reader.parquet(folder, *paths).join(changed_keys, keys, "left_semi")
-        order = -F.coalesce("_version", F.lit(0))
-        if self.precedence is not None:
-            order = F.struct(self.precedence, order)
-        ranked = states.select(*rows.columns, order.alias("_order"))
-        changed = first_per_key(ranked, keys, F.col("_order")).drop("_order")
-        return rows.join(changed_keys, keys, "left_anti").unionByName(changed).select(*rows.columns)
+        selected = [*keys, *columns] if columns else ["*"]
+        if snapshot is None:
+            return self.spark.createDataFrame([], self.schema).select(*selected)
+        rows = self.spark.read.schema(self.schema).parquet(join(self.path, snapshot))
+        selected = rows.select(*selected).columns
+        if not versions:
+            return rows.select(*selected)
+
+        changes = self._changes(snapshot, versions)
+        changed = self._latest(changes, selected)
+        if self.precedence is None:
+            kept = rows.join(changes.select(*keys), keys, "left_anti")
+        else:
+            rivals = changes.groupBy(*keys).agg(F.min(self.precedence))
+            contested = rows.join(rivals.toDF(*keys, "_rival"), keys, "left")
+            prevails = self.precedence < F.col("_rival")
+            kept = contested.where(F.col("_rival").isNull() | prevails)
+            changed = changed.join(contested.where(prevails).select(*keys), keys, "left_anti")
+        return kept.select(*selected).unionByName(changed)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        snapshot, versions = self._commits()
+        snapshot, _ = self._state()
         spare = next(name for name in _SNAPSHOTS if name != snapshot)
         replace_output(rows, self.path, spare)
-        self._commit(spare, max(versions, default=0) + 1)
+        self._commit(spare, range(0))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, one per key."""
-        snapshot, versions = self._commits()
-        if not versions:
+        snapshot, versions = self._state()
+        if snapshot is None:
             self.replace(rows)
             return
-        version = versions[-1] + 1
-        changed = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        folder, changes = join(self.path, snapshot), join(self.path, snapshot, "_changes")
-        replace_output(changed, changes, str(version))
-        self._commit(snapshot, version)
-        is_due = len(versions) % self.check_every == 0
-        if is_due and 5 * stored_bytes(self.spark, changes) >= stored_bytes(self.spark, folder):
+        versions = range(versions.start, versions.stop + 1)
+        self._write_changes(rows, snapshot, versions)
+        folder = join(self.path, snapshot)
+        paths = folder, join(folder, _CHANGES), *self._change_paths(snapshot, versions)
+        with_changes, all_changes, *current = (stored_bytes(self.spark, path) for path in paths)
+        if sum(current) > max(self.small_bytes, (with_changes - all_changes) / 5):
             self.compact()
+        elif len(versions) > self.max_change_sets:
+            merged = self._latest(self._changes(snapshot, versions), rows.columns)
+            self._write_changes(merged, snapshot, range(versions.stop, versions.stop + 1))
 
     def compact(self) -> None:
         """Fold the change sets into a new snapshot, which is then read without a shuffle."""
         self.replace(self.read())
 
-    def _commit(self, snapshot: str, version: int) -> None:
-        write_marker(self.spark, join(self.path, snapshot, f"_commit-{version}"))
-
-    def _commits(self) -> tuple[str | None, list[int]]:
-        """The current snapshot's name and its committed versions, its own coming first."""
-        commits = sorted(
-            (int(basename(marker).removeprefix("_commit-")), basename(dirname(marker)))
-            for marker in find(self.spark, join(self.path, "snapshot-?", "_commit-*"))
-        )
-        current = commits[-1][1] if commits else None
-        return current, [version for version, snapshot in commits if snapshot == current]
+    def _change_paths(self, snapshot: str, versions: range) -> list[str]:
+        folders = 2 * self.max_change_sets + 2
+        return [join(self.path, snapshot, _CHANGES, str(version % folders)) for version in versions]
+
+    def _changes(self, snapshot: str, versions: range) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
+        return reader.parquet(*self._change_paths(snapshot, versions))
+
+    def _latest(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+        order = -F.col("_version")
+        if self.precedence is not None:
+            order = F.struct(self.precedence, order)
+        ranked = changes.select(*columns, order.alias("_order"))
+        return first_per_key(ranked, self.keys, F.col("_order")).drop("_order")
+
+    def _write_changes(self, rows: DataFrame, snapshot: str, versions: range) -> None:
+        """Store ``rows`` as the last of these ``versions``, and make just those count."""
+        changed = rows.withColumn("_version", F.lit(versions[-1]).cast("bigint"))
+        replace_output(changed, *split(self._change_paths(snapshot, versions)[-1]))
+        self._commit(snapshot, versions)
+
+    def _commit(self, snapshot: str, versions: range) -> None:
+        state = f"{snapshot} {versions.start} {versions.stop}"
+        write_marker(self.spark, join(self.path, "_current"), state)
+
+    def _state(self) -> tuple[str | None, range]:
+        """The current snapshot's name, and the versions of the change sets on top of it."""
+        state = read_marker(self.spark, join(self.path, "_current")).split()
+        return (state[0], range(*map(int, state[1:]))) if state else (None, range(0))

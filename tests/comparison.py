@@ -2,13 +2,17 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 
 def run_sql(statement: str, data_folder: str) -> pa.Table:
@@ -58,6 +62,26 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def shuffles_of(column: str, formatted_plan: str) -> int:
+    """How many shuffles of a plan carry a column."""
+    inputs = re.findall(r"\) Exchange\nInput.*", formatted_plan)
+    return sum(bool(re.search(rf"\b{column}#", line)) for line in inputs)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gathers the formatted plan of every table that is written in the ``with`` block."""
+    plans, write = [], ClassicFrame.write.fget
+
+    def watched(rows: DataFrame) -> DataFrameWriter:
+        plans.append(plan_of(rows, "formatted"))
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicFrame, "write", property(watched))
+        yield plans
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
     sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()

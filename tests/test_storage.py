@@ -13,7 +13,7 @@ from askcast.sources import folders, splits
 from askcast.sources.keyed_table import KeyedTable
 from askcast.sources.tables import EXAMPLES, QUESTIONS, RESPONSES, spread
 from tests import odd_tables
-from tests.comparison import assert_same_table, largest_share, plan_of
+from tests.comparison import assert_same_table, largest_share, plan_of, shuffles_of
 from tests.failures import stopped_at
 from tests.rows import example, frame
 
@@ -79,30 +79,45 @@ def keyed_table(spark, output, **options):
     return KeyedTable(spark, output, "key string, value bigint", ["key"], **options)
 
 
-def test_the_last_upsert_wins_across_compactions(spark, output):
-    table, expected = keyed_table(spark, output, check_every=2), {}
+@pytest.mark.parametrize("options", [{"small_bytes": 0}, {"max_change_sets": 2}], ids=str)
+def test_the_last_upsert_wins_and_many_leave_few_folders(spark, output, options):
+    table, expected = keyed_table(spark, output, **options), {}
     assert table.read().isEmpty()
-    for step in range(7):
-        changes = {"always": -step, f"key{step % 4}": step}
+    for step in range(12):
+        changes = {"always": -step, f"key{step % 7}": step}
         table.upsert(pairs(spark, **changes))
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert "Exchange" not in plan_of(table.read())
+    assert len({file.parent for file in Path(output).rglob("*.parquet")}) <= 7
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, output):
-    table = keyed_table(spark, output, check_every=1)
-    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+def test_small_changes_do_not_rewrite_a_large_table_but_a_large_one_does_at_once(spark, output):
+    table = keyed_table(spark, output, max_change_sets=1, small_bytes=0)
+    rows = spark.range(50_000).selectExpr("string(id) AS key", "id AS value")
+    table.replace(rows)
     snapshot = set(table.read().inputFiles())
-    table.upsert(pairs(spark, new=1))
+    for value in range(3):
+        table.upsert(pairs(spark, new=value))
     assert snapshot < set(table.read().inputFiles())
+    table.upsert(rows.where("value < 20000"))
+    assert "Exchange" not in plan_of(table.read()) and table.read().count() == 50_001
 
 
-def test_precedence_outranks_the_order_of_writing(spark, output):
-    table = keyed_table(spark, output, precedence=-F.col("value"))
-    table.upsert(pairs(spark, a=5, b=5))
-    table.upsert(pairs(spark, a=4, b=6, c=0))
-    assert dict(table.read().collect()) == {"a": 5, "b": 6, "c": 0}
+@pytest.mark.parametrize("max_change_sets", [1, 32])
+def test_precedence_outranks_the_order_of_writing(spark, output, max_change_sets):
+    table = keyed_table(spark, output, precedence=-F.abs("value"), max_change_sets=max_change_sets)
+    table.upsert(pairs(spark, a=5, b=5, tied=1))
+    table.upsert(pairs(spark, a=4, b=7, c=2, tied=-1))
+    table.upsert(pairs(spark, a=3, b=6, c=-2))
+    assert dict(table.read().collect()) == {"a": 5, "b": 7, "c": -2, "tied": -1}
+
+
+def test_stored_and_changed_bodies_are_each_shuffled_once(spark, odd_data, output, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ingest.load_current_questions(QUESTIONS.load(spark, odd_data), output)
+    merged = ingest.merge_responses(RESPONSES.load(spark, odd_data), output)
+    assert shuffles_of("body", plan_of(merged, "formatted")) == 1
+    assert plan_of(merged).count("partial_min_by") == 1
 
 
 @pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.replace])
