@@ -7,13 +7,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 
-from askcast.functions import html
 from askcast.functions.porter import stem
 from askcast.models.logistic import LogisticModel
 from askcast.sources.tables import Table
 
 _PUNCTUATION = ".,;:!?*-()\"'"
 
+# The tags that cleaning deletes, in its order: first with their attributes, then in bare form.
+ATTRIBUTE_TAGS = ("<a href", "<img src", "<pre class")
+BARE_TAG_NAMES = (
+    "a b p pre blockquote del dd dl dt em h1 h2 h3 i img kbd li ol s sup sub strong ul br hr"
+).split()
+BARE_TAGS = [f"<{slash}{name}>" for name in BARE_TAG_NAMES for slash in ("", "/")]
+
 
 def read_rows(data_folder: str, table: Table) -> list[dict]:
     return pq.read_table(Path(data_folder, f"{table.name}.parquet")).to_pylist()
@@ -45,9 +51,9 @@ def _link(text: str, start: int) -> int:
 
 
 def cleaned(text: str) -> str:
-    text = _sweep(text, _span("<code>", "</code>"), html.CODE_MARKER)
-    literals = ("\n", "-", *html.BARE_TAGS, "$", "#", "=")
-    for match in (_link, *(_span(tag, ">") for tag in html.ATTRIBUTE_TAGS), *map(_span, literals)):
+    text = _sweep(text, _span("<code>", "</code>"), " code shown here ")
+    literals = ("\n", "-", *BARE_TAGS, "$", "#", "=")
+    for match in (_link, *(_span(tag, ">") for tag in ATTRIBUTE_TAGS), *map(_span, literals)):
         text = _sweep(text, match)
     return text
 
@@ -73,8 +79,8 @@ def stems(text: str | None, stop_words: Collection[str]) -> list[str]:
     return [stem(word.lower()) for word in words(text) if word.lower() not in stop_words]
 
 
-def bucket(term: str) -> int:
-    """MurmurHash3 (x86, 32 bits, seed 42) modulo 1,000; the constants are that hash's."""
+def bucket(term: str, buckets: int = 1000) -> int:
+    """MurmurHash3 (x86, 32 bits, seed 42) modulo ``buckets``; the constants are that hash's."""
 
     def rotated(value: int, bits: int) -> int:
         value %= 2**32
@@ -89,14 +95,16 @@ def bucket(term: str) -> int:
     state ^= len(data)
     for bits, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
         state = (state ^ state >> bits) * factor % 2**32
-    return (state - (state >> 31 << 32)) % 1000
+    return (state - (state >> 31 << 32)) % buckets
 
 
-def term_matrix(texts: Sequence[str | None], stop_words: Collection[str]) -> np.ndarray:
-    counts = np.zeros((len(texts), 1000))
+def term_matrix(
+    texts: Sequence[str | None], stop_words: Collection[str], buckets: int = 1000
+) -> np.ndarray:
+    counts = np.zeros((len(texts), buckets))
     for row, text in enumerate(texts):
         for term in stems(text, stop_words):
-            counts[row, bucket(term)] += 1
+            counts[row, bucket(term, buckets)] += 1
     return counts
 
 
@@ -105,17 +113,22 @@ def margins(model: LogisticModel, counts: np.ndarray) -> np.ndarray:
 
 
 def probabilities(model: LogisticModel, texts: Sequence[str | None]) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins(model, term_matrix(texts, model.stop_words))))
+    counts = term_matrix(texts, model.stop_words, len(model.idf))
+    return np.exp(-np.logaddexp(0, -margins(model, counts)))
 
 
 def exact_model(
-    train: Sequence[dict], stop_words: Sequence[str], strength: float = 0.3
+    train: Sequence[dict],
+    stop_words: Sequence[str],
+    strength: float = 0.3,
+    buckets: int = 1000,
+    min_doc_freq: int = 5,
 ) -> LogisticModel:
     """The minimiser of the logistic objective, by Newton steps with the full Hessian."""
-    counts = term_matrix([row["question"] for row in train], stop_words)
+    counts = term_matrix([row["question"] for row in train], stop_words, buckets)
     outcomes, n = np.array([row["outcome"] for row in train]), len(train)
     found_in = (counts > 0).sum(axis=0)
-    idf = np.where(found_in >= 5, np.log((n + 1) / (found_in + 1)), 0)
+    idf = np.where(found_in >= min_doc_freq, np.log((n + 1) / (found_in + 1)), 0)
     variances = (counts * idf).var(axis=0, ddof=1)
     x = np.column_stack([(counts * idf)[:, variances > 0], np.ones(n)])
     penalty = np.append(strength * variances[variances > 0], 0)
@@ -124,7 +137,7 @@ def exact_model(
         p = 1 / (1 + np.exp(-x @ best))
         hessian = x.T @ (x * (p * (1 - p))[:, None]) / n + np.diag(penalty)
         best -= np.linalg.solve(hessian, x.T @ (p - outcomes) / n + penalty * best)
-    coefficients = np.zeros(1000)
+    coefficients = np.zeros(buckets)
     coefficients[variances > 0] = best[:-1]
     return LogisticModel(best[-1], idf, coefficients, stop_words)
 

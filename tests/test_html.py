@@ -46,9 +46,9 @@ def test_known_cases(spark):
 def test_random_markup_is_cleaned_as_by_one_sweep_per_rule(spark, monkeypatch, long_from):
     monkeypatch.setattr(html, "_LONG_TEXT_BYTES", long_from)
     fragments = [
-        *html.BARE_TAGS[:12],
-        *html.BARE_TAG_NAMES[:6],
-        *html.ATTRIBUTE_TAGS,
+        *brute_force.BARE_TAGS[:12],
+        *brute_force.BARE_TAG_NAMES[:6],
+        *brute_force.ATTRIBUTE_TAGS,
         *"<<<>>>//-\n\r $#=😀\u00a0\u200b\u2028",
         *("<code>", "</code>", "http", "ht", "tp", "</", "<h1>", "h", "1", "<hr>"),
     ]
@@ -60,8 +60,8 @@ def test_random_markup_is_cleaned_as_by_one_sweep_per_rule(spark, monkeypatch, l
 def test_any_tag_interrupted_by_another(spark):
     bodies = [
         outer[:cut] + inner + outer[cut:]
-        for outer in html.BARE_TAGS
-        for inner in html.BARE_TAGS[::3]
+        for outer in brute_force.BARE_TAGS
+        for inner in brute_force.BARE_TAGS[::3]
         for cut in (1, 2, len(outer) - 1)
     ]
     assert clean(spark, bodies) == [brute_force.cleaned(body) for body in bodies]
@@ -80,6 +80,6 @@ def test_a_very_long_body_is_cleaned_to_its_end(spark):
 
 
 def test_very_many_unclosed_tags_take_no_quadratic_time(spark):
-    tails = [opening * 500_000 for opening in ("<code>", *html.ATTRIBUTE_TAGS)]
+    tails = [opening * 500_000 for opening in ("<code>", *brute_force.ATTRIBUTE_TAGS)]
     cleaned = clean(spark, [f"<code></code><a href>{tail}" for tail in tails])
     assert cleaned == [html.CODE_MARKER + tail for tail in tails]

@@ -27,13 +27,30 @@ communism:commun effective:effect probate:probat rate:rate cease:ceas controll:c
 generalizations:gener oscillators:oscil
 """
 
+# One word for each suffix of the paper's steps 2, 3 and 4, in its order, with the final stem.
+STEMS_BY_SUFFIX = """
+relational:relat conditional:condit valenci:valenc hesitanci:hesit digitizer:digit
+conformabli:conform radicalli:radic differentli:differ vileli:vile analogousli:analog
+vietnamization:vietnam predication:predic operator:oper feudalism:feudal decisiveness:decis
+hopefulness:hope callousness:callous formaliti:formal sensitiviti:sensit sensibiliti:sensibl
+operational:oper functionalism:function formativeness:form functionaliti:function
+
+triplicate:triplic formative:form formalize:formal electriciti:electr electrical:electr
+hopeful:hope goodness:good authenticate:authent nationalize:nation
+
+revival:reviv allowance:allow inference:infer airliner:airlin gyroscopic:gyroscop adjustable:adjust
+defensible:defens irritant:irrit replacement:replac adjustment:adjust dependent:depend
+adoption:adopt homologou:homolog communism:commun activate:activ angulariti:angular
+homologous:homolog effective:effect bowdlerize:bowdler opinion:opinion
+"""
+
 
 def texts_frame(spark, texts):
     return frame(spark, EXAMPLES, [example(number, each) for number, each in enumerate(texts)])
 
 
 def test_stems_of_the_papers_words():
-    expected = dict(pair.split(":") for pair in STEMS.split())
+    expected = dict(pair.split(":") for pair in (STEMS + STEMS_BY_SUFFIX).split())
     assert {word: stem(word) for word in expected} == expected
 
 
