@@ -6,6 +6,7 @@ Options may also come from a settings file, one argument per line: askcast refre
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.ml.feature import StopWordsRemover
@@ -15,20 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 from askcast import queries
 from askcast.models.classifier import Classifier
 from askcast.models.neural import Encoder, Training
-from askcast.models.pipeline import STRENGTH
 from askcast.models.sentence_encoder import SentenceEncoder
+from askcast.models.storage import load_classifier
 from askcast.models.word_vectors import DIMENSIONS, WordVectorEncoder
 from askcast.operators.splitting import describe_days, describe_splits
-from askcast.plans import datasets, ingest, refresh, serving, training
+from askcast.plans import datasets, ingest, refresh, selection, serving, training
 from askcast.scoring.history import ModelHistory
 from askcast.scoring.requests import serving_text
-from askcast.settings import Search, Splitting
+from askcast.settings import Regression, Search, Splitting
 from askcast.sources import tables
 from askcast.sources.outputs import replace_output
 from askcast.sources.splits import read_splits
 from askcast.streaming import ingest as ingest_streams
 from askcast.streaming import serving as serving_streams
 
+
+def _to_try(values: Sequence[float]) -> dict:
+    return {"type": type(values[0]), "nargs": "+", "default": values, "help": "values to try"}
+
+
 _OPTIONS = {
     "--responses": {"required": True, "help": "landed search responses"},
     "--questions": {"required": True, "help": "log of fetched questions"},
@@ -38,7 +44,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder for what the job stores"},
     "--models": {"required": True, "help": "folder for fitted models"},
     "--metrics": {"required": True, "help": "folder for metrics"},
-    "--model": {"help": "folder of one saved model; default: the current one of --history"},
+    "--model": {"help": "a saved model, or a daily run's output; default: the newest of --history"},
     "--history": {"help": "table of the logistic models that daily runs have saved"},
     "--stop-words": {"help": "table with a column word; default: Spark's English list"},
     "--word-vectors": {"help": "table of word and embedding; default: learn them from the texts"},
@@ -55,9 +61,22 @@ _OPTIONS = {
         "nargs": "*",
         "help": "UTC days to build besides those that a stopped run left; default: all",
     },
-    "--strength": {"type": float, "default": STRENGTH, "help": "of the regularisation"},
-    "--strengths": {"type": float, "nargs": "+", "default": training.STRENGTHS, "help": "to try"},
+    "--buckets": {"type": int, "help": f"for terms; default: as tuned, or {Regression.buckets}"},
+    "--min-doc-freq": {
+        "type": int,
+        "help": f"texts that a bucket needs; default: as tuned, or {Regression.min_doc_freq}",
+    },
+    "--strength": {
+        "type": float,
+        "help": f"of the regularisation; default: as tuned, or {Regression.strength}",
+    },
+    "--strengths": _to_try(selection.STRENGTHS),
+    "--try-buckets": _to_try(selection.GRID[0]),
+    "--try-min-doc-freqs": _to_try(selection.GRID[1]),
+    "--try-strengths": _to_try(selection.GRID[2]),
     "--max-epochs": {"type": int, "default": Training.max_epochs, "help": "of neural training"},
+    "--batch-size": {"type": int, "default": Training.batch_size, "help": "rows per neural step"},
+    "--learning-rate": {"type": float, "default": Training.learning_rate, "help": "of those steps"},
     "--every": {"help": "keep running, such as '5 minutes'; default: stop when caught up"},
     "--forget-after": {"help": "ignore deliveries later than, say, '30 days'; default: none"},
     "--web-ui": {"action": "store_true", "help": "serve Spark's web page while the job runs"},
@@ -69,6 +88,8 @@ _SPLITTING = ("--test-ratio", "--val-ratio", "--seed")
 _DATASET = ("--responses", "--format", "--output", *_SPLITTING)
 _SEARCH = ("--tag", "--created-until", "--max-pages")
 _ENCODER = ("--word-vectors", "--sentence-encoder", "--dimensions")
+_LOGISTIC = ("--stop-words", "--buckets", "--min-doc-freq", "--strength")
+_NEURAL = (*_ENCODER, "--max-epochs", "--batch-size", "--learning-rate")
 _MODEL = ("--model", "--history", "--stop-words")
 _STREAM = ("--format", "--output", "--every")
 
@@ -93,6 +114,13 @@ class Options(argparse.Namespace):
     def search(self) -> Search | None:
         return None if self.tag is None else Search(self.tag, self.created_until, self.max_pages)
 
+    def regression(self, defaults: Regression = Regression()) -> Regression:
+        given = {field.name: getattr(self, field.name, None) for field in fields(Regression)}
+        return replace(defaults, **{name: v for name, v in given.items() if v is not None})
+
+    def training(self) -> Training:
+        return Training(self.max_epochs, self.batch_size, self.learning_rate, seed=self.seed)
+
     def stop_list(self) -> Sequence[str]:
         if self.stop_words:
             return tables.stop_list(tables.STOP_WORDS.read(self.spark, self.stop_words))
@@ -105,15 +133,21 @@ class Options(argparse.Namespace):
             return WordVectorEncoder(tables.WORD_VECTORS.read(self.spark, self.word_vectors))
         return None
 
-    def saved_models(self) -> ModelHistory:
+    def history_path(self) -> str:
         if not self.history:
             raise SystemExit("no model is named: see --help for --history and --model")
-        return ModelHistory(tables.SAVED_MODELS.read(self.spark, self.history), self.stop_list())
+        return self.history
+
+    def saved_models(self) -> ModelHistory:
+        models = tables.SAVED_MODELS.read(self.spark, self.history_path())
+        return ModelHistory(models, self.stop_list())
 
     def classifier(self) -> Classifier:
-        if self.model:
-            return training.load_classifier(self.spark, self.model)
-        return self.saved_models().current()
+        if not self.model:
+            return self.saved_models().current()
+        if refresh.published_folder(self.spark, self.model):
+            return refresh.published_model(self.spark, self.model)
+        return load_classifier(self.spark, self.model)
 
 
 Job = Callable[[Options], DataFrame | StreamingQuery | None]
@@ -145,7 +179,7 @@ def _prepare(o: Options) -> DataFrame:
 @_command("prepare-per-tag", "--questions", "--format", "--output", *_SPLITTING)
 def _prepare_per_tag(o: Options) -> DataFrame:
     """Build a separately split dataset for every searched tag."""
-    questions = tables.QUESTIONS.read(o.spark, o.questions, o.format)
+    questions = o.read(tables.QUESTIONS, o.questions)
     return describe_splits(datasets.prepare_per_tag(questions, o.output, o.splitting()))
 
 
@@ -168,24 +202,31 @@ def _merge(o: Options) -> None:
     ingest.merge_responses(o.read(tables.RESPONSES, o.responses), o.output)
 
 
-@_command("train-logistic", "--splits", "--models", "--metrics", "--stop-words", "--strength")
+@_command("train-logistic", "--splits", "--models", "--metrics", *_LOGISTIC)
 def _train_logistic(o: Options) -> DataFrame:
     """Fit, save and evaluate the TF-IDF logistic classifier."""
     splits = o.stored_splits()
-    return training.train_logistic(splits, o.stop_list(), o.models, o.metrics, o.strength)
+    return training.train_logistic(splits, o.stop_list(), o.models, o.metrics, o.regression())
 
 
-@_command("train-neural", "--splits", "--models", "--metrics", *_ENCODER, "--max-epochs", "--seed")
+@_command("train-neural", "--splits", "--models", "--metrics", *_NEURAL, "--seed")
 def _train_neural(o: Options) -> DataFrame:
     """Fit, save and evaluate the neural classifier on text embeddings."""
-    settings = Training(max_epochs=o.max_epochs, seed=o.seed)
-    return training.train_neural(o.stored_splits(), o.encoder(), o.models, o.metrics, settings)
+    return training.train_neural(o.stored_splits(), o.encoder(), o.models, o.metrics, o.training())
 
 
-@_command("tune", "--splits", "--models", "--stop-words", "--strengths")
+@_command("tune", "--splits", "--models", *_LOGISTIC[:-1], "--strengths")
 def _tune(o: Options) -> DataFrame:
     """Choose the logistic classifier's regularisation on the validation split, and save it."""
-    return training.tune_logistic(o.stored_splits(), o.stop_list(), o.models, o.strengths)
+    splits = o.stored_splits()
+    return selection.tune_logistic(splits, o.stop_list(), o.models, o.strengths, o.regression())
+
+
+@_command("promote", "--splits", "--history", *_LOGISTIC)
+def _promote(o: Options) -> DataFrame:
+    """Fit a logistic classifier, and make it the current one only if it validates better."""
+    splits, history = o.stored_splits(), o.history_path()
+    return selection.promote_if_better(splits, o.stop_list(), history, o.regression())
 
 
 @_command(
@@ -196,21 +237,36 @@ def _tune(o: Options) -> DataFrame:
 def _train_per_tag(o: Options) -> DataFrame:
     """Fit a logistic classifier per searched tag, and evaluate each on its later questions."""
     questions, folders = o.read(tables.QUESTIONS, o.questions), (o.models, o.metrics)
-    return training.train_per_tag(questions, o.stop_list(), *folders, o.created_until, o.strength)
+    settings = o.created_until, o.regression().strength
+    return training.train_per_tag(questions, o.stop_list(), *folders, *settings)
 
 
-@_command("refresh", *_DATASET, *_SEARCH, "--stop-words", "--history")
+@_command("refresh", *_DATASET, *_SEARCH, *_LOGISTIC, "--history")
 def _refresh(o: Options) -> DataFrame:
     """The daily run: rebuild the dataset, refit the logistic classifier and store the results."""
-    responses, settings = o.read(tables.RESPONSES, o.responses), (o.splitting(), o.search())
-    return refresh.refresh_logistic(responses, o.stop_list(), o.output, *settings, o.history)
+    tuned = refresh.stored_settings(o.spark, o.output)
+    settings = o.splitting(), o.search(), o.history, o.regression(tuned)
+    responses = o.read(tables.RESPONSES, o.responses)
+    return refresh.refresh_logistic(responses, o.stop_list(), o.output, *settings)
+
+
+@_command(
+    "tune-and-refresh",
+    *(*_DATASET, *_SEARCH, "--splits", "--stop-words"),
+    *("--try-buckets", "--try-min-doc-freqs", "--try-strengths"),
+)
+def _tune_and_refresh(o: Options) -> DataFrame:
+    """Choose the settings of this and later daily runs on stored splits, and do a daily run."""
+    inputs = o.stored_splits(), o.read(tables.RESPONSES, o.responses), o.stop_list()
+    candidates = selection.combinations(o.try_buckets, o.try_min_doc_freqs, o.try_strengths)
+    return selection.tune_and_refresh(*inputs, o.output, candidates, o.splitting(), o.search())
 
 
-@_command("refresh-neural", *_DATASET, *_SEARCH, *_ENCODER)
+@_command("refresh-neural", *_DATASET, *_SEARCH, *_NEURAL)
 def _refresh_neural(o: Options) -> DataFrame:
     """The daily run with the neural classifier."""
-    responses = o.read(tables.RESPONSES, o.responses)
-    return refresh.refresh_neural(responses, o.encoder(), o.output, o.splitting(), o.search())
+    responses, settings = o.read(tables.RESPONSES, o.responses), (o.splitting(), o.search())
+    return refresh.refresh_neural(responses, o.encoder(), o.output, *settings, o.training())
 
 
 @_command("evaluate", "--splits", "--metrics", "--history", "--stop-words")

@@ -20,9 +20,6 @@ class Classifier(Protocol):
     def score(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add the ``probability`` of an answer and the ``prediction``, 1.0 or 0.0."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the folder ``path``, in place of an earlier one of its kind."""
-
 
 class NoTrainingRows(ValueError):
     """Raised when a model is to be fitted to nothing."""

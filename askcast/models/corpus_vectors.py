@@ -3,88 +3,152 @@
 The method is latent semantic analysis (Deerwester et al., 1990): words are placed along the leading
 singular directions of the corpus's TF-IDF matrix. These are found by randomised subspace iteration
 (Halko, Martinsson and Tropp, 2011), which takes a fixed, small number of passes over all texts.
-Each task adds up its share of one vocabulary-sized matrix, so what is shuffled, collected and
-broadcast does not grow with the corpus.
+
+The matrix has a column per hash bucket rather than per word (Weinberger et al., 2009). So every
+word counts, however large the vocabulary, while what each task adds up has a fixed size.
 """
 
+import zlib
 from collections.abc import Iterator
+from posixpath import join
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askcast.functions.text import lower_case_words, normalized
+from askcast.functions.text import normalized
 from askcast.models.task_sums import sum_over_tasks
-from askcast.models.word_vectors import DIMENSIONS, count_known_words, to_lists
-from askcast.operators.features import MIN_DOC_FREQ
+from askcast.models.word_vectors import (
+    DIMENSIONS,
+    ENCODED,
+    count_known_words,
+    mean_vectors,
+    to_lists,
+    to_matrix,
+)
+from askcast.operators.features import dense_blocks
 from askcast.operators.relational import rows_per_broadcast
-from askcast.settings import SEED
-from askcast.sources.tables import WORD_VECTORS
+from askcast.settings import MIN_DOC_FREQ, SEED
+from askcast.sources.folders import staged
+from askcast.sources.outputs import replace_output
+
+WORD_BUCKETS = 1 << 14
+
+_STORED = "bucket bigint, embedding array<float>"
+
+
+def word_bucket(word: str) -> int:
+    """The hash bucket of a lower-case word."""
+    return zlib.crc32(word.encode()) % WORD_BUCKETS
+
+
+class HashedVectorEncoder:
+    """Embeds a text as the mean of its words' buckets' vectors, where it lies, also in a stream.
+
+    Row ``i`` of ``vectors`` belongs to ``buckets[i]``. A word is unknown only if no training word
+    fell in its bucket.
+    """
+
+    kind = "hashed_vectors"
+
+    def __init__(self, spark: SparkSession, buckets: np.ndarray, vectors: np.ndarray) -> None:
+        self.spark, self.buckets, self.vectors = spark, buckets, vectors
+        self.dimensions = vectors.shape[1]
+        row_of = {bucket: row for row, bucket in enumerate(buckets.tolist())}
+        self._shared = spark.sparkContext.broadcast((row_of, vectors))
+
+    def encode(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
+        """Add the struct ``encoded``: ``known_words``, and their mean ``embedding`` or zeros."""
+        shared = self._shared
 
-_TASKS_PER_CORE = 4
+        @F.arrow_udf(ENCODED)
+        def pooled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            row_of, vectors = shared.value
+            for texts in batches:
+                yield mean_vectors(texts, lambda word: row_of.get(word_bucket(word)), vectors)
+
+        return rows.withColumn("encoded", pooled(normalized(text)))
+
+    def save(self, path: str) -> None:
+        """Store the vectors in the folder of a model, after a zero one that records their width."""
+        vectors = np.pad(self.vectors, ((1, 0), (0, 0)))
+        table = pa.table({"bucket": np.append(-1, self.buckets), "embedding": to_lists(vectors)})
+        replace_output(self.spark.createDataFrame(table, _STORED), path, self.kind)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The encoder that ``save`` stored at ``path``."""
+        table = spark.read.schema(_STORED).parquet(join(path, cls.kind)).toArrow().sort_by("bucket")
+        return cls(spark, table["bucket"].to_numpy()[1:], to_matrix(table["embedding"])[1:])
 
 
 def learn_word_vectors(
     rows: DataFrame,
     text: Column | str = "question",
     dimensions: int = DIMENSIONS,
-    vocabulary_size: int = 30_000,
     passes: int = 2,
     seed: int = SEED,
-) -> DataFrame:
-    """A table of ``word`` and ``embedding`` for the commonest words of the texts.
+) -> HashedVectorEncoder:
+    """An encoder that has a vector for every word of the texts.
 
     The mean of a text's word vectors points where the text lies in the latent space, with stronger
     directions weighing more. The vectors have length 1 on average.
     """
-    if vocabulary_size > rows_per_broadcast(4 * dimensions):
-        raise ValueError("vocabulary_size times dimensions is too large to share with the tasks")
-    spark = rows.sparkSession
-    words, idf = _vocabulary(rows, text, vocabulary_size)
-    vectors = np.zeros((len(words), dimensions), np.float32)
-    if words:
-        tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        texts = rows.select(normalized(text).alias("text")).coalesce(tasks)
-        basis = np.random.default_rng(seed).standard_normal(vectors.shape, np.float32)
-        for _ in range(passes):
-            basis, strengths = _orthonormal(_times_covariance(texts, words, idf, basis))
-        vectors = basis * idf[:, None] * np.sqrt(strengths)
-        vectors /= np.linalg.norm(vectors, axis=1).mean()
-    table = pa.table({"word": pa.array(words, pa.string()), "embedding": to_lists(vectors)})
-    return spark.createDataFrame(table, WORD_VECTORS.schema)
-
-
-def _vocabulary(rows: DataFrame, text: Column | str, size: int) -> tuple[list[str], np.ndarray]:
-    """The words found in most texts, with their smoothed inverse document frequencies."""
-    # Every text is given the empty word, which therefore comes first and counts the texts.
-    each_word = F.explode(F.array_union(lower_case_words(text), F.array(F.lit(""))))
-    frequencies = rows.select(each_word.alias("word")).groupBy("word").count()
-    common = frequencies.where(F.col("count") >= MIN_DOC_FREQ)
-    top = common.orderBy(F.desc("count"), "word").limit(size + 1).toArrow()
-    found_in = top["count"].to_numpy()
-    idf = np.log1p(found_in[:1] / found_in[1:]).astype(np.float32)
-    return top["word"].to_pylist()[1:], idf
+    if dimensions > rows_per_broadcast(4 * WORD_BUCKETS):
+        raise ValueError("vectors of so many dimensions are too large to share with the tasks")
+    with staged(rows.select(_bucket_counts(text).alias("words")).select("words.*")) as counted:
+        buckets, idf = _weights(counted)
+        vectors = np.zeros((len(buckets), dimensions), np.float32)
+        if len(buckets):
+            basis = np.random.default_rng(seed % 2**64).standard_normal(vectors.shape, np.float32)
+            for _ in range(passes):
+                basis, strengths = _orthonormal(_times_covariance(counted, buckets, idf, basis))
+            vectors = basis * idf[:, None] * np.sqrt(strengths)
+            vectors /= np.linalg.norm(vectors, axis=1).mean()
+    return HashedVectorEncoder(rows.sparkSession, buckets, vectors)
+
+
+def _bucket_counts(text: Column | str) -> Column:
+    @F.arrow_udf("buckets array<int>, counts array<float>")
+    def bucket_counts(texts: pa.Array) -> pa.Array:
+        buckets, counts, bounds = count_known_words(texts, word_bucket)
+        lists = [pa.ListArray.from_arrays(bounds, v) for v in (buckets.astype(np.int32), counts)]
+        return pa.StructArray.from_arrays(lists, ["buckets", "counts"])
+
+    return bucket_counts(normalized(text))
+
+
+def _weights(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets in use, ascending, with their smoothed inverse document frequencies.
+
+    Those of very few texts say more about chance than about meaning, and are toned down.
+    """
+    frequencies = counted.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    buckets, found_in = (c.to_numpy() for c in frequencies.toArrow().sort_by("bucket").columns)
+    idf = np.log1p(counted.count() / found_in) * np.minimum(found_in / MIN_DOC_FREQ, 1)
+    return buckets, idf.astype(np.float32)
 
 
 def _times_covariance(
-    texts: DataFrame, words: list[str], idf: np.ndarray, basis: np.ndarray
+    counted: DataFrame, buckets: np.ndarray, idf: np.ndarray, basis: np.ndarray
 ) -> np.ndarray:
     """``X.T @ X @ basis``, where ``X`` has the unit-length TF-IDF vector of a text in each row."""
-    numbers = {word: number for number, word in enumerate(words)}
-    shared = texts.sparkSession.sparkContext.broadcast((numbers, idf, basis))
+    shared = counted.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        numbers, idf, basis = shared.value
-        product = np.zeros_like(basis)
+        product = np.zeros_like(shared.value)
         for batch in batches:
-            for known, counts in count_known_words(batch["text"], numbers):
-                x = counts * idf[known]
-                product[known] += np.outer(x / (x @ x), x @ basis.take(known, axis=0))
+            for used, counts in dense_blocks(batch["buckets"], batch["counts"]):
+                rows = buckets.searchsorted(used)
+                x = counts * idf[rows]
+                x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+                product[rows] += x.T @ (x @ shared.value[rows])
         return product
 
     try:
-        return sum_over_tasks(texts, multiply, basis.size, np.float32).reshape(basis.shape)
+        return sum_over_tasks(counted, multiply, basis.size, np.float32).reshape(basis.shape)
     finally:
         shared.unpersist()
 

@@ -1,11 +1,10 @@
-"""A fitted logistic classifier as plain numbers, which is how the jobs store and apply it.
+"""A fitted logistic classifier as plain numbers, which is how the jobs apply it.
 
 In this form a model is one table row, so the models of many days or tags make one table.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from posixpath import join
 from typing import Self
 
 import numpy as np
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 
 from askcast.functions.linear import constant_array, dot
 from askcast.models.classifier import with_prediction
-from askcast.models.pipeline import STRENGTH, fit_on_terms, fit_pipeline
-from askcast.operators.features import BUCKETS, with_terms
+from askcast.models.pipeline import fit_on_terms, fit_pipeline
+from askcast.operators.features import with_terms
 from askcast.operators.relational import look_up
-from askcast.sources.outputs import replace_output
+from askcast.settings import BUCKETS, Regression
 
 # With only one outcome to learn from, the best intercept is infinite. This one is as good.
 _CERTAIN = 40.0
@@ -39,16 +38,18 @@ class LogisticModel:
     stop_words: Sequence[str]
 
     @classmethod
-    def fit(cls, train: DataFrame, stop_words: Sequence[str], strength: float = STRENGTH) -> Self:
+    def fit(
+        cls, train: DataFrame, stop_words: Sequence[str], settings: Regression = Regression()
+    ) -> Self:
         """Fit term weights and coefficients to rows of ``question`` and ``outcome``."""
-        return cls.from_pipeline(fit_pipeline(train, stop_words, strength))
+        return cls.from_pipeline(fit_pipeline(train, stop_words, settings))
 
     @classmethod
     def fit_terms(
-        cls, featured: DataFrame, stop_words: Sequence[str], strength: float = STRENGTH
+        cls, featured: DataFrame, stop_words: Sequence[str], settings: Regression = Regression()
     ) -> Self:
         """Like ``fit``, for rows that have their ``terms`` already."""
-        return cls.from_pipeline(*fit_on_terms(featured, stop_words, [strength]))
+        return cls.from_pipeline(fit_on_terms(featured, stop_words, settings))
 
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel) -> Self:
@@ -61,6 +62,11 @@ class LogisticModel:
             stop_words=stemmer.getStopWords(),
         )
 
+    @property
+    def buckets(self) -> int:
+        """Into how many buckets stems are hashed."""
+        return len(self.idf)
+
     @property
     def per_occurrence(self) -> np.ndarray:
         """What one stem in each bucket adds to the log odds."""
@@ -68,12 +74,18 @@ class LogisticModel:
 
     def is_close_to(self, other: Self) -> bool:
         """Whether the models differ only as much as two fits to the same rows may."""
+        if (self.buckets, set(self.stop_words)) != (other.buckets, set(other.stop_words)):
+            return False
         mine, theirs = ([model.intercept, *model.per_occurrence] for model in (self, other))
         return np.allclose(mine, theirs, rtol=0, atol=1e-6)
 
-    def margin(self) -> Column:
-        """The log odds of an answer for the column ``terms``."""
-        return self.intercept + dot("terms", constant_array(self.per_occurrence))
+    def featured(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
+        """Add the ``terms`` of a text, by this model's stop list and buckets."""
+        return with_terms(rows, self.stop_words, text, self.buckets)
+
+    def margin(self, terms: str = "terms") -> Column:
+        """The log odds of an answer for a column of terms."""
+        return self.intercept + dot(terms, constant_array(self.per_occurrence))
 
     def score_terms(self, featured: DataFrame) -> DataFrame:
         """Like ``score``, for rows that have their ``terms`` already."""
@@ -81,12 +93,12 @@ class LogisticModel:
 
     def score(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add ``probability`` and ``prediction``, row by row, to a table or a stream."""
-        return self.score_terms(with_terms(rows, self.stop_words, text)).drop("terms")
+        return self.score_terms(self.featured(rows, text)).drop("terms")
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """The model as ``bucket, idf, coefficient``, with the intercept as bucket -1."""
         columns = {
-            "bucket": range(-1, BUCKETS),
+            "bucket": range(-1, self.buckets),
             "idf": [None, *self.idf],
             "coefficient": [self.intercept, *self.coefficients],
         }
@@ -98,23 +110,13 @@ class LogisticModel:
         """The model as a table of one row."""
         return spark.createDataFrame(pa.Table.from_pylist([asdict(self)]), _STORED)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in the folder ``path``, in place of an earlier one."""
-        replace_output(self.to_row(spark), path, "weights")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """The model that ``save`` stored at ``path``."""
-        row = spark.read.schema(_STORED).parquet(join(path, "weights")).first()
-        if row is None:
-            raise ValueError(f"there is no completely saved model in {path}")
-        return cls(**row.asDict())
-
 
-def score_with_own_model(featured: DataFrame, models: DataFrame, key: str, how: str) -> DataFrame:
+def score_with_own_model(
+    featured: DataFrame, models: DataFrame, key: str, how: str, buckets: int = BUCKETS
+) -> DataFrame:
     """Score each row of ``terms`` by the row of a table of models that has the same ``key``."""
     weights = F.zip_with("idf", "coefficients", lambda idf, coefficient: idf * coefficient)
     entries = models.select(key, F.col("intercept").alias("_intercept"), weights.alias("_weights"))
-    paired = look_up(featured, entries, [key], row_bytes=9 * BUCKETS, how=how)
+    paired = look_up(featured, entries, [key], row_bytes=9 * buckets, how=how)
     scored = with_prediction(paired, F.col("_intercept") + dot("terms", F.col("_weights")))
     return scored.drop("_intercept", "_weights")

@@ -14,31 +14,41 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from posixpath import join
-from typing import Self
+from statistics import fmean
+from typing import get_args
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.ml import Transformer
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.models import network
 from askcast.models.classifier import NoTrainingRows, with_prediction
+from askcast.models.corpus_vectors import HashedVectorEncoder
 from askcast.models.sentence_encoder import SentenceEncoder
 from askcast.models.task_sums import sum_over_tasks
 from askcast.models.word_vectors import WordVectorEncoder, to_matrix
 from askcast.operators.relational import count_copies, expand_copies
 from askcast.settings import SEED
-from askcast.sources.folders import read_marker, write_marker
 from askcast.sources.outputs import replace_output
 
 logger = logging.getLogger(__name__)
 
-Encoder = WordVectorEncoder | SentenceEncoder
+Encoder = WordVectorEncoder | HashedVectorEncoder | SentenceEncoder
 
-_ENCODERS = {encoder.kind: encoder for encoder in (WordVectorEncoder, SentenceEncoder)}
+_ENCODERS = {encoder.kind: encoder for encoder in get_args(Encoder)}
 _LOG = "epoch int, loss double"
-_NETWORK = "parameters array<double>"
+_NETWORK = "parameters array<double>, losses array<double>"
 
 # A shard holds about this many rows at most, and a task goes through them block by block.
 _MAX_SHARD_ROWS = 1 << 17
@@ -54,7 +64,8 @@ _MAX_REPEATED_ROWS = 1_000_000
 class Training:
     """Settings of the neural trainer.
 
-    It has converged once the losses of ``patience`` epochs in a row lie within ``tolerance``.
+    It has converged once the whole second half of its epochs has moved the loss by less than
+    ``tolerance``. Losses are averaged over ``patience`` epochs, so that noise does not decide.
     """
 
     max_epochs: int = 150
@@ -62,7 +73,7 @@ class Training:
     learning_rate: float = 0.005
     hidden_units: int = 16
     weight_decay: float = 0.05
-    tolerance: float = 0.001
+    tolerance: float = 0.002
     patience: int = 5
     seed: int = SEED
 
@@ -72,22 +83,30 @@ class Training:
 
     def is_done(self, losses: Sequence[float]) -> bool:
         """Whether to stop after the epochs that gave these losses."""
-        recent = losses[-self.patience :]
-        converged = len(recent) == self.patience and max(recent) - min(recent) < self.tolerance
-        return converged or len(losses) >= self.max_epochs
+        if len(losses) >= self.max_epochs:
+            return True
+        halfway, recent = (part[-self.patience :] for part in (losses[: len(losses) // 2], losses))
+        if len(halfway) < self.patience:
+            return False
+        return abs(fmean(halfway) - fmean(recent)) < self.tolerance
 
     def random(self, *occasion: int) -> np.random.Generator:
         """Random numbers that depend only on the seed and the occasion."""
         return np.random.default_rng([self.seed % 2**64, *occasion])
 
 
-@dataclass(frozen=True, eq=False)
-class NeuralModel:
-    """An encoder, the network fitted on its embeddings, and the loss after each epoch."""
+class NeuralModel(Transformer, MLReadable, MLWritable):
+    """An encoder, the network fitted on its embeddings, and the loss after each epoch.
 
-    encoder: Encoder
-    parameters: np.ndarray
-    losses: Sequence[float]
+    As a Spark ML stage it scores the column ``question``.
+    """
+
+    def __init__(self, encoder: Encoder, parameters: np.ndarray, losses: Sequence[float]) -> None:
+        super().__init__()
+        self.encoder, self.parameters, self.losses = encoder, parameters, losses
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.score(dataset)
 
     def score(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add ``probability`` and ``prediction``. The embeddings never leave the Python worker."""
@@ -110,26 +129,33 @@ class NeuralModel:
         rows = spark.createDataFrame(log, _LOG).coalesce(1)
         return replace_output(rows, path, "training_log", file_format="json")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store encoder, network and log in the folder ``path``, in place of an earlier model."""
-        marker = join(path, "_encoder")
-        write_marker(spark, marker)
-        self.encoder.save(path)
-        row = spark.createDataFrame(pa.table({"parameters": [self.parameters]}), _NETWORK)
-        replace_output(row, path, "network")
-        self.write_log(spark, path)
-        write_marker(spark, marker, self.encoder.kind)
+    def write(self) -> MLWriter:
+        return _Writer(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """The model that ``save`` stored at ``path``."""
-        kind = read_marker(spark, join(path, "_encoder"))
-        if not kind:
-            raise ValueError(f"there is no completely saved model in {path}")
+    def read(cls) -> MLReader:
+        return _Reader()
+
+
+class _Writer(MLWriter):
+    def __init__(self, model: NeuralModel) -> None:
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        spark, model = self.sparkSession, self.model
+        model.encoder.save(path)
+        row = pa.table({"parameters": [model.parameters], "losses": [model.losses]})
+        replace_output(spark.createDataFrame(row, _NETWORK), path, "network")
+        DefaultParamsWriter.saveMetadata(model, path, spark, {"encoder": model.encoder.kind})
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> NeuralModel:
+        spark = self.sparkSession
+        kind = DefaultParamsReader.loadMetadata(path, spark)["encoder"]
         row = spark.read.schema(_NETWORK).parquet(join(path, "network")).first()
-        log = sorted(spark.read.schema(_LOG).json(join(path, "training_log")).collect())
-        losses = [epoch.loss for epoch in log]
-        return cls(_ENCODERS[kind].load(spark, path), np.array(row.parameters), losses)
+        return NeuralModel(_ENCODERS[kind].load(spark, path), np.array(row.parameters), row.losses)
 
 
 def fit_neural_model(
@@ -241,13 +267,10 @@ def _train(
 
     parameters = network.initial_parameters(dimensions, training.hidden_units, training.random())
     proposed, _ = run_epoch(parameters, 1)
-    losses, stride = [], 1.0
+    losses = []
     while not training.is_done(losses):
-        parameters = parameters + stride * (proposed - parameters)
+        parameters = proposed
         proposed, loss = run_epoch(parameters, len(losses) + 2)
-        # A rising loss means that noise outweighs progress, so later proposals count for less.
-        if losses and loss > losses[-1]:
-            stride /= 2
         losses.append(loss)
         logger.info("epoch %d: loss %.4f over %d rows", len(losses), loss, n)
     return network.for_raw_inputs(parameters, centre, spread), losses

@@ -18,17 +18,14 @@ from pyspark.sql import functions as F
 from askcast.functions.linear import term_buckets, term_counts
 from askcast.models.classifier import fit_side_by_side
 from askcast.models.logistic import LogisticModel
-from askcast.models.pipeline import STRENGTH
-from askcast.operators.features import BUCKETS, MIN_DOC_FREQ
-from askcast.operators.relational import look_up, task_salt, total
-from askcast.sources.folders import materialize, staged
+from askcast.operators.relational import look_up, salt_count, task_salt
+from askcast.settings import BUCKETS, MIN_DOC_FREQ, STRENGTH, Regression
+from askcast.sources.folders import staged
 
 # The most term counts that one task fits a model to; that takes a few hundred megabytes.
 TERMS_PER_TASK = 4_000_000
 
-# Up to this many, one task is faster than a distributed fit, even if other cores stay idle.
-_FEW_TERMS = 500_000
-
+_MAX_NEWTON_STEPS = 100
 _LARGE_TAGS_PER_PASS = 1000
 _MODEL = "search_tag string, intercept double, idf array<double>, coefficients array<double>"
 
@@ -38,14 +35,11 @@ def fit_per_tag(
 ) -> DataFrame:
     """A table of models, one for each ``search_tag`` whose rows of ``terms`` have both outcomes."""
     train = train.select("search_tag", "terms", "outcome")
-    tags = train.groupBy("search_tag").agg(
+    sizes = train.groupBy("search_tag").agg(
         F.sum(F.size(term_buckets("terms")) + 1).alias("n_terms"),
         (F.min("outcome") < F.max("outcome")).alias("has_both"),
     )
-    tags = materialize(tags.where("has_both"))
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    fair_share = tags.agg(total("n_terms")).first()[0] // cores
-    is_small = F.col("n_terms") <= min(max(fair_share, _FEW_TERMS), terms_per_task)
+    tags, is_small = sizes.where("has_both"), F.col("n_terms") <= terms_per_task
 
     small = look_up(train, tags.where(is_small), ["search_tag"], row_bytes=128)
     large = (row.search_tag for row in tags.where(~is_small).toLocalIterator())
@@ -59,12 +53,13 @@ def _fit_large_tags(train: DataFrame, tags: Sequence[str], strength: float) -> D
     """Distributed fits. Rows are first sorted into folders, so each fit reads only its own."""
     spark = train.sparkSession
     numbers = spark.createDataFrame(pa.table({"search_tag": tags, "number": range(len(tags))}))
-    numbered = train.join(F.broadcast(numbers), "search_tag").withColumn("salt", task_salt())
+    salt = task_salt(salt_count(spark))
+    numbered = train.join(F.broadcast(numbers), "search_tag").withColumn("salt", salt)
     with staged(numbered.hint("rebalance", "number", "salt"), "number") as by_number:
 
         def fit(number: int) -> dict:
             rows = by_number.where(F.col("number") == number)
-            model = LogisticModel.fit_terms(rows, (), strength)
+            model = LogisticModel.fit_terms(rows, (), Regression(strength=strength))
             return _model_row(tags[number], model.intercept, model.idf, model.coefficients)
 
         models = fit_side_by_side(spark, fit, range(len(tags)))
@@ -126,11 +121,11 @@ def _minimise(
         return np.mean(np.logaddexp(0, margins) - outcomes * margins) + penalty @ parameters**2 / 2
 
     best = np.zeros(BUCKETS + 1)
-    for _ in range(100):
+    for _ in range(_MAX_NEWTON_STEPS):
         chances = (1 + np.tanh(per_row(best) / 2)) / 2
         gradient = per_parameter(chances - outcomes) + penalty * best
         if np.linalg.norm(gradient) < 1e-7:
-            break
+            return float(best[-1]), best[:-1] * scale
         step = _solve(
             lambda v, p=chances: per_parameter(p * (1 - p) * per_row(v)) + penalty * v, gradient
         )
@@ -138,7 +133,7 @@ def _minimise(
         while objective(best - step) > reached:
             step /= 2
         best -= step
-    return float(best[-1]), best[:-1] * scale
+    raise RuntimeError(f"a tag's model has not converged after {_MAX_NEWTON_STEPS} Newton steps")
 
 
 def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:

@@ -16,13 +16,11 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 from askcast.functions.text import stems
-from askcast.models.classifier import fit_side_by_side, require_rows
-from askcast.operators.features import MIN_DOC_FREQ, term_counter, with_terms
+from askcast.models.classifier import require_rows
+from askcast.operators.features import term_counter, with_terms
+from askcast.settings import Regression
 from askcast.sources.folders import staged
 
-# The default strength of the regularisation.
-STRENGTH = 0.3
-
 
 class Stemmer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Turns a text into its list of stems: cuts it, normalises, drops stop words and stems."""
@@ -49,31 +47,28 @@ class Stemmer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, Def
 
 
 def fit_pipeline(
-    train: DataFrame, stop_words: Sequence[str], strength: float = STRENGTH
+    train: DataFrame, stop_words: Sequence[str], settings: Regression = Regression()
 ) -> PipelineModel:
     """Fit the whole chain to rows of ``question`` and ``outcome``.
 
     ``Pipeline.fit`` would stem the texts again for every pass, so their terms are staged first.
     """
-    with staged(with_terms(train, stop_words).select("terms", "outcome")) as featured:
-        return fit_on_terms(featured, stop_words, [strength])[0]
+    featured = with_terms(train, stop_words, buckets=settings.buckets)
+    with staged(featured.select("terms", "outcome")) as featured:
+        return fit_on_terms(featured, stop_words, settings)
 
 
 def fit_on_terms(
-    featured: DataFrame, stop_words: Sequence[str], strengths: Sequence[float]
-) -> list[PipelineModel]:
-    """One fitted chain per strength, from rows of ``outcome`` that have their ``terms`` already.
+    featured: DataFrame, stop_words: Sequence[str], settings: Regression = Regression()
+) -> PipelineModel:
+    """The fitted chain, from rows of ``outcome`` that have their ``terms`` already.
 
     The objective is the mean log loss plus ``strength / 2`` times the squared length of the
     coefficients of the standardised features. The intercept is not penalised.
     """
     require_rows(featured)
-    weigher = IDF(minDocFreq=MIN_DOC_FREQ, inputCol="terms", outputCol="features").fit(featured)
-    weighted = weigher.transform(featured)
-
-    def fit(strength: float) -> Transformer:
-        return LogisticRegression(labelCol="outcome", regParam=strength).fit(weighted)
-
-    features = [Stemmer(stopWords=list(stop_words)), term_counter("stems"), weigher]
-    regressions = fit_side_by_side(featured.sparkSession, fit, strengths)
-    return [PipelineModel([*features, regression]) for regression in regressions]
+    weigher = IDF(minDocFreq=settings.min_doc_freq, inputCol="terms", outputCol="features")
+    weigher = weigher.fit(featured)
+    regression = LogisticRegression(labelCol="outcome", regParam=settings.strength)
+    features = [Stemmer(stopWords=list(stop_words)), term_counter("stems", settings.buckets)]
+    return PipelineModel([*features, weigher, regression.fit(weigher.transform(featured))])

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from askcast.functions.text import look_up_words, lower_case_words, normalized
 from askcast.operators.relational import collect_if_small, rows_per_broadcast
-from askcast.sources.folders import exists, materialize, staged
 from askcast.sources.outputs import replace_output
 from askcast.sources.tables import WORD_VECTORS
 
 # The usual number of values in an embedding.
 DIMENSIONS = 512
 
+ENCODED = "known_words int, embedding array<float>"
+
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of ``array<float>``."""
@@ -35,86 +36,107 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def count_known_words(
-    texts: pa.Array, numbers: dict[str, int]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each normalised text: the numbers of its known words, ascending, and their counts."""
-    known = look_up_words(texts, numbers.get, pa.int64())
+    texts: pa.Array, number_of: Callable[[str], int | None]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the known words of normalised texts, ascending in each, and their counts.
+
+    The third array tells where each text's entries begin, and where the last one's end.
+    """
+    known = look_up_words(texts, number_of, pa.int64())
     text_and_word = known.value_parent_indices().to_numpy() << 32 | known.flatten().to_numpy()
     different, counts = np.unique(text_and_word, return_counts=True)
-    words, counts = different & 0xFFFFFFFF, counts.astype(np.float32)
     bounds = different.searchsorted(np.arange(len(texts) + 1) << 32)
-    return ((words[start:end], counts[start:end]) for start, end in pairwise(bounds.tolist()))
+    return different & 0xFFFFFFFF, counts.astype(np.float32), bounds
 
 
-def _mean_vectors(texts: pa.Array, numbers: dict[str, int], matrix: np.ndarray) -> pa.StructArray:
-    known = np.empty(len(texts), np.int32)
+def mean_vectors(
+    texts: pa.Array, number_of: Callable[[str], int | None], matrix: np.ndarray
+) -> pa.StructArray:
+    """Each text's ``known_words``, and the mean of their rows of ``matrix`` as its ``embedding``.
+
+    Texts are added up one by one, so that not even a last bit depends on their neighbours.
+    """
+    words, counts, bounds = count_known_words(texts, number_of)
+    known = np.diff(np.append(0, counts.cumsum(dtype=float))[bounds]).astype(np.int32)
     means = np.empty((len(texts), matrix.shape[1]), np.float32)
-    for row, (words, counts) in enumerate(count_known_words(texts, numbers)):
-        known[row], means[row] = counts.sum(dtype=float), counts @ matrix.take(words, axis=0)
+    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
+        means[row] = counts[start:end] @ matrix.take(words[start:end], axis=0)
     means /= np.maximum(known, 1)[:, None]
     return pa.StructArray.from_arrays([known, to_lists(means)], ["known_words", "embedding"])
 
 
-def _row_bytes(dimensions: int) -> int:
-    return 4 * dimensions + 64
-
-
 def _pooling(spark: SparkSession, vectors: pa.Table, dimensions: int) -> Callable[[Column], Column]:
     """Broadcast a small table of vectors, and return the function that averages them in a text."""
     # Sums run in the order of the words, so that the order of the table cannot change a last bit.
-    vectors = vectors.sort_by("word")
+    vectors = vectors.drop_null().sort_by("word")
     numbers = {word: number for number, word in enumerate(vectors["word"].to_pylist())}
     matrix = to_matrix(vectors["embedding"]) if numbers else np.zeros((0, dimensions))
-    shared = spark.sparkContext.broadcast((numbers, matrix))
+    shared = spark.sparkContext.broadcast((numbers.get, matrix))
 
-    @F.arrow_udf("known_words int, embedding array<float>")
-    def mean_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(ENCODED)
+    def pooled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield _mean_vectors(texts, *shared.value)
+            yield mean_vectors(texts, *shared.value)
+
+    return pooled
+
+
+def _other_words(spark: SparkSession, words: pa.ChunkedArray) -> Callable[[Column], Column]:
+    """Broadcast a few words, and return the function that lists all others of a text."""
+    shared = spark.sparkContext.broadcast(frozenset(words.to_pylist()))
+
+    @F.arrow_udf("array<string>")
+    def other_words(texts: pa.Array) -> pa.Array:
+        listed = shared.value
+        return look_up_words(texts, lambda word: None if word in listed else word, pa.string())
 
-    return mean_vectors
+    return other_words
 
 
 class WordVectorEncoder:
     """Embeds texts with a table of ``word`` and ``embedding``, whose words are in lower case.
 
-    A table that proves small is broadcast, and texts are embedded where they lie, also in a stream.
-    Of a larger one, only the words that are commonest in the texts are broadcast. The others are
-    joined, which is cheap and even because each of them is rare.
+    A table that proves small is broadcast, and texts are embedded where they lie. Of a larger one,
+    only the words that are commonest in the texts are broadcast. The others are joined, which is
+    cheap and even because each of them is rare. A stream must then be embedded batch by batch.
     """
 
     kind = "word_vectors"
 
     def __init__(self, vectors: DataFrame) -> None:
-        self.vectors, self._pool = vectors, None
-        collected = collect_if_small(vectors, _row_bytes(DIMENSIONS))
-        if collected is None:
-            self.dimensions = vectors.select(F.size("embedding")).first()[0]
-        else:
-            self.dimensions = len(collected["embedding"][0]) if len(collected) else DIMENSIONS
+        (self.dimensions,) = vectors.select(F.size("embedding")).first() or (DIMENSIONS,)
+        self.vectors, self._pool, self._row_bytes = vectors, None, 4 * self.dimensions + 64
+        collected = collect_if_small(vectors, self._row_bytes)
+        if collected is not None:
             self._pool = _pooling(vectors.sparkSession, collected, self.dimensions)
 
     def encode(self, rows: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add the struct ``encoded``: ``known_words``, and their mean ``embedding`` or zeros."""
-        if self._pool is None:
-            return self._encode_with_join(rows, text)
-        return rows.withColumn("encoded", self._pool(normalized(text)))
+        if self._pool is not None:
+            return rows.withColumn("encoded", self._pool(normalized(text)))
+        if rows.isStreaming:
+            raise ValueError("with this many word vectors, embed a stream batch by batch")
+        return self._encode_with_join(rows, text)
 
     def _encode_with_join(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        spark = rows.sparkSession
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        occurrences = numbered.select("_row", F.explode(lower_case_words(text)).alias("word"))
-        common = self._commonest(occurrences)
-        common_words = F.broadcast(spark.createDataFrame(common.select(["word"]), "word string"))
+        """Each different list of rare words is added up once, and found again by its digest."""
+        spark, common = rows.sparkSession, self._commonest(rows, text)
+        rare_words = _other_words(spark, common["word"])(normalized(text))
+        # A text that is often repeated has only common words, and is spread over the tasks.
+        digest = F.when(F.size("_rare") > 0, F.sha2(F.array_join("_rare", " "), 256))
+        key = F.coalesce(digest, F.spark_partition_id().cast("string"))
+        keyed = rows.withColumn("_rare", rare_words).withColumn("_key", key)
         added_up = vector_to_array(Summarizer.sum(array_to_vector("embedding")))
         rare = (
-            occurrences.join(common_words, "word", "left_anti")
-            .join(self.vectors.hint("merge"), "word")
-            .groupBy("_row")
+            keyed.select("_key", "_rare")
+            .distinct()
+            .select("_key", F.explode("_rare").alias("word"))
+            .join(self.vectors, "word")
+            .groupBy("_key")
             .agg(F.count("*").alias("_rare_words"), added_up.alias("_rare_sum"))
         )
         pooled = _pooling(spark, common, self.dimensions)(normalized(text))
-        both = numbered.join(rare, "_row", "left").withColumn("_common", pooled)
+        both = keyed.drop("_rare").join(rare, "_key", "left").withColumn("_common", pooled)
 
         n_common, common_mean = F.col("_common.known_words"), F.col("_common.embedding")
         known = (n_common + F.coalesce("_rare_words", F.lit(0))).cast("int")
@@ -123,21 +145,19 @@ class WordVectorEncoder:
         encoded = F.struct(known.alias("known_words"), embedding.alias("embedding"))
         return both.select(*rows.columns, encoded.alias("encoded"))
 
-    def _commonest(self, occurrences: DataFrame) -> pa.Table:
-        """The vectors of as many of the most frequent known words as one broadcast holds."""
-        frequencies = occurrences.groupBy("word").count().join(self.vectors, "word", "left_semi")
+    def _commonest(self, rows: DataFrame, text: Column | str) -> pa.Table:
+        """As many of the most frequent words as one broadcast holds, with any vectors they have."""
+        occurrences = rows.select(F.explode(lower_case_words(text)).alias("word"))
+        frequencies = occurrences.where(F.octet_length("word") <= 64).groupBy("word").count()
         in_order = frequencies.orderBy(F.desc("count"), "word")
-        top = in_order.limit(rows_per_broadcast(_row_bytes(self.dimensions)))
-        return self.vectors.join(F.broadcast(top), "word", "left_semi").toArrow()
+        top = in_order.limit(rows_per_broadcast(self._row_bytes))
+        words = rows.sparkSession.createDataFrame(top.select("word").toArrow(), "word string")
+        found = self.vectors.join(F.broadcast(words), "word", "left_semi")
+        return words.join(found, "word", "left").toArrow()
 
     def save(self, path: str) -> None:
         """Store the vectors in the folder of a model."""
-        if not exists(self.vectors.sparkSession, join(path, self.kind)):
-            replace_output(self.vectors, path, self.kind)
-            return
-        # They may have been read from the very place that they are about to replace.
-        with staged(self.vectors) as copy:
-            self.vectors = replace_output(copy, path, self.kind)
+        replace_output(self.vectors, path, self.kind)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

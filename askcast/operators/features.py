@@ -1,7 +1,9 @@
 """Hashed TF-IDF features, and reports on the vocabulary behind them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,13 @@ from askcast.functions.linear import constant_array, term_buckets, term_counts
 from askcast.functions.text import stems, words
 from askcast.operators.questions import SKETCH_PRECISION
 from askcast.operators.relational import total, with_overall
-
-# The number of term buckets, and in how many training texts one must occur to get a weight.
-BUCKETS = 1000
-MIN_DOC_FREQ = 5
+from askcast.settings import BUCKETS, MIN_DOC_FREQ
 
 # A bucket that every document is counted in, so that one aggregation also counts the documents.
 _EVERY_DOCUMENT = -1
 
+_ROWS_PER_BLOCK = 64
+
 
 def with_content_words(
     rows: DataFrame, stop_words: Collection[str], text: Column | str = "question"
@@ -29,29 +30,44 @@ def with_content_words(
     return remover.transform(rows.withColumn("_words", words(text))).drop("_words")
 
 
-def term_counter(stem_list: str) -> HashingTF:
+def term_counter(stem_list: str, buckets: int = BUCKETS) -> HashingTF:
     """The stage that adds ``terms``: the sparse vector that counts stems by hash bucket."""
-    return HashingTF(inputCol=stem_list, outputCol="terms", numFeatures=BUCKETS)
+    return HashingTF(inputCol=stem_list, outputCol="terms", numFeatures=buckets)
 
 
-def hash_stems(rows: DataFrame, stem_list: Column) -> DataFrame:
+def hash_stems(rows: DataFrame, stem_list: Column, buckets: int = BUCKETS) -> DataFrame:
     """Add the ``terms`` of a list of stems."""
-    return term_counter("_stems").transform(rows.withColumn("_stems", stem_list)).drop("_stems")
+    counter = term_counter("_stems", buckets)
+    return counter.transform(rows.withColumn("_stems", stem_list)).drop("_stems")
 
 
 def with_terms(
-    rows: DataFrame, stop_words: Collection[str], text: Column | str = "question"
+    rows: DataFrame,
+    stop_words: Collection[str],
+    text: Column | str = "question",
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Add ``terms``, the hashed counts of the text's stems. Nothing is shuffled."""
-    return hash_stems(rows, stems(text, stop_words))
+    return hash_stems(rows, stems(text, stop_words), buckets)
 
 
-def with_bucket(rows: DataFrame) -> DataFrame:
+def with_bucket(rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Add the ``bucket`` of the column ``stem``."""
-    hashed = hash_stems(rows, F.array("stem"))
+    hashed = hash_stems(rows, F.array("stem"), buckets)
     return hashed.withColumn("bucket", term_buckets("terms")[0]).drop("terms")
 
 
+def dense_blocks(buckets: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sparse rows, a few at a time: the buckets that they use, and their counts as a matrix."""
+    for start in range(0, len(buckets), _ROWS_PER_BLOCK):
+        places, values = (lists.slice(start, _ROWS_PER_BLOCK) for lists in (buckets, counts))
+        used, columns = np.unique(places.flatten(), return_inverse=True)
+        values = values.flatten().to_numpy()
+        matrix = np.zeros((len(places), len(used)), values.dtype)
+        matrix[np.arange(len(places)).repeat(places.value_lengths()), columns] = values
+        yield used, matrix
+
+
 def explode_terms(featured: DataFrame, *kept: str) -> DataFrame:
     """One row per bucket in use: the ``kept`` columns, ``bucket`` and ``term_count``."""
     vectors = featured.select(
@@ -100,10 +116,12 @@ def explode_weights(featured: DataFrame, idf: list[float], *kept: str) -> DataFr
     return features.where(F.col("weight") != 0)
 
 
-def bucket_collisions(examples: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def bucket_collisions(
+    examples: DataFrame, stop_words: Collection[str], buckets: int = BUCKETS
+) -> DataFrame:
     """Per bucket in use: how many different stems share it, and which of them is the commonest."""
     occurrences = examples.select(F.explode(stems("question", stop_words)).alias("stem"))
-    vocabulary = with_bucket(occurrences.groupBy("stem").count())
+    vocabulary = with_bucket(occurrences.groupBy("stem").count(), buckets)
     return vocabulary.groupBy("bucket").agg(
         F.count("*").alias("distinct_stems"),
         F.sum("count").alias("occurrences"),

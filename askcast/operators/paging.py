@@ -11,7 +11,7 @@ stays small however many responses it has, and the same code serves batches and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askcast.operators.relational import total
+from askcast.operators.relational import look_up, total
 from askcast.operators.responses import parse_paging
 from askcast.settings import Search
 
@@ -57,6 +57,11 @@ def kept_responses(parsed: DataFrame, max_pages: int = Search.max_pages) -> Data
     return feeds.select("feed_id", F.inline("kept"))
 
 
+def kept_response_ids(parsed: DataFrame, max_pages: int = Search.max_pages) -> DataFrame:
+    """The ``response_id`` of each of the ``kept_responses``, found without reading any item."""
+    return _kept_per_feed(parsed, max_pages).select(F.inline("kept")).select("response_id")
+
+
 def feed_counts(responses: DataFrame, max_pages: int = Search.max_pages) -> DataFrame:
     """Per feed, its kept ``pages`` as a list of ``page, response_id, item_count, running_total``.
 
@@ -109,10 +114,11 @@ def stop_reasons(responses: DataFrame, max_pages: int = Search.max_pages) -> Dat
 def feeds_of_tag(responses: DataFrame, tag: str) -> DataFrame:
     """All responses of the feeds that have a response for ``tag``.
 
-    A feed normally has one tag, and then this is a filter that reaches the scan. A look at the id
-    and tag columns tells whether some feed also has other responses, which the stop rules need.
+    A feed normally has one tag, and then this is a filter that reaches the scan. One look at the id
+    and tag columns finds the feeds that also have other responses, which the stop rules need.
     """
-    own = responses.where(F.col("search_tag") == tag)
-    others = responses.where(F.col("search_tag") != tag)
-    mixed = own.select("feed_id").distinct().join(others.select("feed_id").distinct(), "feed_id")
-    return own if mixed.isEmpty() else own.unionByName(others.join(mixed, "feed_id", "left_semi"))
+    is_own = F.col("search_tag") == tag
+    is_mixed = (F.bool_or(is_own) & F.bool_or(~is_own)).alias("is_mixed")
+    mixed = responses.groupBy("feed_id").agg(is_mixed).where("is_mixed").select("feed_id")
+    others = look_up(responses.where(~is_own), mixed, ["feed_id"], row_bytes=16)
+    return responses.where(is_own).unionByName(others)

@@ -1,27 +1,32 @@
 """Relational building blocks that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The most that is collected or broadcast in one piece.
 BROADCAST_BYTES = 64 << 20
 
-# Into how many parts a hot key is cut.
-SALTS = 32
+# Into how many parts a hot key is cut at least.
+_MIN_SALTS = 32
 
 # How many copies of one row a single task writes out.
 COPIES_PER_TASK = 10_000
 
 
-def task_salt() -> Column:
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a key that fills a table is cut: at least one for every core."""
+    return max(_MIN_SALTS, spark.sparkContext.defaultParallelism)
+
+
+def task_salt(salts: Column | int) -> Column:
     """Differs between the tasks that hold a hot key, even if its rows are identical.
 
     It does not depend on the order of rows within a task, so a retried task salts them alike.
     """
-    return F.spark_partition_id() % SALTS
+    return F.spark_partition_id() % salts
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -66,10 +71,20 @@ def look_up(
 def salted_join(
     rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left shuffle join in which each key of ``rows`` is cut into ``SALTS`` parts."""
-    repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", task_salt())
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    """An inner or left shuffle join that cuts each key of ``rows`` in proportion to its share.
+
+    Fewer than ``salt_count`` keys are large enough to be cut, and only their entries are repeated.
+    """
+    share = F.col("count") / max(rows.count(), 1)
+    parts = F.ceil(share * salt_count(rows.sparkSession)).cast("int").alias("_salts")
+    hot = F.broadcast(rows.groupBy(*on).count().select(*on, parts).where("_salts > 1"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(hot, list(on), "left").withColumn("_salt", salt).drop("_salts")
+
+    repeated = salted(entries, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, task_salt(salts)).join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -88,7 +103,7 @@ def top_per_group(
     """The first ``k`` rows of each group, or of the table, numbered from 1 in column ``rank``.
 
     Parts of a group are ranked first, so the task that ranks a whole group gets at most
-    ``k * SALTS`` rows. ``order`` must leave no ties.
+    ``k * salt_count`` rows. ``order`` must leave no ties.
     """
 
     def best(candidates: DataFrame, *keys: str) -> DataFrame:
@@ -97,10 +112,34 @@ def top_per_group(
 
     if not by:
         return best(rows.orderBy(*order).limit(k))
-    finalists = best(rows.withColumn("_salt", task_salt()), *by, "_salt")
+    salt = task_salt(salt_count(rows.sparkSession))
+    finalists = best(rows.withColumn("_salt", salt), *by, "_salt")
     return best(finalists.drop("_salt", rank), *by)
 
 
+def with_totals_before(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    group: str,
+    bucket: Sequence[str],
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """Add the sum of each value over the group's earlier rows, sorted by ``bucket`` and ``order``.
+
+    No task sees a whole group: one sums up a bucket, and another the group's bucket totals.
+    """
+
+    def before(term: Column, keys: Sequence[str], ordering: Sequence[Column | str]) -> Column:
+        frame = Window.partitionBy(*keys).orderBy(*ordering)
+        return F.sum(term).over(frame.rowsBetween(Window.unboundedPreceding, 0)) - term
+
+    keys, bases = [group, *bucket], {name: f"_before_{name}" for name in values}
+    totals = rows.groupBy(*keys).agg(*(F.sum(values[name]).alias(name) for name in values))
+    starts = [before(F.col(name), [group], bucket).alias(base) for name, base in bases.items()]
+    sums = {name: F.col(base) + before(values[name], keys, order) for name, base in bases.items()}
+    return rows.join(totals.select(*keys, *starts), keys).withColumns(sums).drop(*bases.values())
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each different row once, with the number of its ``copies``."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -22,8 +22,8 @@ from askcast.settings import SEED, Splitting
 
 Identity = Sequence[Column | str]
 
-# There are 16**3 to 16**5 buckets, depending on the cores, so a histogram takes 20 MB at most.
-_BUCKETS_PER_CORE = 16
+# There are 16**3 to 16**5 buckets, depending on the rows, so a histogram takes 20 MB at most.
+_ROWS_PER_BUCKET = 100_000
 _MIN_DIGITS, _MAX_DIGITS = 3, 5
 
 _CUTS = ("_last_test", "_last_val")
@@ -42,7 +42,7 @@ def random_fraction(identity: Identity, seed: int | str) -> Column:
 
 def _keyed(rows: DataFrame, identity: Identity, seed: int) -> DataFrame:
     """Add the digest ``_key`` and its ``_bucket``. The number of buckets never changes a result."""
-    buckets = _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    buckets = 1 + rows.count() // _ROWS_PER_BUCKET
     digits = min(max(math.ceil(math.log(buckets, 16)), _MIN_DIGITS), _MAX_DIGITS)
     keyed = rows.withColumn("_key", _digest(identity, seed))
     return keyed.withColumn("_bucket", F.substring("_key", 1, digits))
@@ -118,19 +118,25 @@ def _cuts_of_groups(keyed: DataFrame, by: Sequence[str], splitting: Splitting) -
 
 
 def split_exactly(
-    rows: DataFrame, identity: Identity, splitting: Splitting = Splitting(), by: Sequence[str] = ()
+    rows: DataFrame,
+    identity: Identity,
+    splitting: Splitting = Splitting(),
+    by: Sequence[str] = (),
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Set ``split`` at random, giving the table, or each group of it, exactly the planned sizes.
 
     ``identity`` must be unique within a group, and the ``by`` columns must not be null. The rows
     themselves are not sorted: each is compared with its group's two cut keys. To find those, only
-    the keys of the two buckets in which the cuts fall are shuffled.
+    the keys of the two buckets in which the cuts fall are shuffled. They are taken from ``census``
+    if that is given, a table with the same groups and identities that is cheaper to read.
     """
-    keyed = _keyed(rows.drop("split"), identity, splitting.seed)
+    counted = _keyed(rows if census is None else census, identity, splitting.seed)
+    keyed = rows.drop("split").withColumn("_key", _digest(identity, splitting.seed))
     if by:
-        keyed = look_up(keyed, _cuts_of_groups(keyed, by, splitting), by, _ROW_BYTES, how="left")
+        keyed = look_up(keyed, _cuts_of_groups(counted, by, splitting), by, _ROW_BYTES, how="left")
     else:
-        keyed = keyed.withColumns(_cuts_of_table(keyed, splitting))
+        keyed = keyed.withColumns(_cuts_of_table(counted, splitting))
     key = F.col("_key")
     split = F.when(key <= F.col("_last_test"), "test").when(key <= F.col("_last_val"), "val")
     return keyed.select(*rows.drop("split").columns, split.otherwise("train").alias("split"))

@@ -7,22 +7,31 @@ reads only its id columns.
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from posixpath import basename, join
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askcast.functions.utc import utc_day, utc_day_start
 from askcast.operators.examples import EXAMPLE_FIELDS, ORIGIN_COLUMNS, to_examples, triage_items
-from askcast.operators.paging import feeds_of_tag, kept_responses
+from askcast.operators.paging import feeds_of_tag, kept_response_ids
 from askcast.operators.quarantine import accepted, quarantined
-from askcast.operators.relational import count_copies, expand_copies
+from askcast.operators.relational import COPIES_PER_TASK, count_copies, expand_copies, look_up
 from askcast.operators.responses import parse_responses
 from askcast.operators.splitting import split_exactly
 from askcast.settings import Search, Splitting
-from askcast.sources.folders import exists, find, read_marker, staged, write_marker
+from askcast.sources.folders import (
+    Workspace,
+    exists,
+    find,
+    read_marker,
+    staged,
+    workspace,
+    write_marker,
+)
 from askcast.sources.outputs import replace_output
 from askcast.sources.splits import EXAMPLE_COLUMNS, EXAMPLE_SCHEMA, write_splits
 
@@ -30,6 +39,10 @@ logger = logging.getLogger(__name__)
 
 _ITEM_IDENTITY = ("response_id", "item_position")
 
+# Fetched rows that agree in these columns are copies of each other.
+_FETCH = ("search_tag", "question_id", "fetched_at")
+_EXAMPLES_PER_PART = 250_000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -38,10 +51,10 @@ class Dataset:
     splits: DataFrame
     quarantine: DataFrame
 
-    def store(self, output: str) -> DataFrame:
-        """Replace ``output/splits`` and ``output/quarantine``; return the splits as stored."""
-        replace_output(self.quarantine, output, "quarantine")
-        return write_splits(self.splits, output)
+    def store(self, output: str) -> Self:
+        """Replace ``output/splits`` and ``output/quarantine``; return them as stored."""
+        quarantine = replace_output(self.quarantine, output, "quarantine")
+        return replace(self, splits=write_splits(self.splits, output), quarantine=quarantine)
 
 
 @contextmanager
@@ -49,11 +62,12 @@ def staged_dataset(
     responses: DataFrame, splitting: Splitting, search: Search | None
 ) -> Iterator[Dataset]:
     """What ``prepare`` would store, available until the ``with`` block ends."""
-    if search:
-        triaged = triage_items(_pulled(responses, search), search.created_until)
-    else:
-        triaged = triage_items(parse_responses(responses, EXAMPLE_FIELDS))
-    with staged(triaged) as rows:
+    with workspace(responses.sparkSession) as work:
+        if search:
+            triaged = triage_items(_pulled(responses, search, work), search.created_until)
+        else:
+            triaged = triage_items(parse_responses(responses, EXAMPLE_FIELDS))
+        rows = work.table(triaged, "status")
         _log_triage(rows)
         yield Dataset(split_exactly(accepted(rows), _ITEM_IDENTITY, splitting), _rejects(rows))
 
@@ -70,15 +84,18 @@ def prepare(
     bound, on pages that pass the stop rules. Returns the splits as stored.
     """
     with staged_dataset(responses, splitting, search) as dataset:
-        return dataset.store(output)
+        return dataset.store(output).splits
 
 
-def _pulled(responses: DataFrame, search: Search) -> DataFrame:
+def _pulled(responses: DataFrame, search: Search, work: Workspace) -> DataFrame:
     """The tag's responses that count, and its unreadable ones for the quarantine."""
     parsed = parse_responses(feeds_of_tag(responses, search.tag), EXAMPLE_FIELDS)
-    kept, unreadable = kept_responses(parsed, search.max_pages), parsed.where("NOT readable")
-    both = kept.unionByName(unreadable, allowMissingColumns=True)
-    return both.where(F.col("search_tag") == search.tag)
+    unreadable = ~F.col("readable")
+    relevant = parsed.where(unreadable | (F.col("page") <= search.max_pages))
+    parsed = work.table(relevant.withColumn("payload", F.when(unreadable, F.col("payload"))))
+    kept = kept_response_ids(parsed, search.max_pages).withColumn("is_kept", F.lit(True))
+    own = parsed.where(F.col("search_tag") == search.tag)
+    return own.join(kept, "response_id", "left").where(unreadable | F.col("is_kept"))
 
 
 def _log_triage(triaged: DataFrame) -> None:
@@ -96,23 +113,45 @@ def _tag_folder(tag: Column) -> Column:
     return F.regexp_replace(F.substring(tag, 1, 64), r"[^a-z0-9+#.-]|^\z", "_")
 
 
+def _numbered_by_tag(examples: DataFrame, counts: DataFrame) -> DataFrame:
+    """The examples with their ``copy`` numbers, brought together in parts of one tag each.
+
+    The same shuffle serves the numbering and keeps the written files few. Rows with very many
+    copies stay out of it: they are counted, and then written out by many tasks.
+    """
+    parts = F.ceil(F.sum("copies") / _EXAMPLES_PER_PART).alias("parts")
+    sizes = counts.groupBy("search_tag").agg(parts)
+    hot = counts.where(F.col("copies") > COPIES_PER_TASK)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        rows = look_up(rows, sizes, ["search_tag"], row_bytes=128)
+        rows = rows.withColumn("part", F.pmod(F.xxhash64(*_FETCH), "parts"))
+        copy = F.row_number().over(Window.partitionBy("part", *_FETCH).orderBy("part")) - 1
+        return rows.repartition("search_tag", "part").select(*examples.columns, copy.alias("copy"))
+
+    if hot.isEmpty():
+        return numbered(examples)
+    marked = look_up(examples, hot, _FETCH, row_bytes=128, how="left")
+    one_of_each = marked.dropna(subset="copies").dropDuplicates(list(_FETCH))
+    return numbered(marked.where("copies IS NULL")).unionByName(expand_copies(one_of_each))
+
+
 def prepare_per_tag(
     questions: DataFrame, output: str, splitting: Splitting = Splitting()
 ) -> DataFrame:
     """Replace ``output/tag_splits`` with one exactly split dataset per searched tag.
 
-    The log has no row id, so identical rows are counted, cleaned once and then numbered. That also
-    lets very many copies of one row fall in different splits and be written by different tasks.
+    The log has no row id, so the copies of a fetched row are numbered, which lets them fall in
+    different splits. The cuts between the splits are found from the counts of copies alone.
     """
-    counted = count_copies(
-        questions.select("question_id", "search_tag", "fetched_at", "title", "body", "is_answered")
-    )
-    with staged(to_examples(counted, "search_tag", "fetched_at", "copies")) as examples:
+    with workspace(questions.sparkSession) as work:
+        examples = work.table(to_examples(questions, "search_tag", "fetched_at"))
+        counts = work.table(count_copies(examples.select(*_FETCH)))
         identity = ["question_id", F.unix_micros("fetched_at"), "copy"]
-        split = split_exactly(expand_copies(examples), identity, splitting, by=["search_tag"])
+        numbered = _numbered_by_tag(examples, counts)
+        split = split_exactly(numbered, identity, splitting, ["search_tag"], expand_copies(counts))
         folder = _tag_folder(F.col("search_tag")).alias("tag")
         rows = split.select("search_tag", *EXAMPLE_COLUMNS, folder, "split")
-        rows = rows.hint("rebalance", "tag", "split")
         return replace_output(rows, output, "tag_splits", "tag", "split").drop("tag")
 
 
@@ -167,7 +206,7 @@ def _build_days(
     start, end = utc_day_start(F.lit(days[0])), utc_day_start(F.date_add(F.lit(days[-1]), 1))
     fetched = responses.where((fetched_at >= start) & (fetched_at < end) & day.isin(*days))
     triaged = triage_items(parse_responses(fetched, EXAMPLE_FIELDS)).withColumn("run_date", day)
-    with staged(triaged) as rows:
+    with staged(triaged, "status") as rows:
         _log_triage(rows)
         split = split_exactly(accepted(rows), _ITEM_IDENTITY, splitting, by=["run_date"])
         splits = split.select(*EXAMPLE_COLUMNS, "split", "run_date")

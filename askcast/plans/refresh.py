@@ -1,54 +1,96 @@
 """The daily run: rebuild the dataset, refit a classifier and replace the stored results.
 
-Its output folder gets ``splits``, ``quarantine``, ``models`` and ``metrics``. A run empties the
-marker ``_published`` before it touches any of them, and enters its classifier's name when all are
-written. The splits and the named classifier's model and metrics therefore belong together, and a
-run after a stop rewrites all of them. Input without training rows stops a run before it touches
-anything.
+In the output folder, ``logistic`` and ``neural`` each hold that classifier's ``splits``,
+``quarantine``, ``model`` and ``metrics``, so these always describe each other. A marker names the
+published folder, and nothing is written there while it does. A run that is to replace that folder
+first writes and publishes a complete draft. Whenever a run stops, the last run or the new one is
+therefore published whole.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from posixpath import join
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from functools import partial
+from posixpath import basename, join
 
 from pyspark.sql import DataFrame, SparkSession
 
 from askcast.models.classifier import Classifier, require_rows, training_rows
 from askcast.models.neural import Encoder, Training
+from askcast.models.storage import load_classifier, save_model
 from askcast.plans.datasets import staged_dataset
-from askcast.plans.training import LOGISTIC, NEURAL, load_classifier, train_logistic, train_neural
+from askcast.plans.training import (
+    LOGISTIC,
+    NEURAL,
+    Trained,
+    fit_and_evaluate_logistic,
+    fit_and_evaluate_neural,
+)
 from askcast.scoring.history import record_model
-from askcast.settings import Search, Splitting
-from askcast.sources.folders import read_marker, write_marker
+from askcast.settings import Regression, Search, Splitting
+from askcast.sources.folders import read_marker, workspace, write_marker
+from askcast.sources.outputs import write_metrics
 
 _PUBLISHED = "_published"
+_SETTINGS = "logistic_settings.json"
 
 
-def result_folders(output: str) -> tuple[str, str]:
-    """The model folder and the metrics folder within an output folder."""
-    return join(output, "models"), join(output, "metrics")
+def published_folder(spark: SparkSession, output: str) -> str | None:
+    """Where the results of the last published run lie; ``None`` if there has been none."""
+    name = read_marker(spark, join(output, _PUBLISHED))
+    return join(output, name) if name else None
 
 
-@contextmanager
-def _publishing(
-    model_name: str, responses: DataFrame, output: str, splitting: Splitting, search: Search | None
-) -> Iterator[DataFrame]:
-    """Gives the newly stored splits, and publishes what the ``with`` block trains on them."""
-    spark, marker = responses.sparkSession, join(output, _PUBLISHED)
-    with staged_dataset(responses, splitting, search) as dataset:
-        require_rows(training_rows(dataset.splits))
-        write_marker(spark, marker)
-        splits = dataset.store(output)
-    yield splits
-    write_marker(spark, marker, model_name)
+def published_model(spark: SparkSession, output: str) -> Classifier:
+    """The model of the last published run."""
+    folder = published_folder(spark, output)
+    if folder is None:
+        raise ValueError(f"no daily run in {output} has finished")
+    return load_classifier(spark, join(folder, "model"))
 
 
-def published_model(spark: SparkSession, output: str) -> Classifier:
-    """The model of the last daily run, provided that this run finished."""
-    model_name = read_marker(spark, join(output, _PUBLISHED))
-    if not model_name:
-        raise ValueError(f"the last daily run in {output} has not finished")
-    return load_classifier(spark, join(result_folders(output)[0], model_name))
+def store_settings(spark: SparkSession, settings: Regression, output: str) -> None:
+    """Make these the settings of later logistic runs in ``output``."""
+    write_marker(spark, join(output, _SETTINGS), json.dumps(asdict(settings)))
+
+
+def stored_settings(spark: SparkSession, output: str) -> Regression:
+    """What ``store_settings`` left in ``output``, or else the defaults."""
+    return Regression(**json.loads(read_marker(spark, join(output, _SETTINGS)) or "{}"))
+
+
+def _refresh(
+    name: str,
+    train: Callable[[DataFrame], Trained],
+    responses: DataFrame,
+    output: str,
+    splitting: Splitting,
+    search: Search | None,
+) -> DataFrame:
+    spark, home = responses.sparkSession, join(output, name)
+
+    def store(trained: Trained, folder: str) -> DataFrame:
+        save_model(spark, trained.pipeline, folder, "model")
+        return write_metrics(trained.metrics, folder, "metrics")
+
+    def publish(folder: str) -> None:
+        write_marker(spark, join(output, _PUBLISHED), basename(folder))
+
+    with workspace(spark, output) as draft:
+        is_in_use = published_folder(spark, output) == home
+        with staged_dataset(responses, splitting, search) as dataset:
+            require_rows(training_rows(dataset.splits))
+            stored = dataset.store(draft.root if is_in_use else home)
+        trained = train(stored.splits)
+        if is_in_use:
+            store(trained, draft.root)
+            draft.needed_by_others = True
+            publish(draft.root)
+            stored.store(home)
+        metrics = store(trained, home)
+        publish(home)
+        draft.needed_by_others = False
+    return metrics
 
 
 def refresh_logistic(
@@ -58,14 +100,17 @@ def refresh_logistic(
     splitting: Splitting = Splitting(),
     search: Search | None = None,
     history: str | None = None,
+    settings: Regression | None = None,
 ) -> DataFrame:
     """The daily run with the logistic classifier; returns its metrics as stored.
 
-    The new model is also appended to the table of saved models at ``history``, if that is given.
+    Without ``settings`` it takes the stored ones. The new model is also appended to the table of
+    saved models at ``history``, if that is given.
     """
     spark = responses.sparkSession
-    with _publishing(LOGISTIC, responses, output, splitting, search) as splits:
-        metrics = train_logistic(splits, stop_words, *result_folders(output))
+    settings = settings or stored_settings(spark, output)
+    train = partial(fit_and_evaluate_logistic, stop_words=stop_words, settings=settings)
+    metrics = _refresh(LOGISTIC, train, responses, output, splitting, search)
     if history:
         record_model(spark, published_model(spark, output), history)
     return metrics
@@ -77,7 +122,9 @@ def refresh_neural(
     output: str,
     splitting: Splitting = Splitting(),
     search: Search | None = None,
+    training: Training | None = None,
 ) -> DataFrame:
     """The daily run with the neural classifier; returns its metrics as stored."""
-    with _publishing(NEURAL, responses, output, splitting, search) as splits:
-        return train_neural(splits, encoder, *result_folders(output), Training(seed=splitting.seed))
+    training = training or Training(seed=splitting.seed)
+    train = partial(fit_and_evaluate_neural, encoder=encoder, training=training)
+    return _refresh(NEURAL, train, responses, output, splitting, search)

@@ -4,54 +4,69 @@ Each kind of model has its own place within the model folder and within the metr
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from posixpath import join
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askcast.models.classifier import Classifier, training_rows
+from askcast.models.classifier import training_rows
 from askcast.models.corpus_vectors import learn_word_vectors
 from askcast.models.logistic import LogisticModel, score_with_own_model
-from askcast.models.neural import Encoder, NeuralModel, Training, fit_neural_model
+from askcast.models.neural import Encoder, Training, fit_neural_model
 from askcast.models.per_tag import fit_per_tag
-from askcast.models.pipeline import STRENGTH, fit_on_terms
-from askcast.models.word_vectors import WordVectorEncoder
+from askcast.models.pipeline import fit_on_terms
+from askcast.models.storage import save_model
 from askcast.operators.examples import to_examples
 from askcast.operators.features import with_terms
 from askcast.scoring.evaluation import accuracy_by, is_right
-from askcast.settings import Search
-from askcast.sources.folders import exists, staged
+from askcast.settings import STRENGTH, Regression, Search
+from askcast.sources.folders import staged
 from askcast.sources.outputs import replace_output, write_metrics
 
 LOGISTIC = "logistic"
 NEURAL = "neural"
 PER_TAG = "logistic_per_tag"
 
-# The regularisation strengths that tuning tries by default.
-STRENGTHS = (0.03, 0.1, 0.3, 1.0, 3.0)
 
-_CANDIDATES = (
-    "candidate int, strength double, train_accuracy double, val_accuracy double, chosen boolean, "
-    "test_accuracy double"
-)
+@dataclass(frozen=True)
+class Trained:
+    """A fitted classifier and its metrics per split, which no longer depend on any table."""
 
+    pipeline: PipelineModel
+    metrics: DataFrame
 
-def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """The model saved at ``path``: a logistic one, a neural one or a fitted Spark ML chain."""
-    if exists(spark, join(path, "stages")):
-        return LogisticModel.from_pipeline(PipelineModel.load(path))
-    kind = LogisticModel if exists(spark, join(path, "weights")) else NeuralModel
-    return kind.load(spark, path)
+    def store(self, model_folder: str, metrics_folder: str, name: str) -> DataFrame:
+        """Replace the model and the metrics of this name; return the metrics as stored."""
+        save_model(self.metrics.sparkSession, self.pipeline, model_folder, name)
+        return write_metrics(self.metrics, metrics_folder, name)
 
 
 def _split_metrics(scored: DataFrame) -> DataFrame:
-    return accuracy_by(scored, "split").select("split", "n", "answered", "accuracy")
+    metrics = accuracy_by(scored, "split").select("split", "n", "answered", "accuracy")
+    return scored.sparkSession.createDataFrame(metrics.toArrow(), metrics.schema).coalesce(1)
 
 
-def _term_features(splits: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    return with_terms(splits, stop_words).select("split", "outcome", "terms")
+def fit_and_evaluate_logistic(
+    splits: DataFrame, stop_words: Sequence[str], settings: Regression
+) -> Trained:
+    """Texts are stemmed once, for the term weights, the fit and the evaluation together."""
+    featured = with_terms(splits, stop_words, buckets=settings.buckets)
+    with staged(featured.select("split", "outcome", "terms")) as featured:
+        pipeline = fit_on_terms(training_rows(featured), stop_words, settings)
+        scored = LogisticModel.from_pipeline(pipeline).score_terms(featured)
+        return Trained(pipeline, _split_metrics(scored))
+
+
+def fit_and_evaluate_neural(
+    splits: DataFrame, encoder: Encoder | None, training: Training
+) -> Trained:
+    """Without an ``encoder``, word vectors are first learned from the training texts."""
+    train = training_rows(splits)
+    encoder = encoder or learn_word_vectors(train, seed=training.seed)
+    model = fit_neural_model(train, encoder, training)
+    return Trained(PipelineModel([model]), _split_metrics(model.score(splits)))
 
 
 def train_logistic(
@@ -59,16 +74,11 @@ def train_logistic(
     stop_words: Sequence[str],
     model_folder: str,
     metrics_folder: str,
-    strength: float = STRENGTH,
+    settings: Regression = Regression(),
 ) -> DataFrame:
-    """Fit and save the TF-IDF logistic classifier; return its metrics per split as stored.
-
-    Texts are stemmed once, for the term weights, the fit and the evaluation together.
-    """
-    with staged(_term_features(splits, stop_words)) as featured:
-        model = LogisticModel.fit_terms(training_rows(featured), stop_words, strength)
-        model.save(splits.sparkSession, join(model_folder, LOGISTIC))
-        return write_metrics(_split_metrics(model.score_terms(featured)), metrics_folder, LOGISTIC)
+    """Fit and save the TF-IDF logistic classifier; return its metrics per split as stored."""
+    trained = fit_and_evaluate_logistic(splits, stop_words, settings)
+    return trained.store(model_folder, metrics_folder, LOGISTIC)
 
 
 def train_neural(
@@ -78,56 +88,9 @@ def train_neural(
     metrics_folder: str,
     training: Training = Training(),
 ) -> DataFrame:
-    """Fit and save the neural classifier with its log; return its metrics per split as stored.
-
-    Without an ``encoder``, word vectors are first learned from the training texts.
-    """
-    train = training_rows(splits)
-    encoder = encoder or WordVectorEncoder(learn_word_vectors(train, seed=training.seed))
-    model = fit_neural_model(train, encoder, training)
-    model.save(splits.sparkSession, join(model_folder, NEURAL))
-    return write_metrics(_split_metrics(model.score(splits)), metrics_folder, NEURAL)
-
-
-def tune_logistic(
-    splits: DataFrame,
-    stop_words: Sequence[str],
-    model_folder: str,
-    strengths: Sequence[float] = STRENGTHS,
-) -> DataFrame:
-    """Fit one model per strength and save the best on ``val``; return a row for each candidate.
-
-    Ties go to the greater strength. Only the chosen model ever sees the test rows.
-    """
-    spark = splits.sparkSession
-    with staged(_term_features(splits, stop_words)) as featured:
-        fitted = fit_on_terms(training_rows(featured), stop_words, strengths)
-        models = [LogisticModel.from_pipeline(pipeline) for pipeline in fitted]
-        on_train, on_val = _accuracies(featured, models, "train", "val")
-        best = max(range(len(models)), key=lambda i: (on_val[i] or 0, strengths[i]))
-        ((on_test,),) = _accuracies(featured, [models[best]], "test")
-    models[best].save(spark, join(model_folder, LOGISTIC))
-    chosen = [i == best for i in range(len(models))]
-    candidates = {
-        "candidate": range(1, len(models) + 1),
-        "strength": strengths,
-        "train_accuracy": on_train,
-        "val_accuracy": on_val,
-        "chosen": chosen,
-        "test_accuracy": [on_test if is_best else None for is_best in chosen],
-    }
-    return spark.createDataFrame(pa.table(candidates), _CANDIDATES)
-
-
-def _accuracies(
-    featured: DataFrame, models: Sequence[LogisticModel], *splits: str
-) -> list[list[float | None]]:
-    """For each of the splits, the accuracy of each model, from one pass."""
-    right = [(model.margin() > 0) == (F.col("outcome") == 1) for model in models]
-    rows = featured.where(F.col("split").isin(*splits)).groupBy("split")
-    shares = rows.agg(*(F.avg(hit.cast("int")).alias(f"model_{i}") for i, hit in enumerate(right)))
-    by_split = {split: accuracies for split, *accuracies in shares.collect()}
-    return [by_split.get(split, [None] * len(models)) for split in splits]
+    """Fit and save the neural classifier with its log; return its metrics per split as stored."""
+    trained = fit_and_evaluate_neural(splits, encoder, training)
+    return trained.store(model_folder, metrics_folder, NEURAL)
 
 
 def train_per_tag(

@@ -40,7 +40,7 @@ WHERE search_tag = 'machine-learning' AND creation_date <= 1585699200
 
 def prepare_datasets_per_tag(spark: SparkSession, data_folder: str) -> DataFrame:
     """A separately and exactly split dataset for every searched tag, as stored."""
-    return prepare_per_tag(QUESTIONS.load(spark, data_folder), new_folder(spark, "datasets"))
+    return prepare_per_tag(QUESTIONS.load_spread(spark, data_folder), new_folder(spark, "datasets"))
 
 
 DATASETS_PER_TAG_SQL = f"""

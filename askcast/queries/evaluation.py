@@ -6,7 +6,12 @@ from askcast.operators.examples import to_examples
 from askcast.plans.serving import evaluate_current_model
 from askcast.plans.training import LOGISTIC
 from askcast.queries import sql_parts as sql
-from askcast.scoring.evaluation import accuracy_by, confusion_by_tag, estimate_accuracy
+from askcast.scoring.evaluation import (
+    accuracy_by,
+    confusion_by_tag,
+    estimate_accuracy,
+    ranking_with_overall,
+)
 from askcast.scoring.history import ModelHistory, current_model
 from askcast.scoring.texts import title_cleaning_mismatch
 from askcast.sources import outputs
@@ -62,6 +67,30 @@ FROM scored GROUP BY ROLLUP (scored.split)
 """
 
 
+def ranking_quality(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How well the current model ranks answered above unanswered questions, at any threshold."""
+    model = current_model(spark, data_folder)
+    featured = model.featured(EXAMPLES.load_spread(spark, data_folder))
+    return ranking_with_overall(featured, model.margin())
+
+
+RANKING_QUALITY_SQL = f"""
+WITH {sql.scored(_STORED_EXAMPLES)},
+ranked AS (
+    SELECT *, avg(outcome) OVER (PARTITION BY split ORDER BY z DESC) AS precision,
+           (rank() OVER rising + count(*) OVER rising) / 2 AS middle_rank
+    FROM (SELECT unnest([split, 'all']) AS split, outcome, z FROM scored)
+    WINDOW rising AS (PARTITION BY split ORDER BY z)
+    UNION ALL BY NAME SELECT 'all' AS split
+)
+SELECT split, count(outcome) AS n, count(*) FILTER (outcome = 1) AS answered,
+       (sum(middle_rank * outcome) - answered * (answered + 1) / 2)
+           / nullif(answered * (n - answered), 0) AS roc_auc,
+       avg(precision) FILTER (outcome = 1) AS average_precision
+FROM ranked GROUP BY split
+"""
+
+
 def approx_accuracy(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current model's accuracy on a random sample of about 10,000 rows of each split."""
     examples = EXAMPLES.load_spread(spark, data_folder)

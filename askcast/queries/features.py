@@ -174,5 +174,5 @@ def embed_documents(spark: SparkSession, data_folder: str) -> DataFrame:
 def learn_corpus_embeddings(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each question of any split, embedded with word vectors learned from the training split."""
     examples = EXAMPLES.load_spread(spark, data_folder)
-    encoder = WordVectorEncoder(learn_word_vectors(training_rows(examples)))
+    encoder = learn_word_vectors(training_rows(examples))
     return encoder.encode(examples).select("example_id", "split", "encoded.*")

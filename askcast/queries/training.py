@@ -3,18 +3,19 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from askcast.models import storage
 from askcast.models.classifier import Classifier, fit_side_by_side, training_rows
 from askcast.models.logistic import LogisticModel
 from askcast.models.neural import NeuralModel, fit_neural_model
 from askcast.models.pipeline import fit_pipeline
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators.features import with_terms
-from askcast.plans import training
-from askcast.plans.refresh import refresh_logistic, refresh_neural, result_folders
+from askcast.plans import selection, training
+from askcast.plans.refresh import refresh_logistic, refresh_neural
 from askcast.plans.serving import serve
 from askcast.queries import sql_parts as sql
 from askcast.scoring.evaluation import accuracy_by, head_to_head
-from askcast.scoring.history import current_model
+from askcast.scoring.history import ModelHistory, current_model, record_model
 from askcast.settings import Search
 from askcast.sources.folders import materialize, new_folder
 from askcast.sources.tables import (
@@ -22,6 +23,7 @@ from askcast.sources.tables import (
     QUESTIONS,
     REQUESTS,
     RESPONSES,
+    SAVED_MODELS,
     WORD_VECTORS,
     load_stop_list,
 )
@@ -34,7 +36,7 @@ def _encoder(spark: SparkSession, data_folder: str) -> WordVectorEncoder:
 
 
 def _new_result_folders(spark: SparkSession) -> tuple[str, str]:
-    return result_folders(new_folder(spark, "training"))
+    return new_folder(spark, "models"), new_folder(spark, "metrics")
 
 
 def _pipeline(spark: SparkSession, data_folder: str) -> PipelineModel:
@@ -51,10 +53,9 @@ def _neural(spark: SparkSession, data_folder: str) -> NeuralModel:
     return fit_neural_model(train, _encoder(spark, data_folder))
 
 
-def _through_storage(spark: SparkSession, model: Classifier) -> Classifier:
-    path = new_folder(spark, "model")
-    model.save(spark, path)
-    return training.load_classifier(spark, path)
+def _through_storage(spark: SparkSession, pipeline: PipelineModel) -> Classifier:
+    path = storage.save_model(spark, pipeline, new_folder(spark, "models"), "model")
+    return storage.load_classifier(spark, path)
 
 
 def fit_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -111,7 +112,25 @@ def tune_regularization(spark: SparkSession, data_folder: str) -> DataFrame:
     """Five regularisation strengths, of which the validation split chooses one to test and save."""
     splits = EXAMPLES.load_spread(spark, data_folder)
     stop_words = load_stop_list(spark, data_folder)
-    return training.tune_logistic(splits, stop_words, new_folder(spark, "models"))
+    return selection.tune_logistic(splits, stop_words, new_folder(spark, "models"))
+
+
+def tune_and_refresh_model(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Eight settings, of which the stored splits choose one, and how a daily run does with it."""
+    splits, responses = (table.load_spread(spark, data_folder) for table in (EXAMPLES, RESPONSES))
+    stop_words = load_stop_list(spark, data_folder)
+    return selection.tune_and_refresh(splits, responses, stop_words, new_folder(spark, "refresh"))
+
+
+def promote_better_model(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The current and a freshly fitted model on the validation split, and which is then in force.
+
+    The contest is held on a copy of the saved models.
+    """
+    history = new_folder(spark, "history")
+    SAVED_MODELS.load(spark, data_folder).write.parquet(history)
+    splits = EXAMPLES.load_spread(spark, data_folder)
+    return selection.promote_if_better(splits, load_stop_list(spark, data_folder), history)
 
 
 def train_classifiers_per_tag(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -148,27 +167,27 @@ def refresh_embedding_model(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def train_and_score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """All valid requests, answered by a logistic model that was fitted, saved and loaded again."""
-    model = _through_storage(spark, _logistic(spark, data_folder))
+    model = _through_storage(spark, _pipeline(spark, data_folder))
     requests = REQUESTS.load_spread(spark, data_folder)
     return serve(requests, model, new_folder(spark, "responses")).drop("response")
 
 
 def train_and_score_requests_neural(spark: SparkSession, data_folder: str) -> DataFrame:
     """All valid requests, answered by an encoder and network that were saved and loaded as one."""
-    model = _through_storage(spark, _neural(spark, data_folder))
+    model = _through_storage(spark, PipelineModel([_neural(spark, data_folder)]))
     return serve(REQUESTS.load_spread(spark, data_folder), model, new_folder(spark, "responses"))
 
 
 def save_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """The weights of a freshly fitted Spark ML model, as read back after saving it."""
-    path = new_folder(spark, "model")
-    _pipeline(spark, data_folder).save(path)
-    return LogisticModel.from_pipeline(PipelineModel.load(path)).weights(spark)
+    return _through_storage(spark, _pipeline(spark, data_folder)).weights(spark)
 
 
 def load_model(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example, scored by the current model after exporting it to a folder and loading it."""
-    model = _through_storage(spark, current_model(spark, data_folder))
+    path = new_folder(spark, "history")
+    record_model(spark, current_model(spark, data_folder), path)
+    model = ModelHistory(SAVED_MODELS.read(spark, path), stop_words=()).current()
     return model.score(EXAMPLES.load_spread(spark, data_folder)).select(*_SCORES)
 
 

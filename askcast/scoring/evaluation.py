@@ -1,13 +1,21 @@
 """Comparing predictions with outcomes."""
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askcast.models.classifier import Classifier
 from askcast.operators.questions import each_tag
-from askcast.operators.relational import look_up, total, with_overall
+from askcast.operators.relational import look_up, total, with_overall, with_totals_before
 from askcast.operators.splitting import random_fraction
 from askcast.settings import SEED
+from askcast.sources.folders import staged
+
+# Scores are cut into ranges of about this many different values, but into no more ranges than this.
+_SCORES_PER_RANGE = 10_000
+_MAX_RANGES = 10_000
 
 
 def is_right(prediction: str = "prediction") -> Column:
@@ -38,6 +46,38 @@ def accuracy_with_overall(scored: DataFrame) -> DataFrame:
     return with_overall(per_split, n.alias("n"), correct.alias("correct"), _accuracy(correct, n))
 
 
+def ranking_with_overall(scored: DataFrame, score: Column) -> DataFrame:
+    """``n, answered, roc_auc, average_precision`` of a score, for each split and for ``all``.
+
+    Both measures are exact, and a tie counts half in the first. Rows are reduced to counts per
+    different score, which are then added up in descending order without a global sort.
+    """
+    spark = scored.sparkSession
+    best_first = scored.select("split", "outcome", (-score).alias("z"))
+    each = best_first.withColumn("split", F.explode(F.array("split", F.lit("all"))))
+    n, answered = F.col("n"), F.col("answered")
+    counts = F.count("*").alias("n"), F.count_if(F.col("outcome") == 1).alias("answered")
+    with staged(each.groupBy("split", "z").agg(*counts)) as ties:
+        ranges = min(_MAX_RANGES, 1 + ties.count() // _SCORES_PER_RANGE)
+        cuts = ties.approxQuantile("z", [i / ranges for i in range(ranges)], 0.5 / ranges)
+        bounds = sorted({-math.inf, 0.0, *cuts, math.inf})
+        ranged = Bucketizer(splits=bounds, inputCol="z", outputCol="range").transform(ties)
+        above = {"n_above": n, "answered_above": answered}
+        ranked = with_totals_before(ranged, above, "split", ["range"], ["z"])
+
+        pairs_won = (n - answered) * (F.col("answered_above") + answered / 2)
+        precision = (F.col("answered_above") + answered) / (F.col("n_above") + n)
+        pairs = total(answered).cast("double") * total(n - answered)
+        ranked = ranked.unionByName(spark.sql("SELECT 'all' AS split"), allowMissingColumns=True)
+        measures = ranked.groupBy("split").agg(
+            total(n).alias("n"),
+            total(answered).alias("answered"),
+            F.try_divide(F.sum(pairs_won), pairs).alias("roc_auc"),
+            F.try_divide(F.sum(answered * precision), F.sum(answered)).alias("average_precision"),
+        )
+        return spark.createDataFrame(measures.toArrow(), measures.schema)
+
+
 def confusion_by_tag(scored: DataFrame) -> DataFrame:
     """The four kinds of right and wrong predictions under each of the rows' own ``tags``."""
     positive, right = F.col("prediction") == 1, is_right()

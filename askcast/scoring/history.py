@@ -1,5 +1,7 @@
 """The table of logistic models that the daily runs have left, one row per run."""
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,19 +16,21 @@ from pyspark.sql import functions as F
 from askcast.functions.linear import term_buckets, term_counts
 from askcast.functions.utc import utc_day
 from askcast.models.logistic import LogisticModel, score_with_own_model
-from askcast.operators.features import BUCKETS, with_terms
+from askcast.models.word_vectors import to_matrix
+from askcast.operators.features import dense_blocks, with_terms
 from askcast.operators.relational import look_up, rows_per_broadcast
 from askcast.scoring.requests import parse_requests, serving_text
 from askcast.sources.folders import exists
 from askcast.sources.tables import SAVED_MODELS, load_stop_list
 
-MODELS_PER_PASS = rows_per_broadcast(8 * BUCKETS)
-
 _TALLY = "model_id bigint, split string, n bigint, correct bigint, changed bigint"
 
+# Stands in for the families of an empty history, so that its requests get a row without a score.
+_NO_FAMILY = (0, [], 1, 0, 0)
+
 
 def record_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
-    """Make a model the current one of the table of saved models at ``path``.
+    """Make a model, with its stop list, the current one of the table of saved models at ``path``.
 
     It is appended unless it is current already, so repeating a daily run adds nothing.
     """
@@ -39,16 +43,14 @@ def record_model(spark: SparkSession, model: LogisticModel, path: str) -> None:
     row = model.to_row(spark).select(
         F.lit(model_id).cast("bigint").alias("model_id"),
         F.current_timestamp().alias("saved_at"),
-        "intercept",
-        "idf",
-        "coefficients",
+        "*",
     )
     row.write.mode("append").parquet(path)
 
 
 @dataclass(frozen=True)
 class ModelHistory:
-    """Saved models, with the stop list that they were trained with."""
+    """Saved models, and the stop list of those that were saved without their own."""
 
     models: DataFrame
     stop_words: Sequence[str]
@@ -64,10 +66,16 @@ class ModelHistory:
 
     def current(self) -> LogisticModel:
         """The current model."""
-        return LogisticModel(*self._newest("intercept", "idf", "coefficients"), self.stop_words)
+        return LogisticModel(*self._newest("intercept", "idf", "coefficients", "stop_words"))
+
+    def _complete(self) -> DataFrame:
+        """The models, each with its ``stop_words`` and number of ``buckets``."""
+        usual = F.from_json(F.lit(json.dumps(list(self.stop_words))), "array<string>")
+        own = {"stop_words": F.coalesce("stop_words", usual), "buckets": F.size("idf")}
+        return self.models.withColumns(own)
 
     def _newest(self, *columns: str) -> Row:
-        newest = self.models.orderBy(F.desc("model_id")).select(*columns).first()
+        newest = self._complete().orderBy(F.desc("model_id")).select(*columns).first()
         if newest is None:
             raise ValueError("there is no saved model")
         return newest
@@ -93,35 +101,41 @@ class ModelHistory:
         return paired.select(*rows.columns, F.array_max(saved)["model_id"].alias("model_id"))
 
     def replay(self, requests: DataFrame) -> DataFrame:
-        """Score each valid request once, by the model that was in force when it was received."""
-        featured = with_terms(
-            parse_requests(requests).where("valid"), self.stop_words, serving_text()
-        ).select("request_id", "received_at", "terms")
-        assigned = self.with_model_in_force(featured, "received_at")
-        scored = score_with_own_model(assigned, self.models, "model_id", how="left")
-        results = scored.select("request_id", "model_id", "probability", "prediction")
-        return results.dropDuplicates(["request_id"])
-
-    def backtest(self, examples: DataFrame, models_per_pass: int = MODELS_PER_PASS) -> DataFrame:
+        """Score each valid request once, by the model that was in force when it was received.
+
+        Models with the same stop list and buckets share a pass over the requests.
+        """
+        assigned = self.with_model_in_force(parse_requests(requests).where("valid"), "received_at")
+        models = self._complete().withColumn("family", F.xxhash64("stop_words", "buckets"))
+        model_id = F.col("model_id")
+        families = models.groupBy("family", "stop_words", "buckets")
+
+        def scored_by(family: int, stop_words: list, buckets: int, *ids: int) -> DataFrame:
+            rows = assigned.where(model_id.isNull() | model_id.between(*ids))
+            featured = with_terms(rows, stop_words, serving_text(), buckets)
+            members = models.where(F.col("family") == family)
+            return score_with_own_model(featured, members, "model_id", "left", buckets)
+
+        found = families.agg(F.min(model_id), F.max(model_id)).collect() or [_NO_FAMILY]
+        scored = reduce(DataFrame.unionByName, (scored_by(*family) for family in found))
+        results = [F.max(name).alias(name) for name in ("probability", "prediction")]
+        return scored.groupBy("request_id", "model_id").agg(*results)
+
+    def backtest(self, examples: DataFrame, models_per_pass: int | None = None) -> DataFrame:
         """Per model and split: its accuracy, and how many predictions differ from the model before.
 
-        Examples are never paired with models. Each text is stemmed once and multiplied with the
-        weights of all models of a pass; a history too long to broadcast takes several passes.
+        Examples are never paired with models. Each text's terms are multiplied with the weights of
+        all models of a pass; a history too long to broadcast takes several passes.
         """
-        featured = with_terms(examples, self.stop_words).select(
-            "split",
-            "outcome",
-            term_buckets("terms").alias("buckets"),
-            term_counts("terms").alias("counts"),
-        )
-        model_ids = sorted(self.models.select("model_id").toArrow()["model_id"].to_pylist())
-        if not model_ids:
+        sizes = dict(self._complete().select("model_id", "buckets").collect())
+        if not sizes:
             raise ValueError("there is no saved model")
+        models_per_pass = models_per_pass or max(1, rows_per_broadcast(16 * max(sizes.values())))
         passes, previous_id = [], None
-        for ids in batched(model_ids, models_per_pass):
+        for ids in batched(sorted(sizes), models_per_pass):
             first_id = ids[0] if previous_id is None else previous_id
-            models = self.models.where(F.col("model_id").between(first_id, ids[-1]))
-            tallies = _tally(featured, models.drop("saved_at").toArrow().sort_by("model_id"))
+            models = self._complete().where(F.col("model_id").between(first_id, ids[-1]))
+            tallies = _tally(examples, models.drop("saved_at").toArrow().sort_by("model_id"))
             passes.append(tallies.where(F.col("model_id") >= ids[0]))
             previous_id = ids[-1]
         return (
@@ -140,21 +154,31 @@ def current_model(spark: SparkSession, data_folder: str) -> LogisticModel:
     return ModelHistory.load(spark, data_folder).current()
 
 
-def _tally(featured: DataFrame, models: pa.Table) -> DataFrame:
+def _tally(examples: DataFrame, models: pa.Table) -> DataFrame:
     """Partial counts per model and split. The first model has no predecessor to differ from."""
-    idf, coefficients = (np.stack(models[name].to_numpy()) for name in ("idf", "coefficients"))
-    weights = featured.sparkSession.sparkContext.broadcast((idf * coefficients).T.copy())
+    families = defaultdict(list)
+    for place, model in enumerate(models.select(["stop_words", "buckets"]).to_pylist()):
+        families[tuple(model["stop_words"]), model["buckets"]].append(place)
+
+    featured, weights = examples.select("split", "outcome", "question"), []
+    for number, ((stop_words, buckets), places) in enumerate(families.items()):
+        entries = F.struct(term_buckets("terms"), term_counts("terms"))
+        featured = with_terms(featured, stop_words, buckets=buckets)
+        featured = featured.withColumn(f"terms_{number}", entries).drop("terms")
+        idf, factors = (to_matrix(models[name].take(places)) for name in ("idf", "coefficients"))
+        weights.append((places, (idf * factors).T.copy()))
+    shared = examples.sparkSession.sparkContext.broadcast(weights)
     model_ids, intercepts = models["model_id"].to_numpy(), models["intercept"].to_numpy()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets, counts, splits, outcomes = (
-                batch[name].to_numpy(zero_copy_only=False)
-                for name in ("buckets", "counts", "split", "outcome")
-            )
-            predictions = np.array(
-                [intercepts + c @ weights.value[b] > 0 for b, c in zip(buckets, counts)]
-            )
+            predictions = np.empty((len(batch), len(model_ids)), bool)
+            for number, (places, matrix) in enumerate(shared.value):
+                blocks = dense_blocks(*batch[f"terms_{number}"].flatten())
+                predictions[:, places] = np.vstack(
+                    [intercepts[places] + counts @ matrix[used] > 0 for used, counts in blocks]
+                )
+            splits, outcomes = np.asarray(batch["split"]), np.asarray(batch["outcome"])
             for split in set(splits):
                 predicted, actual = predictions[splits == split], outcomes[splits == split]
                 yield pa.record_batch(
@@ -167,4 +191,4 @@ def _tally(featured: DataFrame, models: pa.Table) -> DataFrame:
                     }
                 )
 
-    return featured.mapInArrow(tally, _TALLY)
+    return featured.drop("question").mapInArrow(tally, _TALLY)

@@ -58,7 +58,8 @@ def strongest_stems(requests: DataFrame, model: LogisticModel, k: int = 3) -> Da
     """
     once = requests.select("request_id", "payload").dropDuplicates(["request_id"])
     counted = F.inline(stem_counts(serving_text(), model.stop_words))
-    hashed = with_bucket(parse_requests(once).where("valid").select("request_id", counted))
+    valid = parse_requests(once).where("valid")
+    hashed = with_bucket(valid.select("request_id", counted), model.buckets)
 
     bucket = F.col("bucket")
     idf, coefficient = constant_array(model.idf)[bucket], constant_array(model.coefficients)[bucket]

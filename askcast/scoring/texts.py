@@ -17,7 +17,8 @@ def score_texts(rows: DataFrame, model: LogisticModel, text: str) -> DataFrame:
     """Clean the whole column ``text`` and add ``stem_count, probability, prediction``."""
     stemmed = rows.withColumn("stems", stems(clean_html(F.col(text)), model.stop_words))
     counted = stemmed.withColumn("stem_count", F.size("stems").cast("bigint"))
-    return model.score_terms(hash_stems(counted, F.col("stems"))).drop("stems", "terms")
+    featured = hash_stems(counted, F.col("stems"), model.buckets)
+    return model.score_terms(featured).drop("stems", "terms")
 
 
 def least_likely_answered(questions: DataFrame, model: Classifier, k: int = 10) -> DataFrame:

@@ -4,6 +4,25 @@ from dataclasses import dataclass
 
 SEED = 42
 
+# The number of term buckets, in how many training texts one must occur to get a weight, and the
+# strength of the regularisation.
+BUCKETS = 1000
+MIN_DOC_FREQ = 5
+STRENGTH = 0.3
+
+
+@dataclass(frozen=True)
+class Regression:
+    """Settings of the logistic classifier."""
+
+    buckets: int = BUCKETS
+    min_doc_freq: int = MIN_DOC_FREQ
+    strength: float = STRENGTH
+
+    def __post_init__(self) -> None:
+        if not (self.buckets >= 1 and self.min_doc_freq >= 1 and self.strength >= 0):
+            raise ValueError("buckets and min_doc_freq start at 1, and strength at 0")
+
 
 @dataclass(frozen=True)
 class Search:

@@ -106,7 +106,7 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string")
 SAVED_MODELS = Table(
     "saved_models",
     "model_id bigint, saved_at timestamp, intercept double, idf array<double>, "
-    "coefficients array<double>",
+    "coefficients array<double>, stop_words array<string>",
 )
 WORD_VECTORS = Table("encoder_vectors", "word string, embedding array<float>")
 STOP_WORDS = Table("stop_words", "word string")

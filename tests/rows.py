@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from askcast.models.logistic import LogisticModel
-from askcast.operators.features import BUCKETS
+from askcast.settings import BUCKETS
 from askcast.sources.tables import Table
 
 STOP_LIST = ("a", "don't", "i", "is", "the", "why")

@@ -1,9 +1,8 @@
 """A stand-in for the pretrained sentence encoder that a user would supply.
 
-No such model is available offline, so a small ONNX network and its tokenizer are built from the
-table ``encoder_vectors``: look up each token's vector, then apply tanh. It has the interface of a
-real export, and the library runs it like any other. The ``onnx`` package is not installed, so the
-few protocol-buffer fields of the model file are written directly.
+It is made up for the tests: a small ONNX network that looks up each token's vector and applies
+tanh, with the interface of a real export. The few protocol-buffer fields of the model file are
+written directly, so that the tests do not need the ``onnx`` package.
 """
 
 from posixpath import join
@@ -11,11 +10,10 @@ from posixpath import join
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from askcast.models.sentence_encoder import MODEL_FILE, TOKENIZER_FILE, SentenceEncoder
+from askcast.models.sentence_encoder import MODEL_FILE, TOKENIZER_FILE
 from askcast.models.word_vectors import DIMENSIONS
 from askcast.operators.relational import collect_if_small
-from askcast.sources.folders import new_folder, write_bytes
-from askcast.sources.tables import EXAMPLES, WORD_VECTORS
+from askcast.sources.folders import write_bytes
 
 _FLOAT, _INT64 = 1, 7
 
@@ -70,11 +68,3 @@ def write_encoder(spark: SparkSession, vectors: DataFrame, folder: str) -> None:
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
     write_bytes(spark, join(folder, TOKENIZER_FILE), tokenizer.to_str().encode())
     write_bytes(spark, join(folder, MODEL_FILE), _network(np.pad(matrix, ((1, 0), (0, 0)))))
-
-
-def embed_with_sentence_encoder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every question, whole, embedded by the stand-in sentence encoder."""
-    folder = new_folder(spark, "stand-in-encoder")
-    write_encoder(spark, WORD_VECTORS.load(spark, sf_dir), folder)
-    encoded = SentenceEncoder(spark, folder).encode(EXAMPLES.load_spread(spark, sf_dir))
-    return encoded.select("example_id", "encoded.*")

@@ -6,9 +6,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from askcast import cli, queries
-from askcast.models.logistic import LogisticModel
+from askcast.models.storage import load_classifier
 from askcast.plans.datasets import read_daily_splits, read_tag_splits
 from askcast.plans.ingest import current_questions
 from askcast.plans.serving import read_responses
@@ -57,10 +58,10 @@ def test_from_json_lines_to_both_classifiers_answers(spark, tmp_path, run):
     run("stream-score --requests ~/requests --model ~/models/neural --output ~/stream")
     assert predictions(spark, tmp_path / "batch") == {0: 0, 1: 1}
     assert predictions(spark, tmp_path / "stream") == {0: 0, 1: 1}
-    assert "yourselves" in LogisticModel.load(spark, str(tmp_path / "models/logistic")).stop_words
+    assert "yourselves" in load_classifier(spark, str(tmp_path / "models/logistic")).stop_words
 
     run("tune --splits ~/data/splits --models ~/models --stop-words ~/stop --strengths 0.1 1")
-    assert LogisticModel.load(spark, str(tmp_path / "models/logistic")).stop_words == ["the"]
+    assert load_classifier(spark, str(tmp_path / "models/logistic")).stop_words == ["the"]
 
 
 def test_the_daily_run_from_a_settings_file_feeds_serving(spark, tmp_path, run, capsys):
@@ -69,12 +70,25 @@ def test_the_daily_run_from_a_settings_file_feeds_serving(spark, tmp_path, run,
     assert "|  val| 40|" in capsys.readouterr().out
     run("score --requests ~/requests --history ~/saved --output ~/answers")
     assert predictions(spark, tmp_path / "answers") == {0: 0, 1: 1}
-    run("predict <p>minimal</p> --model ~/daily/models/logistic")
+    run("predict <p>minimal</p> --model ~/daily")
     assert re.search(r"<p>minimal</p>\|0\.\d+\| +1\.0\|", capsys.readouterr().out)
-    run("evaluate --splits ~/daily/splits --history ~/saved --metrics ~/metrics")
+    run("evaluate --splits ~/daily/logistic/splits --history ~/saved --metrics ~/metrics")
     assert (tmp_path / "metrics/model-2/_SUCCESS").exists()
 
 
+def test_tuned_settings_reach_later_runs_unless_an_option_overrides_them(spark, tmp_path, run):
+    run("prepare --responses ~/responses --output ~")
+    daily = "--responses ~/responses --output ~/daily"
+    run(f"tune-and-refresh {daily} --splits ~/splits --try-buckets 99 --try-min-doc-freqs 2")
+    run(f"refresh {daily} --strength 2")
+    _, counter, _, regression = PipelineModel.load(str(tmp_path / "daily/logistic/model")).stages
+    assert (counter.getNumFeatures(), regression.getRegParam()) == (99, 2)
+
+    run("promote --splits ~/splits --history ~/saved --buckets 300 --stop-words ~/stop")
+    run("score --requests ~/requests --history ~/saved --output ~/answers")
+    assert predictions(spark, tmp_path / "answers") == {0: 0, 1: 1}
+
+
 def test_the_jobs_that_keep_datasets_and_current_questions(spark, tmp_path, run):
     run("backfill --responses ~/responses --output ~ --days 2021-03-02 2021-03-04")
     assert read_daily_splits(spark, str(tmp_path)).count() == 80
@@ -89,7 +103,7 @@ def test_the_jobs_that_keep_datasets_and_current_questions(spark, tmp_path, run)
     ("line", "stored"),
     [
         ("train-per-tag --questions ~/questions --models ~ --metrics ~/m", "logistic_per_tag"),
-        ("refresh-neural --responses ~/responses --output ~", "models/neural/word_vectors"),
+        ("refresh-neural --responses ~/responses --output ~ --max-epochs 9", "neural/model"),
         ("stream-hourly --requests ~/requests --history ~/saved --output ~", "hourly_predictions"),
         ("stream-accuracy --questions ~/questions --history ~/saved --output ~", "daily_accuracy"),
         ("stream-examples --responses ~/responses --output ~", "examples"),

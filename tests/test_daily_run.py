@@ -1,44 +1,87 @@
 """The daily run, and the history of the models that it leaves."""
 
+from dataclasses import replace
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from askcast.models.classifier import NoTrainingRows
-from askcast.models.neural import NeuralModel
+from askcast.models.neural import NeuralModel, Training
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators import relational
-from askcast.plans import refresh, training
+from askcast.plans import datasets, refresh
 from askcast.plans.serving import evaluate_current_model
 from askcast.scoring.evaluation import accuracy_by
 from askcast.scoring.history import ModelHistory
 from askcast.sources.splits import read_splits
 from askcast.sources.tables import EXAMPLES, REQUESTS, RESPONSES, SAVED_MODELS, WORD_VECTORS
+from tests import brute_force
 from tests.comparison import assert_same_table
 from tests.failures import stopped_at
-from tests.rows import STOP_LIST, frame, learnable_responses, response, saved_model, word_vectors
+from tests.rows import (
+    STOP_LIST,
+    frame,
+    learnable_examples,
+    learnable_responses,
+    random_model,
+    request,
+    response,
+    saved_model,
+    word_vectors,
+)
 
 
 def assert_outputs_belong_together(spark, output, metrics, n):
-    splits = read_splits(spark, f"{output}/splits")
+    folder = refresh.published_folder(spark, output)
+    splits = read_splits(spark, f"{folder}/splits")
     assert splits.count() == n
     scored = refresh.published_model(spark, output).score(splits)
-    assert_same_table(metrics, accuracy_by(scored, "split").select(*metrics.columns))
+    stored = spark.read.schema(metrics.schema).json(f"{folder}/metrics")
+    assert_same_table(stored, accuracy_by(scored, "split").select(*metrics.columns))
 
 
-def test_runs_after_a_stop_replace_everything_and_record_one_more_model(spark, output):
-    def run(responses):
+@pytest.fixture
+def run(spark, output):
+    def daily_run(responses):
         landed = frame(spark, RESPONSES, responses)
         return refresh.refresh_logistic(landed, STOP_LIST, output, history=f"{output}/history")
 
-    assert_outputs_belong_together(spark, output, run(learnable_responses(20)), 200)
-    today = learnable_responses(12, seed=1)
-    with stopped_at(training, "write_metrics"):
+    return daily_run
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "call", "published_rows"),
+    [
+        (refresh, "fit_and_evaluate_logistic", 1, 200),
+        (refresh, "write_marker", 1, 200),
+        (datasets, "write_splits", 2, 120),
+        (refresh, "write_metrics", 2, 120),
+    ],
+)
+def test_a_whole_run_stays_published_wherever_the_next_one_stops(
+    spark, output, run, owner, step, call, published_rows
+):
+    metrics, today = run(learnable_responses(20)), learnable_responses(12, seed=1)
+    with stopped_at(owner, step, call):
         run(today)
-    with pytest.raises(ValueError, match="has not finished"):
+    assert_outputs_belong_together(spark, output, metrics, published_rows)
+    assert_outputs_belong_together(spark, output, run(today), 120)
+    assert refresh.published_folder(spark, output) == f"{output}/logistic"
+
+
+def test_runs_after_a_stop_replace_everything_and_record_one_more_model(spark, output, run):
+    with pytest.raises(ValueError, match="no daily run"):
         refresh.published_model(spark, output)
+    metrics, today = run(learnable_responses(20)), learnable_responses(12, seed=1)
+    with stopped_at(refresh, "write_metrics"):
+        run(today)
+    assert_outputs_belong_together(spark, output, metrics, 200)
 
     for _ in range(2):
         assert_outputs_belong_together(spark, output, run(today), 120)
-    history = ModelHistory(SAVED_MODELS.read(spark, f"{output}/history"), [*STOP_LIST])
+    assert sorted(path.name for path in Path(output).glob("*/")) == ["history", "logistic"]
+    history = ModelHistory(SAVED_MODELS.read(spark, f"{output}/history"), ["another", "list"])
     assert (history.current_id(), history.models.count()) == (2, 2)
     assert history.current().is_close_to(refresh.published_model(spark, output))
 
@@ -56,11 +99,35 @@ def test_the_neural_run_keeps_its_model_and_metrics_apart(spark, output):
     encoder = WordVectorEncoder(frame(spark, WORD_VECTORS, word_vectors(16)))
     logistic = refresh.refresh_logistic(responses, STOP_LIST, output)
     before = logistic.toArrow()
-    neural = refresh.refresh_neural(responses, encoder, output)
-
-    assert isinstance(refresh.published_model(spark, output), NeuralModel)
-    assert_outputs_belong_together(spark, output, neural, 200)
-    assert_same_table(spark.read.schema(logistic.schema).json(f"{output}/metrics/logistic"), before)
+    settings = Training(max_epochs=3, batch_size=8, learning_rate=0.01)
+    neural = refresh.refresh_neural(responses.limit(15), encoder, output, training=settings)
+
+    published = refresh.published_model(spark, output)
+    assert isinstance(published, NeuralModel) and len(published.losses) == 3
+    assert_outputs_belong_together(spark, output, neural, 150)
+    assert_same_table(spark.read.schema(logistic.schema).json(f"{output}/logistic/metrics"), before)
+    assert read_splits(spark, f"{output}/logistic/splits").count() == 200
+
+
+def test_each_saved_model_is_applied_with_its_own_buckets_and_stop_list(spark):
+    usual, second = random_model(1), random_model(2)
+    narrow = replace(second, idf=second.idf[:64], coefficients=second.coefficients[:64])
+    models = [usual, narrow, replace(usual, stop_words=["vague", "model"]), random_model(4)]
+    rows = [saved_model(number, hours=number) | vars(m) for number, m in enumerate(models)]
+    rows[0]["stop_words"] = None
+    history = ModelHistory(frame(spark, SAVED_MODELS, rows), STOP_LIST)
+
+    text = "the vague model is a minimal example"
+    requests = frame(spark, REQUESTS, [request(hour, text, hour) for hour in range(-1, 4)])
+    expected = [pytest.approx(brute_force.probabilities(model, [text])[0]) for model in models]
+    assert [row[2] for row in sorted(history.replay(requests).collect())] == [None, *expected]
+
+    examples = [row | {"split": "val"} for row in learnable_examples(200)]
+    texts, outcomes = ([row[name] for row in examples] for name in ("question", "outcome"))
+    predictions = np.array([brute_force.probabilities(model, texts) > 0.5 for model in models])
+    tested = sorted(history.backtest(frame(spark, EXAMPLES, examples)).collect())
+    assert [row.accuracy for row in tested] == pytest.approx((predictions == outcomes).mean(axis=1))
+    assert [row.changed for row in tested] == [None, *np.diff(predictions, axis=0).sum(axis=1)]
 
 
 def test_each_models_metrics_have_a_place_of_their_own(spark, odd_data, output):

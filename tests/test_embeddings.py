@@ -1,19 +1,22 @@
 """Text embeddings from supplied word vectors, from the corpus, and from a sentence encoder."""
 
 import random
+from itertools import batched, product
+from string import ascii_lowercase
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from askcast.models import sentence_encoder
-from askcast.models.corpus_vectors import learn_word_vectors
+from askcast.models.corpus_vectors import learn_word_vectors, word_bucket
+from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators import relational
 from askcast.queries import features
 from askcast.sources.tables import EXAMPLES, WORD_VECTORS
 from tests import brute_force, odd_tables
 from tests.comparison import plan_of
-from tests.rows import example, frame, write_file
+from tests.rows import example, frame, word_vectors, write_file
 
 
 @pytest.mark.parametrize(
@@ -51,11 +54,13 @@ def test_learned_vectors_are_the_scaled_singular_vectors_of_the_corpus(spark):
     texts = [" ".join(chance.choices(chance.choice(topics), k=12)) for _ in range(200)]
     texts += [None, "", "rare"]
     rows = frame(spark, EXAMPLES, [example(*each) for each in enumerate(texts)])
-    words, vectors = zip(*sorted(learn_word_vectors(rows, dimensions=3, passes=8).collect()))
-    assert list(words) == sorted(word for topic in topics for word in topic)
+    encoder = learn_word_vectors(rows, dimensions=3, passes=8)
+    words = sorted([*(word for topic in topics for word in topic), "rare"], key=word_bucket)
+    assert encoder.buckets.tolist() == [word_bucket(word) for word in words]
 
     counts = np.array([[(text or "").split().count(word) for word in words] for text in texts])
-    idf = np.log1p(len(texts) / (counts > 0).sum(axis=0))
+    found_in, vectors = (counts > 0).sum(axis=0), encoder.vectors
+    idf = np.log1p(len(texts) / found_in) * np.minimum(found_in / 5, 1)
     weighted = counts[counts.any(axis=1)] * idf
     _, values, directions = np.linalg.svd(weighted / np.linalg.norm(weighted, axis=1)[:, None])
     expected = directions[:3].T * values[:3] * idf[:, None]
@@ -63,6 +68,26 @@ def test_learned_vectors_are_the_scaled_singular_vectors_of_the_corpus(spark):
     np.testing.assert_allclose(np.inner(vectors, vectors), np.inner(expected, expected), atol=1e-3)
 
 
+def test_every_word_of_a_large_vocabulary_has_a_vector(spark):
+    words = ["".join(letters) for letters in product(ascii_lowercase[:15], repeat=4)]
+    drawn = [word for seed in range(5) for word in random.Random(seed).sample(words, len(words))]
+    texts = [*map(" ".join, batched(drawn, 125)), "solitary"]
+    rows = frame(spark, EXAMPLES, [example(*each) for each in enumerate(texts)])
+    assert len(words) > 50_000
+    for row in learn_word_vectors(rows, dimensions=32).encode(rows).collect():
+        assert row.encoded.known_words == len(row.question.split()) and any(row.encoded.embedding)
+
+
+@pytest.mark.parametrize(("dimensions", "is_joined"), [(4, False), (512, False), (1024, True)])
+def test_the_real_width_decides_whether_vectors_are_broadcast(
+    spark, monkeypatch, dimensions, is_joined
+):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 3000 if dimensions == 4 else 70_000)
+    encoder = WordVectorEncoder(frame(spark, WORD_VECTORS, word_vectors(dimensions)))
+    encoded = encoder.encode(frame(spark, EXAMPLES, [example(1, "a")]))
+    assert ("Join" in plan_of(encoded)) == is_joined
+
+
 def test_held_out_texts_are_embedded_but_not_learned_from(spark, odd_data, tmp_path):
     train = [row for row in odd_tables.examples() if row["split"] == "train"]
     others = [example(-1000 - number, "sky code unseen", split="val") for number in range(30)]

@@ -8,12 +8,15 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 
+from askcast.models import per_tag
 from askcast.models.classifier import NoTrainingRows
 from askcast.models.logistic import LogisticModel
 from askcast.models.per_tag import fit_per_tag
 from askcast.models.pipeline import fit_pipeline
+from askcast.models.storage import load_classifier
 from askcast.operators.features import with_terms
 from askcast.plans import training as jobs
+from askcast.plans.selection import tune_logistic
 from askcast.queries import datasets, serving, training
 from askcast.scoring.evaluation import accuracy_by
 from askcast.settings import Search
@@ -111,7 +114,7 @@ def test_the_saved_spark_ml_model_and_its_plain_numbers_predict_alike(spark, out
     examples = frame(spark, EXAMPLES, learnable_examples(300))
     fit_pipeline(examples.where("split = 'train'"), STOP_LIST).save(output)
     by_stages = PipelineModel.load(output).transform(examples)
-    by_numbers = jobs.load_classifier(spark, output).score(examples)
+    by_numbers = load_classifier(spark, output).score(examples)
 
     probability = vector_to_array("probability")[1].alias("probability")
     assert_same_table(by_numbers, by_stages.select(*examples.columns, probability, "prediction"))
@@ -145,7 +148,7 @@ def test_a_rerun_replaces_the_metrics_and_held_out_rows_never_change_the_model(s
     for held_out in (of_split(examples, "val"), [example(-1, "minimal example", 0, "test")] * 50):
         splits = frame(spark, EXAMPLES, of_split(examples, "train") + held_out)
         jobs.train_logistic(splits, STOP_LIST, f"{output}/models", f"{output}/metrics")
-        models.append(LogisticModel.load(spark, f"{output}/models/logistic"))
+        models.append(load_classifier(spark, f"{output}/models/logistic"))
     assert models[0].idf == models[1].idf
     np.testing.assert_allclose(models[0].coefficients, models[1].coefficients, atol=1e-9)
     stored = dict(spark.read.json(f"{output}/metrics/logistic").select("split", "n").collect())
@@ -167,9 +170,9 @@ def test_tuning_tests_only_the_strength_that_validation_chooses(spark, learnable
 
 def test_tuning_without_validation_rows_saves_the_strongest(spark, output):
     train = of_split(learnable_examples(100), "train")
-    found = jobs.tune_logistic(frame(spark, EXAMPLES, train), STOP_LIST, output, [2.0, 0.5])
+    found = tune_logistic(frame(spark, EXAMPLES, train), STOP_LIST, output, [2.0, 0.5])
     assert [row[3:] for row in found.collect()] == [(None, True, None), (None, False, None)]
-    saved = LogisticModel.load(spark, f"{output}/logistic")
+    saved = load_classifier(spark, f"{output}/logistic")
     exact = brute_force.exact_model(train, STOP_LIST, 2.0)
     np.testing.assert_allclose(saved.coefficients, exact.coefficients, atol=1e-5)
 
@@ -192,6 +195,12 @@ def test_small_and_large_tags_both_get_their_exact_model(spark):
         assert row.intercept == pytest.approx(exact.intercept, abs=1e-5)
 
 
+def test_a_tags_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(per_tag, "_MAX_NEWTON_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        per_tag._minimise(np.array([0]), np.array([7]), np.array([1.0]), np.array([1, 0]), 0.3)
+
+
 def early_and_late_examples_by_tag(data_folder):
     by_tag = defaultdict(lambda: ([], []))
     for row in brute_force.read_rows(data_folder, QUESTIONS):

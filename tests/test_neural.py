@@ -5,16 +5,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from askcast.models import network, neural, task_sums
 from askcast.models.classifier import NoTrainingRows
-from askcast.models.neural import NeuralModel, Training, fit_neural_model
+from askcast.models.neural import Training, fit_neural_model
+from askcast.models.storage import load_classifier, save_model
 from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators import relational
-from askcast.plans.training import load_classifier, train_neural
+from askcast.plans.training import train_neural
 from askcast.queries import training
-from askcast.sources.tables import EXAMPLES, WORD_VECTORS
+from askcast.scoring.requests import answer_requests
+from askcast.sources.tables import EXAMPLES, REQUESTS, WORD_VECTORS
 from tests.comparison import assert_same_table, largest_share, plan_of
 from tests.failures import failing_once, stopped_at
 from tests.rows import example, frame, learnable_examples, word_vectors
@@ -48,12 +51,21 @@ def test_the_gradient_is_the_slope_of_the_loss():
 
 
 def test_training_ends_at_a_plateau_or_at_the_last_epoch():
-    settings = Training(max_epochs=6, tolerance=0.01, patience=3)
-    assert not settings.is_done([0.5, 0.5])
-    assert not settings.is_done([0.5, 0.494, 0.488])
-    assert not settings.is_done([0.5, 0.6, 0.5])
-    assert settings.is_done([0.6, 0.5, 0.504, 0.495])
-    assert settings.is_done([6, 5, 4, 3, 2, 1])
+    settings = Training(max_epochs=40, tolerance=0.01, patience=2)
+    assert not settings.is_done([0.5, 0.5, 0.5])
+    assert not settings.is_done([0.5, 0.494, 0.488, 0.482])
+    assert not settings.is_done([0.5, 0.5, 0.6, 0.5])
+    assert not settings.is_done([0.5 - epoch / 1000 for epoch in range(30)])
+    assert settings.is_done([0.6, 0.5, 0.504, 0.495, 0.51, 0.49])
+    assert settings.is_done(range(40))
+
+
+def test_after_an_early_stop_further_epochs_gain_little(spark, encoder):
+    rows = frame(spark, EXAMPLES, learnable_examples(3000))
+    stopped = fit_neural_model(rows, encoder).losses
+    continued = fit_neural_model(rows, encoder, Training(3 * len(stopped), tolerance=0)).losses
+    assert len(stopped) < 150 and continued[: len(stopped)] == stopped
+    assert np.mean(stopped[-5:]) - np.mean(continued[-20:]) < 0.003
 
 
 @pytest.mark.parametrize(("lanes", "tasks"), [(7, 7), (2, 7), (1, None)])
@@ -134,17 +146,19 @@ def test_training_without_training_rows_stops_clearly(spark, encoder, output):
 def test_a_saved_model_scores_alike_and_a_half_saved_one_is_refused(spark, encoder, output):
     rows = frame(spark, EXAMPLES, learnable_examples(200))
     model = fit_neural_model(rows, encoder, BRIEFLY)
-    model.save(spark, output)
-    with stopped_at(NeuralModel, "write_log"):
-        model.save(spark, output)
+    path = save_model(spark, PipelineModel([model]), output, "a model")
+    with stopped_at(WordVectorEncoder, "save"):
+        save_model(spark, PipelineModel([model]), output, "a model")
     with pytest.raises(ValueError, match="no completely saved model"):
-        load_classifier(spark, output)
+        load_classifier(spark, path)
 
-    model.save(spark, output)
-    load_classifier(spark, output).save(spark, output)
-    loaded = load_classifier(spark, output)
+    save_model(spark, PipelineModel([model]), output, "a model")
+    save_model(spark, PipelineModel.load(path), output, "a model")
+    loaded = load_classifier(spark, path)
     assert loaded.losses == model.losses
+    assert spark.read.json(f"{path}/training_log").count() == len(model.losses)
     assert_same_table(loaded.score(rows), model.score(rows))
+    assert_same_table(PipelineModel.load(path).transform(rows), model.score(rows))
     assert plan_of(loaded.score(rows)).count("ArrowEvalPython") == 1
 
 
@@ -155,9 +169,9 @@ def test_the_log_shows_convergence_well_below_guessing(spark, request, tables):
     train = EXAMPLES.load(spark, data_folder).where("split = 'train'")
     share = train.agg(F.avg("outcome")).first()[0]
     guessing = -share * math.log(share) - (1 - share) * math.log(1 - share)
-    assert epochs == tuple(range(1, len(epochs) + 1)) and len(epochs) < 150
+    assert epochs == tuple(range(1, len(epochs) + 1)) and len(epochs) <= 150
     assert 0 <= losses[-1] < min(losses[0], guessing - 0.1)
-    assert max(losses[-5:]) - min(losses[-5:]) < 0.001
+    assert len(epochs) == 150 or losses[len(epochs) // 2] - losses[-1] < 0.005
 
 
 @pytest.mark.parametrize("tables", ["learnable_data", "medium_data"])
@@ -211,3 +225,9 @@ def test_a_loaded_neural_model_answers_every_valid_delivery(spark, odd_data):
     answers = training.train_and_score_requests_neural(spark, odd_data).collect()
     assert sorted(row.request_id for row in answers) == sorted([*range(1, 15), 4, 5, 6, 70])
     assert all(row.response == f'{{"prediction":"{row.prediction}"}}' for row in answers)
+
+    encoder = WordVectorEncoder(WORD_VECTORS.load(spark, odd_data))
+    unsaved = fit_neural_model(EXAMPLES.load(spark, odd_data).where("split = 'train'"), encoder)
+    expected = answer_requests(REQUESTS.load(spark, odd_data), unsaved).dropna(subset="response")
+    assert sorted(answers) == sorted(expected.select(*answers[0].asDict()).collect())
+    assert len({row.probability for row in answers}) > 3

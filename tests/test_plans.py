@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from askcast.queries import cleaning, evaluation, features, ingest, search, serving
-from tests.comparison import plan_of
+from askcast.queries import cleaning, datasets, evaluation, features, ingest, search, serving
+from tests.comparison import plan_of, shuffles_of, written_plans
 
 SHUFFLES = {
     cleaning.build_examples: 0,
@@ -45,6 +45,18 @@ def test_filters_do_not_repeat_cleaning_parsing_or_stemming(spark, odd_data):
     assert plan_of(serving.explain_predictions(spark, odd_data)).count("ArrowEvalPython") == 1
 
 
+def test_a_search_parses_each_payload_once(spark, small_data):
+    with written_plans() as plans:
+        datasets.prepare_tag_dataset(spark, small_data)
+    assert "".join(plans).count("from_json(") == "".join(plans).count("search_responses") == 1
+
+
+def test_the_datasets_per_tag_shuffle_their_texts_once(spark, odd_data):
+    with written_plans() as plans:
+        datasets.prepare_datasets_per_tag(spark, odd_data)
+    assert shuffles_of("(question|title|body)", "".join(plans)) == 1
+
+
 def test_filters_and_the_choice_of_columns_reach_the_scan(spark, odd_data):
     by_date = plan_of(search.filter_todate(spark, odd_data), "formatted")
     assert "LessThanOrEqual(creation_date,1585699200)" in by_date and "body" not in by_date

@@ -77,6 +77,7 @@ STATEMENTS = {
     evaluation.accuracy: evaluation.OVERALL_ACCURACY_SQL,
     evaluation.write_metrics: evaluation.SPLIT_METRICS_SQL,
     evaluation.accuracy_by_split: evaluation.SPLIT_ACCURACY_SQL,
+    evaluation.ranking_quality: evaluation.RANKING_QUALITY_SQL,
     evaluation.approx_accuracy: evaluation.SAMPLED_ACCURACY_SQL,
     evaluation.accuracy_by_tag: evaluation.TAG_CONFUSION_SQL,
     evaluation.backtest_saved_models: evaluation.BACKTEST_SQL,

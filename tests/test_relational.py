@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -39,6 +40,13 @@ def test_a_salted_join_shares_identical_rows_among_tasks(spark, configure):
     assert largest_share(joined) < 0.5
 
 
+def test_a_larger_cluster_cuts_hot_keys_finer():
+    def cluster(cores):
+        return SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores))
+
+    assert [relational.salt_count(cluster(cores)) for cores in (4, 4000)] == [32, 4000]
+
+
 def test_first_and_top_rows_agree_with_sorting(spark):
     chance = random.Random(0)
     rows = [(chance.choice("aaaabcd"), chance.randrange(20), number) for number in range(500)]

@@ -4,22 +4,25 @@ import numpy as np
 import pytest
 from tokenizers import normalizers, pre_tokenizers
 
-from _checks.queries.stand_in_encoder import embed_with_sentence_encoder, write_encoder
 from askcast.models.neural import Training
 from askcast.models.sentence_encoder import SentenceEncoder
-from askcast.plans.training import load_classifier, train_neural
+from askcast.models.storage import load_classifier
+from askcast.plans.training import train_neural
 from askcast.scoring.evaluation import accuracy_by
 from askcast.sources.tables import EXAMPLES, WORD_VECTORS
 from tests.brute_force import read_rows
 from tests.comparison import assert_same_table
 from tests.rows import frame, learnable_examples, word_vectors
+from tests.stand_in_encoder import write_encoder
 
 
 @pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
-def test_an_embedding_is_the_mean_state_of_all_tokens(spark, request, tables):
+def test_an_embedding_is_the_mean_state_of_all_tokens(spark, request, output, tables):
     data_folder = request.getfixturevalue(tables)
     states = {r["word"]: np.tanh(r["embedding"]) for r in read_rows(data_folder, WORD_VECTORS)}
-    found = {r.example_id: r for r in embed_with_sentence_encoder(spark, data_folder).collect()}
+    write_encoder(spark, WORD_VECTORS.load(spark, data_folder), output)
+    encoded = SentenceEncoder(spark, output).encode(EXAMPLES.load(spark, data_folder))
+    found = {r.example_id: r.encoded for r in encoded.collect()}
     for row in read_rows(data_folder, EXAMPLES):
         text = normalizers.Lowercase().normalize_str(row["question"] or "")
         tokens = [token for token, _ in pre_tokenizers.Whitespace().pre_tokenize_str(text)]
