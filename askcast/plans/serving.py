@@ -29,7 +29,7 @@ def audit_requests(requests: DataFrame, output: str) -> DataFrame:
 
 def serve(requests: DataFrame, model: Classifier, output: str) -> DataFrame:
     """Replace ``output/responses`` with the answers and the quarantine; return the responses."""
-    if exists(requests.sparkSession, join(output, RESPONSES_OUTPUT, "_spark_metadata")):
+    if exists(requests.sparkSession, join(output, RESPONSES_OUTPUT, "_checkpoint")):
         raise ValueError(f"{output} holds the responses of a stream, which this job would replace")
     replace_output(answer_requests(requests, model), output, RESPONSES_OUTPUT, "status")
     return read_responses(requests.sparkSession, output)
@@ -37,7 +37,7 @@ def serve(requests: DataFrame, model: Classifier, output: str) -> DataFrame:
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """All deliveries that a batch or a stream has handled, accepted or quarantined."""
-    return spark.read.schema(_ANSWERS).parquet(join(output, RESPONSES_OUTPUT))
+    return spark.read.schema(_ANSWERS).parquet(join(output, RESPONSES_OUTPUT)).drop("batch")
 
 
 def read_responses(spark: SparkSession, output: str) -> DataFrame:

@@ -14,7 +14,13 @@ from askcast.plans.ingest import current_questions, latest_states
 from askcast.settings import Search
 from askcast.sources.keyed_table import KeyedTable
 from askcast.sources.splits import EXAMPLE_SCHEMA
-from askcast.streaming.sinks import append_by_status, rewrite, small_state, upsert_into
+from askcast.streaming.sinks import (
+    append_by_status,
+    growing_state,
+    rewrite,
+    small_state,
+    upsert_into,
+)
 
 _TRIAGED = (
     "response_id bigint, feed_id bigint, page int, fetched_at timestamp, item_position int, "
@@ -51,7 +57,8 @@ def start_ingest_counts(
     may wait for its predecessors for any length of time.
     """
     table = _feed_table(responses.sparkSession, output)
-    return upsert_into(table, feed_counts(responses, max_pages), every)
+    with growing_state(responses.sparkSession):
+        return upsert_into(table, feed_counts(responses, max_pages), every)
 
 
 def read_ingest_counts(spark: SparkSession, output: str) -> DataFrame:

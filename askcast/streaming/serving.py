@@ -1,5 +1,6 @@
 """Answering requests as they arrive, and monitoring the model that does so."""
 
+from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,12 @@ from askcast.plans.serving import RESPONSES_OUTPUT
 from askcast.scoring.evaluation import accuracy_by
 from askcast.scoring.requests import answer_requests, hourly_predictions
 from askcast.sources.keyed_table import KeyedTable
-from askcast.streaming.sinks import append_by_status, small_state, upsert_into
+from askcast.streaming.sinks import (
+    append_batches_by_status,
+    growing_state,
+    small_state,
+    upsert_into,
+)
 
 _HOURS = (
     "hour_start timestamp, requests bigint, invalid bigint, predicted_answered bigint, "
@@ -27,8 +33,12 @@ _DAYS = (
 def start_serving(
     requests: DataFrame, model: Classifier, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each delivery's answer to ``output/responses``, laid out as the batch job does."""
-    return append_by_status(answer_requests(requests, model), join(output, RESPONSES_OUTPUT), every)
+    """Append each delivery's answer to ``output/responses``, which ``read_answers`` reads.
+
+    Batches are scored as tables, so the model's encoder may be too large to broadcast.
+    """
+    answer = partial(answer_requests, model=model)
+    return append_batches_by_status(requests, join(output, RESPONSES_OUTPUT), every, answer)
 
 
 def hourly_monitor(spark: SparkSession, output: str) -> KeyedTable:
@@ -48,7 +58,8 @@ def start_hourly_monitor(
     The state holds the id and time of every request, unless ``forget_after`` bounds it.
     """
     hours = hourly_predictions(requests, model, forget_after)
-    return upsert_into(hourly_monitor(requests.sparkSession, output), hours, every)
+    with growing_state(requests.sparkSession):
+        return upsert_into(hourly_monitor(requests.sparkSession, output), hours, every)
 
 
 def daily_accuracy(spark: SparkSession, output: str) -> KeyedTable:

@@ -1,34 +1,58 @@
 """The ways in which the streaming jobs store their results, each safe to replay after a stop."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from askcast.sources.keyed_table import KeyedTable
+from askcast.sources.outputs import replace_output
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _FEW_STATE_STORES = 16
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
+def _starting_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Streams started in this block keep these settings; the session gets its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Give the streams started in this block only a few state stores.
 
     A stream takes one per shuffle partition of the session, and commits a file for each in every
     batch. On a large cluster that would be thousands of files for a few thousand counts.
     """
-    usual = spark.conf.get(_PARTITIONS)
-    if int(usual) <= _FEW_STATE_STORES:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, _FEW_STATE_STORES)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+    too_many = int(spark.conf.get(_PARTITIONS)) > _FEW_STATE_STORES
+    return _starting_with(spark, {_PARTITIONS: _FEW_STATE_STORES} if too_many else {})
+
+
+def growing_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the state of the streams started in this block in RocksDB, and upload only its changes.
+
+    State that never expires would fill the executors' heaps. What the user has set goes first.
+    """
+    unset = {key: value for key, value in _ON_DISK.items() if spark.conf.get(key, None) is None}
+    return _starting_with(spark, unset)
 
 
 def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
@@ -42,6 +66,20 @@ def append_by_status(rows: DataFrame, path: str, every: str | None) -> Streaming
     return _start(writer, path, every)
 
 
+def append_batches_by_status(
+    rows: DataFrame, path: str, every: str | None, per_batch: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Like ``append_by_status``, for work that needs each batch as a table.
+
+    Each batch has a folder of its own, which a replay of the batch replaces.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        replace_output(per_batch(batch), path, f"batch={number}", "status")
+
+    return _start(rows.writeStream.foreachBatch(store), path, every)
+
+
 def upsert_into(
     table: KeyedTable,
     changes: DataFrame,

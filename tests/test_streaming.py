@@ -6,27 +6,45 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from askcast.models import network
+from askcast.models.neural import NeuralModel
+from askcast.models.word_vectors import WordVectorEncoder
 from askcast.operators.quarantine import accepted, quarantined
 from askcast.plans.ingest import current_questions
 from askcast.plans.serving import read_answers, read_responses, serve
 from askcast.queries import streams
 from askcast.queries.ingest import PAGE_COUNTS_SQL
 from askcast.queries.serving import RESPONSES_SQL
+from askcast.sources.folders import materialize
 from askcast.sources.keyed_table import KeyedTable
 from askcast.sources.tables import QUESTIONS, REQUESTS, RESPONSES, Table
 from askcast.streaming import ingest, serving
 from tests import brute_force, odd_tables
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, plan_of, run_sql
 from tests.failures import stopped_at
-from tests.rows import STOP_LIST, frame, item, random_model, reply, request, response, write_file
+from tests.rows import (
+    STOP_LIST,
+    VOCABULARY,
+    frame,
+    item,
+    random_model,
+    reply,
+    request,
+    response,
+    write_file,
+)
 
 # The current model of the odd tables.
 MODEL = random_model(9)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 @dataclass(frozen=True)
 class Job:
@@ -128,6 +146,44 @@ def test_a_small_state_has_few_stores_and_the_session_is_left_as_it_was(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+@pytest.mark.parametrize("name", ["hours", "pages"])
+def test_growing_state_lies_in_rocksdb_and_the_session_is_left_as_it_was(
+    spark, odd_data, output, land, name
+):
+    land(JOBS[name], brute_force.read_rows(odd_data, JOBS[name].table))
+    assert any(Path(output).rglob("*.changelog")) and not any(Path(output).rglob("*.delta"))
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_a_state_store_that_the_user_chose_is_used(spark, output, land, configure):
+    configure(STATE_STORE, spark.conf.get(STATE_STORE))
+    land(JOBS["hours"], odd_tables.requests())
+    assert any(Path(output).rglob("*.delta"))
+
+
+def test_a_stream_is_served_with_word_vectors_too_large_to_broadcast(spark, output, tmp_path, land):
+    def weight(place):
+        return (F.hash("word", place) / 2**31).cast("float")
+
+    word = F.coalesce(F.get(F.lit(list(VOCABULARY)), F.col("id").cast("int")), F.hex("id"))
+    embedding = F.transform(F.sequence(F.lit(1), F.lit(512)), weight).alias("embedding")
+    vectors = spark.range(40_000).select(word.alias("word")).select("word", embedding)
+    parameters = network.initial_parameters(512, 4, np.random.default_rng(0))
+    model = NeuralModel(WordVectorEncoder(materialize(vectors)), parameters.astype(float), [])
+    shared = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+    job = Job(REQUESTS, lambda rows, to: serving.start_serving(rows, model, to), read_answers, "")
+    rows = odd_tables.requests() + [request(100 + n, word) for n, word in enumerate(VOCABULARY)]
+    land(job, rows[::2])
+    forget_commit(output, batch=0)
+    land(job, rows[1::2])
+    assert "Join" in plan_of(model.score(frame(spark, REQUESTS, rows), "payload"))
+    expected = serve(frame(spark, REQUESTS, rows), model, str(tmp_path / "batch"))
+    assert_same_table(read_responses(spark, output), expected)
+    assert expected.select("probability").distinct().count() > len(VOCABULARY)
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == shared
+
+
 def test_a_page_waits_for_its_predecessor_and_can_be_withdrawn(spark, output, land):
     def after(response_id, page, items, **paging):
         payload = reply([item(1)] * items, **paging)
