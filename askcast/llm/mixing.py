@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askcast.llm.kernels.words import count_words
-from askcast.llm.support.joins import broadcast_if_small, with_total_before
+from askcast.llm.support.joins import broadcast_if_small
 from askcast.llm.support.rows import repeat_rows, ticket
 from askcast.llm.support.texts import block_udf, whole_text
+from askcast.operators.relational import with_totals_before
 from askcast.sources.folders import materialize
 
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
@@ -104,7 +105,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
     shares = sources.where("blocks > 0").select("source_number", "first_point", "blocks", cells)
     owned = points.join(shares, "cell").where(F.col("point").between(first, last))
     owned = owned.select("slot", "source_number", _quotient(F.col("slot"), width).alias("stretch"))
-    ranked = with_total_before(owned, "block", F.lit(1), "source_number", ["stretch"], ["slot"])
+    ranked = with_totals_before(owned, {"block": F.lit(1)}, "source_number", ["stretch"], ["slot"])
     return ranked.drop("stretch")
 
 
@@ -116,8 +117,8 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     lot = F.xxhash64(F.lit(seed), "epoch", "ticket.id", "ticket.content")
     pile = F.pmod(lot, F.ceil(F.sqrt("documents"))).alias("pile")
     readings = readings.select("source_number", "ticket", "size", "quota", "epoch", pile)
-    placed = with_total_before(
-        readings, "start", size, "source_number", ["epoch", "pile"], [lot, "ticket"]
+    placed = with_totals_before(
+        readings, {"start": size}, "source_number", ["epoch", "pile"], [lot, "ticket"]
     )
 
     end = F.least(start + size, quota)

@@ -1,8 +1,6 @@
-"""Joins and running totals that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askcast.operators.relational import rows_per_broadcast
@@ -38,27 +36,3 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     members = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts))
     entries = salted(groups, F.explode(F.sequence(F.lit(0), parts - 1)))
     return members.join(entries, [key, "_salt"]).drop("_salt")
-
-
-def with_total_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    group: str,
-    bucket: Sequence[str],
-    order: Sequence[Column | str],
-) -> DataFrame:
-    """Add the sum of ``value`` over the group's earlier rows, sorted by ``bucket`` and ``order``.
-
-    No task sees a whole group: one sums up a bucket, and another the group's bucket totals.
-    """
-
-    def before(term: Column, keys: Sequence[str], ordering: Sequence[Column | str]) -> Column:
-        frame = Window.partitionBy(*keys).orderBy(*ordering)
-        return F.sum(term).over(frame.rowsBetween(Window.unboundedPreceding, 0)) - term
-
-    keys = [group, *bucket]
-    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
-    bases = totals.select(*keys, before(F.col("_total"), [group], bucket).alias("_base"))
-    total = F.col("_base") + before(value, keys, order)
-    return rows.join(bases, keys).withColumn(name, total).drop("_base")
