@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from askcast.functions.binding import bind
 from askcast.llm.support.joins import broadcast_if_small, join_groups
-from askcast.llm.support.rows import repeat_rows, ticket
+from askcast.llm.support.rows import keep_rows, keyed_rows, ticket
 from askcast.sources.folders import materialize, workspace
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -134,4 +134,4 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, with all their columns."""
     marked = mark_exact_copies(docs, id_column, text_column, **options)
-    return repeat_rows(docs, id_column, marked, F.col("kept").cast("int"))
+    return keep_rows(keyed_rows(docs, id_column), marked, F.col("kept")).select("row.*")

@@ -4,7 +4,7 @@ Each source's documents are shuffled, repeated for as many epochs as its target
 blocks of equally many words. The mix is a sequence of slots of one block each. Slot ``i`` goes to
 the source in whose share of the cumulative weights the golden-ratio point of ``i`` falls, and a
 source's ``k``-th slot gets its ``k``-th block. So every stretch of the mix, not just the whole,
-has the target proportions. Only ids and sizes are shuffled, and no task sees a whole source.
+has the target proportions. Planning shuffles only ids and sizes, and no task sees a whole source.
 
 Null is a source like any other, and sorts last. A null or blank text has no words and is never
 taken, and a long one spans several blocks. Repeated rows and null ids count as documents of their
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from askcast.llm.kernels.words import count_words
 from askcast.llm.support.joins import broadcast_if_small
-from askcast.llm.support.rows import repeat_rows, ticket
+from askcast.llm.support.rows import keep_rows, keyed_rows, ticket, ticket_key
 from askcast.llm.support.texts import block_udf, whole_text
-from askcast.operators.relational import with_totals_before
+from askcast.operators.relational import total, with_totals_before
 from askcast.sources.folders import materialize
 
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
+_WORDS_PER_PARTITION = 8_000_000
 
 
 def _by_name() -> Window:
@@ -94,7 +95,7 @@ def golden_stride(slots: int) -> int:
 
 def _schedule(sources: DataFrame) -> DataFrame:
     """For each ``slot``, its ``source_number`` and its rank there, the ``block`` that it gets."""
-    slots = sources.agg(F.sum("blocks")).first()[0] or 0
+    slots = sources.agg(total("blocks")).first()[0]
     width = math.isqrt(slots) + 1
     point = (F.col("id").cast("decimal(19)") * golden_stride(slots) % max(slots, 1)).cast("bigint")
     points = sources.sparkSession.range(slots).select(
@@ -133,6 +134,7 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
             "block",
             (begin - block_start).alias("position"),
             "ticket",
+            "size",
             "epoch",
             (begin - start).alias("first_word"),
             (F.least(end, block_start + block_words) - begin).alias("words"),
@@ -209,10 +211,20 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, weight: Column, id_column: str = "doc_id", **options: str | float
 ) -> DataFrame:
-    """Each row, with all its columns, as many times as ``plan_mix`` takes it.
+    """Each row, with all its columns, as often as ``plan_mix`` takes it and in the mix's order.
 
-    Texts stay whole: the reading at which a source's target ends counts if half of it is taken.
+    Every partition of the result thus has the target proportions. Texts stay whole: the reading at
+    which a source's target ends counts if half of it is taken.
     """
-    usage = plan_mix(docs, weight, id_column, **options).usage()
-    copies = F.coalesce(F.round(F.try_divide("taken", "size")).cast("bigint"), F.lit(0))
-    return repeat_rows(docs, id_column, usage, copies)
+    mix = plan_mix(docs, weight, id_column, **options)
+    readings = mix.spans.groupBy("ticket", "size", "epoch").agg(
+        F.sum("words").alias("words"), F.min(F.struct("slot", "position")).alias("place")
+    )
+    readings = materialize(readings.where("2 * words >= size").select(ticket_key(), "place"))
+    different = keep_rows(keyed_rows(docs, id_column), mix.documents, F.lit(True))
+
+    words, slots = mix.sources.agg(total("quota"), total("blocks")).first()
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, words // _WORDS_PER_PARTITION)
+    part = _quotient(F.col("place.slot") * parts, max(slots, 1)).cast("int")
+    placed = different.join(broadcast_if_small(readings), "key")
+    return placed.repartitionById(parts, part).sortWithinPartitions("place").select("row.*")

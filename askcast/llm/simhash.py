@@ -25,7 +25,7 @@ from askcast.llm.kernels.ragged import Ragged
 from askcast.llm.kernels.words import is_visible, lower_ascii, runs, spaced
 from askcast.llm.support.components import component_roots
 from askcast.llm.support.joins import broadcast_if_small, join_groups
-from askcast.llm.support.rows import repeat_rows, ticket
+from askcast.llm.support.rows import keep_rows, keyed_rows, ticket
 from askcast.llm.support.texts import block_udf, whole_text
 from askcast.sources.folders import Workspace, materialize, workspace
 
@@ -173,4 +173,4 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each component of ``mark_near_copies``, with all its columns."""
     marked = mark_near_copies(docs, id_column, text_column, **options)
-    return repeat_rows(docs, id_column, marked, F.col("kept").cast("int"))
+    return keep_rows(keyed_rows(docs, id_column), marked, F.col("kept")).select("row.*")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askcast.llm.support.joins import broadcast_if_small
-from askcast.operators.relational import expand_copies
 from askcast.sources.folders import materialize
 
 
@@ -28,25 +27,30 @@ def ticket(docs: DataFrame, id_column: str) -> Column:
     ).alias("ticket")
 
 
-def repeat_rows(docs: DataFrame, id_column: str, decisions: DataFrame, copies: Column) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as many times as ``copies`` says.
+def ticket_key() -> Column:
+    """The ``key`` of column ``ticket``: what it shares with the tickets of identical rows."""
+    return F.struct("ticket.id", "ticket.content").alias("key")
+
+
+def keyed_rows(docs: DataFrame, id_column: str) -> DataFrame:
+    """Each whole ``row`` as a struct, with the ``key`` of its ticket."""
+    key = F.struct(F.col(id_column).cast("bigint").alias("id"), _content(docs).alias("content"))
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+
+
+def keep_rows(rows: DataFrame, decisions: DataFrame, kept: Column) -> DataFrame:
+    """One of the ``keyed_rows`` for each key that has a ticket in ``decisions`` that is ``kept``.
 
     ``decisions`` has the ``ticket`` of every row. Only those that change something are joined, so
     the texts are not shuffled if these are few, and otherwise once.
     """
-    key = F.struct("ticket.id", "ticket.content").alias("key")
-    totals = decisions.groupBy(key).agg(F.count("*").alias("found"), F.sum(copies).alias("copies"))
-    changes = materialize(totals.where("found != copies"))
-    own_key = F.struct(F.col(id_column).cast("bigint").alias("id"), _content(docs).alias("content"))
-    rows = docs.select(own_key.alias("key"), F.struct("*").alias("row"))
-
-    times = F.when(F.col("found") > 1, 0).otherwise(F.coalesce("copies", F.lit(1))).cast("int")
-    result = rows.join(broadcast_if_small(changes), "key", "left")
-    result = result.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row")
-
-    # Identical rows cannot be told apart here, so one of them stands for all.
-    shared = changes.where("found > 1 AND copies > 0")
-    if not shared.isEmpty():
-        one_of_each = rows.join(broadcast_if_small(shared), "key").dropDuplicates(["key"])
-        result = result.unionByName(expand_copies(one_of_each).select("row"))
-    return result.select("row.*")
+    totals = decisions.groupBy(ticket_key()).agg(
+        F.count("*").alias("found"), F.bool_or(kept).alias("kept")
+    )
+    changes = materialize(totals.where("found > 1 OR NOT kept"))
+    untouched = rows.join(broadcast_if_small(changes), "key", "left_anti")
+    repeated = changes.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    copies = rows.join(broadcast_if_small(repeated), "key", "left_semi")
+    return untouched.unionByName(copies.dropDuplicates(["key"]))

@@ -7,8 +7,7 @@ from askcast.llm import exact_dedup
 from askcast.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from askcast.llm.queries import EXACT_COPIES_SQL, find_exact_copies
 from askcast.llm.tables import DOCUMENTS
-from askcast.sources import folders
-from tests.comparison import assert_same_table, plan_of, run_sql
+from tests.comparison import assert_same_table, plan_of, run_sql, written_plans
 from tests.llm.corpora import as_frame, document, with_clashing_columns
 
 
@@ -23,16 +22,10 @@ def test_the_shape_of_the_tree_does_not_matter(spark, odd_corpus, partitions, fa
     assert_same_table(marked.drop("ticket"), run_sql(EXACT_COPIES_SQL, odd_corpus))
 
 
-def test_one_whole_row_of_each_text_stays_and_no_python_runs(spark, odd_corpus, monkeypatch):
-    plans, store = [], folders._write_and_read
-
-    def watched(rows, *place):
-        plans.append(plan_of(rows))
-        return store(rows, *place)
-
-    monkeypatch.setattr(folders, "_write_and_read", watched)
+def test_one_whole_row_of_each_text_stays_and_no_python_runs(spark, odd_corpus):
     docs = with_clashing_columns(DOCUMENTS.load(spark, odd_corpus))
-    kept = drop_exact_copies(docs)
+    with written_plans() as plans:
+        kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
     expected = run_sql(f"SELECT doc_id FROM ({EXACT_COPIES_SQL}) WHERE kept", odd_corpus)
     assert_same_table(kept.select("doc_id"), expected)

@@ -102,6 +102,14 @@ def test_whole_rows_are_repeated_or_dropped(spark):
     assert Counter(row.source for row in mixed.collect()) == {"large": 16, "small": 6}
 
 
+def test_mixed_rows_come_in_an_order_whose_every_stretch_has_the_proportions(spark):
+    rows = [document(n, f"these are words {n}", source="ab"[n % 2]) for n in range(600)]
+    mixed = mix_documents(as_frame(spark, rows), named_weights({"a": 1, "b": 3}), block_words=4)
+    order = "".join(row.source for row in mixed.collect())
+    assert len(order) == 600
+    assert all(abs(order[start : start + 40].count("a") - 10) <= 2 for start in range(560))
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(Exception, match="weight is not 0 or more"):
         plan_mix(as_frame(spark, [document(1, "word")]), F.lit(-1))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askcast.llm.support.joins import join_groups
-from askcast.llm.support.rows import repeat_rows, ticket
+from askcast.llm.support.rows import keep_rows, keyed_rows, ticket
 from askcast.llm.support.texts import whole_text
 from askcast.operators import relational
 from askcast.sources.folders import materialize
@@ -25,24 +25,24 @@ def test_a_hot_group_is_joined_by_many_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("broadcast_bytes, join", [(1 << 20, "BroadcastHash"), (0, "SortMerge")])
-def test_rows_are_repeated_as_decided(spark, monkeypatch, configure, broadcast_bytes, join):
+def test_rows_are_kept_once_as_decided(spark, monkeypatch, configure, broadcast_bytes, join):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", broadcast_bytes)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [
-        document(1, "0"),
-        document(1, "1"),
-        document(None, "3"),
-        *[document(2, "2")] * 2,
-        *[document(3, "1")] * 2,
-        document(4, "2", "x", None),
-        document(4, "2", None, "x"),
+        document(1, "drop"),
+        document(1, "keep"),
+        document(None, "drop"),
+        *[document(None, "keep")] * 2,
+        *[document(3, "drop")] * 2,
+        document(4, "keep", "x", None),
+        document(4, "keep", None, "x"),
     ]
     docs = as_frame(spark, rows)
     decisions = materialize(docs.select(ticket(docs, "doc_id"), "text"))
-    repeated = repeat_rows(docs, "doc_id", decisions, F.col("text").cast("int"))
-    expected = (tuple(row.values()) for row in rows for _ in range(int(row["text"])))
-    assert f"{join}Join" in plan_of(repeated)
-    assert Counter(map(tuple, repeated.collect())) == Counter(expected)
+    kept = keep_rows(keyed_rows(docs, "doc_id"), decisions, F.col("text") == "keep")
+    expected = {tuple(row.values()) for row in rows if row["text"] == "keep"}
+    assert f"{join}Join" in plan_of(kept)
+    assert Counter(map(tuple, kept.select("row.*").collect())) == Counter(expected)
 
 
 def test_bytes_that_are_not_text_are_replaced(spark):
