@@ -106,9 +106,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int, work: Workspace) -
     seen = work.table(pages.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
     latest = F.max(F.struct("page_id", "url")).alias("original")
     groups = seen.groupBy("content").agg(latest, F.count("*").alias("pages")).where("pages > 1")
-    copies = join_groups(seen.drop("url"), work.table(groups), "content", "pages")
+    copies = join_groups(seen.drop("url").distinct(), work.table(groups), "content", "pages")
     copies = copies.where("NOT page_id <=> original.page_id")
-    revisits = work.table(copies.select(key, "original").distinct())
+    revisits = work.table(copies.select(key, "original"))
     longest_url = revisits.agg(F.max(F.octet_length("original.url"))).first()[0] or 0
     revisits = broadcast_if_small(revisits, 192 + longest_url)
     return pages.select(key, "page_id", "url", "payload").join(revisits, "key", "left").drop("key")
