@@ -6,6 +6,10 @@ included, whatever those are called. Every stage reads texts of any length whole
 any column, and turns an empty table into an empty table.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +50,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each row 0 to 3 times, so that the sources, by name, weigh 1, 2, 3, 1, 2, ...
 
-    Null is the last source. Texts without words go, and repeated rows are drawn one by one.
+    Rows come in the order of the mix. Null is the last source. Texts without words go, and repeated
+    rows are drawn one by one.
     """
     return mix_documents(docs, cycling_weights((1, 2, 3)), max_epochs=3)
 
@@ -71,11 +76,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is stored as Parquet, and only the last is kept."""
+@contextmanager
+def _result(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
     docs = DOCUMENTS.load_spread(spark, sf_dir)
     *earlier, last = (stage for _, stage in STAGES)
     with workspace(spark) as work:
         for stage in earlier:
             docs = work.table(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        yield last(spark, docs, sf_dir)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each is stored as Parquet, and only the last is kept."""
+    with _result(spark, sf_dir) as encoded:
+        return materialize(encoded)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the tokenized mix")
+    options = parser.parse_args(arguments)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    with _result(builder.getOrCreate(), options.data) as encoded:
+        encoded.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
