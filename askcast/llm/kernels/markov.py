@@ -8,6 +8,7 @@ the cuts are computed first, which keeps every result exact.
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 
@@ -54,7 +55,7 @@ class Chain:
     emission: np.ndarray
 
     @classmethod
-    def random(cls, frequencies: np.ndarray, states: int, seed: int) -> "Chain":
+    def random(cls, frequencies: np.ndarray, states: int, seed: int) -> Self:
         """A starting point whose states tend to persist, so that they soon tell texts apart."""
         noise = np.random.default_rng(seed).gamma(1, size=(len(frequencies), states)) + 0.01
         emission = _normalised(frequencies[:, None] * noise, axis=0)
@@ -165,7 +166,7 @@ class Chain:
             emitted += np.bincount(cells.ravel(), posterior[rows].ravel(), emitted.size)
         return emitted
 
-    def reestimated(self, counts: np.ndarray, emission_prior: np.ndarray) -> "Chain":
+    def reestimated(self, counts: np.ndarray, emission_prior: np.ndarray) -> Self:
         """The chain that fits ``expected_counts``. Pseudo-counts leave nothing impossible."""
         states = len(self.start)
         starts, moves, emitted = np.split(counts, [states, states + states**2])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class Ragged:
     offsets: np.ndarray
 
     @classmethod
-    def of_bytes(cls, column: pa.Array) -> "Ragged":
+    def of_bytes(cls, column: pa.Array) -> Self:
         """The bytes of a string or binary column without nulls. They are not copied."""
         column = column.cast(pa.large_binary())
         _, offsets, data = column.buffers()
@@ -54,7 +55,7 @@ class Ragged:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def holding(self, values: np.ndarray) -> "Ragged":
+    def holding(self, values: np.ndarray) -> Self:
         """Sequences of the same lengths with other values."""
         return Ragged(values, self.offsets)
 
@@ -73,12 +74,12 @@ class Ragged:
         sums[filled] = np.add.reduceat(terms, self.offsets[:-1][filled], dtype=sums.dtype)
         return sums
 
-    def where(self, keep: np.ndarray) -> "Ragged":
+    def where(self, keep: np.ndarray) -> Self:
         """The same sequences with only the values that ``keep`` marks."""
         places = np.flatnonzero(keep)
         return Ragged(self.values[places], np.searchsorted(places, self.offsets))
 
-    def take(self, chosen: np.ndarray) -> "Ragged":
+    def take(self, chosen: np.ndarray) -> Self:
         """The ``chosen`` sequences, in that order."""
         lengths = self.lengths[chosen]
         offsets = offsets_of(lengths)
@@ -86,7 +87,7 @@ class Ragged:
         places += np.arange(len(places))
         return Ragged(self.values[places], offsets)
 
-    def expand(self, table: "Ragged") -> "Ragged":
+    def expand(self, table: "Ragged") -> Self:
         """Replace each value by the sequence of ``table`` that it numbers."""
         parts = table.take(self.values)
         return Ragged(parts.values, parts.offsets[self.offsets])

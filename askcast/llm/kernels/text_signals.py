@@ -2,6 +2,7 @@
 
 import unicodedata
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class TextSignals:
     kinds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "TextSignals":
+    def of(cls, texts: pa.Array) -> Self:
         vocabulary, words = split_words(texts)
         spellings = code_points(vocabulary)
         return cls(words, spellings, map_characters(spellings.values, _kind))

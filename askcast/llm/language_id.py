@@ -14,15 +14,17 @@ column function, so empty tables and other columns pass through as they are.
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askcast.llm.kernels.ragged import Ragged, offsets_of, scramble
 from askcast.llm.kernels.words import code_points, map_characters, split_words
+from askcast.llm.support.arrays import load_arrays, save_arrays
 from askcast.llm.support.texts import block_udf, blocks, struct_of, whole_text
 from askcast.sources.folders import workspace
 
@@ -130,7 +132,7 @@ class LanguageFilters:
         longest_ngram: int = 4,
         min_relative_rate: float = 0.2,
         max_bytes: int = 16 << 20,
-    ) -> "LanguageFilters":
+    ) -> Self:
         """Learn from all n-grams of all labelled texts.
 
         Quotes and wrong labels put every n-gram in every language of a large corpus. So a language
@@ -158,6 +160,17 @@ class LanguageFilters:
             masks = _build_filters(members, len(languages), max_bytes)
         return cls(tuple(languages), masks, longest_ngram)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the filters as one file."""
+        save_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The filters that ``save`` stored at ``path``."""
+        stored = load_arrays(spark, path)
+        languages = tuple(stored["languages"].tolist())
+        return cls(languages, stored["masks"], int(stored["longest_ngram"]))
+
     def _planes(self, masks: np.ndarray) -> Iterator[np.ndarray]:
         return (masks[:, bit // 8] & 1 << bit % 8 for bit in range(len(self.languages)))
 

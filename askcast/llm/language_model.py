@@ -14,16 +14,19 @@ unknown, and an empty table gives no scores. Columns that are not asked for are
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from posixpath import join
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.llm.kernels.markov import Chain
 from askcast.llm.kernels.ragged import Ragged, scramble
 from askcast.llm.kernels.words import split_words
+from askcast.llm.support.arrays import load_arrays, save_arrays
 from askcast.llm.support.texts import block_udf, blocks, bulky_block_udf, struct_of, whole_text
 from askcast.models.task_sums import sum_over_tasks
 from askcast.sources.folders import materialize, staged
@@ -103,7 +106,7 @@ class Alphabet:
         symbols = np.where(ranks < self.own, _SPELLING_CLASSES + ranks, _spelling_classes(tokens))
         return symbols.astype(np.uint16), np.append(self.head_counts, 0)[ranks]
 
-    def symbols_only(self) -> "Alphabet":
+    def symbols_only(self) -> Self:
         """The same symbols, without the rest of the head."""
         return Alphabet(self.head.take(np.arange(self.own)), self.head_counts[: self.own], self.own)
 
@@ -165,7 +168,7 @@ class MarkovLanguageModel:
         word_symbols: int = 2048,
         head_words: int = 1 << 19,
         seed: int = 42,
-    ) -> "MarkovLanguageModel":
+    ) -> Self:
         """Count all tokens, and run ``iterations`` of Baum-Welch over all whole texts.
 
         The ``word_symbols`` commonest tokens get a symbol of their own. ``head_words`` bounds how
@@ -188,6 +191,23 @@ class MarkovLanguageModel:
                 chain = chain.reestimated(_expected_counts(chain, sequences), prior)
         return cls(counts, alphabet, masses, chain)
 
+    def save(self, folder: str) -> None:
+        """Store the model in a folder that holds none yet."""
+        self.counts.write.parquet(join(folder, "counts"))
+        head = Ragged.of_bytes(self.alphabet.head)
+        numbers = {"head_counts": self.alphabet.head_counts, "masses": self.masses}
+        path = join(folder, "chain.npz")
+        save_arrays(self.counts.sparkSession, path, **numbers, **vars(head), **vars(self.chain))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` stored in ``folder``."""
+        stored = load_arrays(spark, join(folder, "chain.npz"))
+        head = Ragged(stored["values"], stored["offsets"]).to_binary().view(pa.string())
+        alphabet = Alphabet(head, stored["head_counts"], len(stored["masses"]) - _SPELLING_CLASSES)
+        chain = Chain(stored["start"], stored["transition"], stored["emission"])
+        return cls(spark.read.parquet(join(folder, "counts")), alphabet, stored["masses"], chain)
+
     def _read(self, text: Column) -> Column:
         """All that a task can tell about a text by itself, and the ``rare`` tokens it cannot."""
         alphabet, chain, log_masses = self.alphabet, self.chain, np.log10(self.masses)

@@ -10,19 +10,22 @@ to learn from, any text with words scores 0.5, which is kept. Scoring is a colum
 tables and other columns pass through as they are.
 """
 
+import json
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from askcast.llm.kernels.text_signals import MEASURES, TextSignals
+from askcast.llm.support.arrays import load_arrays, save_arrays
 from askcast.llm.support.texts import block_udf, struct_of, whole_text
 from askcast.llm.weak_labels import LabelModel, prose_labellers
 from askcast.operators.relational import evaluate_once
@@ -93,7 +96,7 @@ class QualityClassifier:
         max_training_texts: int = 30_000,
         feature_bits: int = 16,
         regularisation: float = 1e-5,
-    ) -> "QualityClassifier":
+    ) -> Self:
         """Fit the label models to all texts, and the scorer to at most ``max_training_texts``.
 
         Those are the different texts with the smallest hashes, so every run picks the same.
@@ -117,6 +120,22 @@ class QualityClassifier:
             examples = work.table(examples.select(features, "posterior"))
             return cls(labellers, models, *_fit_scorer(examples, feature_bits, regularisation))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store all but the labellers themselves as one file."""
+        estimates = {defect: vars(model) for defect, model in self.label_models.items()}
+        text = json.dumps(estimates, default=np.ndarray.tolist)
+        save_arrays(spark, path, label_models=text, weights=self.weights, intercept=self.intercept)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, labellers: Labellers = prose_labellers) -> Self:
+        """The classifier that was fitted with these ``labellers`` and stored at ``path``."""
+        stored = load_arrays(spark, path)
+        models = {}
+        for defect, estimates in json.loads(stored["label_models"].item()).items():
+            names, good_share, *accuracies = estimates.values()
+            models[defect] = LabelModel(tuple(names), good_share, *map(np.array, accuracies))
+        return cls(labellers, models, stored["weights"], float(stored["intercept"]))
+
     def judge(self, text: Column | str, threshold: float = 0.5) -> Column:
         """Its ``score``, whether to ``keep`` a text, the ``votes`` and their ``posterior``."""
         weights, bits = self.weights, len(self.weights).bit_length() - 1

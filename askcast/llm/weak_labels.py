@@ -7,6 +7,7 @@ many rows have each pattern of votes, so it covers the whole corpus in one aggre
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -76,7 +77,7 @@ class LabelModel:
     right_on_junk: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, votes: Column | str, labellers: Sequence[str]) -> "LabelModel":
+    def fit(cls, rows: DataFrame, votes: Column | str, labellers: Sequence[str]) -> Self:
         """Estimate from the array of ``votes`` of every row, until the estimates stop moving."""
         if not 0 < len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"there must be 1 to {MAX_LABELLERS} labellers")

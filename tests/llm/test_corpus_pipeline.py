@@ -54,3 +54,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert shares == pytest.approx({"Zines": 1, "books": 2, "web": 3, "éditions": 1}, rel=0.05)
     assert ids[4] == ids[3] and all(len(row.ids) == row.n_tokens > 0 for row in kept[4])
     assert_same_table(corpus_pipeline.run(spark, folder), docs)
+
+
+def test_the_command_line_stores_the_result(spark, odd_corpus, output):
+    corpus_pipeline.main(["--data", odd_corpus, "--output", output])
+    assert spark.read.parquet(output).where("n_tokens > 0").count() > 0
