@@ -98,7 +98,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int, work: Workspace) -> DataFrame:
     """Each page with its payload, and the ``original`` that it repeats, if any."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
-    pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload)
+    pages = pages.select(F.col("page_id").cast("bigint"), whole_text("url").alias("url"), payload)
     # Different payloads with one SHA-1 can be crafted, so equality goes by SHA-256.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     key = F.struct("page_id", "content").alias("key")
