@@ -39,7 +39,7 @@ from askcast.llm.kernels.warc_format import (
     read_record,
 )
 from askcast.llm.support.joins import broadcast_if_small, join_groups
-from askcast.llm.support.texts import BLOCK_BYTES
+from askcast.llm.support.texts import BLOCK_BYTES, whole_text
 from askcast.sources.folders import Workspace, make_folder, materialize, workspace
 
 INDEX_SUFFIX = ".index.jsonl"
