@@ -25,6 +25,7 @@ from askcast.scoring.history import ModelHistory
 from askcast.scoring.requests import serving_text
 from askcast.settings import Regression, Search, Splitting
 from askcast.sources import tables
+from askcast.sources.folders import whole_job
 from askcast.sources.outputs import replace_output
 from askcast.sources.splits import read_splits
 from askcast.streaming import ingest as ingest_streams
@@ -351,8 +352,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("askcast").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"askcast {options.command}")
     options.spark = builder.config("spark.ui.enabled", options.web_ui).getOrCreate()
-    result = options.job(options)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None:
-        result.show(truncate=60)
+    with whole_job(options.spark):
+        result = options.job(options)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif result is not None:
+            result.show(truncate=60)

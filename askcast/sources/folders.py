@@ -1,6 +1,7 @@
 """Working folders on the cluster's shared storage, and small marker files."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,6 +11,9 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+# For each thread, the folders of the ``whole_job`` blocks that it is in.
+_job_folders: dict[int, list[str]] = {}
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object, so that any storage Spark can write to works."""
@@ -99,7 +103,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    return join(_shared_root(spark), f"askcast-{purpose}-{uuid.uuid4().hex}")
+    *_, root = _job_folders.get(threading.get_ident()) or [_shared_root(spark)]
+    return join(root, f"askcast-{purpose}-{uuid.uuid4().hex}")
 
 
 def _write_and_read(rows: DataFrame, folder: str, partition_by: tuple[str, ...]) -> DataFrame:
@@ -108,7 +113,7 @@ def _write_and_read(rows: DataFrame, folder: str, partition_by: tuple[str, ...])
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, and leave it there.
+    """Compute ``rows`` once into a table in the shared folder; only ``whole_job`` removes it.
 
     Unlike a cache, the table outlives lost executors, and a later pass reads only the columns it
     needs. Use this for what a lazy result still depends on, and ``staged`` otherwise.
@@ -153,3 +158,15 @@ def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed when the ``with`` block ends."""
     with workspace(rows.sparkSession) as work:
         yield _write_and_read(rows, work.root, partition_by)
+
+
+@contextmanager
+def whole_job(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, every new folder and table that was made within it."""
+    entered = _job_folders.setdefault(threading.get_ident(), [])
+    with workspace(spark) as work:
+        entered.append(work.root)
+        try:
+            yield
+        finally:
+            entered.pop()

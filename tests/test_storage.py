@@ -65,6 +65,14 @@ def test_a_staged_table_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not folder.exists()
 
 
+def test_a_whole_job_removes_its_own_tables_and_no_others(spark):
+    earlier = folders.materialize(spark.range(5))
+    shared = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    with folders.whole_job(spark):
+        assert folders.materialize(earlier).count() == 5
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == shared
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
