@@ -7,8 +7,7 @@ any column, and turns an empty table into an empty table.
 """
 
 import argparse
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from askcast.llm.mixing import cycling_weights, mix_documents
 from askcast.llm.simhash import drop_near_copies
 from askcast.llm.tables import DOCUMENTS
 from askcast.llm.tokenizer import PieceTokenizer, round_trip_digests
-from askcast.sources.folders import materialize, workspace
+from askcast.sources.folders import materialize, new_folder, whole_job
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,20 +75,21 @@ STAGES = [
 ]
 
 
-@contextmanager
-def _result(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+def write_result(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Take ``documents`` through the stages as Parquet tables; keep the last at ``output``."""
     docs = DOCUMENTS.load_spread(spark, sf_dir)
     *earlier, last = (stage for _, stage in STAGES)
-    with workspace(spark) as work:
+    with whole_job(spark):
         for stage in earlier:
-            docs = work.table(stage(spark, docs, sf_dir))
-        yield last(spark, docs, sf_dir)
+            docs = materialize(stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(output)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is stored as Parquet, and only the last is kept."""
-    with _result(spark, sf_dir) as encoded:
-        return materialize(encoded)
+    """The result of all stages on ``documents``, stored under ``spark.checkpoint.dir``."""
+    output = new_folder(spark, "corpus")
+    write_result(spark, sf_dir, output)
+    return spark.read.parquet(output)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -99,8 +99,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="new folder for the tokenized mix")
     options = parser.parse_args(arguments)
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
-    with _result(builder.getOrCreate(), options.data) as encoded:
-        encoded.write.parquet(options.output)
+    write_result(builder.getOrCreate(), options.data, options.output)
 
 
 if __name__ == "__main__":
