@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, alone and together."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert_same_table(corpus_pipeline.run(spark, folder), docs)
 
 
-def test_the_command_line_stores_the_result(spark, odd_corpus, output):
+def test_the_command_line_stores_the_result_and_nothing_else(spark, odd_corpus, output):
+    shared = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
     corpus_pipeline.main(["--data", odd_corpus, "--output", output])
     assert spark.read.parquet(output).where("n_tokens > 0").count() > 0
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == shared
