@@ -72,9 +72,10 @@ class Chain:
         That is the distribution of its first state given all earlier symbols, and, up to a factor,
         the probability of all later symbols given the state that follows it; zero if none follows.
         """
-        firsts = np.flatnonzero(sequences.positions() % length == 0)
+        bounds = offsets_of(-(-sequences.lengths // length))
+        parts = Ragged(np.arange(bounds[-1]), bounds)
+        firsts = sequences.offsets[parts.owners()] + length * parts.positions()
         segments = Ragged(sequences.values, np.append(firsts, len(sequences.values)))
-        parts = Ragged(np.arange(len(firsts)), np.searchsorted(firsts, sequences.offsets))
         entering = np.tile(self.start, (len(segments), 1))
         leaving = np.zeros_like(entering)
 

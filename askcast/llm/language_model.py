@@ -40,7 +40,7 @@ _SPELLING_CLASSES = 2048
 _LONGEST_HEAD_WORD = 48
 _PRIOR_TOKENS_PER_STATE = 2000
 # Larger than usual, since work is done per different word of a block and per time step.
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 3 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -71,7 +71,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (part,) in blocks(batch["text"], size=3 * _BLOCK_BYTES):
+            for (part,) in blocks(batch["text"], size=4 * _BLOCK_BYTES):
                 counts = pa.concat_tables(in_block(*block) for block in blocks(part))
                 grouped = counts.group_by("token", use_threads=False)
                 yield from grouped.aggregate([("n", "sum")]).to_batches()
@@ -140,7 +140,7 @@ def _expected_counts(chain: Chain, sequences: DataFrame) -> np.ndarray:
     def of_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(chain.size)
         for batch in batches:
-            for (block,) in blocks(batch["symbols"], size=_BLOCK_BYTES):
+            for (block,) in blocks(batch["symbols"], size=2 * _BLOCK_BYTES):
                 stored = Ragged.of_bytes(block)
                 symbols = Ragged(stored.values.view(np.uint16), stored.offsets // 2)
                 counts += chain.expected_counts(symbols)
