@@ -33,6 +33,7 @@ from askcast.sources.folders import workspace
 
 Labellers = Callable[[Column], Mapping[str, Mapping[str, Column]]]
 
+_EXAMPLES_PER_TASK = 6000
 _MEASURES = f"struct<{', '.join(f'{name}: double' for name in MEASURES)}>"
 
 
@@ -69,8 +70,10 @@ def _feature_vector(text: Column, bits: int) -> Column:
 
 def _fit_scorer(examples: DataFrame, bits: int, strength: float) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: a row counts for both classes by its ``posterior``."""
-    if examples.isEmpty():
+    if not (count := examples.count()):
         return np.zeros(1 << bits), 0.0
+    # Every task sends a whole gradient in every iteration, which is worth it only for many rows.
+    examples = examples.coalesce(math.ceil(count / _EXAMPLES_PER_TASK))
     good = 0.001 + 0.998 * F.col("posterior")
     classes = F.posexplode(F.array(1 - good, good)).alias("label", "weight")
     regression = LogisticRegression(weightCol="weight", regParam=strength, standardization=False)
