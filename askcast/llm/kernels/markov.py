@@ -36,7 +36,7 @@ def _groups(segments: Ragged, chosen: np.ndarray) -> Iterator[_Group]:
         times = members.positions()
         step_starts = offsets_of(np.bincount(times))
         places = step_starts[times] + members.owners()
-        symbols = np.empty(len(places), np.intp)
+        symbols = np.empty_like(members.values)
         symbols[places] = members.values
         steps = list(pairwise(step_starts.tolist()))
         yield _Group(chosen[part], symbols, steps, places[members.offsets[1:] - 1])
@@ -92,14 +92,14 @@ class Chain:
 
     def _passages(self, group: _Group) -> np.ndarray:
         """Each segment's probability, up to a factor, by its first state and the state after it."""
-        states = len(self.start)
-        products = np.tile(np.eye(states, dtype=self.start.dtype), (len(group.members), 1, 1))
+        unit = np.eye(len(self.start), dtype=self.start.dtype)
+        products, ones = unit[:, None].repeat(len(group.members), 1), unit.sum(1, keepdims=True)
         for begin, end in group.steps:
-            running = products[: end - begin]
-            weights = self.emission[group.symbols[begin:end]] / running[:, 0].sum(1, keepdims=True)
-            weighted = (running * weights[:, None]).reshape(-1, states)
-            np.dot(weighted, self.transition, out=running.reshape(-1, states))
-        return products
+            running = products[:, : end - begin]
+            weights = self.emission.take(group.symbols[begin:end], axis=0)
+            weights /= np.dot(running[0], ones)
+            np.matmul(running * weights, self.transition, out=running)
+        return products.swapaxes(0, 1)
 
     def _forward(self, group: _Group, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each symbol's state given the symbols so far, and its probability given the past."""
@@ -159,13 +159,13 @@ class Chain:
         return posterior, moves * self.transition
 
     def _emitted(self, group: _Group, posterior: np.ndarray) -> np.ndarray:
-        emitted = np.zeros(self.emission.size)
-        states = np.arange(len(self.start))
-        for begin in range(0, len(posterior), 1 << 15):
-            rows = slice(begin, begin + (1 << 15))
-            cells = group.symbols[rows, None] * len(states) + states
-            emitted += np.bincount(cells.ravel(), posterior[rows].ravel(), emitted.size)
-        return emitted
+        order = np.argsort(group.symbols, kind="stable")
+        uses = np.bincount(group.symbols)
+        used = np.flatnonzero(uses)
+        emitted = np.zeros(self.emission.shape)
+        for symbol, (begin, end) in zip(used.tolist(), pairwise(offsets_of(uses[used]).tolist())):
+            emitted[symbol] = np.einsum("ij->j", posterior.take(order[begin:end], axis=0))
+        return emitted.ravel()
 
     def reestimated(self, counts: np.ndarray, emission_prior: np.ndarray) -> Self:
         """The chain that fits ``expected_counts``. Pseudo-counts leave nothing impossible."""

@@ -101,8 +101,10 @@ class Alphabet:
     own: int
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and its count if it is in the head, otherwise 0."""
-        ranks = pc.index_in(tokens, self.head).fill_null(len(self.head)).to_numpy()
+        """For different tokens: each one's symbol, and its count if it is in the head, or 0."""
+        places = pc.index_in(self.head, tokens)
+        ranks = np.full(len(tokens), len(self.head))
+        ranks[places.drop_null()] = np.flatnonzero(places.is_valid())
         symbols = np.where(ranks < self.own, _SPELLING_CLASSES + ranks, _spelling_classes(tokens))
         return symbols.astype(np.uint16), np.append(self.head_counts, 0)[ranks]
 
