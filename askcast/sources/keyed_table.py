@@ -24,7 +24,7 @@ class KeyedTable:
     the snapshot are folded into a new one at once. Smaller ones are merged with each other when
     there are more than ``max_change_sets``. Folders are used in turn, and a write counts only once
     a marker names it, so a writer that stops halfway leaves the table as it was. Use one writer at
-    a time.
+    a time, and the same ``max_change_sets`` for as long as the table lives.
 
     Of several rows with the same key, the one with the least ``precedence`` counts; without that,
     or on a tie, the one written last. Repeating an upsert therefore changes nothing.

@@ -12,6 +12,7 @@ from askcast.operators.examples import to_examples
 from askcast.plans.serving import RESPONSES_OUTPUT
 from askcast.scoring.evaluation import accuracy_by
 from askcast.scoring.requests import answer_requests, hourly_predictions
+from askcast.sources.folders import exists
 from askcast.sources.keyed_table import KeyedTable
 from askcast.streaming.sinks import (
     append_batches_by_status,
@@ -37,8 +38,10 @@ def start_serving(
 
     Batches are scored as tables, so the model's encoder may be too large to broadcast.
     """
-    answer = partial(answer_requests, model=model)
-    return append_batches_by_status(requests, join(output, RESPONSES_OUTPUT), every, answer)
+    path = join(output, RESPONSES_OUTPUT)
+    if exists(requests.sparkSession, join(path, "_SUCCESS")):
+        raise ValueError(f"{output} holds a batch job's responses, which a stream cannot extend")
+    return append_batches_by_status(requests, path, every, partial(answer_requests, model=model))
 
 
 def hourly_monitor(spark: SparkSession, output: str) -> KeyedTable:

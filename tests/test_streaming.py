@@ -206,6 +206,9 @@ def test_stream_and_batch_quarantine_the_same_requests(spark, output, tmp_path,
     invalid = [row for row in rows if row["request_id"] in (0, *range(50, 70))]
     assert dict(set_aside) == {row["request_id"]: row["payload"] for row in invalid}
     assert len(set_aside) == len(invalid)
+    arriving = REQUESTS.read_stream(spark, str(tmp_path / "landing"))
+    with pytest.raises(ValueError, match="a batch job's responses"):
+        serving.start_serving(arriving, MODEL, batch_output)
 
 
 def test_a_running_stream_answers_even_old_files_and_no_batch_replaces_them(
