@@ -27,7 +27,6 @@ from askcast.operators.relational import total, with_totals_before
 from askcast.sources.folders import materialize
 
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
-_WORDS_PER_PARTITION = 8_000_000
 
 
 def _by_name() -> Window:
@@ -223,8 +222,8 @@ def mix_documents(
     readings = materialize(readings.where("2 * words >= size").select(ticket_key(), "place"))
     different = keep_rows(keyed_rows(docs, id_column), mix.documents, F.lit(True))
 
-    words, slots = mix.sources.agg(total("quota"), total("blocks")).first()
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, words // _WORDS_PER_PARTITION)
+    slots = mix.sources.agg(total("blocks")).first()[0]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = _quotient(F.col("place.slot") * parts, max(slots, 1)).cast("int")
-    placed = different.join(broadcast_if_small(readings), "key")
+    placed = different.join(readings, "key")
     return placed.repartitionById(parts, part).sortWithinPartitions("place").select("row.*")
