@@ -14,6 +14,7 @@ column function, so empty tables and other columns pass through as they are.
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from askcast.llm.kernels.ragged import Ragged, offsets_of, scramble
 from askcast.llm.kernels.words import code_points, map_characters, split_words
 from askcast.llm.support.arrays import load_arrays, save_arrays
-from askcast.llm.support.texts import block_udf, blocks, struct_of, whole_text
+from askcast.llm.support.texts import added_up, block_udf, blocks, struct_of, whole_text
 from askcast.sources.folders import workspace
 
 UNDETERMINED = "und"
@@ -62,25 +63,21 @@ def _ngrams(words: Ragged, longest: int) -> Iterator[Ragged]:
 def _count_ngrams(labelled: DataFrame, longest: int) -> DataFrame:
     """How often each ``gram`` occurs in each ``language``. Tasks add up before the shuffle."""
 
-    def added_up(parts: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(parts).group_by("gram", use_threads=False)
-        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-
-    def in_block(texts: pa.Array) -> pa.Table:
-        vocabulary, words = split_words(texts)
-        uses = np.bincount(words.values)
-        found = _ngrams(code_points(vocabulary), longest)
-        return added_up([pa.table({"gram": g.values, "n": uses.repeat(g.lengths)}) for g in found])
+    def in_blocks(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        for language in batch["language"].unique():
+            for (texts,) in blocks(batch["text"].filter(pc.equal(batch["language"], language))):
+                vocabulary, words = split_words(texts)
+                uses = np.bincount(words.values)
+                found = _ngrams(code_points(vocabulary), longest)
+                each = (pa.table({"gram": g.values, "n": uses.repeat(g.lengths)}) for g in found)
+                for counts in added_up(each, "gram"):
+                    names = pa.repeat(language, len(counts))
+                    yield pa.table(counts.add_column(0, "language", names))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language in batch["language"].unique():
-                texts = batch["text"].filter(pc.equal(batch["language"], language))
-                counts = added_up([in_block(*block) for block in blocks(texts)])
-                counts = counts.append_column("language", pa.repeat(language, len(counts)))
-                yield from counts.to_batches()
-
-    partial = labelled.mapInArrow(count, "gram bigint, n bigint, language string")
+        return added_up(chain.from_iterable(map(in_blocks, batches)), "language", "gram")
+
+    partial = labelled.mapInArrow(count, "language string, gram bigint, n bigint")
     return partial.groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
 

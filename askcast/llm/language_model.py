@@ -27,7 +27,14 @@ from askcast.llm.kernels.markov import Chain
 from askcast.llm.kernels.ragged import Ragged, scramble
 from askcast.llm.kernels.words import split_words
 from askcast.llm.support.arrays import load_arrays, save_arrays
-from askcast.llm.support.texts import block_udf, blocks, bulky_block_udf, struct_of, whole_text
+from askcast.llm.support.texts import (
+    added_up,
+    block_udf,
+    blocks,
+    bulky_block_udf,
+    struct_of,
+    whole_text,
+)
 from askcast.models.task_sums import sum_over_tasks
 from askcast.sources.folders import materialize, staged
 
@@ -70,14 +77,11 @@ def count_tokens(texts: DataFrame) -> DataFrame:
         return pa.table({"token": tokens, "n": np.bincount(numbers.values)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (part,) in blocks(batch["text"], size=4 * _BLOCK_BYTES):
-                counts = pa.concat_tables(in_block(*block) for block in blocks(part))
-                grouped = counts.group_by("token", use_threads=False)
-                yield from grouped.aggregate([("n", "sum")]).to_batches()
+        counts = (in_block(*block) for batch in batches for block in blocks(batch["text"]))
+        return added_up(counts, "token")
 
-    partial = texts.mapInArrow(count, "token string, n_sum bigint")
-    return partial.groupBy("token").agg(F.sum("n_sum").alias("count"))
+    partial = texts.mapInArrow(count, "token string, n bigint")
+    return partial.groupBy("token").agg(F.sum("n").alias("count"))
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:

@@ -11,14 +11,14 @@ from askcast.llm.mixing import cycling_weights, plan_mix
 from askcast.llm.quality import QualityClassifier
 from askcast.llm.simhash import mark_near_copies
 from askcast.llm.support.texts import is_held_out
-from askcast.llm.tables import DOCUMENTS, PAGES
+from askcast.llm.tables import PAGES, load_documents
 from askcast.llm.tokenizer import PieceTokenizer, round_trip_digests
 from askcast.sources.folders import new_folder, workspace
 
 
 def tokenize_documents(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's number of pieces, with digests of their ids and of the decoded text."""
-    docs = DOCUMENTS.load_spread(spark, data_folder)
+    docs = load_documents(spark, data_folder)
     trips = docs.select("doc_id", PieceTokenizer.load(spark).round_trip("text").alias("trip"))
     return trips.select("doc_id", *round_trip_digests(F.col("trip")))
 
@@ -45,20 +45,20 @@ WINDOW by_standing AS (PARTITION BY bare ORDER BY coalesce(length(text), 0) DESC
 
 def find_exact_copies(spark: SparkSession, data_folder: str) -> DataFrame:
     """For each document, the one that stays of those with its text, white space aside."""
-    docs = DOCUMENTS.load_spread(spark, data_folder).select("doc_id", "text")
+    docs = load_documents(spark, data_folder).select("doc_id", "text")
     return mark_exact_copies(docs).drop("ticket")
 
 
 def score_quality(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's quality score, whether to keep it, and the labellers' joint opinion."""
-    docs = DOCUMENTS.load_spread(spark, data_folder)
+    docs = load_documents(spark, data_folder)
     judged = docs.select("doc_id", QualityClassifier.fit(docs).judge("text").alias("quality"))
     return judged.select("doc_id", "quality.score", "quality.keep", "quality.posterior")
 
 
 def identify_languages(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents are held out of training."""
-    docs = DOCUMENTS.load_spread(spark, data_folder)
+    docs = load_documents(spark, data_folder)
     held_out = is_held_out(F.col("doc_id"), 5)
     found = LanguageFilters.fit(docs.where(~held_out)).predict("text")
     return docs.withColumn("found", found).select(
@@ -71,7 +71,7 @@ def identify_languages(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def score_likelihood(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's log10 probability. A tenth of the documents are held out of training."""
-    docs = DOCUMENTS.load_spread(spark, data_folder)
+    docs = load_documents(spark, data_folder)
     held_out = is_held_out(F.col("doc_id"), 10)
     model = MarkovLanguageModel.fit(docs.where(~held_out))
     return model.score(docs, ["doc_id", held_out.alias("held_out")])
@@ -79,13 +79,13 @@ def score_likelihood(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def find_near_copies(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that fingerprints within 3 bits lead to."""
-    docs = DOCUMENTS.load_spread(spark, data_folder).select("doc_id", "text")
+    docs = load_documents(spark, data_folder).select("doc_id", "text")
     return mark_near_copies(docs, shingle_words=3, radius=3).drop("ticket")
 
 
 def scan_licenses(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document's license labels. The base columns count only exact core notices."""
-    docs = DOCUMENTS.load_spread(spark, data_folder)
+    docs = load_documents(spark, data_folder)
     scans = docs.select("doc_id", licenses.scan_notices("text").alias("scan"))
     matches, base = F.col("scan.matches"), F.col("base")
     core = [notice.phrase for notice in licenses.CORE_NOTICES]
@@ -105,5 +105,5 @@ def scan_licenses(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, at weights 1, 2, 3."""
-    docs = DOCUMENTS.load(spark, data_folder).select("doc_id", "text", "source")
+    docs = load_documents(spark, data_folder).select("doc_id", "text", "source")
     return plan_mix(docs, cycling_weights((1, 2, 3)), max_epochs=3).usage().drop("ticket")

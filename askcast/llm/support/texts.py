@@ -1,11 +1,11 @@
 """Handing text columns to array code in blocks of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -14,6 +14,18 @@ from askcast.llm.kernels.ragged import slices_by_weight
 # Array code needs some tens of bytes per byte of text, so it never gets a whole Arrow batch.
 BLOCK_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PENDING_COUNTS = 700_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB at a time, unless its user has chosen a size.
+
+    Of Spark's usual 64 MB, each task holds several copies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def whole_text(column: Column | str) -> Column:
     """The text, with null as the empty text and bytes that are not UTF-8 as U+FFFD."""
@@ -63,6 +75,24 @@ def bulky_block_udf(
     return F.arrow_udf(apply, result)
 
 
+def added_up(counts: Iterable[pa.Table], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Combine a task's tables of ``keys`` and their counts ``n``, in bounded memory."""
+
+    def combined(tables: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(tables).group_by(keys, use_threads=False)
+        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
+    pending = []
+    for table in counts:
+        pending.append(table)
+        if sum(map(len, pending)) > _PENDING_COUNTS:
+            pending = [combined(pending)]
+            if len(pending[0]) > _PENDING_COUNTS / 2:
+                yield from pending.pop().to_batches()
+    if pending:
+        yield from combined(pending).to_batches()
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """A kernel's result with several named fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

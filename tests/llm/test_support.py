@@ -2,12 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from askcast.llm.support import texts
 from askcast.llm.support.joins import join_groups
 from askcast.llm.support.rows import keep_rows, keyed_rows, ticket
-from askcast.llm.support.texts import whole_text
 from askcast.operators import relational
 from askcast.sources.folders import materialize
 from tests.comparison import largest_share, plan_of
@@ -45,6 +46,14 @@ def test_rows_are_kept_once_as_decided(spark, monkeypatch, configure, broadcast_
     assert Counter(map(tuple, kept.select("row.*").collect())) == Counter(expected)
 
 
+def test_counts_are_combined_and_none_is_lost_when_they_do_not_all_fit(monkeypatch):
+    monkeypatch.setattr(texts, "_PENDING_COUNTS", 20)
+    tables = [pa.table({"key": [-1, number // 2], "n": [1, 1]}) for number in range(100)]
+    rows = [row for batch in texts.added_up(tables, "key") for row in batch.to_pylist()]
+    totals = sum((Counter({row["key"]: row["n"]}) for row in rows), Counter())
+    assert totals == {-1: 100, **dict.fromkeys(range(50), 2)} and len(rows) < 70
+
+
 def test_bytes_that_are_not_text_are_replaced(spark):
     broken = F.lit(b"a\xffb").cast("string")
-    assert spark.range(1).select(whole_text(broken)).first()[0] == "a�b"
+    assert spark.range(1).select(texts.whole_text(broken)).first()[0] == "a�b"
