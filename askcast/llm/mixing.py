@@ -23,8 +23,8 @@ from askcast.llm.kernels.words import count_words
 from askcast.llm.support.joins import broadcast_if_small
 from askcast.llm.support.rows import keep_rows, keyed_rows, ticket, ticket_key
 from askcast.llm.support.texts import block_udf, whole_text
-from askcast.operators.relational import total, with_totals_before
-from askcast.sources.folders import materialize
+from askcast.operators.relational import count_copies, expand_copies, total, with_totals_before
+from askcast.sources.folders import materialize, staged
 
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
 
@@ -48,6 +48,20 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _sizes(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """A stored table of each row's ``ticket``, ``source`` and ``size``.
+
+    Identical rows get the serial numbers 0, 1, ... wherever they lie. So they are shuffled apart,
+    and alike in every run.
+    """
+    unnumbered = ticket(docs, id_column).dropFields("serial").alias("ticket")
+    size = block_udf(count_words, "bigint")(whole_text(text_column)).alias("size")
+    source = F.col(source_column).cast("string").alias("source")
+    with staged(count_copies(docs.select(unnumbered, source, size))) as counted:
+        numbered = F.col("ticket").withField("serial", F.col("copy")).alias("ticket")
+        return materialize(expand_copies(counted).select(numbered, "source", "size"))
+
+
 def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
     """One row per source, with the ``target`` that its weight earns it within its limit.
 
@@ -114,7 +128,7 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     size, quota, start = F.col("size"), F.col("quota"), F.col("start")
     epochs = F.sequence(F.lit(0), _quotient(quota - 1, F.col("source_size")))
     readings = documents.where((size > 0) & (quota > 0)).withColumn("epoch", F.explode(epochs))
-    lot = F.xxhash64(F.lit(seed), "epoch", "ticket.id", "ticket.content")
+    lot = F.xxhash64(F.lit(seed), "epoch", "ticket")
     pile = F.pmod(lot, F.ceil(F.sqrt("documents"))).alias("pile")
     readings = readings.select("source_number", "ticket", "size", "quota", "epoch", pile)
     placed = with_totals_before(
@@ -188,9 +202,7 @@ def plan_mix(
     """
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("share must be 0 or more, and max_epochs and block_words 1 or more")
-    size = block_udf(count_words, "bigint")(whole_text(text_column)).alias("size")
-    source = F.col(source_column).cast("string").alias("source")
-    sizes = materialize(docs.select(ticket(docs, id_column), source, size))
+    sizes = _sizes(docs, id_column, text_column, source_column)
     sources = materialize(
         _targets(sizes, weight, share, max_epochs)
         .withColumn("source_number", F.row_number().over(_by_name()))

@@ -110,6 +110,13 @@ def test_mixed_rows_come_in_an_order_whose_every_stretch_has_the_proportions(spa
     assert all(abs(order[start : start + 40].count("a") - 10) <= 2 for start in range(560))
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_shuffled_among_the_others(spark):
+    rows = [document(max(number, 0), "word") for number in range(-299, 601)]
+    order = [row.doc_id for row in mix_documents(as_frame(spark, rows), F.lit(1)).collect()]
+    assert sorted(order) == [row["doc_id"] for row in rows]
+    assert all(70 < order[start : start + 300].count(0) < 130 for start in (0, 300, 600))
+
+
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(Exception, match="weight is not 0 or more"):
         plan_mix(as_frame(spark, [document(1, "word")]), F.lit(-1))
