@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from askcast.llm.kernels.text_signals import MEASURES, TextSignals
 from askcast.llm.support.arrays import load_arrays, save_arrays
+from askcast.llm.support.joins import broadcast_if_small
 from askcast.llm.support.texts import block_udf, struct_of, whole_text
 from askcast.llm.weak_labels import LabelModel, prose_labellers
 from askcast.operators.relational import evaluate_once
@@ -68,6 +69,12 @@ def _feature_vector(text: Column, bits: int) -> Column:
     return block_udf(vectors, VectorUDT())(text)
 
 
+def _smallest_lots(rows: DataFrame, count: int) -> DataFrame:
+    """Lots are uniform, so only those near the bottom of their range need to meet and be sorted."""
+    share = (2 * count + 1000) / max(rows.count(), 1)
+    return rows.where(F.col("lot") / 2.0**64 + 0.5 <= share).orderBy("lot").limit(count)
+
+
 def _fit_scorer(examples: DataFrame, bits: int, strength: float) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: a row counts for both classes by its ``posterior``."""
     if not (count := examples.count()):
@@ -117,8 +124,8 @@ class QualityClassifier:
                 for defect, names in by_defect.items()
             }
             labelled = voted.select("lot", _flawless(models, votes).alias("posterior"))
-            chosen = work.table(labelled.orderBy("lot").limit(max_training_texts))
-            examples = texts.join(F.broadcast(chosen), "lot").dropDuplicates(["lot"])
+            chosen = work.table(_smallest_lots(labelled, max_training_texts))
+            examples = texts.join(broadcast_if_small(chosen), "lot").dropDuplicates(["lot"])
             features = _feature_vector(F.col("text"), feature_bits).alias("features")
             examples = work.table(examples.select(features, "posterior"))
             return cls(labellers, models, *_fit_scorer(examples, feature_bits, regularisation))
