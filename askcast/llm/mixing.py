@@ -4,7 +4,8 @@ Each source's documents are shuffled, repeated for as many epochs as its target
 blocks of equally many words. The mix is a sequence of slots of one block each. Slot ``i`` goes to
 the source in whose share of the cumulative weights the golden-ratio point of ``i`` falls, and a
 source's ``k``-th slot gets its ``k``-th block. So every stretch of the mix, not just the whole,
-has the target proportions. Planning shuffles only ids and sizes, and no task sees a whole source.
+has the target proportions. Planning shuffles only ids and sizes. No task sees a whole source, or the
+whole list of sources, so these may be as fine as web hosts.
 
 Null is a source like any other, and sorts last. A null or blank text has no words and is never
 taken, and a long one spans several blocks. Repeated rows and null ids count as documents of their
@@ -16,7 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askcast.llm.kernels.words import count_words
@@ -24,18 +25,17 @@ from askcast.llm.support.joins import broadcast_if_small
 from askcast.llm.support.rows import keep_rows, keyed_rows, ticket, ticket_key
 from askcast.llm.support.texts import block_udf, whole_text
 from askcast.operators.relational import count_copies, expand_copies, total, with_totals_before
-from askcast.sources.folders import materialize, staged
+from askcast.sources.folders import materialize, staged, workspace
 
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
 
-
-def _by_name() -> Window:
-    return Window.orderBy(F.asc_nulls_last("source"))
+# With about how many sources' shares a point of the schedule is compared at most, on average.
+_SHARES_PER_POINT = 16
 
 
 def cycling_weights(cycle: Sequence[float] = (1, 2, 3)) -> Column:
     """Weights that go through ``cycle`` again and again, in the order of the sources' names."""
-    return F.lit(list(map(float, cycle)))[(F.row_number().over(_by_name()) - 1) % len(cycle)]
+    return F.lit(list(map(float, cycle)))[F.col("source_number") % len(cycle)]
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -62,30 +62,52 @@ def _sizes(docs: DataFrame, id_column: str, text_column: str, source_column: str
         return materialize(expand_copies(counted).select(numbered, "source", "size"))
 
 
-def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:
-    """One row per source, with the ``target`` that its weight earns it within its limit.
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """The level at which the sources, each within its ``limit``, give ``share`` of their words.
+
+    Each pass shares out what the full sources cannot supply. That is Newton's method on a concave
+    function, so it takes few passes however many sources there are.
+    """
+    limit, weight, level = F.col("limit"), F.col("weight"), 0.0
+    while True:
+        is_full = limit <= level * weight
+        left = share * total("source_size") - total(F.when(is_full, limit))
+        (higher,) = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()
+        if higher is None or higher <= level:
+            return level
+        level = higher
+
+
+def _sources(sizes: DataFrame, weight: Column, share: float, epochs: int, words: int) -> DataFrame:
+    """A stored table of each source's ``target``, and its ``blocks`` of that many ``words``.
 
-    Sharing out the excess until no source is above its limit ends at one number of words per unit
-    of weight. That is the greatest level that the others reach when the tightest sources are full.
+    Sources are cut into ranges of names, so that running totals need no task to see them all.
     """
+    by_name = F.asc_nulls_last("source")
+
+    def running(rows: DataFrame, **values: Column) -> DataFrame:
+        return with_totals_before(rows, values, "all", ["range"], [by_name])
+
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
-    is_valid = F.col("weight").between(0, 1e300)
-    weighted = totals.withColumn("weight", weight.cast("double")).withColumn(
-        "weight",
-        F.when(is_valid, F.col("weight")).otherwise(F.raise_error("a weight is not 0 or more")),
-    )
-    weight = F.col("weight")
-    limit = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)
-    tightest_first = Window.orderBy(F.try_divide(limit, weight), "source")
-    loosest_first = Window.orderBy(F.try_divide(limit, weight).desc(), F.desc("source"))
-    everyone = Window.partitionBy()
-    full = F.sum(limit).over(tightest_first) - limit
-    left = share * F.sum("source_size").over(everyone) - full
-    levels = weighted.withColumn("level", F.try_divide(left, F.sum(weight).over(loosest_first)))
-    target = F.least(limit.cast("double"), weight * F.max("level").over(everyone))
-    return levels.withColumn("target", target).drop("level")
+    ranges = {"all": F.lit(0), "range": F.spark_partition_id()}
+    given, refusal = F.col("weight"), F.raise_error("a weight is not 0 or more")
+    with workspace(sizes.sparkSession) as work:
+        ranged = work.table(totals.repartitionByRange(by_name).withColumns(ranges))
+        weighted = work.table(
+            running(ranged, source_number=F.lit(1))
+            .withColumn("weight", weight.cast("double"))
+            .withColumn("weight", F.when(given.between(0, 1e300), given).otherwise(refusal))
+            .withColumn("limit", F.when(given > 0, epochs * F.col("source_size")).otherwise(0))
+        )
+        level = _words_per_weight(weighted, share)
+        planned = (
+            weighted.withColumn("target", F.least(F.col("limit").cast("double"), given * level))
+            .withColumn("quota", F.round("target").cast("bigint"))
+            .withColumn("blocks", _quotient(F.col("quota") + words - 1, words))
+        )
+        return materialize(running(planned, first_point=F.col("blocks")).drop("limit", *ranges))
 
 
 def golden_stride(slots: int) -> int:
@@ -108,14 +130,16 @@ def golden_stride(slots: int) -> int:
 
 def _schedule(sources: DataFrame) -> DataFrame:
     """For each ``slot``, its ``source_number`` and its rank there, the ``block`` that it gets."""
-    slots = sources.agg(total("blocks")).first()[0]
+    slots, owners = sources.where("blocks > 0").agg(total("blocks"), F.count("*")).first()
     width = math.isqrt(slots) + 1
+    # Points meet shares in cells, which must be narrow where very many sources have small shares.
+    cell = min(width, _SHARES_PER_POINT * slots // max(owners, 1) + 1)
     point = (F.col("id").cast("decimal(19)") * golden_stride(slots) % max(slots, 1)).cast("bigint")
     points = sources.sparkSession.range(slots).select(
-        F.col("id").alias("slot"), point.alias("point"), _quotient(point, width).alias("cell")
+        F.col("id").alias("slot"), point.alias("point"), _quotient(point, cell).alias("cell")
     )
     first, last = F.col("first_point"), F.col("first_point") + F.col("blocks") - 1
-    cells = F.explode(F.sequence(_quotient(first, width), _quotient(last, width))).alias("cell")
+    cells = F.explode(F.sequence(_quotient(first, cell), _quotient(last, cell))).alias("cell")
     shares = sources.where("blocks > 0").select("source_number", "first_point", "blocks", cells)
     owned = points.join(shares, "cell").where(F.col("point").between(first, last))
     owned = owned.select("slot", "source_number", _quotient(F.col("slot"), width).alias("stretch"))
@@ -195,21 +219,16 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``share`` times the words of ``docs``, words lying between ASCII white space.
 
-    ``weight`` is an expression over one row per source, with ``source``, ``source_size`` and
-    ``documents``, such as ``named_weights`` or ``F.pow("source_size", 0.5)``. No document is read
-    more than ``max_epochs`` times, and what a source cannot supply is shared among the others by
-    weight. Each source gives its target to the nearest word, so only its last block is short.
+    ``weight`` is an expression over one row per source, with ``source``, its ``source_number`` by
+    name from 0, ``source_size`` and ``documents``, such as ``named_weights`` or
+    ``F.pow("source_size", 0.5)``. No document is read more than ``max_epochs`` times, and what a
+    source cannot supply is shared among the others by weight. Each source gives its target to the
+    nearest word, so only its last block is short.
     """
     if share < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("share must be 0 or more, and max_epochs and block_words 1 or more")
     sizes = _sizes(docs, id_column, text_column, source_column)
-    sources = materialize(
-        _targets(sizes, weight, share, max_epochs)
-        .withColumn("source_number", F.row_number().over(_by_name()))
-        .withColumn("quota", F.round("target").cast("bigint"))
-        .withColumn("blocks", _quotient(F.col("quota") + block_words - 1, block_words))
-        .withColumn("first_point", F.sum("blocks").over(_by_name()) - F.col("blocks"))
-    )
+    sources = _sources(sizes, weight, share, max_epochs, block_words)
     longest_name = sources.agg(F.max(F.octet_length("source"))).first()[0] or 0
     facts = broadcast_if_small(sources.withColumnRenamed("source", "name"), 128 + longest_name)
     documents = sizes.join(facts, F.col("source").eqNullSafe(F.col("name"))).drop("name")

@@ -1,6 +1,8 @@
 """The mix, against targets that are shared out step by step."""
 
+from bisect import bisect
 from collections import Counter, defaultdict
+from itertools import accumulate
 from math import gcd
 
 import pytest
@@ -16,7 +18,7 @@ from askcast.llm.mixing import (
 from askcast.llm.queries import mix_sources
 from askcast.llm.tables import DOCUMENTS
 from askcast.operators import relational
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, written_plans
 from tests.failures import failing_once
 from tests.llm.corpora import (
     as_frame,
@@ -77,6 +79,30 @@ def test_blocks_are_full_and_every_stretch_has_the_target_proportions(spark):
         assert read.total() == round(source.target)
 
 
+def test_thousands_of_sources_are_planned_without_meeting_in_one_task(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {None: 20_000, **{f"host {n}": 1 + n * n % 37 for n in range(2000)}}
+    docs = as_frame(spark, [document(1, "a " * size, source=name) for name, size in sizes.items()])
+    with written_plans() as plans:
+        mix = plan_mix(docs, cycling_weights(), block_words=32)
+    assert not any("SinglePartition" in plan for plan in plans)
+
+    sources = mix.sources.orderBy("source_number").collect()
+    assert [row.source for row in sources] == [*sorted(filter(None, sizes)), None]
+    assert {row.source: row.target for row in sources} == pytest.approx(shared_out(sizes))
+    *_, slots = ends = list(accumulate(row.blocks for row in sources))
+    points = (slot * golden_stride(slots) % slots for slot in range(slots))
+    expected = {(slot, bisect(ends, point)) for slot, point in enumerate(points)}
+    assert set(map(tuple, mix.spans.select("slot", "source_number").collect())) == expected
+
+
+@pytest.mark.parametrize("weight, share, taken", [(1, 9.0, 6), (1, 0.0, 0), (0, 1.0, 0)])
+def test_a_mix_may_ask_for_more_than_there_is_or_for_nothing(spark, weight, share, taken):
+    docs = as_frame(spark, [document(n, "two words", source="aab"[n]) for n in range(3)])
+    usage = plan_mix(docs, F.lit(weight), share=share).usage()
+    assert [row.taken for row in usage.collect()] == [taken] * 3
+
+
 def test_the_mix_depends_only_on_the_rows_and_the_seed(spark, odd_corpus, monkeypatch, configure):
     def spans(docs, seed):
         return plan_mix(docs, cycling_weights(), block_words=99, seed=seed).spans.drop("ticket")
