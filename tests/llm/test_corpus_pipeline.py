@@ -7,8 +7,10 @@ import pytest
 
 import corpus_pipeline
 from askcast.llm.tables import DOCUMENTS
+from askcast.operators import relational
 from askcast.sources.folders import materialize
 from tests.comparison import assert_same_table
+from tests.failures import failing_once
 from tests.llm.corpora import (
     document,
     ordinary_documents,
@@ -34,6 +36,18 @@ def test_a_stage_copes_with_odd_rows_and_clashing_columns(spark, request, tables
         assert {row[:5] for row in found} <= {tuple(row.values()) for row in rows}
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_gives_the_same_rows_with_failing_tasks_and_without_broadcasts(
+    spark, odd_corpus, monkeypatch, configure, name, stage
+):
+    docs = DOCUMENTS.load(spark, odd_corpus)
+    expected = materialize(stage(spark, docs, odd_corpus))
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    troubled = stage(spark, failing_once(docs.repartition(5)), odd_corpus)
+    assert_same_table(materialize(troubled), expected)
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     clean = [*ordinary_documents(300), document(300, prose(300, words=2000))]
     planted = [
