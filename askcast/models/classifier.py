@@ -28,6 +28,10 @@ class NoTrainingRows(ValueError):
         super().__init__("there are no training rows to fit the model to")
 
 
+class CannotScoreStream(ValueError):
+    """Raised by a model that needs its rows as a table, and so a stream batch by batch."""
+
+
 def training_rows(splits: DataFrame) -> DataFrame:
     """The only rows that may influence a model."""
     return splits.where(F.col("split") == "train")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askcast.functions.text import look_up_words, lower_case_words, normalized
+from askcast.models.classifier import CannotScoreStream
 from askcast.operators.relational import collect_if_small, rows_per_broadcast
 from askcast.sources.outputs import replace_output
 from askcast.sources.tables import WORD_VECTORS
@@ -115,7 +116,7 @@ class WordVectorEncoder:
         if self._pool is not None:
             return rows.withColumn("encoded", self._pool(normalized(text)))
         if rows.isStreaming:
-            raise ValueError("with this many word vectors, embed a stream batch by batch")
+            raise CannotScoreStream("with this many word vectors, embed a stream batch by batch")
         return self._encode_with_join(rows, text)
 
     def _encode_with_join(self, rows: DataFrame, text: Column | str) -> DataFrame:

@@ -20,7 +20,7 @@ from askcast.models.classifier import Classifier
 from askcast.models.logistic import LogisticModel
 from askcast.operators.features import with_bucket
 from askcast.operators.quarantine import with_status
-from askcast.operators.relational import evaluate_once
+from askcast.operators.relational import evaluate_once, total
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -91,26 +91,32 @@ def _merge_nearby_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield batch.take(first)
 
 
-def hourly_predictions(
-    requests: DataFrame, model: Classifier, forget_after: str | None = None
-) -> DataFrame:
-    """Per UTC hour: requests, invalid ones, and what was predicted. Works on streams too.
+def first_deliveries(deliveries: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """One delivery of each request. Works on streams too.
 
     A stream remembers every request id, so that a delivery counts once however late it is repeated.
     ``forget_after``, such as ``"30 days"``, bounds that state and ignores still later deliveries.
     """
-    scored = model.score(parse_requests(requests), serving_text())
-    scored = scored.select("request_id", "received_at", "valid", "probability", "prediction")
     # Streaming deduplication has no map-side step of its own, so without this all deliveries of a
     # hot request would meet in one task.
-    scored = scored.mapInArrow(_merge_nearby_deliveries, scored.schema)
+    deliveries = deliveries.mapInArrow(_merge_nearby_deliveries, deliveries.schema)
     if forget_after:
-        scored = scored.withWatermark("received_at", forget_after)
-    once = scored.dropDuplicates(["request_id", "received_at"])
+        deliveries = deliveries.withWatermark("received_at", forget_after)
+    return deliveries.dropDuplicates(["request_id", "received_at"])
+
+
+def request_scores(requests: DataFrame, model: Classifier) -> DataFrame:
+    """Each delivery without its text: whether it is valid, its probability and its prediction."""
+    scored = model.score(parse_requests(requests), serving_text())
+    return scored.select("request_id", "received_at", "valid", "probability", "prediction")
+
+
+def hourly_sums(scores: DataFrame) -> DataFrame:
+    """Per UTC hour of ``request_scores``: requests, invalid ones, and what was predicted."""
     valid = F.col("valid")
-    return once.groupBy(utc_hour_start("received_at").alias("hour_start")).agg(
+    return scores.groupBy(utc_hour_start("received_at").alias("hour_start")).agg(
         F.count("*").alias("requests"),
         F.count_if(~valid).alias("invalid"),
         F.count_if(valid & (F.col("prediction") == 1)).alias("predicted_answered"),
-        F.avg(F.when(valid, F.col("probability"))).alias("mean_probability"),
+        total(F.when(valid, F.col("probability"))).alias("probability_sum"),
     )

@@ -4,22 +4,18 @@ from functools import partial
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askcast.functions.utc import utc_day
-from askcast.models.classifier import Classifier
+from askcast.models.classifier import CannotScoreStream, Classifier
 from askcast.operators.examples import to_examples
 from askcast.plans.serving import RESPONSES_OUTPUT
 from askcast.scoring.evaluation import accuracy_by
-from askcast.scoring.requests import answer_requests, hourly_predictions
-from askcast.sources.folders import exists
+from askcast.scoring.requests import answer_requests, first_deliveries, hourly_sums, request_scores
+from askcast.sources.folders import exists, materialize
 from askcast.sources.keyed_table import KeyedTable
-from askcast.streaming.sinks import (
-    append_batches_by_status,
-    growing_state,
-    small_state,
-    upsert_into,
-)
+from askcast.streaming.sinks import add_into, append_batches_by_status, growing_state
 
 _HOURS = (
     "hour_start timestamp, requests bigint, invalid bigint, predicted_answered bigint, "
@@ -58,11 +54,22 @@ def start_hourly_monitor(
 ) -> StreamingQuery:
     """Maintain the requests and predictions of each hour, counting each request once.
 
-    The state holds the id and time of every request, unless ``forget_after`` bounds it.
+    The state holds the id and time of every request, unless ``forget_after`` bounds it. Deliveries
+    are scored before they are merged, so that no text is shuffled, unless the model needs each
+    batch as a table. The state is the same either way, so the job can resume with any model.
     """
-    hours = hourly_predictions(requests, model, forget_after)
-    with growing_state(requests.sparkSession):
-        return upsert_into(hourly_monitor(requests.sparkSession, output), hours, every)
+
+    def sums_after_scoring(once: DataFrame) -> DataFrame:
+        return hourly_sums(request_scores(materialize(once), model))
+
+    try:
+        deliveries, sums_of = request_scores(requests, model), hourly_sums
+    except CannotScoreStream:
+        deliveries, sums_of = requests, sums_after_scoring
+    spark, once = requests.sparkSession, first_deliveries(deliveries, forget_after)
+    mean = F.try_divide("probability_sum", F.col("requests") - F.col("invalid"))
+    with growing_state(spark):
+        return add_into(hourly_monitor(spark, output), once, every, sums_of, mean_probability=mean)
 
 
 def daily_accuracy(spark: SparkSession, output: str) -> KeyedTable:
@@ -75,9 +82,13 @@ def start_daily_accuracy(
 ) -> StreamingQuery:
     """Maintain the model's accuracy per UTC day of fetching and searched tag.
 
-    The state is four counts per day and tag. It never expires, so a late row counts on its own day.
+    The stored counts are the only state. They never expire, so a late row counts on its own day.
+    Batches are scored as tables, so the model's encoder may be too large to broadcast.
     """
+
+    def counts_of(batch: DataFrame) -> DataFrame:
+        return accuracy_by(model.score(batch), "fetch_day", "search_tag").drop("accuracy")
+
     examples = to_examples(questions, utc_day("fetched_at").alias("fetch_day"), "search_tag")
-    days = accuracy_by(model.score(examples), "fetch_day", "search_tag").drop("correct")
-    with small_state(questions.sparkSession):
-        return upsert_into(daily_accuracy(questions.sparkSession, output), days, every)
+    table = daily_accuracy(questions.sparkSession, output)
+    return add_into(table, examples, every, counts_of, accuracy=F.col("correct") / F.col("n"))

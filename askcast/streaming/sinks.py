@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import replace
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from askcast.sources.folders import whole_job
 from askcast.sources.keyed_table import KeyedTable
 from askcast.sources.outputs import replace_output
 
@@ -92,6 +95,37 @@ def upsert_into(
     return _start(writer, table.path, every)
 
 
+def add_into(
+    table: KeyedTable,
+    rows: DataFrame,
+    every: str | None,
+    sums_of: Callable[[DataFrame], DataFrame],
+    **derived: Column,
+) -> StreamingQuery:
+    """Add each batch's sums per key to the table's totals, and renew the ``derived`` columns.
+
+    This is for work that needs each batch as a table, which rules out a streaming aggregation.
+    Each stored row notes the last batch that it includes, so a replay adds nothing.
+    """
+    keys = list(table.keys)
+
+    def add(sums: DataFrame, number: int) -> None:
+        extras = {**derived, "_batch": F.lit(number).cast("bigint")}
+        stored = replace(table, schema=", ".join(map(" ".join, sums.withColumns(extras).dtypes)))
+        before = F.col("_before")
+        both = stored.read().select(*keys, F.struct("*").alias("_before")).join(sums, keys, "right")
+        names = (name for name in sums.columns if name not in keys)
+        totals = {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in names}
+        pending = both.where(~before["_batch"].eqNullSafe(number))
+        stored.upsert(pending.withColumns(totals).drop("_before").withColumns(extras))
+
+    def store(batch: DataFrame, number: int) -> None:
+        with whole_job(table.spark):
+            add(sums_of(batch), number)
+
+    return _start(rows.writeStream.foreachBatch(store), table.path, every)
+
+
 def rewrite(
     table: KeyedTable,
     totals: DataFrame,

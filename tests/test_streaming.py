@@ -2,8 +2,9 @@
 
 import os
 import random
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from askcast.functions.utc import utc_day
 from askcast.models import network
 from askcast.models.neural import NeuralModel
 from askcast.models.word_vectors import WordVectorEncoder
+from askcast.operators.examples import to_examples
 from askcast.operators.quarantine import accepted, quarantined
 from askcast.plans.ingest import current_questions
 from askcast.plans.serving import read_answers, read_responses, serve
 from askcast.queries import streams
 from askcast.queries.ingest import PAGE_COUNTS_SQL
 from askcast.queries.serving import RESPONSES_SQL
+from askcast.scoring.evaluation import accuracy_by
+from askcast.scoring.requests import request_scores
 from askcast.sources.folders import materialize
 from askcast.sources.keyed_table import KeyedTable
 from askcast.sources.tables import QUESTIONS, REQUESTS, RESPONSES, Table
@@ -161,7 +166,10 @@ def test_a_state_store_that_the_user_chose_is_used(spark, output, land, configur
     assert any(Path(output).rglob("*.delta"))
 
 
-def test_a_stream_is_served_with_word_vectors_too_large_to_broadcast(spark, output, tmp_path, land):
+@pytest.fixture(scope="module")
+def large_model(spark):
+    """A made-up neural model whose word vectors are too large to broadcast."""
+
     def weight(place):
         return (F.hash("word", place) / 2**31).cast("float")
 
@@ -169,8 +177,13 @@ def test_a_stream_is_served_with_word_vectors_too_large_to_broadcast(spark, outp
     embedding = F.transform(F.sequence(F.lit(1), F.lit(512)), weight).alias("embedding")
     vectors = spark.range(40_000).select(word.alias("word")).select("word", embedding)
     parameters = network.initial_parameters(512, 4, np.random.default_rng(0))
-    model = NeuralModel(WordVectorEncoder(materialize(vectors)), parameters.astype(float), [])
-    shared = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    return NeuralModel(WordVectorEncoder(materialize(vectors)), parameters.astype(float), [])
+
+
+def test_a_stream_is_served_with_word_vectors_too_large_to_broadcast(
+    spark, output, tmp_path, land, large_model
+):
+    model, shared = large_model, set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
 
     job = Job(REQUESTS, lambda rows, to: serving.start_serving(rows, model, to), read_answers, "")
     rows = odd_tables.requests() + [request(100 + n, word) for n, word in enumerate(VOCABULARY)]
@@ -184,6 +197,48 @@ def test_a_stream_is_served_with_word_vectors_too_large_to_broadcast(spark, outp
     assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == shared
 
 
+def test_the_hourly_monitor_resumes_with_word_vectors_too_large_to_broadcast(
+    spark, output, land, large_model
+):
+    def job(model):
+        def start(rows, output):
+            return serving.start_hourly_monitor(rows, model, output)
+
+        return replace(JOBS["hours"], start=start)
+
+    shared = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    rows = [request(n, VOCABULARY[n % len(VOCABULARY)], hours=n % 3) for n in range(30)]
+    land(job(MODEL), rows[:10])
+    land(job(large_model), rows[5:20] * 2)
+    forget_commit(output, batch=1)
+    land(job(large_model), rows[15:])
+
+    probabilities = defaultdict(list)
+    for model, part in ((MODEL, rows[:10]), (large_model, rows[10:])):
+        for row in request_scores(frame(spark, REQUESTS, part), model).collect():
+            probabilities[row.request_id % 3].append(row.probability)
+    hours = sorted(JOBS["hours"].read(spark, output).collect())
+    assert [(row.requests, row.invalid) for row in hours] == [(10, 0)] * 3
+    for hour, row in enumerate(hours):
+        assert row.predicted_answered == sum(p > 0.5 for p in probabilities[hour])
+        assert row.mean_probability == pytest.approx(np.mean(probabilities[hour]))
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == shared
+
+
+def test_daily_accuracy_takes_word_vectors_too_large_to_broadcast(spark, output, land, large_model):
+    def start(rows, output):
+        return serving.start_daily_accuracy(rows, large_model, output)
+
+    job, rows = replace(JOBS["accuracy"], start=start), odd_tables.questions()
+    land(job, rows[::2])
+    forget_commit(output, batch=0)
+    land(job, rows[1::2])
+    day = utc_day("fetched_at").alias("fetch_day")
+    scored = large_model.score(to_examples(frame(spark, QUESTIONS, rows), day, "search_tag"))
+    expected = accuracy_by(scored, "fetch_day", "search_tag").drop("correct")
+    assert_same_table(job.read(spark, output), expected)
+
+
 def test_a_page_waits_for_its_predecessor_and_can_be_withdrawn(spark, output, land):
     def after(response_id, page, items, **paging):
         payload = reply([item(1)] * items, **paging)
