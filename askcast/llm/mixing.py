@@ -4,8 +4,8 @@ Each source's documents are shuffled, repeated for as many epochs as its target
 blocks of equally many words. The mix is a sequence of slots of one block each. Slot ``i`` goes to
 the source in whose share of the cumulative weights the golden-ratio point of ``i`` falls, and a
 source's ``k``-th slot gets its ``k``-th block. So every stretch of the mix, not just the whole,
-has the target proportions. Planning shuffles only ids and sizes. No task sees a whole source, or the
-whole list of sources, so these may be as fine as web hosts.
+has the target proportions. Planning shuffles only ids and sizes. No task sees a whole source, or
+the whole list of sources, so these may be as fine as web hosts.
 
 Null is a source like any other, and sorts last. A null or blank text has no words and is never
 taken, and a long one spans several blocks. Repeated rows and null ids count as documents of their
