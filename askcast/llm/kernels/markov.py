@@ -1,8 +1,8 @@
 """The scaled forward and backward recursions of a hidden Markov chain, on many sequences at once.
 
-All sequences of a group take each time step together, as one matrix product. A long sequence would
-take its steps alone, so it is cut into segments that run side by side. The state distributions at
-the cuts are computed first, which keeps every result exact.
+All sequences of a group take each time step together, as one matrix product. A very long sequence
+would take its steps alone, so it is cut into segments that run side by side. The state
+distributions at the cuts are computed first, which keeps every result exact.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,11 @@ import numpy as np
 from askcast.llm.kernels.ragged import Ragged, offsets_of, slices_by_weight
 
 SEGMENT_SYMBOLS = 4096
+# Joining segments costs a matrix product per symbol, which only pays if it saves many steps.
+LONGEST_UNCUT = 4 * SEGMENT_SYMBOLS
 
-_GROUP_SYMBOLS = 1 << 19
+# The size of a group's state distributions, of which there is one per symbol.
+_GROUP_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -29,9 +32,9 @@ class _Group:
     last_places: np.ndarray
 
 
-def _groups(segments: Ragged, chosen: np.ndarray) -> Iterator[_Group]:
+def _groups(segments: Ragged, chosen: np.ndarray, symbol_bytes: int) -> Iterator[_Group]:
     chosen = chosen[np.argsort(-segments.lengths[chosen], kind="stable")]
-    for part in slices_by_weight(segments.lengths[chosen], _GROUP_SYMBOLS):
+    for part in slices_by_weight(segments.lengths[chosen], _GROUP_BYTES // symbol_bytes):
         members = segments.take(chosen[part])
         times = members.positions()
         step_starts = offsets_of(np.bincount(times))
@@ -66,13 +69,16 @@ class Chain:
         """The number of parameters."""
         return self.start.size + self.transition.size + self.emission.size
 
-    def _segment(self, sequences: Ragged, length: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    def _segment(
+        self, sequences: Ragged, length: int, uncut: int
+    ) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """The segments, and for each what lies before and after it.
 
         That is the distribution of its first state given all earlier symbols, and, up to a factor,
         the probability of all later symbols given the state that follows it; zero if none follows.
         """
-        bounds = offsets_of(-(-sequences.lengths // length))
+        sizes = sequences.lengths
+        bounds = offsets_of(np.where(sizes > uncut, -(-sizes // length), sizes > 0))
         parts = Ragged(np.arange(bounds[-1]), bounds)
         firsts = sequences.offsets[parts.owners()] + length * parts.positions()
         segments = Ragged(sequences.values, np.append(firsts, len(sequences.values)))
@@ -81,7 +87,7 @@ class Chain:
 
         divided = parts.take(np.flatnonzero(parts.lengths > 1))
         passages = {}
-        for group in _groups(segments, divided.values):
+        for group in _groups(segments, divided.values, self.start.nbytes):
             passages.update(zip(group.members, self._passages(group)))
         for numbers in np.split(divided.values, divided.offsets[1:-1]):
             future = np.ones_like(self.start)
@@ -114,23 +120,27 @@ class Chain:
             predicted = np.dot(now, self.transition)
         return filtered, scales
 
-    def log10_likelihoods(self, sequences: Ragged, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
+    def log10_likelihoods(
+        self, sequences: Ragged, segment: int = SEGMENT_SYMBOLS, uncut: int = LONGEST_UNCUT
+    ) -> np.ndarray:
         """The log10 probability of each non-empty sequence, summed over all paths of states."""
-        segments, entering, _ = self._segment(sequences, segment)
+        segments, entering, _ = self._segment(sequences, segment, uncut)
         totals = np.zeros(len(segments))
-        for group in _groups(segments, np.arange(len(segments))):
+        for group in _groups(segments, np.arange(len(segments)), self.start.nbytes):
             scales = self._forward(group, entering)[1][:, 0]
             member = Ragged(scales, np.array([0, *(end for _, end in group.steps)])).positions()
             totals[group.members] = np.bincount(member, np.log10(scales))
         return Ragged(totals, np.searchsorted(segments.offsets, sequences.offsets)).sums(totals)
 
-    def expected_counts(self, sequences: Ragged, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
+    def expected_counts(
+        self, sequences: Ragged, segment: int = SEGMENT_SYMBOLS, uncut: int = LONGEST_UNCUT
+    ) -> np.ndarray:
         """How often each parameter is expected to be used, as one array that tasks can add up."""
         single = Chain(*(values.astype(np.float32) for values in astuple(self)))
-        segments, entering, leaving = single._segment(sequences, segment)
+        segments, entering, leaving = single._segment(sequences, segment, uncut)
         opens = np.isin(segments.offsets[:-1], sequences.offsets)
         counts = np.zeros(self.size)
-        for group in _groups(segments, np.arange(len(segments))):
+        for group in _groups(segments, np.arange(len(segments)), single.start.nbytes):
             posterior, moves = single._backward(group, entering, leaving[group.members])
             starts = opens[group.members] @ posterior[: len(group.members)]
             counts += np.concatenate((starts, moves.ravel(), self._emitted(group, posterior)))
