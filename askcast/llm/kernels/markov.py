@@ -20,6 +20,8 @@ LONGEST_UNCUT = 4 * SEGMENT_SYMBOLS
 
 # The size of a group's state distributions, of which there is one per symbol.
 _GROUP_BYTES = 32 << 20
+# So many symbols' posteriors stay in the processor's cache, and add up well in single precision.
+_CACHED_SYMBOLS = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -116,8 +118,8 @@ class Chain:
         for begin, end in group.steps:
             now = filtered[begin:end]
             now *= predicted[: end - begin]
-            now /= np.dot(now, ones, out=scales[begin:end])
-            predicted = np.dot(now, self.transition)
+            now /= now.dot(ones, scales[begin:end])
+            predicted = now.dot(self.transition)
         return filtered, scales
 
     def log10_likelihoods(
@@ -150,32 +152,33 @@ class Chain:
         self, group: _Group, entering: np.ndarray, leaving: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each symbol's state given its whole sequence, and the expected transitions."""
-        posterior, scales = self._forward(group, entering)
+        posterior, _ = self._forward(group, entering)
         backwards = np.ascontiguousarray(self.transition.T)
         final = posterior[group.last_places]
         future = np.where(leaving.any(1, keepdims=True), leaving @ backwards, 1)
         fit = (final * future).sum(1, keepdims=True)
-        future /= fit
+        posterior[group.last_places] = final * future / fit
         moves = (final.T @ (leaving / fit)).astype(float)
         for (begin, end), (earlier, _) in pairwise(reversed(group.steps)):
-            running = future[: end - begin]
-            posterior[begin:end] *= running
-            arriving = self.emission.take(group.symbols[begin:end], axis=0)
-            arriving *= running
-            arriving /= scales[begin:end]
-            moves += np.dot(posterior[earlier : earlier + end - begin].T, arriving)
-            np.dot(arriving, backwards, out=running)
-        posterior[: len(future)] *= future
+            before = posterior[earlier : earlier + end - begin]
+            # All that later symbols say lies in how far a state's posterior is from its prediction.
+            surprise = posterior[begin:end] / before.dot(self.transition)
+            moves += before.T.dot(surprise)
+            before *= surprise.dot(backwards)
         return posterior, moves * self.transition
 
     def _emitted(self, group: _Group, posterior: np.ndarray) -> np.ndarray:
-        order = np.argsort(group.symbols, kind="stable")
-        uses = np.bincount(group.symbols)
-        used = np.flatnonzero(uses)
-        emitted = np.zeros(self.emission.shape)
-        for symbol, (begin, end) in zip(used.tolist(), pairwise(offsets_of(uses[used]).tolist())):
-            emitted[symbol] = np.einsum("ij->j", posterior.take(order[begin:end], axis=0))
-        return emitted.ravel()
+        """The sum of each symbol's posteriors. Two states at a time go as one complex number."""
+        symbols, states = self.emission.shape
+        emitted = np.zeros((symbols, -(-states // 2)), np.complex128, order="F")
+        for begin in range(0, len(posterior), _CACHED_SYMBOLS):
+            part = slice(begin, begin + _CACHED_SYMBOLS)
+            rows = np.pad(posterior[part], ((0, 0), (0, 1))) if states % 2 else posterior[part]
+            places, sums = group.symbols[part].astype(np.intp), np.zeros_like(emitted, np.complex64)
+            for total, pair in zip(sums.T, rows.view(np.complex64).T):
+                np.add.at(total, places, pair)
+            emitted += sums
+        return np.ascontiguousarray(emitted).view(float)[:, :states].ravel()
 
     def reestimated(self, counts: np.ndarray, emission_prior: np.ndarray) -> Self:
         """The chain that fits ``expected_counts``. Pseudo-counts leave nothing impossible."""

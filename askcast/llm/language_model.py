@@ -192,7 +192,9 @@ class MarkovLanguageModel:
         chain = Chain.random(masses, states, seed)
         prior = _PRIOR_TOKENS_PER_STATE * masses / masses.sum()
         symbols = alphabet.symbols_only().spell(F.col("text")).alias("symbols")
-        with staged(texts.select(symbols)) as sequences:
+        # A block takes as many time steps as its longest text, so like lengths are put together.
+        by_length = texts.select(symbols).sortWithinPartitions(F.length("symbols").desc())
+        with staged(by_length) as sequences:
             for _ in range(iterations):
                 chain = chain.reestimated(_expected_counts(chain, sequences), prior)
         return cls(counts, alphabet, masses, chain)
