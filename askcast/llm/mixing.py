@@ -239,12 +239,17 @@ def plan_mix(
 
 
 def mix_documents(
-    docs: DataFrame, weight: Column, id_column: str = "doc_id", **options: str | float
+    docs: DataFrame,
+    weight: Column,
+    id_column: str = "doc_id",
+    partition_words: int = 32 << 20,
+    **options: str | float,
 ) -> DataFrame:
     """Each row, with all its columns, as often as ``plan_mix`` takes it and in the mix's order.
 
     Every partition of the result thus has the target proportions. Texts stay whole: the reading at
-    which a source's target ends counts if half of it is taken.
+    which a source's target ends counts if half of it is taken. A large mix gets more partitions
+    than the session's, so that no task sorts and writes much over ``partition_words`` words.
     """
     mix = plan_mix(docs, weight, id_column, **options)
     readings = mix.spans.groupBy("ticket", "size", "epoch").agg(
@@ -253,8 +258,9 @@ def mix_documents(
     readings = materialize(readings.where("2 * words >= size").select(ticket_key(), "place"))
     different = keep_rows(keyed_rows(docs, id_column), mix.documents, F.lit(True))
 
-    slots = mix.sources.agg(total("blocks")).first()[0]
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots, words = mix.sources.agg(total("blocks"), total("quota")).first()
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usual, math.ceil(words / partition_words))
     part = _quotient(F.col("place.slot") * parts, max(slots, 1)).cast("int")
     placed = different.join(readings, "key")
     return placed.repartitionById(parts, part).sortWithinPartitions("place").select("row.*")

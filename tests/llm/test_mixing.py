@@ -152,3 +152,15 @@ def test_a_negative_weight_is_refused(spark):
 def test_the_stride_visits_every_point(slots):
     assert gcd(golden_stride(slots), slots) == 1
     assert abs(golden_stride(slots) - 0.6180339887498949 * slots) <= 17
+
+
+def test_a_large_mix_is_cut_into_more_partitions_in_the_same_order(spark):
+    rows = ordinary_documents(200)
+    sizes = [len(words_of(row["text"])) for row in rows]
+    docs, weights = as_frame(spark, rows), cycling_weights()
+    cut = mix_documents(docs, weights, partition_words=2000, block_words=100)
+    found = cut.select("doc_id", F.spark_partition_id()).collect()
+    words = sum((Counter({part: sizes[doc_id]}) for doc_id, part in found), Counter())
+    assert len(words) > 10 and max(words.values()) < 2000 + 4 * max(sizes)
+    usual = mix_documents(docs, weights, block_words=100).collect()
+    assert [row.doc_id for row in found] == [row.doc_id for row in usual]
