@@ -12,6 +12,8 @@ RECORD_END = b"\r\n\r\n"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK_BYTES = 1 << 20
+_SAYS_CHUNKED = re.compile(rb"(?i)\ntransfer-encoding:[^\n]*chunked")
+_CHUNK_FRAME = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -98,6 +100,20 @@ def _number(text: str | None) -> int | None:
     return int(text) if is_number else None
 
 
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without its chunk framing, or as it is unless that framing is complete.
+
+    Some crawlers remove the framing but keep the header that announces it.
+    """
+    chunks, at = [], 0
+    while frame := _CHUNK_FRAME.match(body, at):
+        if not (size := int(frame[1], 16)):
+            return b"".join(chunks)
+        at = frame.end() + size
+        chunks.append(body[frame.end() : at])
+    return body
+
+
 def read_record(stream: BinaryIO) -> dict:
     """The next record. A revisit has no payload, so its size and digest are those it states."""
     fields = header_fields(read_head(stream))
@@ -105,6 +121,8 @@ def read_record(stream: BinaryIO) -> dict:
     http_head = b""
     if fields.get("content-type", "").startswith("application/http"):
         http_head, payload, *_ = *re.split(rb"\n\r?\n", payload, maxsplit=1), b""
+        if _SAYS_CHUNKED.search(http_head):
+            payload = _unchunked(payload)
     if fields.get("warc-type") == "revisit":
         payload, size = None, _number(header_fields(http_head).get("content-length"))
         digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
