@@ -7,7 +7,11 @@ any column, and turns an empty table into an empty table.
 """
 
 import argparse
+import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
+from functools import partial
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +20,11 @@ from askcast.llm.exact_dedup import drop_exact_copies
 from askcast.llm.language_id import LanguageFilters
 from askcast.llm.mixing import cycling_weights, mix_documents
 from askcast.llm.simhash import drop_near_copies
+from askcast.llm.support.stages import chained, files_version, resumed
 from askcast.llm.support.texts import use_small_batches
 from askcast.llm.tables import DOCUMENTS
 from askcast.llm.tokenizer import PieceTokenizer, round_trip_digests
-from askcast.sources.folders import materialize, new_folder, whole_job
+from askcast.sources.folders import exists, new_folder, whole_job
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,14 +85,25 @@ STAGES = [
 ]
 
 
-def write_result(spark: SparkSession, sf_dir: str, output: str) -> None:
-    """Take ``documents`` through the stages as Parquet tables; keep the last at ``output``."""
+def write_result(
+    spark: SparkSession, sf_dir: str, output: str, resume_in: str | None = None
+) -> None:
+    """Take ``documents`` through the stages as Parquet tables; keep the last at ``output``.
+
+    Each table is removed once the next is written. With a folder ``resume_in`` they stay there
+    instead, and a later run over the same files skips the stages that are finished.
+    """
+    if exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    *earlier, (_, last) = ((name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES)
     docs = DOCUMENTS.load_spread(spark, sf_dir)
-    *earlier, last = (stage for _, stage in STAGES)
-    with whole_job(spark):
-        for stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(output)
+    if resume_in:
+        folder = join(resume_in, files_version(DOCUMENTS.load(spark, sf_dir)))
+        kept = nullcontext(resumed(docs, earlier, folder))
+    else:
+        kept = chained(docs, earlier)
+    with kept as docs, whole_job(spark):
+        last(docs).write.parquet(output)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,9 +118,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the tokenized mix")
+    parser.add_argument("--resume-in", help="folder that keeps finished stages for a later run")
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("askcast").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
-    write_result(builder.getOrCreate(), options.data, options.output)
+    write_result(builder.getOrCreate(), options.data, options.output, options.resume_in)
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ from askcast.llm.tables import DOCUMENTS
 from askcast.operators import relational
 from askcast.sources.folders import materialize
 from tests.comparison import assert_same_table
-from tests.failures import failing_once
+from tests.failures import failing_once, stopped_at
 from tests.llm.corpora import (
     document,
     ordinary_documents,
@@ -76,3 +76,21 @@ def test_the_command_line_stores_the_result_and_nothing_else(spark, odd_corpus,
     corpus_pipeline.main(["--data", odd_corpus, "--output", output])
     assert spark.read.parquet(output).where("n_tokens > 0").count() > 0
     assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == shared
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, odd_corpus, output, tmp_path, monkeypatch
+):
+    arguments = ["--data", odd_corpus, "--output", output, "--resume-in", str(tmp_path / "stages")]
+    with stopped_at(corpus_pipeline, "mix_documents"):
+        corpus_pipeline.main(arguments)
+    with monkeypatch.context() as patch:
+        for finished in ("LanguageFilters", "drop_exact_copies", "drop_near_copies"):
+            patch.delattr(corpus_pipeline, finished)
+        corpus_pipeline.main(arguments)
+    assert_same_table(spark.read.parquet(output), corpus_pipeline.run(spark, odd_corpus))
+
+
+def test_an_existing_output_is_refused_before_anything_is_read(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_result(spark, str(tmp_path / "missing"), str(tmp_path))
